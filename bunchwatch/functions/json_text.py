@@ -1,10 +1,24 @@
-"""Strict JSON parsing on top of ``from_json``."""
+"""Strict JSON parsing.
+
+Spark's parsers stop after the first value and ignore whatever follows it. So the text is parsed
+as the first of two list elements. The second is an end mark that no input can guess, and it is
+reached only if the first ends exactly where the text does.
+"""
+
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = f"end_{uuid.uuid4().hex}"
+_FLAWED = "_corrupt_record"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FLAWED,
+}
 
 
 def utf8_text(payload: Column) -> Column:
@@ -12,16 +26,39 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def parse_object(text: Column, schema: StructType | MapType) -> Column:
+def parse_object(text: Column, schema: StructType) -> Column:
     """Parse text that is exactly one complete JSON object; anything else gives null.
 
-    A value of the wrong type nulls only its own field. On its own, ``from_json`` ignores
-    whatever follows the first value and keeps the fields it read before a syntax error. Here
-    the text is parsed as the first of two list elements, so a single pass proves it whole: the
-    second element is reached only if the first one ends exactly where the text does.
+    A value of the wrong type nulls only its own field. ``from_json`` recovers in the same way
+    from some syntax errors, so the few texts that it flags have their syntax checked again.
     """
-    listed = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(schema), _STANDARD_JSON
-    )
-    # The lambda binds the parsed list to a name, so that using it twice parses only once.
-    return F.transform(F.array(listed), lambda items: F.when(F.size(items) == 2, items[0]))[0]
+    item = StructType(list(schema)).add(_END, BooleanType())
+    wrapper = StructType().add(_END, ArrayType(item)).add(_FLAWED, StringType())
+    listed = _before_end_mark(text)
+    parsed = F.from_json(F.concat(F.lit(f'{{"{_END}":'), listed, F.lit("}")), wrapper, _OPTIONS)
+
+    def first_item(result: Column) -> Column:
+        items = result[_END]
+        well_formed = result[_FLAWED].isNull() | (F.json_array_length(listed) == 2)
+        return F.when(F.get(items, 1)[_END] & well_formed, items[0].dropFields(_END))
+
+    return _let(parsed, first_item)
+
+
+def parse_variant(text: Column) -> Column:
+    """Parse text that is exactly one complete JSON value as a variant; anything else gives null."""
+
+    def first_item(items: Column) -> Column:
+        is_whole = F.try_variant_get(items, f"$[1].{_END}", "boolean")
+        return F.when(is_whole, F.try_variant_get(items, "$[0]", "variant"))
+
+    return _let(F.try_parse_json(_before_end_mark(text)), first_item)
+
+
+def _before_end_mark(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Bind ``value`` to a name, so that ``body`` can use it often and it is computed once."""
+    return F.transform(F.array(value), body)[0]

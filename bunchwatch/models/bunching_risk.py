@@ -11,10 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bunchwatch.functions.instants import SECOND, micros_between
+from bunchwatch.functions.instants import SECOND, micros_between, utc_day
 from bunchwatch.session import materialize
 from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S
-from bunchwatch.transit.visits import RUN, VISIT, find_visits, on_arrival, stops_ahead, with_headways
+from bunchwatch.transit.visits import VISIT, find_visits, on_arrival, stops_ahead, with_headways
 
 STOPS_AHEAD = 3
 
@@ -50,19 +50,12 @@ def examples(observations: DataFrame, stops: int = STOPS_AHEAD) -> DataFrame:
     Features come only from the first report of the visit and of the visit before it.
     """
     visits = find_visits(observations, on_arrival("last_arrival").alias("planned_at"))
-    inputs = features()
-    spaced = materialize(
-        with_headways(visits, "delay", "planned_at").select(
-            *VISIT, *[value.alias(name) for name, value in inputs.items()]
-        )
-    )
-    call = [*RUN, "stop_sequence"]
-    outcomes = (
-        stops_ahead(spaced, stops, "bunched")
-        .groupBy(*call)
-        .agg((F.max("bunched") > 0).alias("bunched_ahead"))
+    return (
+        with_headways(visits, "delay", "planned_at")
+        .withColumn("bunched_ahead", F.max("bunched").over(stops_ahead(stops)))
+        .where("bunched_ahead IS NOT NULL")
+        .select(*VISIT, *[value.alias(name) for name, value in features().items()], "bunched_ahead")
     )
-    return spaced.join(outcomes, call).select(*VISIT, *inputs, "bunched_ahead")
 
 
 def train(known: DataFrame) -> DataFrame:
@@ -72,10 +65,9 @@ def train(known: DataFrame) -> DataFrame:
     that rate as the other days give it, or the regression would trust it far too much.
     """
     names = list(features())
-    start_day = F.floor(F.unix_seconds("trip_start") / 86_400)
-    known = known.withColumns(
-        {"label": F.col("bunched_ahead").cast("double"), "fold": F.pmod(start_day, F.lit(_FOLDS))}
-    )
+    fold = F.pmod(F.unix_date(utc_day("trip_start")), F.lit(_FOLDS)).alias("fold")
+    label = F.col("bunched_ahead").cast("double").alias("label")
+    known = materialize(known.select(*LINE_STOP, *names, fold, label))
     folds = materialize(
         known.groupBy(*LINE_STOP, "fold").agg(
             F.count("*").alias("fold_size"), F.sum("label").alias("fold_hits")

@@ -1,15 +1,16 @@
 """Forecast the pairs at each stop in each hour of the coming week.
 
-Hours are alike if they share the local hour of day and are both working days or both weekend.
-The network's rate in such hours is divided among the stops by their past shares of those hours.
-Bunching comes in bursts, so these shares are drawn towards each stop's share of all hours. Recent
+The forecast starts from a stop's mean rate and refines it in three steps: by the network's rhythm
+over the local day, by how weekends differ from that, and by what is peculiar to the stop.
+Bunching comes in bursts, so much of each refinement is noise. The history is therefore split into
+odd and even days, and a refinement is believed only as far as the two halves agree on it. Recent
 weeks weigh more than older ones.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bunchwatch.functions.instants import HOUR, WEEK, floor_to, local_hour, local_weekday
+from bunchwatch.functions.instants import HOUR, WEEK, floor_to, local_hour, local_weekday, utc_day
 from bunchwatch.session import materialize
 from bunchwatch.transit.hotspots import pairs_by_stop
 from bunchwatch.transit.pairs import count_pairs
@@ -17,10 +18,9 @@ from bunchwatch.transit.patterns import LOCAL_ZONE
 
 HALF_LIFE_WEEKS = 4.0
 
-# A stop's share of all hours weighs as much as the pairs of this many average hours.
-PRIOR_HOURS = 100.0
-
 _KIND = ["weekend", "hour_of_day"]
+_CELL = ["half", *_KIND]
+_REFINEMENTS = ["by_hour", "by_weekend", "by_stop"]
 
 
 def recorded_hours(observations: DataFrame) -> range:
@@ -41,48 +41,101 @@ def hourly_pairs(observations: DataFrame) -> DataFrame:
 
 def next_week(hourly: DataFrame, history: range, zone: str = LOCAL_ZONE) -> DataFrame:
     """``expected_pairs`` in the 168 hours after ``history``, for each stop that had a pair in it."""
-    spark = hourly.sparkSession
+    steps = materialize(
+        _refinements(hourly, history, zone)
+        .groupBy("stop_id", *_KIND)
+        .agg(
+            F.avg("mean_rate").alias("mean_rate"),
+            *[F.avg(step).alias(step) for step in _REFINEMENTS],
+            *[F.product(step).alias(f"{step}_shared") for step in _REFINEMENTS],
+        )
+    )
+    # Noise is independent between the halves, so what they share is the signal.
+    signal = steps.selectExpr(
+        *[f"try_divide(sum({step}_shared), sum({step} * {step}))" for step in _REFINEMENTS]
+    ).first()
+    expected = F.col("mean_rate")
+    for step, share in zip(_REFINEMENTS, signal, strict=True):
+        expected += max(share or 0.0, 0.0) * F.col(step)
+
+    # A week has 168 hours.
+    coming = F.broadcast(_calendar(hourly, history.stop, history.stop + WEEK))
+    return steps.join(coming.select("*", *_kind_of_hour(zone)), _KIND).select(
+        "stop_id", "hour_start", F.greatest(expected, F.lit(0.0)).alias("expected_pairs")
+    )
+
+
+def _refinements(hourly: DataFrame, history: range, zone: str) -> DataFrame:
+    """Per stop, half of the history and kind of hour: what each step adds to the hourly rate."""
     at = F.unix_micros("hour_start")
     recency = F.pow(F.lit(0.5), (history.stop - at) / (HALF_LIFE_WEEKS * WEEK))
-    kind = _kind_of_hour(zone)
-
+    cell = [F.pmod(F.unix_date(utc_day("hour_start")), F.lit(2)).alias("half"), *_kind_of_hour(zone)]
     seen = materialize(
         hourly.where(at.between(history.start, history.stop - 1))
-        .groupBy("stop_id", *kind)
+        .groupBy("stop_id", *cell)
         .agg(F.sum(recency * F.col("collision_count")).alias("pairs"))
     )
-    calendar = spark.range(history.start, history.stop + WEEK, HOUR).select(
-        F.timestamp_micros("id").alias("hour_start")
+    # Two weightless weeks make sure that all 96 cells exist, however short the history is.
+    hours = _calendar(hourly, history.start, history.stop + 2 * WEEK).select(
+        *cell, F.when(at < history.stop, recency).alias("hours")
     )
-    kinds = materialize(
-        calendar.select(*kind, F.when(at < history.stop, recency).alias("hours"))
-        .unionByName(seen.drop("stop_id"), allowMissingColumns=True)
-        .groupBy(*_KIND)
-        .agg(F.sum("hours").alias("kind_hours"), F.sum("pairs").alias("kind_pairs"))
+    rhythm = _network_rhythm(hours.unionByName(seen, allowMissingColumns=True).fillna(0.0))
+
+    def rate(*keys: str) -> Column:
+        window = Window.partitionBy("stop_id", *keys)
+        return F.try_divide(F.sum("pairs").over(window), F.sum("hours").over(window))
+
+    return (
+        seen.select("stop_id", F.explode(F.lit([0, 1])).alias("half"))
+        .distinct()
+        .join(F.broadcast(rhythm), "half")
+        .join(seen, ["stop_id", *_CELL], "left")
+        .fillna({"pairs": 0.0})
+        .withColumn("mean_rate", rate())
+        .withColumn("level", rate("half"))
+        .selectExpr(
+            "stop_id",
+            *_CELL,
+            "mean_rate",
+            "level * (daily - 1) AS by_hour",
+            "level * (weekly - daily) AS by_weekend",
+            "try_divide(pairs, hours) - level * weekly AS by_stop",
+        )
         .fillna(0.0)
     )
-    all_hours, all_pairs = kinds.agg(F.sum("kind_hours"), F.sum("kind_pairs")).first()
-    mean_rate = all_pairs / all_hours if all_hours else 0.0
-
-    # One average hour is mixed in, so a kind of hour that the history lacks gets the mean rate.
-    rate = (F.col("kind_pairs") + mean_rate) / (F.col("kind_hours") + 1)
-    prior = PRIOR_HOURS * mean_rate
-    share = (F.coalesce("pairs", F.lit(0.0)) + prior * F.col("stop_pairs") / all_pairs) / (
-        F.col("kind_pairs") + prior
-    )
-    coming = F.sequence(F.lit(history.stop), F.lit(history.stop + WEEK - 1), F.lit(HOUR))
+
+
+def _network_rhythm(tallies: DataFrame) -> DataFrame:
+    """For each of the 96 cells: its ``hours``, and the network's rate there over its mean rate.
+
+    ``daily`` looks at the hour of day alone and ``weekly`` tells weekends apart. Both are
+    smoothed with the neighbouring hours.
+    """
+
+    def rate(*keys: str) -> Column:
+        window = Window.partitionBy("half", *keys)
+        return F.try_divide(F.sum("near_pairs").over(window), F.sum("near_hours").over(window))
+
     return (
-        seen.groupBy("stop_id")
-        .agg(F.sum("pairs").alias("stop_pairs"))
-        .withColumn("hour_start", F.explode(F.transform(coming, F.timestamp_micros)))
-        .select("*", *kind)
-        # There are 48 kinds of hour.
-        .join(F.broadcast(kinds), _KIND)
-        .join(seen, ["stop_id", *_KIND], "left")
-        .select("stop_id", "hour_start", (rate * share).alias("expected_pairs"))
+        tallies.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("half", "weekend", F.expr("pmod(hour_of_day + shift, 24) AS hour_of_day"))
+        .agg(
+            F.expr("sum(hours) FILTER (WHERE shift = 0) AS hours"),
+            F.expr("sum(hours * (2 - abs(shift))) AS near_hours"),
+            F.expr("sum(pairs * (2 - abs(shift))) AS near_pairs"),
+        )
+        .withColumn("mean", rate())
+        .withColumn("daily", F.coalesce(F.try_divide(rate("hour_of_day"), "mean"), F.lit(1.0)))
+        .withColumn("weekly", F.coalesce(F.try_divide(rate(*_KIND), "mean"), "daily"))
+        .select(*_CELL, "hours", "daily", "weekly")
     )
 
 
+def _calendar(beside: DataFrame, start: int, stop: int) -> DataFrame:
+    hours = beside.sparkSession.range(start, stop, HOUR)
+    return hours.select(F.timestamp_micros("id").alias("hour_start"))
+
+
 def _kind_of_hour(zone: str) -> list[Column]:
     return [
         (local_weekday("hour_start", zone) > 5).alias("weekend"),

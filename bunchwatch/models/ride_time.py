@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import SECOND, micros_between
-from bunchwatch.session import materialize
 from bunchwatch.transit.pairs import LINE_STOP
-from bunchwatch.transit.visits import RUN, VISIT, stops_ahead
+from bunchwatch.transit.visits import VISIT, stops_ahead
 
 STOPS_AHEAD = 3
 LONGEST_S = 3600
@@ -26,15 +25,9 @@ _LEVELS = {"network": [], "stop": ["stop_id"], "line": LINE_STOP}
 
 def examples(visits: DataFrame, stops: int = STOPS_AHEAD) -> DataFrame:
     """Each visit with the ``actual_s`` and ``scheduled_s`` to its run's visit ``stops`` ahead."""
-    visits = materialize(visits.select(*VISIT, "arrived_at", "due_at"))
-    call = [*RUN, "stop_sequence"]
-    targets = (
-        stops_ahead(visits, stops, "struct(stop_id, arrived_at, due_at) AS target")
-        .groupBy(*call)
-        .agg(F.min("target").alias("target"))
-    )
+    target = F.min(F.struct("stop_id", "arrived_at", "due_at")).over(stops_ahead(stops))
     return (
-        visits.join(targets, call)
+        visits.withColumn("target", target)
         .select(
             *VISIT,
             (micros_between("arrived_at", "target.arrived_at") / SECOND).alias("actual_s"),

@@ -8,16 +8,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunchwatch.functions.geo import great_circle_m, has_fix
+from bunchwatch.operators.columns import all_known
 from bunchwatch.session import materialize
 from bunchwatch.transit.observations import AT_STOP, is_at_stop
 
 STEP_M = 100.0
 
+# A longer way since the last stop is a fault of the odometer.
+LONGEST_SEGMENT_M = 500_000.0
+
 # How far a position may be off. A bus cannot be further from a stop than it has driven plus this.
 POSITION_ERROR_M = 100.0
 
 SEGMENT = ["feed", "bus_number", "from_stop_id", "to_stop_id"]
 
+_CALL = ["feed", "bus_number", "from_stop_id", "last_sequence"]
+
 
 def infer_shapes(observations: DataFrame, step_m: float = STEP_M) -> DataFrame:
     """The numbered vertices of each segment, per ``feed`` and line.
@@ -26,35 +32,28 @@ def infer_shapes(observations: DataFrame, step_m: float = STEP_M) -> DataFrame:
     one is the second stop itself, so consecutive segments meet. Swapped or stray points are left
     out, and so is a segment that only one record speaks for, such as one with a misspelt stop.
     """
-    call = ["feed", "bus_number", "from_stop_id", "last_sequence"]
-    points = materialize(
+    records = materialize(
         observations.where(F.col("bus_state").isin(AT_STOP, "on_track"))
         .withColumnsRenamed({"last_stop_id": "from_stop_id", "next_stop_id": "to_stop_id"})
-        .select(*call, "to_stop_id", "trip_id", "record_id", "bus_state", "distance_km", "x", "y")
+        .select(*_CALL, "to_stop_id", "trip_id", "record_id", "bus_state", "distance_km", "x", "y")
         .distinct()
-    ).where(has_fix(F.col("x"), F.col("y")))
-    standing = points.where(is_at_stop())
+    )
+    located = has_fix(F.col("x"), F.col("y"))
+    reports = F.count("*").alias("reports")
     stops = materialize(
-        standing.groupBy("feed", "from_stop_id").agg(
-            _middle("x").alias("stop_x"), _middle("y").alias("stop_y"), F.count("*").alias("reports")
-        )
+        records.where(is_at_stop() & located)
+        .groupBy("feed", "from_stop_id")
+        .agg(_middle("x").alias("stop_x"), _middle("y").alias("stop_y"), reports)
     )
-
-    # Branches reach a stop at different readings. A trip that was never seen standing there
-    # borrows the usual reading of its line.
-    by_trip = standing.groupBy(*call, "trip_id").agg(F.min("distance_km").alias("trip_km"))
-    by_line = by_trip.groupBy(*call).agg(_middle("trip_km").alias("line_km"))
-    along = 1000 * (F.col("distance_km") - F.coalesce("trip_km", "line_km"))
     from_stop = great_circle_m(F.col("stop_x"), F.col("stop_y"), F.col("x"), F.col("y"))
     steps = (
-        points.dropna(subset=SEGMENT)
-        .join(by_trip, [*call, "trip_id"], "left")
-        .join(by_line, call)
+        _with_distance_driven(records)
+        .where(located & all_known(*SEGMENT))
         .join(stops.drop("reports"), ["feed", "from_stop_id"])
-        .withColumn("along_m", along)
-        .where((F.col("along_m") >= 0) & (from_stop <= F.col("along_m") + POSITION_ERROR_M))
+        .where(F.col("along_m").between(0, LONGEST_SEGMENT_M))
+        .where(from_stop <= F.col("along_m") + POSITION_ERROR_M)
         .groupBy(*SEGMENT, F.ceil(F.col("along_m") / step_m).alias("step"))
-        .agg(*[_middle(name).alias(name) for name in ("along_m", "x", "y")], F.count("*").alias("reports"))
+        .agg(*[_middle(name).alias(name) for name in ("along_m", "x", "y")], reports)
         .withColumn("support", F.sum("reports").over(Window.partitionBy(*SEGMENT)))
         .where("support > 1")
         .drop("step", "support")
@@ -62,6 +61,26 @@ def infer_shapes(observations: DataFrame, step_m: float = STEP_M) -> DataFrame:
     return _closed_at_next_stop(materialize(steps), stops)
 
 
+def _with_distance_driven(records: DataFrame) -> DataFrame:
+    """Add ``along_m``: the odometer less its reading at the last stop.
+
+    Branches reach a stop at different readings, so these are taken per trip. A trip that was
+    never seen standing there borrows its line's reading if all other trips agree on one.
+    """
+    by_trip = (
+        records.where(is_at_stop())
+        .groupBy(*_CALL, "trip_id")
+        .agg(F.min("distance_km").alias("trip_km"))
+    )
+    agreed = 1000 * (F.max("trip_km") - F.min("trip_km")) <= POSITION_ERROR_M
+    by_line = by_trip.groupBy(*_CALL).agg(F.when(agreed, F.min("trip_km")).alias("line_km"))
+    return (
+        records.join(by_trip, [*_CALL, "trip_id"], "left")
+        .join(by_line, _CALL)
+        .withColumn("along_m", 1000 * (F.col("distance_km") - F.coalesce("trip_km", "line_km")))
+    )
+
+
 def _closed_at_next_stop(steps: DataFrame, stops: DataFrame) -> DataFrame:
     to_stop = great_circle_m(F.col("end.x"), F.col("end.y"), F.col("stop_x"), F.col("stop_y"))
     ends = (

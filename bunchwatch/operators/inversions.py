@@ -23,7 +23,7 @@ def count_inversions(intervals: DataFrame, keys: Sequence[str], slot_length: int
     ranked = (
         in_slots(weighted, slot_length, later=F.col("until") - F.col("at"))
         .withColumn("rank", F.dense_rank().over(slot_window(keys, "until")) - 1)
-        .withColumn("bits", F.length(F.bin(F.max("rank").over(Window.partitionBy(*keys, "slot")))))
+        .withColumn("bits", F.length(F.bin(F.max("rank").over(Window.partitionBy("slot", *keys)))))
     )
     by_bit = ranked.withColumn("bit", F.explode(F.expr("sequence(0, bits - 1)"))).withColumns(
         {"higher_bits": F.expr("shiftright(rank, bit + 1)"), "digit": F.expr("getbit(rank, bit)")}

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bunchwatch.operators.columns import all_known
 from bunchwatch.session import materialize, shuffle_partitions
 
 # Rows of either side that one tile of a crowded key holds.
@@ -25,7 +26,7 @@ def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
         right.select(*keys, F.lit(False).alias("is_left"))
     )
     return (
-        sides.dropna(subset=list(keys))
+        sides.where(all_known(*keys))
         .groupBy(*keys)
         .agg(
             F.count_if("is_left").alias("left_rows"),

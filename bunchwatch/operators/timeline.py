@@ -31,7 +31,8 @@ def in_own_slot(length: int) -> Column:
 
 def slot_window(keys: Sequence[str], *order: Column | str) -> WindowSpec:
     """The rows of one key and slot, by time unless another order is given."""
-    return Window.partitionBy(*keys, "slot").orderBy(*(order or ["at"]))
+    # Spark sorts fastest when the first column tells most rows apart.
+    return Window.partitionBy("slot", *keys).orderBy(*(order or ["at"]))
 
 
 def sum_within(weight: Column | str, keys: Sequence[str], reach: int) -> Column:

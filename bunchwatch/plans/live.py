@@ -1,10 +1,10 @@
 """Streaming jobs, run over the recorded city feed from its first record to its last.
 
-Each appends to a table and resumes if it is given the same workspace again. To run one on the
-broker instead, hand :func:`bunchwatch.sources.broker.subscribe` to the same streaming function.
+Each appends to a table and resumes if it is given the same workspace again. To follow the broker
+instead, see :mod:`bunchwatch.streaming.service`.
 """
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +15,8 @@ from bunchwatch.sources.tables import read_records, read_stop_groups, stream_rec
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.streaming import detection, fleet
 from bunchwatch.streaming.replay import replay_into_table
+from bunchwatch.streaming.service import live_rows
 from bunchwatch.streaming.sinks import append_to_table, finish
-from bunchwatch.streaming.timely import timely_observations
 from bunchwatch.transit.hotspots import pairs_by_stop, top_stops_per
 from bunchwatch.transit.observations import observe_records
 from bunchwatch.transit.stops import home_groups
@@ -26,14 +26,14 @@ def stream_bunching_pairs(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Find pairs continuously, as the reports come in."""
-    return _replay(spark, data_dir, workspace, detection.live_pairs, "live_pairs")
+    return _replay(spark, data_dir, workspace, "live_pairs")
 
 
 def stream_hotspot_windows(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Count pairs per quarter of an hour on the stream, and rank each one's ten worst stops."""
-    counts = _replay(spark, data_dir, workspace, detection.window_pair_counts, "window_pair_counts")
+    counts = _replay(spark, data_dir, workspace, "window_pair_counts")
     return top_stops_per(pairs_by_stop(counts, "window_start"), "window_start")
 
 
@@ -41,28 +41,28 @@ def stream_headway_alerts(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Raise an alert when a bus is seen at a stop within three minutes of another of its line."""
-    return _replay(spark, data_dir, workspace, detection.headway_alerts, "headway_alerts")
+    return _replay(spark, data_dir, workspace, "headway_alerts")
 
 
 def stream_report_dedup(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Drop messages that were sent again, before they multiply the pairs."""
-    return _replay(spark, data_dir, workspace, fleet.first_copies, "deduplicated_reports")
+    return _replay(spark, data_dir, workspace, "deduplicated_reports")
 
 
 def stream_line_delay_windows(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Watch the level and the spread of each line's delay over sliding windows."""
-    return _replay(spark, data_dir, workspace, fleet.line_delays, "line_delay_windows")
+    return _replay(spark, data_dir, workspace, "line_delay_windows")
 
 
 def stream_vehicle_sessions(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Record when each bus is on air, so that the gaps in detection are known."""
-    return _replay(spark, data_dir, workspace, fleet.on_air_sessions, "vehicle_sessions")
+    return _replay(spark, data_dir, workspace, "vehicle_sessions")
 
 
 def stream_vehicle_state_upsert(
@@ -89,18 +89,11 @@ def stream_hotspot_watch(
 
 
 def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    workspace: Workspace | None,
-    job: Callable[[DataFrame], DataFrame],
-    table: str,
+    spark: SparkSession, data_dir: str, workspace: Workspace | None, table: str
 ) -> DataFrame:
-    return replay_into_table(
-        read_records(spark, data_dir, CITY),
-        lambda records: job(timely_observations(records)),
-        workspace or Workspace(spark),
-        table,
-    )
+    workspace = workspace or Workspace(spark)
+    records = read_records(spark, data_dir, CITY)
+    return replay_into_table(records, partial(live_rows, table), workspace, table)
 
 
 STREAM_BUNCHING_PAIRS_SQL = f"""WITH {sql.TIMELY}, {sql.pairs_of("timely")}

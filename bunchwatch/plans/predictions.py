@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bunchwatch.models import bunching_risk, forecast, ride_time, stop_clusters
+from bunchwatch.plans import sql_parts as sql
 from bunchwatch.plans.inputs import city_observations, city_visits
 from bunchwatch.session import materialize
 from bunchwatch.sources.messages import CITY
@@ -53,3 +54,24 @@ def hotspot_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return observe_records(read_records(spark, data_dir, CITY))
+
+
+# SQL cannot state a model's scores, but it can state the facts that they are measured against.
+BUNCHING_OUTCOMES_SQL = f"""WITH {sql.CITY_LIVE}, {sql.visits_of("city_live")}
+SELECT line AS bus_number, trip_id, make_timestamp(started) AS trip_start, here.stop_id,
+  here.stop_sequence, bool_or(ahead.bunched) AS bunched_ahead
+FROM visits AS here JOIN headways AS ahead USING (line, trip_id, started)
+WHERE ahead.stop_sequence = here.stop_sequence::BIGINT + 3 GROUP BY 1, 2, 3, 4, 5"""
+
+RIDE_TIMES_SQL = f"""WITH {sql.CITY_LIVE}, {sql.visits_of("city_live")}
+SELECT line AS bus_number, trip_id, make_timestamp(started) AS trip_start, here.stop_id,
+  here.stop_sequence,
+  first(ahead.arrived - here.arrived ORDER BY ahead.stop_id) / 1e6 AS actual_s,
+  first(ahead.due - here.due ORDER BY ahead.stop_id) / 1e6 AS scheduled_s
+FROM visits AS here JOIN visits AS ahead USING (line, trip_id, started)
+WHERE ahead.stop_sequence = here.stop_sequence::BIGINT + 3 GROUP BY 1, 2, 3, 4, 5
+HAVING actual_s > 0 AND actual_s <= 3600 AND scheduled_s > 0 AND scheduled_s <= 3600"""
+
+PAIRS_PER_HOUR_OF_DAY_SQL = f"""WITH {sql.PAIRS}
+SELECT stop_id, hour(make_timestamp(observed)) AS utc_hour, count(*) AS pair_count
+FROM pairs WHERE two_vehicles GROUP BY 1, 2"""

@@ -14,6 +14,8 @@ from bunchwatch.sources.messages import CITY, REGIONAL
 # The topic on which each feed is published.
 DEFAULT_TOPICS = {CITY: "buses", REGIONAL: "regbuses"}
 
+SOURCE_FORMAT = "kafka"
+
 _LOGIN_MODULE = "org.apache.kafka.common.security.scram.ScramLoginModule"
 _REDACTION_SETTING = "spark.sql.redaction.options.regex"
 _LOGIN_OPTION_PATTERN = r"(?i)sasl\.jaas\.config"
@@ -63,7 +65,7 @@ def subscribe(spark: SparkSession, broker: Broker, feed: str) -> DataFrame:
     redacted = spark.conf.get(_REDACTION_SETTING)
     if _LOGIN_OPTION_PATTERN not in redacted:
         spark.conf.set(_REDACTION_SETTING, f"{redacted}|{_LOGIN_OPTION_PATTERN}")
-    topic = spark.readStream.format("kafka").options(**broker.source_options(feed)).load()
+    topic = spark.readStream.format(SOURCE_FORMAT).options(**broker.source_options(feed)).load()
     return topic.select(
         (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("record_id"),
         F.col("key").cast("string").alias("route_key"),

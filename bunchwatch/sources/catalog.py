@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from bunchwatch.functions.json_text import parse_object
+from bunchwatch.operators.columns import computed_once
 
 _STOP = StructType().add("gtfsIds", ArrayType(StringType()))
 _GROUP = StructType().add("fullName", StringType()).add("stops", ArrayType(_STOP))
@@ -24,7 +25,7 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
 def parse_catalog(downloads: DataFrame) -> DataFrame:
     """Turn ``(file_name, content)`` into ``(file_name, groups)``; a broken file has null groups."""
     groups = parse_object(F.col("content"), CATALOG_SCHEMA)["stopGroups"]
-    return downloads.select("file_name", F.explode(F.array(groups)).alias("groups"))
+    return computed_once(downloads, {"groups": groups}).select("file_name", "groups")
 
 
 def unpack_downloads(downloads: DataFrame, folder: str) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 )
 
 from bunchwatch.functions.json_text import parse_object, utf8_text
+from bunchwatch.operators.columns import computed_once
 
 CITY = "city"
 REGIONAL = "regional"
@@ -98,13 +99,9 @@ REPORT_SCHEMA = StructType([*_ENVELOPE_FIELDS, *message_schema()])
 
 
 def with_message(records: DataFrame, leaves: Iterable[str] = MESSAGE_LEAVES) -> DataFrame:
-    """Add ``message``, the parsed ``value``. It is null if the value is undecodable.
-
-    The message comes out of a generator because Catalyst pushes filters through a plain
-    projection, which would parse the JSON once more for every condition.
-    """
+    """Add ``message``, the parsed ``value``. It is null if the value is undecodable."""
     message = parse_object(utf8_text(F.col("value")), message_schema(leaves))
-    return records.select("*", F.explode(F.array(message)).alias("message"))
+    return computed_once(records, {"message": message})
 
 
 def decode_reports(records: DataFrame, leaves: Iterable[str] = MESSAGE_LEAVES) -> DataFrame:

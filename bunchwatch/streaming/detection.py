@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import (
-    MINUTE,
     SECOND,
     floor_to,
     gap_reach,
@@ -15,8 +14,10 @@ from bunchwatch.functions.instants import (
     whole_seconds,
     within_gap,
 )
+from bunchwatch.operators.columns import all_known, computed_once
 from bunchwatch.operators.joins import broadcast_if_small
 from bunchwatch.operators.timeline import in_slots
+from bunchwatch.streaming.timely import CLOCK, time_window, window_start
 from bunchwatch.transit.observations import is_at_stop
 from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S
 
@@ -24,7 +25,7 @@ from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S
 # stream must remember a report, which an absurd delay could otherwise stretch to days.
 HORIZON_S = 3600
 
-RANKING_WINDOW_MIN = 15
+RANKING_WINDOW_S = 900
 
 _ALERT_SLOT_S = 300
 _RECORD_BLOCK_BITS = 12
@@ -42,17 +43,19 @@ def live_pairs(
     """Each pair, as soon as its second report has arrived.
 
     The time slot in the join key spreads a busy stop over the cluster. The bounds between the
-    two observed times add no condition, but they tell Spark when to forget a report.
+    two clocks add no condition, but they tell Spark when to forget a report.
     """
     reach = gap_reach(max_gap_s)
     slot = 2 * (reach + 1)
-    standing = timely.where(is_at_stop()).selectExpr(
-        "record_id", "bus_number", "last_stop_id", "observed_at", "unix_micros(observed_at) AS at"
+    standing = (
+        timely.where(is_at_stop())
+        .select("record_id", "bus_number", "last_stop_id", "observed_at", CLOCK)
+        .withColumn("at", F.unix_micros("observed_at"))
     )
     approaching = timely.where(can_follow(horizon_s)).select(
         F.col("record_id").alias("follower_record_id"),
         F.col("bus_number").alias("follower_line"),
-        F.col("observed_at").alias("follower_observed_at"),
+        F.col(CLOCK).alias("follower_clock"),
         floor_to(F.unix_micros("expected_at"), slot).alias("follower_slot"),
         "next_stop_id",
         "expected_at",
@@ -60,12 +63,11 @@ def live_pairs(
     memory = f"INTERVAL {horizon_s + max_gap_s + 2} SECONDS"
     matches = F.expr(
         "bus_number = follower_line AND last_stop_id = next_stop_id AND slot = follower_slot"
-        f" AND follower_observed_at > observed_at - {memory}"
-        f" AND follower_observed_at < observed_at + {memory}"
+        f" AND follower_clock > {CLOCK} - {memory} AND follower_clock < {CLOCK} + {memory}"
     )
     return (
         in_slots(standing, slot, reach, reach)
-        .join(approaching, matches & within_gap(F.timestamp_micros("at"), "expected_at", max_gap_s))
+        .join(approaching, matches & within_gap("observed_at", "expected_at", max_gap_s))
         .select(
             F.col("record_id").alias("leader_record_id"),
             "follower_record_id",
@@ -79,7 +81,7 @@ def live_pairs(
 
 def window_pair_counts(
     timely: DataFrame,
-    window_min: int = RANKING_WINDOW_MIN,
+    window_s: int = RANKING_WINDOW_S,
     max_gap_s: int = MAX_GAP_S,
     horizon_s: int = HORIZON_S,
 ) -> DataFrame:
@@ -88,11 +90,11 @@ def window_pair_counts(
     No pair is ever listed. State holds a weight per instant, and when no further follower can
     reach a window, one pass over its instants gives the count.
     """
-    reach, length = gap_reach(max_gap_s), window_min * MINUTE
+    reach, length = gap_reach(max_gap_s), window_s * SECOND
     # State is kept per span: a window with all observed times around it that can matter to it.
     margin = math.ceil((horizon_s * SECOND + reach) / length)
-    span = F.window("observed_at", f"{(2 * margin + 1) * window_min} minutes", f"{window_min} minutes")
-    start = F.unix_micros("span.start") + margin * length
+    span = time_window((2 * margin + 1) * window_s, window_s)
+    start = window_start() + margin * length
 
     def event(stop: str, at: str, leads: bool) -> Column:
         return F.struct(
@@ -104,21 +106,20 @@ def window_pair_counts(
         F.when(can_follow(horizon_s), event("next_stop_id", "expected_at", False)),
     )
     slack = F.when(F.col("leads"), 0).otherwise(reach)
-    return (
-        timely.select("bus_number", "observed_at", F.inline(roles))
-        .dropna(subset=LINE_STOP)
-        .withColumn("span", span)
+    closed = (
+        timely.select("bus_number", CLOCK, F.inline(roles))
+        .where(all_known(*LINE_STOP))
+        .withColumn("window", span)
         .where(F.col("at").between(start - slack, start + length - 1 + slack))
-        .groupBy("span", *LINE_STOP, "at", "leads")
+        .groupBy("window", *LINE_STOP, "at", "leads")
         .count()
-        .groupBy("span", *LINE_STOP)
+        .groupBy("window", *LINE_STOP)
         .agg(F.collect_list(F.struct("at", "leads", "count")).alias("instants"))
-        .select(
-            F.timestamp_micros(start).alias("window_start"),
-            *LINE_STOP,
-            F.explode(F.array(_pairs_among(F.col("instants"), reach))).alias("pairs"),
-        )
+    )
+    return (
+        computed_once(closed, {"pairs": _pairs_among(F.col("instants"), reach)})
         .where("pairs > 0")
+        .select(F.timestamp_micros(start).alias("window_start"), *LINE_STOP, "pairs")
     )
 
 
@@ -156,11 +157,11 @@ def headway_alerts(timely: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
     and last vehicle, however often a message was sent.
     """
     lead_in_s = max_gap_s + 1
-    slot = F.window("observed_at", f"{lead_in_s + _ALERT_SLOT_S} seconds", f"{_ALERT_SLOT_S} seconds")
+    slot = time_window(lead_in_s + _ALERT_SLOT_S, _ALERT_SLOT_S)
     blocks = (
         timely.where(is_at_stop())
         .withColumnsRenamed({"last_stop_id": "stop_id", "bus_registr_num": "vehicle"})
-        .dropna(subset=[*LINE_STOP, "vehicle"])
+        .where(all_known(*LINE_STOP, "vehicle"))
         .groupBy(
             slot,
             *LINE_STOP,
@@ -189,7 +190,7 @@ def headway_alerts(timely: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
         .groupBy("window", *LINE_STOP, settled_alone)
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .select("window", *LINE_STOP, F.inline(steps))
-        .where(F.col("at") >= F.unix_micros("window.start") + lead_in_s * SECOND)
+        .where(F.col("at") >= window_start() + lead_in_s * SECOND)
         .where((F.col("ahead") != F.col("vehicle")) & (F.col("gap") <= gap_reach(max_gap_s)))
         .select(
             "record_id",

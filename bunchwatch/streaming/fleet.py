@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bunchwatch.operators.columns import all_known
 from bunchwatch.operators.ranking import best_per_group
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.streaming.sinks import rewrite_table
+from bunchwatch.streaming.timely import CLOCK, time_window, window_start
 from bunchwatch.transit.history import FEED, SNAPSHOT, latest_version_first
-from bunchwatch.transit.observations import is_at_stop
+from bunchwatch.transit.observations import having, is_at_stop
 
 SESSION_BREAK_S = 300
 VEHICLE_STATE_TABLE = "vehicle_state"
@@ -22,10 +24,11 @@ def first_copies(timely: DataFrame) -> DataFrame:
     are nobody's copies.
     """
     without_vehicle = F.when(F.col("bus_registr_num").isNull(), F.col("record_id"))
+    kept = ["record_id", "bus_registr_num", "observed_at", "bus_number", "delay"]
     return (
-        timely.groupBy("observed_at", "bus_registr_num", without_vehicle)
-        .agg(F.min(F.struct("received_at", "record_id", "bus_number", "delay")).alias("first"))
-        .select("first.record_id", "bus_registr_num", "observed_at", "first.bus_number", "first.delay")
+        timely.groupBy(CLOCK, "bus_registr_num", without_vehicle)
+        .agg(F.min(F.struct("received_at", *kept)).alias("first"))
+        .select([f"first.{name}" for name in kept])
     )
 
 
@@ -33,7 +36,7 @@ def on_air_sessions(timely: DataFrame, break_s: int = SESSION_BREAK_S) -> DataFr
     """Each vehicle's stretches of reports with no pause longer than ``break_s``, as they close."""
     return (
         timely.where("bus_registr_num IS NOT NULL")
-        .groupBy("bus_registr_num", F.session_window("observed_at", f"{break_s} seconds"))
+        .groupBy("bus_registr_num", F.session_window(CLOCK, f"{break_s} seconds"))
         .agg(
             F.min("observed_at").alias("started_at"),
             F.max("observed_at").alias("ended_at"),
@@ -44,7 +47,7 @@ def on_air_sessions(timely: DataFrame, break_s: int = SESSION_BREAK_S) -> DataFr
     )
 
 
-def line_delays(timely: DataFrame, length: str = "15 minutes", slide: str = "5 minutes") -> DataFrame:
+def line_delays(timely: DataFrame, length_s: int = 900, slide_s: int = 300) -> DataFrame:
     """Each line's mean, least and greatest delay in sliding windows, as they close."""
     measures = {
         "reports": F.count("*"),
@@ -53,10 +56,10 @@ def line_delays(timely: DataFrame, length: str = "15 minutes", slide: str = "5 m
         "max_delay": F.max("delay"),
     }
     return (
-        timely.dropna(subset=["bus_number", "delay"])
-        .groupBy("bus_number", F.window("observed_at", length, slide))
+        timely.where(all_known("bus_number", "delay"))
+        .groupBy("bus_number", time_window(length_s, slide_s))
         .agg(*[measure.alias(name) for name, measure in measures.items()])
-        .select("bus_number", F.col("window.start").alias("window_start"), *measures)
+        .select("bus_number", F.timestamp_micros(window_start()).alias("window_start"), *measures)
     )
 
 
@@ -79,8 +82,10 @@ def track_vehicles(
 
 def _sightings(observations: DataFrame, source: str) -> DataFrame:
     shown = ["record_id", "observed_at", "bus_number", "bus_state", "last_stop_id", "delay", "x", "y"]
-    return observations.where("bus_registr_num IS NOT NULL AND observed_at <= received_at").select(
-        "bus_registr_num", F.lit(source).alias("source"), *shown, "received_at"
+    return (
+        having(observations, "bus_registr_num", "observed_at")
+        .where("observed_at <= received_at")
+        .select("bus_registr_num", F.lit(source).alias("source"), *shown, "received_at")
     )
 
 

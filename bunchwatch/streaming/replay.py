@@ -25,7 +25,7 @@ SLICE_RECORDS_PER_CORE = 500_000
 # A watermark moves only when data arrives, so the last windows of a recording would stay open
 # for ever. This report from the far future closes them. It shows in no result, because its own
 # windows never close and it has no next stop to pair at.
-_END_OF_TIME = "9000-01-01T00:00:00Z"
+_END_OF_TIME = "9999-12-31T00:00:00Z"
 _END_MARKER = {
     "properties": {
         "last_position": {

@@ -4,6 +4,7 @@
 ``"30 seconds"``. Without it, a stream works through what has arrived so far and then stops.
 """
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,9 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings when it starts, so starts must not overlap.
+_START_LOCK = threading.Lock()
+
 
 def append_to_table(
     stream: DataFrame, workspace: Workspace, name: str, every: str | None = None
@@ -76,5 +80,5 @@ def _start(
         # Adaptive execution cannot merge state partitions, and 200 are far too many for one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(spark, settings):
+    with _START_LOCK, default_settings(spark, settings):
         return writer.option("checkpointLocation", workspace.checkpoint_folder(name)).start()

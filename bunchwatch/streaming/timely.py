@@ -1,20 +1,26 @@
-"""The reports that a stream with state can answer for."""
+"""The reports that a stream with state can answer for, and the clock that it keeps time by."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from bunchwatch.functions.instants import SECOND, micros_between
-from bunchwatch.transit.observations import observe_records
+from bunchwatch.functions.instants import SECOND, WEEK, micros_between
+from bunchwatch.transit.observations import having, observe_records
 
 MAX_LAG_S = 600
 
 # How far the stream itself may stray from the order of arrival, as between topic partitions.
 DELIVERY_SLACK_S = 60
 
+# Spark starts every watermark at 1970 and drops what is not later. So the watermarked column is
+# the observed time moved forward, by whole weeks, until even the year 0 comes after that.
+CLOCK = "clock"
+_CLOCK_LEAD = 103_000 * WEEK
+
 
 def timely_observations(
     records: DataFrame, max_lag_s: int = MAX_LAG_S, slack_s: int = DELIVERY_SLACK_S
 ) -> DataFrame:
-    """Watermarked observations that were received 0 to ``max_lag_s`` seconds after being made.
+    """Observations received 0 to ``max_lag_s`` seconds after being made, watermarked on ``CLOCK``.
 
     Whether a report counts is decided by its own two times, not by the batch it happens to be
     in. The watermark trails by more than that lag, so it drops nothing further, and a vehicle
@@ -22,7 +28,19 @@ def timely_observations(
     """
     lag = micros_between("observed_at", "received_at")
     return (
-        observe_records(records)
+        having(observe_records(records), "observed_at")
         .where(lag.between(0, max_lag_s * SECOND))
-        .withWatermark("observed_at", f"{max_lag_s + slack_s + 1} seconds")
+        .withColumn(CLOCK, F.timestamp_micros(F.unix_micros("observed_at") + _CLOCK_LEAD))
+        .withWatermark(CLOCK, f"{max_lag_s + slack_s + 1} seconds")
     )
+
+
+def time_window(length_s: int, slide_s: int) -> Column:
+    """Sliding windows of observed time, aligned with the UTC clock, as the column ``window``."""
+    offset_s = _CLOCK_LEAD // SECOND % slide_s
+    return F.window(CLOCK, f"{length_s} seconds", f"{slide_s} seconds", f"{offset_s} seconds")
+
+
+def window_start() -> Column:
+    """The observed time, in epoch microseconds, at which a row's :func:`time_window` begins."""
+    return F.unix_micros("window.start") - _CLOCK_LEAD

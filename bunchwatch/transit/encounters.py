@@ -8,6 +8,7 @@ from bunchwatch.operators.graph import connected_components
 from bunchwatch.operators.joins import tiled_join
 from bunchwatch.operators.timeline import earliest_from_now, latest_so_far, sum_within
 from bunchwatch.session import materialize
+from bunchwatch.transit.observations import having
 from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S, pair_timeline
 
 INCIDENT_BREAK_S = 600
@@ -114,7 +115,7 @@ def _run_links(observations: DataFrame, max_gap_s: int) -> DataFrame:
     is a pair too, because it spans less time.
     """
     run = ["trip_start", "trip_id"]
-    timeline = pair_timeline(observations.dropna(subset=run), max_gap_s, both=run)
+    timeline = pair_timeline(having(observations, *run), max_gap_s, both=run)
     event = F.struct("at", F.struct(*run).alias("run"))
     partners = [
         F.when(F.col(own) > 0, nearest(F.when(F.col(other) > 0, event), LINE_STOP))

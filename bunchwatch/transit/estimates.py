@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import floor_to, gap_reach, monday_of, utc_day
+from bunchwatch.operators.columns import all_known
 from bunchwatch.operators.timeline import sum_within
 from bunchwatch.session import materialize
 from bunchwatch.transit.hotspots import pairs_by_stop
-from bunchwatch.transit.observations import is_at_stop
+from bunchwatch.transit.observations import having, is_at_stop
 from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S, count_pairs, pair_timeline
 
 # A quantile's rank is off by at most one part in this many.
@@ -27,7 +28,7 @@ def delay_quantiles(observations: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     percents = (50, 90, 99)
     fractions = [percent / 100 for percent in percents]
     return (
-        observations.dropna(subset=["bus_number", "delay"])
+        observations.where(all_known("bus_number", "delay"))
         .groupingSets([["feed", "bus_number"], ["feed"]], "feed", "bus_number")
         .agg(
             F.count("*").alias("reports"),
@@ -48,8 +49,7 @@ def daily_sketches(observations: DataFrame, bits: int = SKETCH_BITS) -> DataFram
     # A sketch ignores empty text, so trips go in as hashes.
     trip = F.when(F.col("trip_id").isNotNull(), F.xxhash64("trip_id"))
     return (
-        observations.where(is_at_stop())
-        .dropna(subset=["last_stop_id", "observed_at"])
+        having(observations.where(is_at_stop()), "last_stop_id", "observed_at")
         .groupBy(F.col("last_stop_id").alias("stop_id"), utc_day("observed_at").alias("day"))
         .agg(
             F.hll_sketch_agg("bus_registr_num", bits).alias("vehicles"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import gap_reach, utc_day
+from bunchwatch.operators.columns import all_known
 from bunchwatch.operators.ranking import Order, best_per_group
 from bunchwatch.operators.timeline import sum_within
 from bunchwatch.session import materialize
@@ -126,7 +127,7 @@ def _summed(counts: DataFrame, *keys: str) -> DataFrame:
 
 def _by_day(timeline: DataFrame) -> DataFrame:
     """A slot lies within one day and holds all that its leaders can pair with, so days are closed."""
-    placed = timeline.dropna(subset=[*LINE_STOP, "slot"])
+    placed = timeline.where(all_known(*LINE_STOP, "slot"))
     return placed.withColumn("day", utc_day(F.timestamp_micros("slot")))
 
 

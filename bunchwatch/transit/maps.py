@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.functions.geo import has_fix
+from bunchwatch.operators.columns import all_known
 from bunchwatch.operators.joins import broadcast_if_small
 from bunchwatch.operators.quantiles import exact_quantiles, histogram, median
 from bunchwatch.operators.ranking import first_rows, top_per_group
@@ -45,7 +46,7 @@ def sample_points(
 
     The draw orders records by a hash of their id, so it repeats and survives task retries.
     """
-    candidates = points_at(top, observations, ["record_id"]).dropna(subset=["x", "y"]).distinct()
+    candidates = points_at(top, observations, ["record_id"]).where(all_known("x", "y")).distinct()
     shuffled = [F.xxhash64("record_id", F.lit(seed)), "record_id"]
     drawn = top_per_group(candidates, ["stop_id"], shuffled, per_stop, "draw")
     return drawn.select("stop_id", "draw", "record_id", "x", "y")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import gap_seconds
+from bunchwatch.operators.columns import all_known
 from bunchwatch.operators.graph import connected_components, nearest_source
 from bunchwatch.session import materialize
 from bunchwatch.transit.pairs import MAX_GAP_S, count_vehicle_pairs
@@ -46,7 +47,7 @@ def downstream_of(top: DataFrame, observations: DataFrame) -> DataFrame:
     """Every stop that can be reached from a stop in ``top``, by least scheduled riding time."""
     length = gap_seconds("last_departure", "next_arrival")
     links = (
-        observations.dropna(subset=["last_stop_id", "next_stop_id"])
+        observations.where(all_known("last_stop_id", "next_stop_id"))
         .select("last_stop_id", "next_stop_id", length.alias("length"))
         .groupBy(F.col("last_stop_id").alias("node"), F.col("next_stop_id").alias("target"))
         .agg(F.expr("min(length) FILTER (WHERE length > 0)").alias("length"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bunchwatch.functions.geo import parse_number, point_coordinates
 from bunchwatch.functions.instants import add_seconds, parse_instant
+from bunchwatch.operators.columns import all_known, computed_once
 from bunchwatch.sources.messages import POSITION, TRIP, decode_reports, message_schema
 
 AT_STOP = "at_stop"
@@ -74,6 +75,12 @@ def observe_records(records: DataFrame) -> DataFrame:
     return observe(decode_reports(records, LEAF_OF.values()))
 
 
+def having(observations: DataFrame, *fields: str) -> DataFrame:
+    """The observations in which all of ``fields`` are known, parsing each of them only once."""
+    parsed = {name: F.col(name) for name in fields if name not in _COPIED}
+    return computed_once(observations, parsed).where(all_known(*fields))
+
+
 def is_at_stop() -> Column:
     """Whether a row's ``bus_state`` says, in exactly these letters, that the bus is at a stop."""
     return F.col("bus_state") == AT_STOP

@@ -24,6 +24,7 @@ from bunchwatch.functions.instants import (
     parse_instant,
     within_gap,
 )
+from bunchwatch.operators.columns import all_known
 from bunchwatch.operators.joins import tiled_join
 from bunchwatch.operators.timeline import in_slots, sum_within
 from bunchwatch.transit.observations import is_at_stop
@@ -116,7 +117,7 @@ def pair_timeline(
         *both,
         *leader_only,
     )
-    approaching = observations.dropna(subset=["bus_number", "next_stop_id"]).selectExpr(
+    approaching = observations.where(all_known("bus_number", "next_stop_id")).selectExpr(
         "bus_number",
         "next_stop_id AS stop_id",
         "unix_micros(expected_at) AS at",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import local_hour, local_weekday
+from bunchwatch.operators.columns import all_known
 from bunchwatch.transit.pairs import (
     LINE_STOP,
     MAX_GAP_S,
@@ -63,7 +64,7 @@ def bunched_shares(observations: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataF
     """Per line and stop, the share of at-stop reports that have another bus close behind."""
     return (
         count_vehicle_pairs(observations, max_gap_s)
-        .dropna(subset=[*LINE_STOP, "observed_at"])
+        .where(all_known(*LINE_STOP, "observed_at"))
         .groupBy(*LINE_STOP)
         .agg(*report_counts())
         .withColumn("bunched_share", F.col("bunched_reports") / F.col("at_stop_reports"))

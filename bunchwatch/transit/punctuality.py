@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import gap_seconds
 from bunchwatch.operators.quantiles import exact_quantiles, histogram, median
-from bunchwatch.transit.observations import is_at_stop
+from bunchwatch.transit.observations import having, is_at_stop
 from bunchwatch.transit.pairs import MAX_GAP_S
 from bunchwatch.transit.visits import RUN, VISIT, find_visits
 
@@ -47,37 +47,46 @@ def punctuality_by_level(observations: DataFrame, on_time_s: int = ON_TIME_S) ->
 
 def summarise_runs(observations: DataFrame) -> DataFrame:
     """One row per ``feed``, trip and start: when it was seen, what it served, how its delay went."""
-    run = ["feed", "trip_id", "trip_start"]
+    run = ["trip_start", "trip_id", "feed"]
     served = F.when(is_at_stop(), F.col("last_sequence")).alias("served")
-    with_delay = F.when(F.col("delay").isNotNull(), F.struct("observed_at", "record_id"))
+    delayed = F.when(F.col("delay").isNotNull(), F.struct("observed_at", "record_id", "delay"))
     return (
-        observations.select(
-            *run, "record_id", "observed_at", "bus_registr_num", "delay", "is_canceled", served
-        )
-        .dropna(subset=[*run, "observed_at"])
+        having(observations, "trip_id", "trip_start", "observed_at")
+        .select(*run, "record_id", "observed_at", "bus_registr_num", "delay", "is_canceled", served)
         .distinct()
-        .groupBy(*run)
+        # Counting two kinds of distinct values triples the rows, so they are thinned out first.
+        .groupBy(*run, "bus_registr_num", "served")
         .agg(
             F.count("*").alias("reports"),
-            F.count_distinct("bus_registr_num").alias("vehicles"),
-            F.count_distinct("served").alias("stops_served"),
             F.min("observed_at").alias("first_seen_at"),
             F.max("observed_at").alias("last_seen_at"),
-            F.min_by("delay", with_delay).alias("first_delay"),
-            F.max_by("delay", with_delay).alias("last_delay"),
+            F.min(delayed).alias("first"),
+            F.max(delayed).alias("last"),
             F.max("delay").alias("max_delay"),
-            (F.count_if("is_canceled") > 0).alias("canceled"),
+            F.count_if("is_canceled").alias("cancellations"),
+        )
+        .groupBy(*run)
+        .agg(
+            F.sum("reports").alias("reports"),
+            F.count_distinct("bus_registr_num").alias("vehicles"),
+            F.count_distinct("served").alias("stops_served"),
+            F.min("first_seen_at").alias("first_seen_at"),
+            F.max("last_seen_at").alias("last_seen_at"),
+            F.min("first")["delay"].alias("first_delay"),
+            F.max("last")["delay"].alias("last_delay"),
+            F.max("max_delay").alias("max_delay"),
+            (F.sum("cancellations") > 0).alias("canceled"),
         )
+        .selectExpr("feed", "trip_id", "* EXCEPT (feed, trip_id)")
     )
 
 
 def departure_errors(observations: DataFrame, tolerance_s: int = MAX_GAP_S) -> DataFrame:
     """Per line, how far schedule plus delay is from when the bus was last seen at its next stop."""
+    call = {"next_stop_id": "stop_id", "next_sequence": "stop_sequence"}
     predictions = (
-        observations.selectExpr(
-            *RUN, "next_stop_id AS stop_id", "next_sequence AS stop_sequence", "expected_at"
-        )
-        .dropna()
+        having(observations, *RUN, *call, "expected_at")
+        .withColumnsRenamed(call)
         .groupBy(*VISIT, "expected_at")
         .count()
     )

@@ -5,13 +5,14 @@ Every input here has a ``feed`` column.
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
 from bunchwatch.functions.instants import HOUR, SECOND, floor_to, utc_day
-from bunchwatch.functions.json_text import utf8_text
+from bunchwatch.functions.json_text import parse_variant, utf8_text
+from bunchwatch.operators.columns import computed_once
 from bunchwatch.operators.quantiles import exact_quantiles, histogram, percentile
 from bunchwatch.operators.timeline import slot_window
-from bunchwatch.session import materialize
+from bunchwatch.session import default_settings, materialize
 from bunchwatch.sources.messages import MESSAGE_LEAVES, message_schema, with_message
 from bunchwatch.transit.observations import STATES, observation_fields
 
@@ -48,44 +49,44 @@ def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def schema_drift(records: DataFrame) -> DataFrame:
     """Keys that the message schema lacks, and int or boolean leaves that hold something else.
 
-    Each object of the schema is read a second time as a map of raw values. A key of the map that
-    the schema does not name is unknown. A raw value that decoding turned to null is mistyped.
+    Each message is parsed once, as a variant, which keeps whatever the schema would drop.
     """
-    raw_object = MapType(StringType(), StringType())
-    frame = with_message(records).where("message IS NOT NULL")
-    unknown: list[Column] = []
-    mistyped: list[Column] = []
-    pending = [("", message_schema(), utf8_text(F.col("value")))]
-    while pending:
-        prefix, struct, text = pending.pop()
-        column = f"raw_{len(unknown)}"
-        frame = frame.withColumn(column, F.from_json(text, raw_object))
-        raw = F.col(column)
-        extra = F.coalesce(F.array_except(F.map_keys(raw), F.lit(struct.names)), F.array())
-        unknown.append(_prefixed(prefix, extra))
-        for field in struct:
-            path = prefix + field.name
-            if isinstance(field.dataType, StructType):
-                pending.append((f"{path}.", field.dataType, raw[field.name]))
-            elif isinstance(field.dataType, IntegerType | BooleanType):
-                lost = raw[field.name].isNotNull() & F.col(f"message.{path}").isNull()
-                mistyped.append(F.when(lost, path))
-    findings = F.create_map(
-        F.lit("unknown"),
-        F.array_distinct(F.concat(*unknown)),
-        F.lit("mistyped"),
-        F.array_compact(F.array(*mistyped)),
-    )
-    return (
-        frame.select("feed", "received_at", F.explode(findings).alias("problem", "paths"))
-        .withColumn("field_path", F.explode("paths"))
-        .groupBy("feed", "field_path", "problem")
-        .agg(F.count("*").alias("messages"), F.min("received_at").alias("first_received"))
+    unknown, mistyped = _drift_checks(message_schema())
+    findings = F.expr(
+        f"explode(map('unknown', concat({', '.join(unknown)}),"
+        f" 'mistyped', array_compact(array({', '.join(mistyped)}))))"
     )
+    # Decoding takes the last of a repeated key, whereas a variant would by default be refused.
+    with default_settings(records.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(
+            computed_once(records, {"message": parse_variant(utf8_text(F.col("value")))})
+            .select("feed", "received_at", findings.alias("problem", "paths"))
+            .withColumn("field_path", F.explode("paths"))
+            .groupBy("feed", "field_path", "problem")
+            .agg(F.count("*").alias("messages"), F.min("received_at").alias("first_received"))
+        )
 
 
-def _prefixed(prefix: str, keys: Column) -> Column:
-    return F.transform(keys, lambda key: F.concat(F.lit(prefix), key))
+def _drift_checks(struct: StructType, prefix: str = "") -> tuple[list[str], list[str]]:
+    """SQL over the variant ``message``: lists of unknown paths, and single mistyped paths."""
+    # Only the keys of this map are wanted; a type that few values fit saves converting them.
+    members = f"try_variant_get(message, '{f'$.{prefix}'.rstrip('.')}', 'map<string, array<int>>')"
+    known = ", ".join(f"'{name}'" for name in struct.names)
+    extra = f"coalesce(array_except(map_keys({members}), array({known})), array())"
+    unknown, mistyped = [f"transform({extra}, key -> '{prefix}' || key)"], []
+    for field in struct:
+        path = prefix + field.name
+        kind = f"schema_of_variant(try_variant_get(message, '$.{path}'))"
+        if isinstance(field.dataType, StructType):
+            below = _drift_checks(field.dataType, f"{path}.")
+            unknown += below[0]
+            mistyped += below[1]
+        elif isinstance(field.dataType, BooleanType):
+            mistyped.append(f"if({kind} NOT IN ('VOID', 'BOOLEAN'), '{path}', NULL)")
+        elif isinstance(field.dataType, IntegerType):
+            fitting = f"if(try_variant_get(message, '$.{path}', 'int') IS NULL, 'VOID', 'BIGINT')"
+            mistyped.append(f"if({kind} != {fitting}, '{path}', NULL)")
+    return unknown, mistyped
 
 
 def completeness(reports: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from bunchwatch.functions.instants import HOUR, SECOND, floor_to, utc_day
 from bunchwatch.operators.joins import tiled_join
 from bunchwatch.operators.timeline import in_slots
 from bunchwatch.session import materialize
+from bunchwatch.transit.observations import having
 
 APPROACH_M = 50.0
 APPROACH_S = 10
@@ -34,10 +35,11 @@ def close_approaches(
     """
     x, y = F.col("x"), F.col("y")
     points = materialize(
-        observations.selectExpr(
-            "bus_registr_num AS vehicle", "unix_micros(observed_at) AS at", "x", "y"
-        ).distinct()
-    ).where(F.col("vehicle").isNotNull() & has_fix(x, y))
+        having(observations, "bus_registr_num", "observed_at", "x", "y")
+        .where(has_fix(x, y))
+        .selectExpr("bus_registr_num AS vehicle", "unix_micros(observed_at) AS at", "x", "y")
+        .distinct()
+    )
 
     side, slot = _CELL_WIDTHS * metres, _CELL_WIDTHS * max(seconds, 1) * SECOND // 2
     cube = dict(zip(["cube_x", "cube_y", "cube_z"], cartesian_m(x, y), strict=True))
@@ -83,7 +85,7 @@ def track_faults(observations: DataFrame) -> DataFrame:
         F.unix_micros("observed_at").alias("at"), "record_id", "x", "y", "trip_id", "trip_start"
     )
     stretches = (
-        observations.dropna(subset=["bus_registr_num", "observed_at"])
+        having(observations, "bus_registr_num", "observed_at", "x", "y")
         .where(on_globe(F.col("x"), F.col("y")))
         .select("bus_registr_num", "observed_at", "record_id", "x", "y", "trip_id", "trip_start")
         .distinct()

@@ -4,12 +4,12 @@ A *run* is one departure of a trip on a line. A *visit* is one call of a run at
 all its at-stop reports there. A *ride* leads from one visit to the run's next.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import HOUR, SECOND, gap_reach, micros_between
 from bunchwatch.operators.timeline import in_own_slot, in_slots, slot_window
-from bunchwatch.transit.observations import is_at_stop
+from bunchwatch.transit.observations import having, is_at_stop
 from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S
 
 RUN = ["bus_number", "trip_id", "trip_start"]
@@ -32,10 +32,10 @@ def find_visits(observations: DataFrame, *more: Column) -> DataFrame:
 
     ``due_at`` is the scheduled arrival. The vehicle and the delay are those on arrival.
     """
+    call = {"last_stop_id": "stop_id", "last_sequence": "stop_sequence"}
     return (
-        observations.where(is_at_stop())
-        .withColumnsRenamed({"last_stop_id": "stop_id", "last_sequence": "stop_sequence"})
-        .dropna(subset=[*VISIT, "observed_at"])
+        having(observations.where(is_at_stop()), *RUN, *call, "observed_at")
+        .withColumnsRenamed(call)
         .groupBy(*VISIT)
         .agg(
             F.min("observed_at").alias("arrived_at"),
@@ -57,23 +57,24 @@ def with_headways(visits: DataFrame, *carry: str, max_gap_s: int = MAX_GAP_S) ->
     """
     longest = MAX_HEADWAY_S * SECOND
     in_order = slot_window(LINE_STOP, "at", "trip_id", "trip_start", "stop_sequence")
-    headway = F.col("at") - F.lag("at").over(in_order)
-    added = {f"previous_{name}": F.lag(name).over(in_order) for name in carry}
+    headway = F.col("at") - F.col("before.at")
+    added = {f"previous_{name}": F.col(f"before.{name}") for name in carry}
     added["headway_s"] = headway / SECOND
+    timeline = visits.withColumn("at", F.unix_micros("arrived_at"))
     return (
-        in_slots(visits.withColumn("at", F.unix_micros("arrived_at")), _HEADWAY_SLOT, later=longest)
-        .withColumns(
-            {name: F.when(headway <= longest, value) for name, value in added.items()}
-            | {"bunched": F.coalesce(headway <= min(gap_reach(max_gap_s), longest), F.lit(False))}
-        )
+        in_slots(timeline, _HEADWAY_SLOT, later=longest)
+        .withColumn("before", F.lag(F.struct("at", *carry)).over(in_order))
         .where(in_own_slot(_HEADWAY_SLOT))
-        .drop("at", "slot")
+        .withColumns({name: F.when(headway <= longest, value) for name, value in added.items()})
+        .withColumn("bunched", F.coalesce(F.col("headway_s") < max_gap_s + 1, F.lit(False)))
+        .drop("at", "slot", "before")
     )
 
 
-def stops_ahead(visits: DataFrame, stops: int, *columns: str) -> DataFrame:
-    """Visits keyed by their run and the ``stop_sequence`` that lies ``stops`` before them."""
-    return visits.selectExpr(*RUN, f"bigint(stop_sequence) - {stops} AS stop_sequence", *columns)
+def stops_ahead(stops: int) -> WindowSpec:
+    """The visits of the same run whose sequence is exactly ``stops`` higher."""
+    run = Window.partitionBy("trip_start", "trip_id", "bus_number")
+    return run.orderBy(F.col("stop_sequence").cast("long")).rangeBetween(stops, stops)
 
 
 def find_rides(visits: DataFrame) -> DataFrame:
@@ -82,10 +83,16 @@ def find_rides(visits: DataFrame) -> DataFrame:
     A ride is timed from arrival to arrival; ``duration`` is in microseconds.
     """
     ends = ["stop_id", "arrived_at", "delay"]
-    starts = visits.selectExpr(*RUN, "stop_sequence", *[f"{end} AS from_{end}" for end in ends])
-    finishes = stops_ahead(visits, 1, *[f"{end} AS to_{end}" for end in ends])
+    # A sequence has one visit, or one for each way in which its stop id was written.
+    following = F.collect_list(F.struct(*ends)).over(stops_ahead(1))
     return (
-        starts.join(finishes, [*RUN, "stop_sequence"])
+        visits.withColumn("following", following)
+        .withColumn("next", F.explode("following"))
+        .selectExpr(
+            *RUN,
+            *[f"{name} AS from_{name}" for name in ends],
+            *[f"next.{name} AS to_{name}" for name in ends],
+        )
         .withColumn("duration", micros_between("from_arrived_at", "to_arrived_at"))
         .where(F.col("duration").between(1, MAX_RIDE_S * SECOND))
     )

@@ -22,13 +22,14 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(data_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return pa.table(connection.sql(statement))
 
 
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """Sorted rows, with instants as epoch microseconds so that no time zone gets in the way."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
+    table = _arrow(table)
     columns = [
         (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
         for column in table.columns
@@ -44,12 +45,15 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
     assert len(left) == len(right)
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str | Path) -> int:
-    """The frame has the statement's columns, types and rows. Returns the number of rows."""
-    actual, expected = frame.toArrow(), run_sql(statement, data_dir)
+def assert_matches_sql(actual: pa.Table | DataFrame, statement: str, data_dir: str | Path) -> None:
+    """The result has the statement's columns, types and rows."""
+    actual, expected = _arrow(actual), run_sql(statement, data_dir)
     assert _signature(actual) == _signature(expected)
     assert_same_rows(actual, expected)
-    return actual.num_rows
+
+
+def _arrow(rows: pa.Table | DataFrame) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
