@@ -61,7 +61,7 @@ def within_gap(first: Column | str, second: Column | str, max_gap_s: int) -> Col
 
 
 def floor_to(micros: Column, step: int) -> Column:
-    """Round epoch microseconds down to a multiple of ``step``, also before 1970."""
+    """The multiple of ``step`` at or before a time in epoch microseconds, also before 1970."""
     return micros - F.pmod(micros, F.lit(step))
 
 

@@ -85,7 +85,7 @@ def train(known: DataFrame) -> DataFrame:
 
     weights = dict.fromkeys([*names, _PLACE], 0.0) | {_INTERCEPT: base_odds}
     if 0 < hits < size:
-        elsewhen = place_odds(F.col("size") - F.col("fold_size"), F.col("hits") - F.col("fold_hits"))
+        elsewhen = place_odds(F.expr("size - fold_size"), F.expr("hits - fold_hits"))
         rates = folds.join(places, LINE_STOP).select(*LINE_STOP, "fold", elsewhen.alias(_PLACE))
         rows = known.join(rates, [*LINE_STOP, "fold"]).select(
             "label", array_to_vector(F.array(*names, _PLACE)).alias("features")
@@ -98,7 +98,8 @@ def train(known: DataFrame) -> DataFrame:
 
     by_place = weights.pop(_PLACE) * place_odds(F.col("size"), F.col("hits"))
     terms = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-    return places.select(F.lit(_PLACE).alias("term"), *LINE_STOP, by_place.alias("weight")).unionByName(
+    place_rows = places.select(F.lit(_PLACE).alias("term"), *LINE_STOP, by_place.alias("weight"))
+    return place_rows.unionByName(
         known.sparkSession.tvf.explode(terms).toDF("term", "weight"), allowMissingColumns=True
     )
 

@@ -40,7 +40,7 @@ def hourly_pairs(observations: DataFrame) -> DataFrame:
 
 
 def next_week(hourly: DataFrame, history: range, zone: str = LOCAL_ZONE) -> DataFrame:
-    """``expected_pairs`` in the 168 hours after ``history``, for each stop that had a pair in it."""
+    """``expected_pairs`` in the 168 hours after ``history``, for each stop with a pair in it."""
     steps = materialize(
         _refinements(hourly, history, zone)
         .groupBy("stop_id", *_KIND)
@@ -65,11 +65,50 @@ def next_week(hourly: DataFrame, history: range, zone: str = LOCAL_ZONE) -> Data
     )
 
 
+def backtest(hourly: DataFrame, history: range, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Hold out the last week of ``history``, and score the forecast and two simple rules on it.
+
+    The rules repeat the week before, or each stop's mean. ``rmse`` and ``bias`` are in pairs per
+    stop and hour.
+    """
+    hourly = materialize(hourly)
+    known = history[: -(WEEK // HOUR)]
+    cell = ["stop_id", "hour_start"]
+    at = F.unix_micros("hour_start")
+    week_before = hourly.select(
+        "stop_id",
+        F.timestamp_micros(at + WEEK).alias("hour_start"),
+        F.col("collision_count").alias("week_before"),
+    )
+    means = (
+        hourly.where(at.between(known.start, known.stop - 1))
+        .groupBy("stop_id")
+        .agg((F.sum("collision_count") / max(len(known), 1)).alias("stop_mean"))
+    )
+    error = F.col("predicted") - F.col("collision_count")
+    return (
+        next_week(hourly, known, zone)
+        .withColumnRenamed("expected_pairs", "forecast")
+        .join(week_before, cell, "left")
+        .join(hourly, cell, "left")
+        .join(means, "stop_id")
+        .fillna(0)
+        .unpivot("collision_count", ["forecast", "week_before", "stop_mean"], "method", "predicted")
+        .groupBy("method")
+        .agg(
+            F.count("*").alias("stop_hours"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(error).alias("bias"),
+        )
+    )
+
+
 def _refinements(hourly: DataFrame, history: range, zone: str) -> DataFrame:
     """Per stop, half of the history and kind of hour: what each step adds to the hourly rate."""
     at = F.unix_micros("hour_start")
     recency = F.pow(F.lit(0.5), (history.stop - at) / (HALF_LIFE_WEEKS * WEEK))
-    cell = [F.pmod(F.unix_date(utc_day("hour_start")), F.lit(2)).alias("half"), *_kind_of_hour(zone)]
+    half = F.pmod(F.unix_date(utc_day("hour_start")), F.lit(2))
+    cell = [half.alias("half"), *_kind_of_hour(zone)]
     seen = materialize(
         hourly.where(at.between(history.start, history.stop - 1))
         .groupBy("stop_id", *cell)

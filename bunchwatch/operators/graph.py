@@ -1,10 +1,16 @@
 """Connected components and shortest paths as repeated joins, run until nothing changes."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.operators.joins import broadcast_if_small
-from bunchwatch.session import materialize
+from bunchwatch.session import materialize, materialize_as_table
+
+# A checkpoint inherits its plan's size estimate, which self-joins raise to a power in every pass
+# until the arithmetic alone stalls planning. A written table resets it.
+_PASSES_PER_TABLE = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,8 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         "inline(array(struct(child AS node, parent AS neighbour),"
         " struct(parent AS node, child AS neighbour)))"
     )
-    while True:
-        links = materialize(edges).select(both_ways)
+    for number in itertools.count(1):
+        store = materialize if number % _PASSES_PER_TABLE else materialize_as_table
+        links = store(edges).select(both_ways)
         nodes = materialize(
             links.groupBy("node").agg(
                 F.least("node", F.min("neighbour")).alias("component"), F.count("*").alias("degree")
@@ -70,7 +77,7 @@ def nearest_source(edges: DataFrame, sources: DataFrame, hops_per_pass: int = 6)
                 .where("improved OR length = 0")
                 .selectExpr(
                     "target AS node",
-                    "struct(distance + length AS distance, source, length > 0 AS improved) AS offer",
+                    "struct(distance + length AS distance, source, length > 0 AS improved) offer",
                 )
                 .groupBy("node")
                 .agg(F.min("offer").alias("best"))

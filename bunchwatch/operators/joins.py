@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.operators.columns import all_known
 from bunchwatch.session import materialize, shuffle_partitions
 
 # Rows of either side that one tile of a crowded key holds.
-TILE_ROWS = 2_000
+TILE_ROWS = 300
 
 # The most rows of a few narrow columns that are sent to every executor.
 BROADCAST_ROWS = 200_000
@@ -20,20 +20,43 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(frame) if frame.count() <= max_rows else frame
 
 
-def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``left_rows`` and ``right_rows`` for each key that occurs on both sides."""
+def key_sizes(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], matched_only: bool = True
+) -> DataFrame:
+    """``left_rows`` and ``right_rows`` for each key; by default only those that both sides have."""
     sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("is_left"))
     )
-    return (
+    sizes = (
         sides.where(all_known(*keys))
         .groupBy(*keys)
         .agg(
             F.count_if("is_left").alias("left_rows"),
             F.count_if(~F.col("is_left")).alias("right_rows"),
         )
-        .where("left_rows > 0 AND right_rows > 0")
     )
+    return sizes.where("left_rows > 0 AND right_rows > 0") if matched_only else sizes
+
+
+def in_stripes(sizes: DataFrame, tile_rows: int) -> DataFrame:
+    """Turn :func:`key_sizes` into each key's ``left_stripes`` and ``right_stripes``."""
+    # More stripes than this would add copies but no parallelism.
+    most = 2 * shuffle_partitions(sizes.sparkSession)
+    stripes = {
+        f"{side}_stripes": F.expr(f"least(greatest(ceil({side}_rows / {tile_rows}), 1), {most})")
+        for side in ("left", "right")
+    }
+    return sizes.withColumns(stripes).drop("left_rows", "right_rows")
+
+
+def own_stripe(side: str, row_id: Column | str) -> Column:
+    """The one stripe of its own ``side`` to which a row is dealt."""
+    return F.pmod(F.xxhash64(row_id), F.col(f"{side}_stripes"))
+
+
+def every_stripe(side: str) -> Column:
+    """A copy of the row for each stripe of the other ``side``."""
+    return F.explode(F.expr(f"sequence(0, {side}_stripes - 1)"))
 
 
 def tiled_join(
@@ -52,22 +75,14 @@ def tiled_join(
     take a plain join.
     """
     keys = list(keys)
-    crowded = materialize(
-        (key_sizes(left, right, keys) if sizes is None else sizes)
-        .where(F.greatest("left_rows", "right_rows") > tile_rows)
-        .select(
-            *keys,
-            F.ceil(F.col("left_rows") / tile_rows).alias("left_stripes"),
-            F.ceil(F.col("right_rows") / tile_rows).alias("right_stripes"),
-        )
-    )
+    sizes = key_sizes(left, right, keys) if sizes is None else sizes
+    matches = F.col("left_rows").cast("double") * F.col("right_rows")
+    crowded = materialize(in_stripes(sizes.where(matches > tile_rows**2), tile_rows))
     if crowded.isEmpty():
         return left.join(right, keys)
 
     crowded = broadcast_if_small(crowded)
-    ordinary = left.join(crowded, keys, "left_anti").join(
-        right.join(crowded, keys, "left_anti"), keys
-    )
+    ordinary = left.join(crowded, keys, "anti").join(right.join(crowded, keys, "anti"), keys)
     tile = [*keys, "left_stripe", "right_stripe"]
     tiled = _in_tiles(left.join(crowded, keys), tile, own="left", other="right").join(
         _in_tiles(right.join(crowded, keys), tile, own="right", other="left"), tile
@@ -78,10 +93,12 @@ def tiled_join(
 def _in_tiles(side: DataFrame, tile: list[str], own: str, other: str) -> DataFrame:
     # Dealing by row number separates even identical rows, which a hash would keep together.
     # The checkpoint fixes the deal, so a retried task cannot deal differently.
-    stripe = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(f"{own}_stripes"))
+    dealt = side.withColumn(f"{own}_stripe", own_stripe(own, F.monotonically_increasing_id()))
     return (
-        materialize(side.withColumn(f"{own}_stripe", stripe))
-        .withColumn(f"{other}_stripe", F.explode(F.expr(f"sequence(0, {other}_stripes - 1)")))
+        materialize(dealt)
+        .withColumn(f"{other}_stripe", every_stripe(other))
         .drop("left_stripes", "right_stripes")
         .repartition(shuffle_partitions(side.sparkSession), *tile)
+        # Size estimates overlook the copies, so a side must never be taken for small.
+        .hint("merge")
     )

@@ -31,7 +31,10 @@ from bunchwatch.plans.fleet import (
 from bunchwatch.plans.headways import (
     bunching_causes,
     bunching_episodes,
+    bunching_onsets,
+    excess_wait_time,
     headway_regularity,
+    holding_points,
     overtakings,
     regional_transfer_waits,
     segment_delay_gain,
@@ -67,6 +70,7 @@ from bunchwatch.plans.live import (
 )
 from bunchwatch.plans.maps import (
     bunching_heatmap,
+    hotspot_map_features,
     hotspot_markers,
     hotspot_positions,
     map_point_sample,
@@ -88,6 +92,7 @@ from bunchwatch.plans.predictions import (
     arrival_time_model,
     bunching_risk_model,
     hotspot_forecast,
+    hotspot_forecast_backtest,
     stop_profile_clusters,
 )
 from bunchwatch.plans.quality import (
@@ -122,6 +127,7 @@ __all__ = [
     "bunching_heatmap",
     "bunching_hourly_profile",
     "bunching_incidents",
+    "bunching_onsets",
     "bunching_pairs",
     "bunching_platoons",
     "bunching_rate_per_stop",
@@ -130,6 +136,7 @@ __all__ = [
     "city_positions",
     "cross_line_stop_conflicts",
     "daily_top_hotspots",
+    "excess_wait_time",
     "expected_departure_error",
     "feed_broker_subscription",
     "feed_ingest",
@@ -142,9 +149,12 @@ __all__ = [
     "following_buses",
     "gap_threshold_sweep",
     "headway_regularity",
+    "holding_points",
     "hotspot_counts_incremental",
     "hotspot_downstream_reach",
     "hotspot_forecast",
+    "hotspot_forecast_backtest",
+    "hotspot_map_features",
     "hotspot_markers",
     "hotspot_positions",
     "hotspot_weekly_change",

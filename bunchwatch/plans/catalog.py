@@ -24,7 +24,8 @@ def stop_names_load(
 ) -> DataFrame:
     """Unpack the downloaded catalog and store the lookup from stop id to name."""
     workspace = workspace or Workspace(spark)
-    folder = catalog.unpack_downloads(read_stop_downloads(spark, data_dir), workspace.scratch_folder())
+    downloads = read_stop_downloads(spark, data_dir)
+    folder = catalog.unpack_downloads(downloads, workspace.scratch_folder())
     groups = catalog.catalog_groups(catalog.read_catalog_files(spark, folder))
     return workspace.save(stages.STOP_NAMES, stops.stop_names(groups))
 

@@ -1,11 +1,13 @@
 """Jobs that take in the two position feeds."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunchwatch.plans import sql_parts as sql
+from bunchwatch.session import side_by_side
 from bunchwatch.sources.broker import DEFAULT_TOPICS, Broker, subscribe
 from bunchwatch.sources.messages import FEEDS, MESSAGE_LEAVES, POSITION, TRIP
 from bunchwatch.sources.tables import read_records, stream_records, union_feeds
@@ -90,22 +92,18 @@ def feed_snapshot(
 ) -> DataFrame:
     """Land the recorded feeds, freezing a snapshot of each when the replay reaches ``moment``."""
     workspace = workspace or Workspace(spark)
-    replays = {
-        feed: replay_slices(read_records(spark, data_dir, feed), workspace, f"{feed}_replay", [moment])
-        for feed in FEEDS
-    }
 
-    def land_next_slice() -> None:
-        finish(*landing.land_feeds({feed: next(replays[feed]) for feed in FEEDS}, workspace))
-
-    land_next_slice()
-    snapshots = {feed: landing.freeze(workspace, feed, moment) for feed in FEEDS}
-    land_next_slice()
+    def land_and_freeze(feed: str) -> None:
+        records = read_records(spark, data_dir, feed)
+        until_then, after = replay_slices(records, workspace, f"{feed}_replay", [moment])
+        finish(*landing.land_feeds({feed: until_then}, workspace))
+        landing.freeze(workspace, feed, moment)
+        finish(*landing.land_feeds({feed: after}, workspace))
 
     def sizes(feed: str) -> DataFrame:
         live_rows = workspace.load(landing.live_table(feed)).select(F.count("*")).scalar()
         return (
-            observe(snapshots[feed])
+            observe(workspace.load(landing.snapshot_table(feed)))
             .select(
                 F.count("*").alias("snapshot_rows"),
                 F.count_if(is_at_stop()).alias("snapshot_at_stop"),
@@ -114,6 +112,7 @@ def feed_snapshot(
             .withColumn("live_rows", live_rows)
         )
 
+    side_by_side(spark, *[partial(land_and_freeze, feed) for feed in FEEDS])
     return union_feeds(sizes)
 
 

@@ -6,7 +6,7 @@ from bunchwatch.plans import sql_parts as sql
 from bunchwatch.plans.inputs import city_visits
 from bunchwatch.sources.messages import REGIONAL
 from bunchwatch.sources.tables import read_snapshot, read_stop_groups
-from bunchwatch.transit import regularity
+from bunchwatch.transit import regularity, remedies
 from bunchwatch.transit.observations import observe
 from bunchwatch.transit.transfers import next_city_bus
 from bunchwatch.transit.visits import VISIT, find_visits, with_headways
@@ -54,7 +54,23 @@ def regional_transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_city_bus(regional, city_visits(spark, data_dir), read_stop_groups(spark, data_dir))
 
 
-_VISIT = "line AS bus_number, trip_id, make_timestamp(started) AS trip_start, stop_id, stop_sequence"
+def excess_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of the passengers' wait comes from running off the timetable."""
+    return remedies.excess_waits(city_visits(spark, data_dir))
+
+
+def bunching_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches on which bunching forms, rather than the stops at which it shows."""
+    return remedies.count_onsets(city_visits(spark, data_dir))
+
+
+def holding_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stops at which briefly holding a bunched bus would save passengers most waiting."""
+    return remedies.holding_gains(city_visits(spark, data_dir))
+
+
+_VISIT = """line AS bus_number, trip_id, make_timestamp(started) AS trip_start, stop_id,
+  stop_sequence"""
 
 STOP_VISITS_SQL = f"""WITH {sql.VISITS}
 SELECT {_VISIT}, make_timestamp(arrived) AS arrived_at, make_timestamp(last_seen) AS last_seen_at,
@@ -121,3 +137,38 @@ FROM placed AS r LEFT JOIN placed AS c
   ON c.feed = 'city' AND c.group_no = r.group_no AND c.arrived - r.arrived BETWEEN 0 AND 1800000000
 WHERE r.feed = 'regional' AND r.group_no IN (SELECT group_no FROM placed WHERE feed = 'city')
 GROUP BY 1, 2, 3, 4, 5, 6, 7"""
+
+EXCESS_WAIT_TIME_SQL = f"""WITH {sql.VISITS},
+gaps AS (
+  SELECT line, stop_id,
+    (arrived - lag(arrived) OVER (PARTITION BY line, stop_id ORDER BY arrived)) / 1e6 AS actual,
+    (due - lag(due) OVER (PARTITION BY line, stop_id ORDER BY due)) / 1e6 AS planned
+  FROM visits WHERE due IS NOT NULL)
+SELECT line AS bus_number, stop_id, count(*) AS visits,
+  sum(actual * actual) FILTER (actual <= 3600)
+    / nullif(2 * sum(actual) FILTER (actual <= 3600), 0) AS actual_wait_s,
+  sum(planned * planned) FILTER (planned <= 3600)
+    / nullif(2 * sum(planned) FILTER (planned <= 3600), 0) AS planned_wait_s,
+  actual_wait_s - planned_wait_s AS excess_wait_s
+FROM gaps GROUP BY 1, 2 HAVING excess_wait_s IS NOT NULL"""
+
+BUNCHING_ONSETS_SQL = f"""WITH {sql.VISITS}
+SELECT a.stop_id AS from_stop_id, b.stop_id AS to_stop_id, count(*) AS rides,
+  count(*) FILTER (b.bunched AND NOT a.bunched) AS onsets,
+  count(*) FILTER (a.bunched AND NOT b.bunched) AS recoveries,
+  onsets / nullif(count(*) FILTER (NOT a.bunched), 0) AS onset_rate
+FROM headways AS a JOIN headways AS b USING (line, trip_id, started)
+WHERE b.stop_sequence = a.stop_sequence::BIGINT + 1
+  AND b.arrived - a.arrived BETWEEN 1 AND 1800000000 AND a.headway_s + b.headway_s IS NOT NULL
+GROUP BY 1, 2"""
+
+HOLDING_POINTS_SQL = f"""WITH {sql.VISITS},
+held AS (
+  SELECT line, stop_id, headway_s AS ahead, lead(headway_s) OVER (
+      PARTITION BY line, stop_id ORDER BY arrived, trip_id, started, stop_sequence) AS behind,
+    CASE WHEN bunched AND behind > ahead THEN least((behind - ahead) / 2, 120) END AS hold_s
+  FROM headways)
+SELECT line AS bus_number, stop_id, count(hold_s) AS holds, avg(hold_s) AS mean_hold_s,
+  sum(ahead ** 2 + behind ** 2 - (ahead + hold_s) ** 2 - (behind - hold_s) ** 2)
+    / (2 * sum(ahead)) AS wait_saved_s
+FROM held GROUP BY 1, 2 HAVING holds > 0"""

@@ -72,8 +72,8 @@ REPORT_HISTORY_MERGE_SQL = f"""WITH {sql.OLD_AND_NEW}
 SELECT vehicle AS bus_registr_num, make_timestamp(observed) AS observed_at, source, record_id,
   line AS bus_number, last_stop AS last_stop_id, state AS bus_state, delay
 FROM old_and_new WHERE vehicle IS NOT NULL AND observed IS NOT NULL
-QUALIFY row_number() OVER (
-  PARTITION BY vehicle, observed ORDER BY received DESC, source = 'feed' DESC, record_id DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY vehicle, observed
+  ORDER BY received DESC, source = 'feed' DESC, record_id DESC) = 1"""
 
 HOTSPOT_COUNTS_INCREMENTAL_SQL = f"""WITH {sql.OLD_AND_NEW}, {sql.pairs_of("old_and_new")}
 SELECT stop_id,

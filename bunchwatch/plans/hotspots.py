@@ -112,8 +112,9 @@ weekly AS (
   FROM pairs GROUP BY 1, 2),
 grid AS (
   SELECT stop_id, week_start, coalesce(n, 0) AS collision_count
-  FROM (SELECT DISTINCT stop_id, unnest((SELECT list(DISTINCT week_start) FROM weekly)) AS week_start
-        FROM weekly)
+  FROM (
+    SELECT DISTINCT stop_id, unnest((SELECT list(DISTINCT week_start) FROM weekly)) AS week_start
+    FROM weekly)
   LEFT JOIN weekly USING (stop_id, week_start))
 SELECT this.*, this.collision_count - earlier.collision_count AS change
 FROM grid AS this LEFT JOIN grid AS earlier

@@ -26,7 +26,12 @@ def stream_bunching_pairs(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Find pairs continuously, as the reports come in."""
-    return _replay(spark, data_dir, workspace, "live_pairs")
+    workspace = workspace or Workspace(spark)
+    if not workspace.has("crowded_stops"):
+        records = read_records(spark, data_dir, CITY)
+        workspace.save("crowded_stops", detection.crowded_stops(records))
+    crowded = workspace.load("crowded_stops")
+    return _replay(spark, data_dir, workspace, "live_pairs", crowded=crowded)
 
 
 def stream_hotspot_windows(
@@ -89,11 +94,11 @@ def stream_hotspot_watch(
 
 
 def _replay(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None, table: str
+    spark: SparkSession, data_dir: str, workspace: Workspace | None, table: str, **options: object
 ) -> DataFrame:
     workspace = workspace or Workspace(spark)
     records = read_records(spark, data_dir, CITY)
-    return replay_into_table(records, partial(live_rows, table), workspace, table)
+    return replay_into_table(records, partial(live_rows, table, **options), workspace, table)
 
 
 STREAM_BUNCHING_PAIRS_SQL = f"""WITH {sql.TIMELY}, {sql.pairs_of("timely")}
@@ -139,7 +144,8 @@ steps AS (
     observed - lag(observed) OVER (PARTITION BY vehicle ORDER BY observed) AS step
   FROM timely WHERE vehicle IS NOT NULL),
 numbered AS (
-  SELECT *, count(*) FILTER (step > 300000000) OVER (PARTITION BY vehicle ORDER BY observed) AS spell
+  SELECT *,
+    count(*) FILTER (step > 300000000) OVER (PARTITION BY vehicle ORDER BY observed) AS spell
   FROM steps)
 SELECT vehicle AS bus_registr_num, make_timestamp(min(observed)) AS started_at,
   make_timestamp(max(observed)) AS ended_at, count(*) AS reports,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bunchwatch.models.route_shapes import infer_shapes
+from bunchwatch.models.route_shapes import SEGMENT, infer_shapes
 from bunchwatch.plans import sql_parts as sql
 from bunchwatch.plans.inputs import (
     all_observations,
@@ -10,6 +10,7 @@ from bunchwatch.plans.inputs import (
     city_observations,
     city_top_stops,
 )
+from bunchwatch.session import side_by_side
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.transit import maps, stages
 
@@ -49,6 +50,18 @@ def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_shapes(all_observations(spark, data_dir))
 
 
+def hotspot_map_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the whole map as GeoJSON features: the worst stops above the routes of all lines."""
+    markers, routes = side_by_side(
+        spark,
+        lambda: maps.marker_features(hotspot_markers(spark, data_dir)),
+        lambda: maps.route_features(route_shape_inference(spark, data_dir), SEGMENT),
+    )
+    return markers.selectExpr("'hotspots' AS layer", "feature").union(
+        routes.selectExpr("'routes' AS layer", "feature")
+    )
+
+
 HOTSPOT_POSITIONS_SQL = f"""WITH {sql.NAMED}
 SELECT stop_id, x, y FROM named JOIN city ON last_stop = stop_id"""
 

@@ -128,7 +128,8 @@ BUNCHING_CORRIDORS_SQL = f"""WITH RECURSIVE {sql.STANDING},
 troubled AS (
   SELECT last_stop AS stop_id, sum(led) AS led_pairs FROM standing WHERE last_stop IS NOT NULL
   GROUP BY 1 HAVING 5 * count(*) FILTER (led > 0) >= count(*)),
-links AS (SELECT last_stop AS a, next_stop AS b FROM city UNION SELECT next_stop, last_stop FROM city),
+links AS (
+  SELECT last_stop AS a, next_stop AS b FROM city UNION SELECT next_stop, last_stop FROM city),
 reach(origin, other) AS (
   SELECT stop_id, stop_id FROM troubled
   UNION SELECT origin, b FROM reach JOIN links ON other = a JOIN troubled ON b = stop_id)
@@ -145,7 +146,8 @@ reach(hotspot_id, stop_id, travel_s) USING KEY (hotspot_id, stop_id) AS (
   UNION ALL
   SELECT front.hotspot_id, next_stop, min(front.travel_s + ride_s)
   FROM reach AS front JOIN links ON front.stop_id = last_stop
-  LEFT JOIN recurring.reach AS best ON best.hotspot_id = front.hotspot_id AND best.stop_id = next_stop
+  LEFT JOIN recurring.reach AS best
+    ON best.hotspot_id = front.hotspot_id AND best.stop_id = next_stop
   WHERE best.travel_s IS NULL OR front.travel_s + ride_s < best.travel_s
   GROUP BY 1, 2)
 SELECT stop_id, first(hotspot_id ORDER BY travel_s, hotspot_id) AS hotspot_id,

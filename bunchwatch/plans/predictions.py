@@ -40,16 +40,26 @@ def arrival_time_model(
 
 def stop_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the stops into four kinds by the time of day at which they see bunching."""
-    profiles = stop_clusters.hourly_profiles(count_vehicle_pairs(city_observations(spark, data_dir)))
+    counted = count_vehicle_pairs(city_observations(spark, data_dir))
+    profiles = stop_clusters.hourly_profiles(counted)
     return stop_clusters.cluster_profiles(profiles).select("stop_id", "pair_count", "cluster")
 
 
 def hotspot_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the pairs per stop and hour for the week after the last report that has arrived."""
+    return forecast.next_week(*_hourly_history(spark, data_dir))
+
+
+def hotspot_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the forecast can be trusted, by scoring it on the last week that is known."""
+    return forecast.backtest(*_hourly_history(spark, data_dir))
+
+
+def _hourly_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, range]:
     fields = ["received_at", *PAIRING_FIELDS]
     arrived = materialize(_feed(spark, data_dir).select(fields))
     history = city_observations(spark, data_dir).select(fields).unionByName(arrived)
-    return forecast.next_week(forecast.hourly_pairs(history), forecast.recorded_hours(history))
+    return forecast.hourly_pairs(history), forecast.recorded_hours(history)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunchwatch.plans import sql_parts as sql
+from bunchwatch.session import side_by_side
 from bunchwatch.sources.messages import MESSAGE_LEAVES
 from bunchwatch.sources.tables import read_records, read_snapshot, union_feeds
 from bunchwatch.sources.workspace import Workspace
@@ -20,9 +21,13 @@ def feed_validation(
     """Store the messages that detection can use, and quarantine the others with the reason."""
     workspace = workspace or Workspace(spark)
     valid, rejected = quality.split_records(_records(spark, data_dir))
-    verdicts = ["feed", "record_id", "verdict"]
-    valid = workspace.save(VALID_TABLE, valid).withColumn("verdict", F.lit(quality.OK))
-    return valid.select(verdicts).union(workspace.save(QUARANTINE_TABLE, rejected).select(verdicts))
+    stored = side_by_side(
+        spark,
+        lambda: workspace.save(VALID_TABLE, valid).withColumn("verdict", F.lit(quality.OK)),
+        lambda: workspace.save(QUARANTINE_TABLE, rejected),
+    )
+    passed, held = (table.select("feed", "record_id", "verdict") for table in stored)
+    return passed.union(held)
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bunchwatch.plans import sql_parts as sql
 from bunchwatch.plans.feeds import feed_streams
+from bunchwatch.session import side_by_side
 from bunchwatch.sources.broker import Broker
 from bunchwatch.sources.catalog import catalog_groups, read_catalog_files, unpack_downloads
 from bunchwatch.sources.messages import CITY, REGIONAL
@@ -16,13 +17,15 @@ from bunchwatch.streaming.landing import freeze, land_feeds
 from bunchwatch.streaming.sinks import finish
 from bunchwatch.transit import stages
 from bunchwatch.transit.hotspots import worst_first
-from bunchwatch.transit.positions import count_at_shared_stops, flatten_regional
+from bunchwatch.transit.positions import count_at_shared_stops, flatten_city, flatten_regional
 from bunchwatch.transit.stops import stop_names
 
 OVERLAP_TABLE = "shared_stop_count"
 
 
-def run_report(streams: Mapping[str, DataFrame], catalog_path: str, workspace: Workspace) -> DataFrame:
+def run_report(
+    streams: Mapping[str, DataFrame], catalog_path: str, workspace: Workspace
+) -> DataFrame:
     """Land what both ``streams`` hold, freeze it, and rebuild every stage table from that.
 
     Returns the named worst stops with their pairs and the number of reports to draw for each.
@@ -30,13 +33,21 @@ def run_report(streams: Mapping[str, DataFrame], catalog_path: str, workspace: W
     """
     finish(*land_feeds(streams, workspace))
     names = stop_names(catalog_groups(read_catalog_files(workspace.spark, catalog_path)))
-    stages.rebuild_stages(workspace, freeze(workspace, CITY), names)
+    city = freeze(workspace, CITY)
 
-    city = workspace.load(stages.CITY_POSITIONS)
-    regional = workspace.save(stages.REGIONAL_POSITIONS, flatten_regional(freeze(workspace, REGIONAL)))
-    workspace.save(OVERLAP_TABLE, count_at_shared_stops(city, regional))
+    def compare_networks() -> None:
+        regional = flatten_regional(freeze(workspace, REGIONAL))
+        regional = workspace.save(stages.REGIONAL_POSITIONS, regional)
+        workspace.save(OVERLAP_TABLE, count_at_shared_stops(flatten_city(city), regional))
 
-    reports = city.groupBy(F.col("last_stop_id").alias("stop_id")).agg(F.count("*").alias("map_points"))
+    side_by_side(
+        workspace.spark, lambda: stages.rebuild_stages(workspace, city, names), compare_networks
+    )
+    reports = (
+        workspace.load(stages.CITY_POSITIONS)
+        .groupBy(F.col("last_stop_id").alias("stop_id"))
+        .agg(F.count("*").alias("map_points"))
+    )
     return workspace.load(stages.TOP_STOPS).join(reports, "stop_id").orderBy(*worst_first())
 
 

@@ -135,7 +135,8 @@ def pairs_of(reports: str, max_gap_s: int = 180) -> str:
 
 
 PAIRS = f"{CITY}, {pairs_of('city')}"
-PER_STOP = f"{PAIRS}, per_stop AS (SELECT stop_id, count(*) AS collision_count FROM pairs GROUP BY 1)"
+PER_STOP = f"""{PAIRS},
+per_stop AS (SELECT stop_id, count(*) AS collision_count FROM pairs GROUP BY 1)"""
 TOP = f"{PER_STOP}, top_stops AS (FROM per_stop ORDER BY collision_count DESC, stop_id LIMIT 10)"
 
 # Every at-stop report with the number of pairs that it leads with other vehicles.
@@ -160,7 +161,8 @@ places AS (
   FROM (SELECT group_no, unnest(ids) AS stop_id FROM catalog_stops) GROUP BY 1)"""
 
 NAMED = f"""{TOP}, {CATALOG},
-named AS (SELECT stop_id, stop_name, collision_count FROM top_stops JOIN first_ids USING (stop_id))"""
+named AS (
+  SELECT stop_id, stop_name, collision_count FROM top_stops JOIN first_ids USING (stop_id))"""
 
 DOWNLOADS = """documents AS (
   SELECT file_name, CASE WHEN json_valid(content) THEN

@@ -22,6 +22,11 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     return parse_catalog(files.select("_metadata.file_name", F.col("value").alias("content")))
 
 
+def explore_catalog_files(spark: SparkSession, path: str) -> DataFrame:
+    """The documents with an inferred schema, to see the keys that ``CATALOG_SCHEMA`` leaves out."""
+    return spark.read.json(path, multiLine=True)
+
+
 def parse_catalog(downloads: DataFrame) -> DataFrame:
     """Turn ``(file_name, content)`` into ``(file_name, groups)``; a broken file has null groups."""
     groups = parse_object(F.col("content"), CATALOG_SCHEMA)["stopGroups"]
@@ -36,9 +41,9 @@ def unpack_downloads(downloads: DataFrame, folder: str) -> str:
 
 def catalog_groups(catalog: DataFrame) -> DataFrame:
     """One row per group of all readable files, shaped like the ``stop_groups`` table."""
-    return catalog.select(F.inline("groups")).select(
-        F.col("fullName").alias("full_name"),
-        F.transform("stops", lambda stop: F.struct(stop["gtfsIds"].alias("gtfs_ids"))).alias("stops"),
+    return catalog.select(F.inline("groups")).selectExpr(
+        "fullName AS full_name",
+        "transform(stops, stop -> struct(stop.gtfsIds AS gtfs_ids)) AS stops",
     )
 
 

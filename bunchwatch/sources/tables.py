@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bunchwatch.sources.files import escape_glob
 from bunchwatch.sources.messages import FEEDS, RECORD_SCHEMA, REPORT_SCHEMA
 
-STOP_GROUPS_SCHEMA = "group_no bigint, full_name string, stops array<struct<gtfs_ids:array<string>>>"
+STOP_GROUPS_SCHEMA = "group_no long, full_name string, stops array<struct<gtfs_ids:array<string>>>"
 STOP_FILES_SCHEMA = "file_name string, content string"
 
 # Compressed input that one core takes on in one micro-batch while a stream catches up.

@@ -133,6 +133,16 @@ class Workspace:
                     raise ValueError(f"{table} is not a workspace table; use another database")
                 self.spark.sql(f"DROP TABLE {table}")
 
+    def superseded(self, name: str) -> list[str]:
+        """The folders of a table that later writes have replaced. Nothing is deleted here."""
+        latest, notes = self.latest_edition(name)
+        if notes.get("by_day"):
+            pattern, in_use = "edition=*/day=*", set(self._day_folders(name).values())
+        else:
+            pattern, in_use = "edition=*", set()
+        folders = self._files.glob(self._folder(name), pattern)
+        return [folder for folder in folders if folder < latest and folder not in in_use]
+
     def discard_superseded(self, name: str, keep: int = 10) -> None:
         """Delete all but the last ``keep`` editions that this object has saved itself.
 
@@ -163,12 +173,12 @@ class Workspace:
         self, name: str, schema: StructType, folder: str, days: dict[str, str] | None = None
     ) -> None:
         table, sql = self.sql_name(name), self.spark.sql
-        layout = "" if days is None else "PARTITIONED BY (day)"
+        layout = "USING parquet" if days is None else "USING parquet PARTITIONED BY (day)"
         columns = schema.toNullable().toDDL()
         with _CATALOG_LOCK:
             sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quote(self.location)}")
             self.drop(name)
-            sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {_quote(folder)}")
+            sql(f"CREATE TABLE {table} ({columns}) {layout} LOCATION {_quote(folder)}")
             if days:
                 partitions = " ".join(
                     f"PARTITION (day = {_quote(day)}) LOCATION {_quote(path)}"

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import (
     SECOND,
-    floor_to,
     gap_reach,
     gap_seconds,
     micros_between,
@@ -15,9 +14,15 @@ from bunchwatch.functions.instants import (
     within_gap,
 )
 from bunchwatch.operators.columns import all_known, computed_once
-from bunchwatch.operators.joins import broadcast_if_small
+from bunchwatch.operators.joins import (
+    broadcast_if_small,
+    every_stripe,
+    in_stripes,
+    key_sizes,
+    own_stripe,
+)
 from bunchwatch.operators.timeline import in_slots
-from bunchwatch.streaming.timely import CLOCK, time_window, window_start
+from bunchwatch.streaming.timely import CLOCK, time_window, timely_observations, window_start
 from bunchwatch.transit.observations import is_at_stop
 from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S
 
@@ -38,44 +43,81 @@ def can_follow(horizon_s: int = HORIZON_S) -> Column:
 
 
 def live_pairs(
-    timely: DataFrame, max_gap_s: int = MAX_GAP_S, horizon_s: int = HORIZON_S
+    timely: DataFrame,
+    crowded: DataFrame | None = None,
+    max_gap_s: int = MAX_GAP_S,
+    horizon_s: int = HORIZON_S,
 ) -> DataFrame:
     """Each pair, as soon as its second report has arrived.
 
-    The time slot in the join key spreads a busy stop over the cluster. The bounds between the
-    two clocks add no condition, but they tell Spark when to forget a report.
+    The time slot in the join key spreads a busy stop over the cluster. The slots of the stops in
+    ``crowded``, a stored :func:`crowded_stops`, are cut into tiles as well; that table must stay
+    the same for as long as the checkpoint is used. The bounds between the two clocks add no
+    condition, but they tell Spark when to forget a report.
     """
-    reach = gap_reach(max_gap_s)
-    slot = 2 * (reach + 1)
-    standing = (
-        timely.where(is_at_stop())
-        .select("record_id", "bus_number", "last_stop_id", "observed_at", CLOCK)
-        .withColumn("at", F.unix_micros("observed_at"))
+    standing, approaching = _pair_sides(timely, max_gap_s, horizon_s)
+    keys = [*LINE_STOP, "slot"]
+    if crowded is not None and not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded)
+        standing = _in_tiles(standing, crowded, own="left", other="right")
+        approaching = _in_tiles(approaching, crowded, own="right", other="left")
+        keys += ["left_stripe", "right_stripe"]
+
+    approaching = approaching.select(
+        *[F.col(name).alias(f"follower_{name}") for name in approaching.columns]
     )
-    approaching = timely.where(can_follow(horizon_s)).select(
-        F.col("record_id").alias("follower_record_id"),
-        F.col("bus_number").alias("follower_line"),
-        F.col(CLOCK).alias("follower_clock"),
-        floor_to(F.unix_micros("expected_at"), slot).alias("follower_slot"),
-        "next_stop_id",
-        "expected_at",
+    memory = F.expr(f"INTERVAL {horizon_s + max_gap_s + 2} SECONDS")
+    times = ["observed_at", "follower_expected_at"]
+    conditions = [
+        *[F.col(key) == F.col(f"follower_{key}") for key in keys],
+        F.col(f"follower_{CLOCK}") > F.col(CLOCK) - memory,
+        F.col(f"follower_{CLOCK}") < F.col(CLOCK) + memory,
+        within_gap(*times, max_gap_s),
+    ]
+    return standing.join(approaching, conditions).select(
+        F.col("record_id").alias("leader_record_id"),
+        "follower_record_id",
+        *LINE_STOP,
+        F.col("observed_at").alias("expected_departure1"),
+        gap_seconds(*times).alias("diff_seconds"),
     )
-    memory = f"INTERVAL {horizon_s + max_gap_s + 2} SECONDS"
-    matches = F.expr(
-        "bus_number = follower_line AND last_stop_id = next_stop_id AND slot = follower_slot"
-        f" AND follower_clock > {CLOCK} - {memory} AND follower_clock < {CLOCK} + {memory}"
+
+
+def crowded_stops(records: DataFrame, probed: float = 0.01, tile_rows: int = 2_000) -> DataFrame:
+    """The lines and stops at which recorded ``records`` burst, with the stripes that each needs.
+
+    This only lays out the work of :func:`live_pairs` and has no effect on its rows, so it is
+    enough to decode the share ``probed`` of the records.
+    """
+    sides = _pair_sides(timely_observations(records.sample(probed, seed=0)), MAX_GAP_S, HORIZON_S)
+    sizes = key_sizes(*sides, [*LINE_STOP, "slot"], matched_only=False)
+    peaks = [(F.max(rows) / probed).alias(rows) for rows in ("left_rows", "right_rows")]
+    bursts = sizes.groupBy(*LINE_STOP).agg(*peaks)
+    return in_stripes(bursts.where(F.greatest("left_rows", "right_rows") > tile_rows), tile_rows)
+
+
+def _pair_sides(timely: DataFrame, max_gap_s: int, horizon_s: int) -> tuple[DataFrame, DataFrame]:
+    reach = gap_reach(max_gap_s)
+
+    def side(role: Column, stop: str, time: str, spread: int) -> DataFrame:
+        kept = ["record_id", "bus_number", f"{stop} AS stop_id", CLOCK, time]
+        rows = timely.where(role).selectExpr(*kept, f"unix_micros({time}) AS at")
+        return in_slots(rows, 2 * (reach + 1), spread, spread).drop("at")
+
+    return (
+        side(is_at_stop(), "last_stop_id", "observed_at", reach),
+        side(can_follow(horizon_s), "next_stop_id", "expected_at", 0),
     )
+
+
+def _in_tiles(side: DataFrame, crowded: DataFrame, own: str, other: str) -> DataFrame:
+    stripes = ["left_stripes", "right_stripes"]
     return (
-        in_slots(standing, slot, reach, reach)
-        .join(approaching, matches & within_gap("observed_at", "expected_at", max_gap_s))
-        .select(
-            F.col("record_id").alias("leader_record_id"),
-            "follower_record_id",
-            "bus_number",
-            F.col("last_stop_id").alias("stop_id"),
-            F.col("observed_at").alias("expected_departure1"),
-            gap_seconds("observed_at", "expected_at").alias("diff_seconds"),
-        )
+        side.join(crowded, LINE_STOP, "left")
+        .fillna(1, stripes)
+        .withColumn(f"{own}_stripe", own_stripe(own, "record_id"))
+        .withColumn(f"{other}_stripe", every_stripe(other))
+        .drop(*stripes)
     )
 
 
@@ -149,7 +191,7 @@ def _pairs_among(instants: Column, reach: int) -> Column:
 
 
 def headway_alerts(timely: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
-    """At-stop reports that directly follow another vehicle's on their line and stop, within the gap.
+    """At-stop reports that follow another vehicle's on their line and stop within the gap.
 
     Reports are judged in the order of observation, so a slot of a few minutes is held, with the
     gap before it, until no timely report can still fall into it. Reports of one instant are put

@@ -77,15 +77,17 @@ def track_vehicles(
     def upserted(batch: DataFrame) -> DataFrame:
         return _newest(batch.unionByName(workspace.load(VEHICLE_STATE_TABLE)))
 
-    return rewrite_table(_sightings(live, FEED), workspace, VEHICLE_STATE_TABLE, upserted, every=every)
+    sightings = _sightings(live, FEED)
+    return rewrite_table(sightings, workspace, VEHICLE_STATE_TABLE, upserted, every=every)
 
 
 def _sightings(observations: DataFrame, source: str) -> DataFrame:
-    shown = ["record_id", "observed_at", "bus_number", "bus_state", "last_stop_id", "delay", "x", "y"]
+    shown = ["observed_at", "bus_number", "bus_state", "last_stop_id", "delay", "x", "y"]
     return (
         having(observations, "bus_registr_num", "observed_at")
         .where("observed_at <= received_at")
-        .select("bus_registr_num", F.lit(source).alias("source"), *shown, "received_at")
+        .withColumn("source", F.lit(source))
+        .select("bus_registr_num", "source", "record_id", *shown, "received_at")
     )
 
 

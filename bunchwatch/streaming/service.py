@@ -1,4 +1,4 @@
-"""All that runs round the clock: landing both feeds, and the tables derived from the city feed."""
+"""The streams that never stop: landing both feeds, and the tables derived from the city feed."""
 
 from collections.abc import Callable, Iterable, Mapping
 
@@ -13,7 +13,7 @@ from bunchwatch.streaming.sinks import append_to_table
 from bunchwatch.streaming.timely import timely_observations
 
 # Each table that is derived from timely observations, and the function that derives it.
-LIVE_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
+LIVE_TABLES: dict[str, Callable[..., DataFrame]] = {
     "live_pairs": detection.live_pairs,
     "window_pair_counts": detection.window_pair_counts,
     "headway_alerts": detection.headway_alerts,
@@ -23,9 +23,9 @@ LIVE_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def live_rows(table: str, records: DataFrame) -> DataFrame:
+def live_rows(table: str, records: DataFrame, **options: object) -> DataFrame:
     """The stream of rows for one of ``LIVE_TABLES``, given a stream of raw records."""
-    return LIVE_TABLES[table](timely_observations(records))
+    return LIVE_TABLES[table](timely_observations(records), **options)
 
 
 def follow_feeds(

@@ -36,7 +36,8 @@ def append_to_table(
     after ``REFRESH TABLE``.
     """
     folder = workspace.append_folder(name, stream.schema)
-    return _start(stream.writeStream.format("parquet").option("path", folder), workspace, name, every)
+    writer = stream.writeStream.format("parquet").option("path", folder)
+    return _start(writer, workspace, name, every)
 
 
 def rewrite_table(
@@ -77,7 +78,7 @@ def _start(
     spark = workspace.spark
     settings = dict(STREAM_SETTINGS)
     if is_local(spark):
-        # Adaptive execution cannot merge state partitions, and 200 are far too many for one machine.
+        # Spark cannot merge state partitions, and its default of 200 swamps a single machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _START_LOCK, default_settings(spark, settings):

@@ -37,8 +37,9 @@ def find_incidents(
         )
     )
     in_time = Window.partitionBy(*_COUPLE).orderBy("stretch")
+    pause = F.col("first") - F.lag("last").over(in_time)
     return (
-        stretches.withColumn("resumes", F.col("first") - F.lag("last").over(in_time) > longest_pause)
+        stretches.withColumn("resumes", pause > longest_pause)
         .withColumn("incident", F.count_if("resumes").over(in_time))
         .groupBy(*_COUPLE, "incident")
         .agg(
@@ -76,7 +77,8 @@ def _pairs_by_couple(observations: DataFrame, max_gap_s: int) -> DataFrame:
         .drop("since", "until")
     )
     keys, at = [*LINE_STOP, "follower"], F.col("at")
-    closest = F.least(at - latest_so_far("expected", keys), earliest_from_now("expected", keys) - at)
+    earlier, later = latest_so_far("expected", keys), earliest_from_now("expected", keys)
+    closest = F.least(at - earlier, later - at)
     return (
         candidates.unionByName(approaching, allowMissingColumns=True)
         .select(

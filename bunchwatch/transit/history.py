@@ -93,10 +93,12 @@ def add_to_counts(workspace: Workspace, arrived: DataFrame) -> DataFrame:
         .agg(F.sum("leaders").alias("new_leaders"), F.sum("followers").alias("new_followers"))
     )
     cell = [*LINE_STOP, "slot"]
-    old = workspace.load(_OLD_TIMELINE).where(touched).join(new.select(cell).distinct(), cell, "semi")
+    reached = new.select(cell).distinct()
+    old = workspace.load(_OLD_TIMELINE).where(touched).join(reached, cell, "semi")
 
     reach = gap_reach(MAX_GAP_S)
-    old_near, new_near = (sum_within(side, LINE_STOP, reach) for side in ("followers", "new_followers"))
+    old_near = sum_within("followers", LINE_STOP, reach)
+    new_near = sum_within("new_followers", LINE_STOP, reach)
     additions = (
         old.unionByName(new, allowMissingColumns=True)
         .fillna(0)
@@ -107,7 +109,7 @@ def add_to_counts(workspace: Workspace, arrived: DataFrame) -> DataFrame:
             (F.col("new_leaders") * new_near).alias("new_count"),
         )
     )
-    previous = workspace.load(COUNTS_TABLE).where(touched).select("day", "stop_id", "previous_count")
+    previous = workspace.load(COUNTS_TABLE).where(touched).drop("spanning_count", "new_count")
     counts = previous.unionByName(additions, allowMissingColumns=True).fillna(0)
     return workspace.save_days(COUNTS_TABLE, _summed(counts, "day", "stop_id"), days)
 
@@ -126,7 +128,7 @@ def _summed(counts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _by_day(timeline: DataFrame) -> DataFrame:
-    """A slot lies within one day and holds all that its leaders can pair with, so days are closed."""
+    """A slot lies in one day and holds all that its leaders pair with, so each day stands alone."""
     placed = timeline.where(all_known(*LINE_STOP, "slot"))
     return placed.withColumn("day", utc_day(F.timestamp_micros("slot")))
 

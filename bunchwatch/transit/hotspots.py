@@ -113,7 +113,7 @@ def weekly_change(counted: DataFrame) -> DataFrame:
         weekly.select("stop_id")
         .distinct()
         .select("stop_id", weeks.alias("weeks"))
-        .select("stop_id", F.explode("weeks").alias("week_start"), F.lit(0).alias("collision_count"))
+        .selectExpr("stop_id", "explode(weeks) AS week_start", "0 AS collision_count")
     )
     week_before = (
         Window.partitionBy("stop_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)

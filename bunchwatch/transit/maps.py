@@ -1,8 +1,8 @@
-"""Data for the dashboard's map: points, markers and heat cells."""
+"""Data for the dashboard's map: points, markers, GeoJSON features and heat cells."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.functions.geo import has_fix
@@ -66,6 +66,35 @@ def place_markers(named: DataFrame, observations: DataFrame) -> DataFrame:
     return named.join(centres, "stop_id", "left")
 
 
+def marker_features(markers: DataFrame) -> DataFrame:
+    """Each located marker of :func:`place_markers` as the text of a GeoJSON point ``feature``."""
+    described = F.struct("stop_id", "stop_name", "collision_count")
+    located = markers.where(all_known("x", "y"))
+    return located.select(_feature("Point", F.array("x", "y"), described))
+
+
+def route_features(vertices: DataFrame, segment: Sequence[str]) -> DataFrame:
+    """Each ``segment`` of numbered ``vertices`` as the text of a GeoJSON line ``feature``.
+
+    A segment's vertices are bounded by its length, not by its reports.
+    """
+    path = F.sort_array(F.collect_list(F.struct("vertex", F.array("x", "y").alias("point"))))
+    return (
+        vertices.groupBy(*segment)
+        .agg(path["point"].alias("path"))
+        .where(F.size("path") > 1)
+        .select(_feature("LineString", F.col("path"), F.struct(*segment)))
+    )
+
+
+def _feature(kind: str, coordinates: Column, properties: Column) -> Column:
+    geometry = F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates"))
+    feature = F.struct(
+        F.lit("Feature").alias("type"), geometry.alias("geometry"), properties.alias("properties")
+    )
+    return F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature")
+
+
 def heat_cells(
     observations: DataFrame, levels: Sequence[int] = CELLS_PER_DEGREE, max_gap_s: int = MAX_GAP_S
 ) -> DataFrame:

@@ -29,7 +29,8 @@ def find_corridors(
         .where(100 * F.col("bunched_reports") >= troubled_percent * F.col("at_stop_reports"))
         .select("stop_id", "pairs")
     )
-    links = materialize(observations.selectExpr("last_stop_id AS a", "next_stop_id AS b").distinct())
+    hops = observations.selectExpr("last_stop_id AS a", "next_stop_id AS b")
+    links = materialize(hops.distinct())
     for end in "ab":
         links = links.join(troubled.selectExpr(f"stop_id AS {end}"), end, "left_semi")
     members = troubled.join(

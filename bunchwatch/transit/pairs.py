@@ -35,7 +35,14 @@ MAX_GAP_S = 180
 LINE_STOP = ["bus_number", "stop_id"]
 
 # The fields of an observation that decide its pairs.
-PAIRING_FIELDS = ["bus_number", "bus_state", "last_stop_id", "next_stop_id", "observed_at", "expected_at"]
+PAIRING_FIELDS = [
+    "bus_number",
+    "bus_state",
+    "last_stop_id",
+    "next_stop_id",
+    "observed_at",
+    "expected_at",
+]
 
 _SHORTEST_SLOT = 15 * MINUTE
 

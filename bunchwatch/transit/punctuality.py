@@ -46,7 +46,7 @@ def punctuality_by_level(observations: DataFrame, on_time_s: int = ON_TIME_S) ->
 
 
 def summarise_runs(observations: DataFrame) -> DataFrame:
-    """One row per ``feed``, trip and start: when it was seen, what it served, how its delay went."""
+    """One row per ``feed``, trip and start: when it was seen, what it served and its delays."""
     run = ["trip_start", "trip_id", "feed"]
     served = F.when(is_at_stop(), F.col("last_sequence")).alias("served")
     delayed = F.when(F.col("delay").isNotNull(), F.struct("observed_at", "record_id", "delay"))

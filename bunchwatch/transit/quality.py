@@ -3,7 +3,7 @@
 Every input here has a ``feed`` column.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
@@ -39,7 +39,8 @@ def judge_records(records: DataFrame) -> DataFrame:
 def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The usable records as decoded reports, and all others with their raw value and verdict."""
     usable = F.col("verdict") == OK
-    judged = materialize(judge_records(records).withColumn("value", F.when(~usable, F.col("value"))))
+    raw_value = F.when(~usable, F.col("value"))
+    judged = materialize(judge_records(records).withColumn("value", raw_value))
     return (
         judged.where(usable).drop("value", "verdict"),
         judged.where(~usable).select(*records.columns, "verdict"),
@@ -154,7 +155,6 @@ def _mark_out_of_order(arrivals: DataFrame) -> DataFrame:
         .select(*vehicle, "slot", F.max("observed").over(earlier_hours).alias("carried"))
     )
     this_hour = F.max("observed").over(slot_window(vehicle).rangeBetween(*before))
-    marked = known.join(carried, [*vehicle, "slot"]).select(
-        *arrivals.columns, (F.greatest("carried", this_hour) > F.col("observed")).alias("out_of_order")
-    )
+    passed = (F.greatest("carried", this_hour) > F.col("observed")).alias("out_of_order")
+    marked = known.join(carried, [*vehicle, "slot"]).select(*arrivals.columns, passed)
     return marked.unionByName(arrivals.where("bus_registr_num IS NULL"), allowMissingColumns=True)

@@ -3,7 +3,7 @@
 ``visits`` is a result of :func:`bunchwatch.transit.visits.find_visits`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import SECOND, micros_between, within_gap
@@ -15,6 +15,11 @@ from bunchwatch.transit.visits import MAX_RIDE_S, RUN, find_rides, with_headways
 SEGMENT = ["from_stop_id", "to_stop_id"]
 
 
+def mean_wait(headway_s: Column) -> Column:
+    """Aggregate: the mean wait of passengers who come at random. Long gaps catch more of them."""
+    return F.try_divide(F.sum(headway_s * headway_s), 2 * F.sum(headway_s))
+
+
 def waiting_times(visits: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
     """Per line and stop: the mean headway, and the mean wait of a passenger who comes at random.
 
@@ -28,7 +33,7 @@ def waiting_times(visits: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
             F.count("*").alias("headways"),
             F.count_if("bunched").alias("bunched"),
             F.avg("headway_s").alias("mean_headway_s"),
-            F.expr("try_divide(sum(headway_s * headway_s), 2 * sum(headway_s)) AS mean_wait_s"),
+            mean_wait(F.col("headway_s")).alias("mean_wait_s"),
         )
         .withColumn("wait_ratio", F.expr("try_divide(mean_wait_s, mean_headway_s / 2)"))
     )
@@ -94,7 +99,7 @@ def segment_times(visits: DataFrame) -> DataFrame:
     """Per segment, over all lines: exact quantiles of the riding time and the mean delay gained."""
     gain = F.col("to_delay").cast("long") - F.col("from_delay")
     durations = histogram(
-        find_rides(visits),
+        find_rides(visits, "delay"),
         SEGMENT,
         F.col("duration") / SECOND,
         F.sum(gain).alias("gain"),

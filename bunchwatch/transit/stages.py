@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bunchwatch.session import side_by_side
 from bunchwatch.sources.workspace import Workspace, register_views
 from bunchwatch.transit.hotspots import name_stops, pairs_by_stop, top_stops
 from bunchwatch.transit.maps import points_at
@@ -38,10 +39,14 @@ def rebuild_stages(workspace: Workspace, reports: DataFrame, names: DataFrame) -
     """Drop whichever detection stages exist and build all of them from nested city reports."""
     workspace.drop(*DETECTION_STAGES)
     positions = workspace.save(CITY_POSITIONS, flatten_city(reports))
-    leading = workspace.save(LEADERS, leaders(positions))
-    following = workspace.save(FOLLOWERS, followers(positions))
+    leading, following, lookup = side_by_side(
+        workspace.spark,
+        lambda: workspace.save(LEADERS, leaders(positions)),
+        lambda: workspace.save(FOLLOWERS, followers(positions)),
+        lambda: workspace.save(STOP_NAMES, names),
+    )
     pairs = workspace.save(PAIRS, list_pairs(leading, following))
     top = top_stops(pairs_by_stop(pairs.withColumn("pairs", F.lit(1))))
-    named = store_named_stops(workspace, top, workspace.save(STOP_NAMES, names))
+    named = store_named_stops(workspace, top, lookup)
     located = with_points(positions).withColumnsRenamed({"bus_x": "x", "bus_y": "y"})
     workspace.save(MAP_POINTS, points_at(named, located))

@@ -96,7 +96,7 @@ def _arrival(draw: random.Random) -> tuple[dt.datetime, dict]:
         operator=mostly("North", None, "unknown", "all"),
         trip_id=mostly(f"t{draw.randrange(40)}", None, ""),
         trip_start=written(start),
-        bus_state=mostly(draw.choice(["at_stop", "at_stop", "on_track"]), None, "AT_STOP", "at_stop "),
+        bus_state=mostly(draw.choice(["at_stop"] * 2 + ["on_track"]), None, "AT_STOP", "at_stop "),
         is_canceled=mostly(False, None, True),
         delay=mostly(draw.choice(DELAYS_S)),
         last_stop_id=mostly(STOPS[sequence], None, *STOPS[6:]),

@@ -1,4 +1,4 @@
-"""The Kafka subscription, against a stand-in source. Servers and login are made up for the tests."""
+"""The Kafka subscription, on a stand-in source. Servers and login are made up for the tests."""
 
 import datetime as dt
 import json
@@ -32,7 +32,7 @@ def session(spark, monkeypatch):
         def readBetweenOffsets(self, start, end):
             now, value = dt.datetime(2024, 4, 10, tzinfo=dt.UTC), self.topic.encode()
             offsets = range(start["offset"], end["offset"])
-            return iter([(b"L1", value, part, offset, now) for offset in offsets for part in (0, 1)])
+            return iter([(b"L1", value, part, place, now) for place in offsets for part in (0, 1)])
 
     class StandIn(DataSource):
         def schema(self):
@@ -73,7 +73,8 @@ def test_both_topics_are_archived_with_unique_record_ids(session, tmp_path):
     archived = workspace.load("regional_records").collect()
     assert len({row.record_id for row in archived}) == 4
     assert {(row.route_key, bytes(row.value)) for row in archived} == {("L1", b"regbuses")}
-    assert not any(b"made-up" in path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
+    written = [path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()]
+    assert not any(b"made-up" in content for content in written)
 
 
 def test_a_faulty_login_file_is_refused_without_being_shown(tmp_path, capsys):

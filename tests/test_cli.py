@@ -18,7 +18,8 @@ def test_list_describes_every_job(capsys):
 def test_run_fills_the_workspace_and_writes_the_result(spark, sample_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     folder, output = str(tmp_path / "workspace"), str(tmp_path / "result")
-    cli.main(["run", "top_hotspots", "--data", sample_dir, "--workspace", folder, "--output", output])
+    places = ["--data", sample_dir, "--workspace", folder, "--output", output]
+    cli.main(["run", "top_hotspots", *places])
     assert_matches_sql(spark.read.parquet(output), TOP_HOTSPOTS_SQL, sample_dir)
     assert Workspace(spark, folder).has("top_collision_places")
 

@@ -101,7 +101,9 @@ def test_the_point_sample_is_fair_and_repeatable(spark, data_dir):
     sample = rows_of(plans.map_point_sample(spark, data_dir))
     assert sample == rows_of(plans.map_point_sample(spark, data_dir))
     assert [row[:2] for row in sample] == [
-        (stop, draw + 1) for stop, points in candidates.items() for draw in range(min(30, len(points)))
+        (stop, draw + 1)
+        for stop, points in candidates.items()
+        for draw in range(min(30, len(points)))
     ]
     assert len({row[2] for row in sample}) == len(sample)
     assert all(candidates[stop][record_id] == point for stop, _, record_id, *point in sample)

@@ -57,7 +57,8 @@ def test_a_delay_is_elapsed_time_across_the_sessions_clock_change(spark):
         start = instants.parse_instant(text)
         return instants.gap_seconds(start, instants.add_seconds(start, F.lit(7200)))
 
-    assert set(evaluate(spark, ["2024-03-10T05:00:00Z", "2024-11-03T04:00:00Z"], moved).values()) == {7200}
+    starts = ["2024-03-10T05:00:00Z", "2024-11-03T04:00:00Z"]
+    assert evaluate(spark, starts, moved) == dict.fromkeys(starts, 7200)
 
 
 def test_calendar_parts(spark):
@@ -87,7 +88,7 @@ def test_only_finite_decimals_are_numbers(spark):
 
 
 def test_great_circle_distance(spark):
-    rows = [(0.0, 0.0, 0.0, 1.0), (179.5, 0.0, -179.5, 0.0), (0.0, 0.0, 180.0, 0.0), (None, 0, 0, 0)]
+    rows = [(0, 0, 0, 1), (179.5, 0, -179.5, 0), (0, 0, 180, 0), (None, 0, 0, 0)]
     points = frame(spark, rows, "x1 double, y1 double, x2 double, y2 double")
     distances = points.select(geo.great_circle_m(*map(F.col, points.columns))).collect()
     degree = 111_194.926_644_558_7

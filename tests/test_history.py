@@ -35,7 +35,8 @@ class Interrupted(Workspace):
 def test_a_merge_rewrites_only_the_days_it_touches(spark, workspace):
     yesterday, today = standing("A", -86_400, delay=1), standing("A", 0, delay=2)
     nameless = standing("A", 0, vehicle=None)
-    before = history.merge_reports(workspace, reports(spark, [yesterday, today, nameless]), "snapshot")
+    earlier = reports(spark, [yesterday, today, nameless])
+    before = history.merge_reports(workspace, earlier, "snapshot")
 
     arrived = reports(spark, [standing("A", 0, delay=3), nameless], first_id=10)
     for _ in range(2):
@@ -78,7 +79,8 @@ def test_backfilling_a_day_gives_the_same_rows_and_spares_the_others(spark, work
 
 def test_applying_a_catalog_edition_again_keeps_ids_and_names(spark, workspace, awkward_dir):
     first, second = (plans.stop_names_refresh(spark, awkward_dir, workspace) for _ in range(2))
-    assert_same_rows(second.select("station_id", "stop_name"), first.select("station_id", "stop_name"))
+    lookup = ["station_id", "stop_name"]
+    assert_same_rows(second.select(lookup), first.select(lookup))
     assert {row.change for row in second.collect()} == {"unchanged", "retired"}
     broken = {row.file_name for row in spark.table("under_test.broken_catalog_files").collect()}
     assert broken == {"cut.json", "trailing.json", "listed.json", "other.json", "empty.json"}

@@ -19,6 +19,8 @@ WITHOUT_SQL = {
     "arrival_time_model",
     "bunching_risk_model",
     "hotspot_forecast",
+    "hotspot_forecast_backtest",
+    "hotspot_map_features",
     "map_point_sample",
     "route_shape_inference",
     "stop_profile_clusters",

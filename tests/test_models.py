@@ -1,6 +1,7 @@
 """Models are judged on data that they have not seen, and must not look into the future."""
 
 import datetime as dt
+import json
 import math
 import random
 
@@ -69,14 +70,16 @@ def test_ride_times_score_exactly_the_visits_that_have_a_target(spark, awkward_d
 def test_ride_times_fall_back_from_line_to_stop_to_network(spark):
     columns = "bus_number string, stop_id string, actual_s double, scheduled_s double"
     known = [("1", "slow", 400, 300)] * 45 + [("1", "usual", 310, 300)] * 100
-    rows = frame(spark, [("1", "slow", 0, 300), ("2", "slow", 0, 300), ("3", "new", 0, 300)], columns)
+    asked = [("1", "slow", 0, 300), ("2", "slow", 0, 300), ("3", "new", 0, 300)]
+    rows = frame(spark, asked, columns)
     scored = ride_time.predict(ride_time.train(frame(spark, known, columns)), rows)
     predicted = [row.predicted_s for row in scored.orderBy("bus_number").collect()]
     assert predicted == pytest.approx([399.1, 391, 310])
 
 
 def test_clusters_are_tight_and_stable(spark, sample_dir):
-    clusters = {row.stop_id: row for row in plans.stop_profile_clusters(spark, sample_dir).collect()}
+    found = plans.stop_profile_clusters(spark, sample_dir)
+    clusters = {row.stop_id: row for row in found.collect()}
     counts = {stop: np.zeros(24) for stop in clusters}
     for stop, hour, pairs in rows_of(run_sql(predictions.PAIRS_PER_HOUR_OF_DAY_SQL, sample_dir)):
         counts[stop][hour] = pairs
@@ -115,9 +118,15 @@ def test_the_forecast_beats_simple_rules_on_a_held_out_week(spark, large_dir):
     def squared_error(rule):
         return sum((rule(*cell) - actual.get(cell, 0)) ** 2 for cell in expected)
 
-    error = squared_error(lambda *cell: expected[cell])
-    assert error < squared_error(lambda stop, hour: actual.get((stop, hour - WEEK), 0))
-    assert error < squared_error(lambda stop, hour: means[stop])
+    errors = {
+        "forecast": squared_error(lambda *cell: expected[cell]),
+        "week_before": squared_error(lambda stop, hour: actual.get((stop, hour - WEEK), 0)),
+        "stop_mean": squared_error(lambda stop, hour: means[stop]),
+    }
+    assert errors["forecast"] < min(errors["week_before"], errors["stop_mean"])
+
+    scores = forecast.backtest(hourly, forecast.recorded_hours(observations)).collect()
+    assert {row.method: row.stop_hours * row.rmse**2 for row in scores} == pytest.approx(errors)
 
 
 def test_the_forecast_keeps_a_rush_hour_in_local_time(spark):
@@ -159,3 +168,20 @@ def test_a_curved_route_is_recovered_from_noisy_and_stray_points(spark):
     points = [complex((row.x - 15) * east_m, (row.y - 49) * degree_m) for row in vertices]
     assert max(abs(abs(point) - radius_m) for point in points) < 20
     assert np.abs(np.diff(points)).sum() == pytest.approx(3000, rel=0.02)
+
+
+def test_map_features_read_back_as_the_markers_and_routes(spark, awkward_dir):
+    layers = {"hotspots": [], "routes": []}
+    for layer, text in plans.hotspot_map_features(spark, awkward_dir).collect():
+        feature = json.loads(text)
+        layers[layer].append((*feature["properties"].values(), feature["geometry"]["coordinates"]))
+
+    placed = plans.hotspot_markers(spark, awkward_dir)
+    markers = [(*row[:3], [row.x, row.y]) for row in placed.collect()]
+    assert sorted(layers["hotspots"], key=str) == sorted(markers, key=str)
+
+    paths = {}
+    for *segment, _, _, x, y, _ in rows_of(plans.route_shape_inference(spark, awkward_dir)):
+        paths.setdefault(tuple(segment), []).append([x, y])
+    lines = [(*segment, path) for segment, path in paths.items() if len(path) > 1]
+    assert sorted(layers["routes"]) == lines

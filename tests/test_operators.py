@@ -18,7 +18,8 @@ from tests.builders import frame
 def test_timeline_sums_across_slot_borders(spark, reach, slot):
     draw = random.Random(reach)
     rows = [(draw.choice("ab"), draw.randrange(-30, 30), draw.randrange(1, 4)) for _ in range(200)]
-    slotted = timeline.in_slots(frame(spark, rows, "key string, at long, w long"), slot, reach, reach)
+    events = frame(spark, rows, "key string, at long, w long")
+    slotted = timeline.in_slots(events, slot, reach, reach)
     found = (
         slotted.withColumn("near", timeline.sum_within("w", ["key"], reach))
         .where(timeline.in_own_slot(slot))
@@ -96,7 +97,9 @@ def test_inversions_are_strict_and_counted_once(spark, slot):
     starts = [(draw.choice("aaab"), draw.randrange(-20, 40)) for _ in range(300)]
     rows = [(key, at, at + draw.randrange(1, 15)) for key, at in starts] + [("alone", 0, 1)]
     found = count_inversions(frame(spark, rows, "key string, at long, until long"), ["key"], slot)
-    inside = Counter(a[0] for a in rows for b in rows if a[0] == b[0] and a[1] < b[1] and a[2] > b[2])
+    inside = Counter(
+        a[0] for a in rows for b in rows if a[0] == b[0] and a[1] < b[1] and a[2] > b[2]
+    )
     sizes = Counter(row[0] for row in rows)
     assert sorted(found.collect()) == [(key, sizes[key], inside[key]) for key in sorted(sizes)]
 
@@ -124,7 +127,8 @@ def test_components_of_long_chains_stars_and_tangles(spark):
             if node not in expected:
                 expected[node] = least
                 front += neighbours[node]
-    assert dict(graph.connected_components(frame(spark, edges, "a int, b int")).collect()) == expected
+    found = graph.connected_components(frame(spark, edges, "a int, b int"))
+    assert dict(found.collect()) == expected
 
 
 def test_nearest_source_follows_many_short_hops_and_breaks_ties(spark):

@@ -12,7 +12,7 @@ from bunchwatch.plans import feeds, live, report
 from bunchwatch.sources.messages import CITY, FEEDS, RECORD_SCHEMA
 from bunchwatch.sources.tables import read_records
 from bunchwatch.sources.workspace import Workspace
-from bunchwatch.streaming import fleet, landing
+from bunchwatch.streaming import detection, fleet, landing
 from bunchwatch.streaming.replay import replay_into_table
 from bunchwatch.streaming.service import LIVE_TABLES, follow_feeds, live_rows
 from bunchwatch.streaming.sinks import append_to_table, finish
@@ -82,6 +82,15 @@ def test_slices_and_a_failure_change_nothing(resumed_tables, awkward_dir, table)
     assert_matches_sql(rows, DEFINITIONS[table], awkward_dir)
 
 
+def test_tiling_crowded_stops_changes_no_pair(spark, workspace, awkward_dir):
+    records = read_records(spark, awkward_dir, CITY)
+    crowded = workspace.save("crowded", detection.crowded_stops(records, probed=1.0, tile_rows=4))
+    assert not crowded.where("left_stripes > 1 AND right_stripes > 1").isEmpty()
+    job = partial(live_rows, "live_pairs", crowded=crowded)
+    pairs = replay_into_table(records, job, workspace, "pairs", slice_records=1000)
+    assert_matches_sql(pairs, live.STREAM_BUNCHING_PAIRS_SQL, awkward_dir)
+
+
 def test_results_appear_and_state_is_forgotten_as_time_passes(workspace, inboxes, streams):
     scene = [standing("A", 0, 1, delay=5), standing("A", 30, 2), approaching("A", 60, 3)]
     inboxes[CITY].deliver(
@@ -101,7 +110,7 @@ def test_results_appear_and_state_is_forgotten_as_time_passes(workspace, inboxes
         "line_delay_windows": 3,
         "vehicle_sessions": 3,
     }
-    held = [state.numRowsTotal for query in queries[2:] for state in query.lastProgress.stateOperators]
+    held = [state.numRowsTotal for query in queries for state in query.lastProgress.stateOperators]
     assert max(held) <= 3
 
 
@@ -131,7 +140,8 @@ def test_live_tables_and_counts_can_be_read_while_streams_run(spark, workspace,
 
 def test_a_late_report_joins_two_sessions(workspace, inboxes):
     for arrivals in [[(0, 0), (600, 600)], [(300, 900)], [(5000, 5000)]]:
-        inboxes[CITY].deliver(*[record(seen, at(got), standing("A", seen)) for seen, got in arrivals])
+        batch = [record(seen, at(received), standing("A", seen)) for seen, received in arrivals]
+        inboxes[CITY].deliver(*batch)
         rows = live_rows("vehicle_sessions", inboxes[CITY].stream)
         finish(append_to_table(rows, workspace, "sessions"))
     assert [row.reports for row in workspace.load("sessions").collect()] == [3]
@@ -168,5 +178,6 @@ def test_the_whole_report_can_be_run_again_on_a_half_built_catalog(spark, worksp
     for feed in FEEDS:
         landed = spark.table(f"under_test.{feed}_snapshot").count()
         assert landed == read_records(spark, awkward_dir, feed).count()
-    assert spark.table("under_test.df_geo_table").count() == again.groupBy().sum("map_points").first()[0]
+    points = sum(row.map_points for row in again.collect())
+    assert spark.table("under_test.df_geo_table").count() == points
     assert sorted(spark.table("hotspot_ids").collect()) == sorted(again.select("stop_id").collect())

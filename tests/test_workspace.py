@@ -18,7 +18,8 @@ MONDAY, TUESDAY, WEDNESDAY = (dt.date(2024, 4, day) for day in (8, 9, 10))
 def stored(workspace, name, *columns):
     """A table's rows, which must be the same through the workspace and through SQL."""
     rows = sorted(workspace.load(name).select(*columns).collect())
-    assert sorted(workspace.spark.table(workspace.sql_name(name)).select(*columns).collect()) == rows
+    by_name = workspace.spark.table(workspace.sql_name(name))
+    assert sorted(by_name.select(*columns).collect()) == rows
     return rows
 
 
@@ -37,6 +38,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
     assert stored(workspace, "numbers", "id") == [(0,), (1,)]
     workspace.save("numbers", spark.range(1))
     assert stored(workspace, "numbers", "id") == [(0,)]
+    assert len(workspace.superseded("numbers")) == 2
 
 
 def test_a_workspace_reopens_without_the_catalog(spark, workspace):
@@ -55,6 +57,8 @@ def test_days_are_replaced_one_by_one(spark, workspace):
     second_files = set(save([(TUESDAY, 20)], [TUESDAY, WEDNESDAY]).inputFiles())
     assert stored(workspace, "daily", "day", "n") == [(MONDAY, 1), (TUESDAY, 20)]
     assert [Path(file).parent.name for file in first_files & second_files] == [f"day={MONDAY}"]
+    replaced = [folder.partition("/daily/")[2] for folder in workspace.superseded("daily")]
+    assert replaced == [f"edition=00000001/day={day}" for day in (TUESDAY, WEDNESDAY)]
 
     save([(WEDNESDAY, 30)])
     assert stored(workspace, "daily", "day", "n") == [(WEDNESDAY, 30)]
@@ -63,7 +67,7 @@ def test_days_are_replaced_one_by_one(spark, workspace):
 
 
 def test_only_editions_of_the_same_run_are_discarded(spark, workspace):
-    earlier = Workspace(spark, workspace.location, workspace.database).save("numbers", spark.range(1))
+    earlier = Workspace(spark, workspace.location).save("numbers", spark.range(1))
     own = [workspace.save("numbers", spark.range(size)).inputFiles()[0] for size in (2, 3)]
     workspace.discard_superseded("numbers", keep=1)
     assert [Path(file.removeprefix("file://")).exists() for file in own] == [False, True]
