@@ -57,7 +57,8 @@ def gap_reach(max_gap_s: int) -> int:
 
 def within_gap(first: Column | str, second: Column | str, max_gap_s: int) -> Column:
     """Whether two instants lie at most ``max_gap_s`` whole seconds apart, in either order."""
-    return F.abs(micros_between(first, second)) <= gap_reach(max_gap_s)
+    too_far = F.lit(gap_reach(max_gap_s) + 1)
+    return F.call_function("div", micros_between(first, second), too_far) == 0
 
 
 def floor_to(micros: Column, step: int) -> Column:

@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
+VARIANT_ROOT = "$[0]"
+
 _END = f"end_{uuid.uuid4().hex}"
 _FLAWED = "_corrupt_record"
 _OPTIONS = {
@@ -46,13 +48,15 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
 
 def parse_variant(text: Column) -> Column:
-    """Parse text that is exactly one complete JSON value as a variant; anything else gives null."""
+    """A variant that holds the text's value at ``VARIANT_ROOT``; null unless the text is whole.
+
+    The value is left inside its list because taking it out would copy all of it.
+    """
 
-    def first_item(items: Column) -> Column:
-        is_whole = F.try_variant_get(items, f"$[1].{_END}", "boolean")
-        return F.when(is_whole, F.try_variant_get(items, "$[0]", "variant"))
+    def if_whole(items: Column) -> Column:
+        return F.when(F.try_variant_get(items, f"$[1].{_END}", "boolean"), items)
 
-    return _let(F.try_parse_json(_before_end_mark(text)), first_item)
+    return _let(F.try_parse_json(_before_end_mark(text)), if_whole)
 
 
 def _before_end_mark(text: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bunchwatch.functions.geo import great_circle_m, has_fix
 from bunchwatch.operators.columns import all_known
+from bunchwatch.operators.joins import broadcast_if_small
 from bunchwatch.session import materialize
 from bunchwatch.transit.observations import AT_STOP, is_at_stop
 
@@ -30,12 +31,12 @@ def infer_shapes(observations: DataFrame, step_m: float = STEP_M) -> DataFrame:
 
     A vertex lies ``along_m`` from the first stop and rests on a number of ``reports``. The last
     one is the second stop itself, so consecutive segments meet. Swapped or stray points are left
-    out, and so is a segment that only one record speaks for, such as one with a misspelt stop.
+    out, and so is a segment that only one point speaks for, such as one with a misspelt stop.
     """
     records = materialize(
         observations.where(F.col("bus_state").isin(AT_STOP, "on_track"))
         .withColumnsRenamed({"last_stop_id": "from_stop_id", "next_stop_id": "to_stop_id"})
-        .select(*_CALL, "to_stop_id", "trip_id", "record_id", "bus_state", "distance_km", "x", "y")
+        .select(*_CALL, "to_stop_id", "trip_id", "bus_state", "distance_km", "x", "y")
         .distinct()
     )
     located = has_fix(F.col("x"), F.col("y"))
@@ -49,7 +50,7 @@ def infer_shapes(observations: DataFrame, step_m: float = STEP_M) -> DataFrame:
     steps = (
         _with_distance_driven(records)
         .where(located & all_known(*SEGMENT))
-        .join(stops.drop("reports"), ["feed", "from_stop_id"])
+        .join(broadcast_if_small(stops.drop("reports")), ["feed", "from_stop_id"])
         .where(F.col("along_m").between(0, LONGEST_SEGMENT_M))
         .where(from_stop <= F.col("along_m") + POSITION_ERROR_M)
         .groupBy(*SEGMENT, F.ceil(F.col("along_m") / step_m).alias("step"))
@@ -67,7 +68,7 @@ def _with_distance_driven(records: DataFrame) -> DataFrame:
     Branches reach a stop at different readings, so these are taken per trip. A trip that was
     never seen standing there borrows its line's reading if all other trips agree on one.
     """
-    by_trip = (
+    by_trip = materialize(
         records.where(is_at_stop())
         .groupBy(*_CALL, "trip_id")
         .agg(F.min("distance_km").alias("trip_km"))
@@ -75,8 +76,8 @@ def _with_distance_driven(records: DataFrame) -> DataFrame:
     agreed = 1000 * (F.max("trip_km") - F.min("trip_km")) <= POSITION_ERROR_M
     by_line = by_trip.groupBy(*_CALL).agg(F.when(agreed, F.min("trip_km")).alias("line_km"))
     return (
-        records.join(by_trip, [*_CALL, "trip_id"], "left")
-        .join(by_line, _CALL)
+        records.join(broadcast_if_small(by_trip), [*_CALL, "trip_id"], "left")
+        .join(broadcast_if_small(materialize(by_line)), _CALL)
         .withColumn("along_m", 1000 * (F.col("distance_km") - F.coalesce("trip_km", "line_km")))
     )
 

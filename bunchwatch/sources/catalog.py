@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from bunchwatch.functions.json_text import parse_object
+from bunchwatch.functions.json_text import VARIANT_ROOT, parse_object, parse_variant
 from bunchwatch.operators.columns import computed_once
 
 _STOP = StructType().add("gtfsIds", ArrayType(StringType()))
@@ -29,7 +29,12 @@ def explore_catalog_files(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_catalog(downloads: DataFrame) -> DataFrame:
     """Turn ``(file_name, content)`` into ``(file_name, groups)``; a broken file has null groups."""
-    groups = parse_object(F.col("content"), CATALOG_SCHEMA)["stopGroups"]
+    content, group_list = F.col("content"), ArrayType(_GROUP).simpleString()
+    groups = F.coalesce(
+        parse_object(content, CATALOG_SCHEMA)["stopGroups"],
+        # That parser gives up on a list with a non-object in it; a variant nulls just the element.
+        F.try_variant_get(parse_variant(content), f"{VARIANT_ROOT}.stopGroups", group_list),
+    )
     return computed_once(downloads, {"groups": groups}).select("file_name", "groups")
 
 

@@ -24,7 +24,7 @@ from bunchwatch.operators.joins import (
 from bunchwatch.operators.timeline import in_slots
 from bunchwatch.streaming.timely import CLOCK, time_window, timely_observations, window_start
 from bunchwatch.transit.observations import is_at_stop
-from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S
+from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S, PAIRING_FIELDS
 
 # A follower counts only if its expected time is this near its own. That bounds how long a
 # stream must remember a report, which an absurd delay could otherwise stretch to days.
@@ -98,10 +98,13 @@ def crowded_stops(records: DataFrame, probed: float = 0.01, tile_rows: int = 2_0
 
 def _pair_sides(timely: DataFrame, max_gap_s: int, horizon_s: int) -> tuple[DataFrame, DataFrame]:
     reach = gap_reach(max_gap_s)
+    # Both sides read one and the same shuffle, so that each message is decoded only once.
+    fields = {name: F.col(name) for name in ["record_id", *PAIRING_FIELDS]}
+    decoded = computed_once(timely.select(CLOCK, *fields).repartition("record_id"), fields)
 
     def side(role: Column, stop: str, time: str, spread: int) -> DataFrame:
         kept = ["record_id", "bus_number", f"{stop} AS stop_id", CLOCK, time]
-        rows = timely.where(role).selectExpr(*kept, f"unix_micros({time}) AS at")
+        rows = decoded.where(role).selectExpr(*kept, f"unix_micros({time}) AS at")
         return in_slots(rows, 2 * (reach + 1), spread, spread).drop("at")
 
     return (

@@ -17,7 +17,7 @@ from bunchwatch.operators.timeline import sum_within
 from bunchwatch.session import materialize
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.transit.observations import observation_fields
-from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S, pair_timeline, pairs_led
+from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S, PAIRING_FIELDS, pair_timeline, pairs_led
 
 # Where a report came from.
 SNAPSHOT = "snapshot"
@@ -83,6 +83,8 @@ def add_to_counts(workspace: Workspace, arrived: DataFrame) -> DataFrame:
     Only the time slots into which arrivals fall are looked at, and pairs of two snapshot reports
     are never counted again. A record that was added before is recognised by its id.
     """
+    # A timeline reads its input once for each role, and decoding is the costly part.
+    arrived = materialize(arrived.select("record_id", *PAIRING_FIELDS))
     arrivals = materialize(_by_day(pair_timeline(arrived, both=["record_id"])))
     days = _days_of(arrivals)
     touched = F.col("day").isin(days)

@@ -108,9 +108,10 @@ def join_at_shared_stops(city: DataFrame, regional: DataFrame) -> DataFrame:
     The result grows with the square of a stop's traffic. The networks share few stops, so these
     are found first, and the wide rows of all other stops never reach the join.
     """
-    stops = broadcast_if_small(materialize(shared_stops(city, regional)))
+    sizes = materialize(shared_stops(city, regional))
+    stops = broadcast_if_small(sizes)
     sides = [
         side.withColumn("stop_id", F.col(stop)).join(stops, "stop_id", "left_semi")
         for side, stop in [(city, "last_stop_id"), (regional, "regbus_stop_id")]
     ]
-    return tiled_join(*sides, ["stop_id"], sizes=stops).drop("stop_id")
+    return tiled_join(*sides, ["stop_id"], sizes).drop("stop_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
 from bunchwatch.functions.instants import HOUR, SECOND, floor_to, utc_day
-from bunchwatch.functions.json_text import parse_variant, utf8_text
+from bunchwatch.functions.json_text import VARIANT_ROOT, parse_variant, utf8_text
 from bunchwatch.operators.columns import computed_once
 from bunchwatch.operators.quantiles import exact_quantiles, histogram, percentile
 from bunchwatch.operators.timeline import slot_window
@@ -70,14 +70,19 @@ def schema_drift(records: DataFrame) -> DataFrame:
 
 def _drift_checks(struct: StructType, prefix: str = "") -> tuple[list[str], list[str]]:
     """SQL over the variant ``message``: lists of unknown paths, and single mistyped paths."""
+
+    def read(path: str, data_type: str) -> str:
+        location = f"{VARIANT_ROOT}.{path}".removesuffix(".")
+        return f"try_variant_get(message, '{location}', '{data_type}')"
+
     # Only the keys of this map are wanted; a type that few values fit saves converting them.
-    members = f"try_variant_get(message, '{f'$.{prefix}'.rstrip('.')}', 'map<string, array<int>>')"
+    members = read(prefix, "map<string, array<int>>")
     known = ", ".join(f"'{name}'" for name in struct.names)
     extra = f"coalesce(array_except(map_keys({members}), array({known})), array())"
     unknown, mistyped = [f"transform({extra}, key -> '{prefix}' || key)"], []
     for field in struct:
         path = prefix + field.name
-        kind = f"schema_of_variant(try_variant_get(message, '$.{path}'))"
+        kind = f"schema_of_variant({read(path, 'variant')})"
         if isinstance(field.dataType, StructType):
             below = _drift_checks(field.dataType, f"{path}.")
             unknown += below[0]
@@ -85,7 +90,7 @@ def _drift_checks(struct: StructType, prefix: str = "") -> tuple[list[str], list
         elif isinstance(field.dataType, BooleanType):
             mistyped.append(f"if({kind} NOT IN ('VOID', 'BOOLEAN'), '{path}', NULL)")
         elif isinstance(field.dataType, IntegerType):
-            fitting = f"if(try_variant_get(message, '$.{path}', 'int') IS NULL, 'VOID', 'BIGINT')"
+            fitting = f"if({read(path, 'int')} IS NULL, 'VOID', 'BIGINT')"
             mistyped.append(f"if({kind} != {fitting}, '{path}', NULL)")
     return unknown, mistyped
 

@@ -145,6 +145,7 @@ def _stop_files() -> list[dict]:
         "listed": f"[{whole}]",
         "none": '{"stopGroups": []}',
         "other": '{"stopGroups": {"fullName": "Square"}}',
+        "mixed": '{"stopGroups": [7, {"fullName": "Mill", "stops": ["x", {"gtfsIds": [12]}]}]}',
         "empty": "",
     }
     return [{"file_name": f"{name}.json", "content": text} for name, text in contents.items()]
