@@ -49,11 +49,22 @@ def sum_within(weight: Column | str, keys: Sequence[str], reach: int) -> Column:
     return up_to(reach) - up_to(-reach - 1)
 
 
-def latest_so_far(value: Column | str, keys: Sequence[str]) -> Column:
-    """The greatest ``value`` at or before the row's time. Values must sort by time first."""
-    return F.max(value).over(slot_window(keys))
+def latest_so_far(value: Column | str, keys: Sequence[str], strictly: bool = False) -> Column:
+    """The greatest ``value`` up to, or ``strictly`` before, the row's time.
+
+    Values must sort by time first.
+    """
+    return F.max(value).over(_up_to_here(slot_window(keys), strictly))
+
+
+def earliest_from_now(value: Column | str, keys: Sequence[str], strictly: bool = False) -> Column:
+    """The least ``value`` from, or ``strictly`` after, the row's time.
+
+    Values must sort by time first. The window runs backwards because Spark can update a frame
+    that grows, but recomputes one that shrinks.
+    """
+    return F.min(value).over(_up_to_here(slot_window(keys, F.desc("at")), strictly))
 
 
-def earliest_from_now(value: Column | str, keys: Sequence[str]) -> Column:
-    """The least ``value`` at or after the row's time. Values must sort by time first."""
-    return F.min(value).over(slot_window(keys, F.desc("at")))
+def _up_to_here(window: WindowSpec, strictly: bool) -> WindowSpec:
+    return window.rangeBetween(Window.unboundedPreceding, -1 if strictly else Window.currentRow)

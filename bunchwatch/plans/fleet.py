@@ -90,7 +90,7 @@ steps AS (
   FROM points)
 SELECT vehicle AS bus_registr_num, count(*) AS reports,
   count(*) FILTER ({sql.metres("earlier.x", "earlier.y", "x", "y")}
-    > 500 + 40 * (observed - earlier.observed) / 1e6) AS jumps,
+    > 500 + (observed - earlier.observed) / 1e6 * 40) AS jumps,
   count(*) FILTER (observed - earlier.observed > 300000000
     AND trip_id = earlier.trip_id AND started = earlier.started) AS silences
 FROM steps GROUP BY 1"""

@@ -84,7 +84,7 @@ class Workspace:
         return self.spark.read.schema(frame.schema).parquet(edition)
 
     def save_days(
-        self, name: str, frame: DataFrame, days: Iterable[dt.date] | None = None
+        self, name: str, frame: DataFrame, days: Iterable[dt.date | str] | None = None
     ) -> DataFrame:
         """Write a table that is partitioned by its ``day`` column, and return all of it.
 

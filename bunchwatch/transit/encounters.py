@@ -119,10 +119,14 @@ def _run_links(observations: DataFrame, max_gap_s: int) -> DataFrame:
     run = ["trip_start", "trip_id"]
     timeline = pair_timeline(having(observations, *run), max_gap_s, both=run)
     event = F.struct("at", F.struct(*run).alias("run"))
+    leads, follows = F.col("leaders") > 0, F.col("followers") > 0
+    leader, follower = F.when(leads, event), F.when(follows, event)
+    # The chain needs one order of all reports, so at equal times leaders count as earlier.
     partners = [
-        F.when(F.col(own) > 0, nearest(F.when(F.col(other) > 0, event), LINE_STOP))
-        for own, other in [("leaders", "followers"), ("followers", "leaders")]
-        for nearest in (latest_so_far, earliest_from_now)
+        F.when(leads, latest_so_far(follower, LINE_STOP, strictly=True)),
+        F.when(leads, earliest_from_now(follower, LINE_STOP)),
+        F.when(follows, latest_so_far(leader, LINE_STOP)),
+        F.when(follows, earliest_from_now(leader, LINE_STOP, strictly=True)),
     ]
     return (
         timeline.select("at", F.struct(*run).alias("a"), F.array(*partners).alias("partners"))

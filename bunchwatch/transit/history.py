@@ -4,7 +4,6 @@ Every step replaces whole days by rows that depend only on which messages have b
 applying messages again, or after a stop midway, leads to the same tables.
 """
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -44,8 +43,8 @@ def upsert_by_day(
     """Keep the first row by ``order`` for each day and ``keys``, rewriting only ``rows``' days."""
     if not workspace.has(name):
         return workspace.save_days(name, best_per_group(rows, ["day", *keys], order))
-    days = _days_of(rows)
-    versions = workspace.load(name).where(F.col("day").isin(days)).unionByName(rows)
+    days, touched = _days_of(rows)
+    versions = workspace.load(name).where(touched).unionByName(rows)
     return workspace.save_days(name, best_per_group(versions, ["day", *keys], order), days)
 
 
@@ -86,8 +85,7 @@ def add_to_counts(workspace: Workspace, arrived: DataFrame) -> DataFrame:
     # A timeline reads its input once for each role, and decoding is the costly part.
     arrived = materialize(arrived.select("record_id", *PAIRING_FIELDS))
     arrivals = materialize(_by_day(pair_timeline(arrived, both=["record_id"])))
-    days = _days_of(arrivals)
-    touched = F.col("day").isin(days)
+    days, touched = _days_of(arrivals)
     new = (
         upsert_by_day(workspace, _NEW_TIMELINE, arrivals, [*_INSTANT[1:], "record_id"], ["leaders"])
         .where(touched)
@@ -135,6 +133,11 @@ def _by_day(timeline: DataFrame) -> DataFrame:
     return placed.withColumn("day", utc_day(F.timestamp_micros("slot")))
 
 
-def _days_of(rows: DataFrame) -> list[dt.date]:
-    """The distinct days of ``rows``: a list that the calendar bounds."""
-    return [row.day for row in rows.select("day").distinct().collect()]
+def _days_of(rows: DataFrame) -> tuple[list[str], Column]:
+    """The distinct days of ``rows``, a list that the calendar bounds, and the filter for them.
+
+    Days are fetched as text because a broken clock can lie outside the range of Python's dates.
+    """
+    day = F.col("day").cast("string")
+    days = [row[0] for row in rows.select("day").distinct().select(day).collect()]
+    return days, day.isin(days)

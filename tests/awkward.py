@@ -24,6 +24,7 @@ DELAYS_S = [0, 0, 0, 0, 1, -1, 180, 181, -181, 600, 90_000, 2**31 - 1, -(2**31)]
 STOPS = ["A", "B", "C", "D", "E", "F", "a", "A ", "", "Ž", "\U0001f68c", "Ａ", "G", "H"]
 POINTS = [(15.5, 49.25), (179.9999, 0.0), (-179.9999, 0.0), (10.0, 89.9999), (-170.0, 89.9999)]
 BAD_TIMES = [None, "", "n/a", "2024", "08:00:00", "2024-13-45T25:61:00+01:00", "2024-04-01"]
+FAR_TIMES = ["0001-01-01T00:00:00+01:00", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-01:00"]
 BAD_POINTS = [None, [], ["15.5"], ["0", "0"], ["NaN", "1d"], ["181", "49"], ["1e999", "-0.0"]]
 BAD_VALUES = [
     None,
@@ -83,7 +84,7 @@ def _arrival(draw: random.Random) -> tuple[dt.datetime, dict]:
         plain = moment.replace(tzinfo=None)
         shifted = moment.astimezone(dt.timezone(dt.timedelta(hours=draw.choice([2, -3.5]))))
         forms = [f"{plain.isoformat()}Z", plain.isoformat(" "), shifted.isoformat()]
-        return mostly(draw.choice(forms), *BAD_TIMES)
+        return mostly(draw.choice(forms), *BAD_TIMES, *FAR_TIMES)
 
     start = draw.choice(MOMENTS)
     observed = near(near(start))

@@ -28,12 +28,12 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
 
 
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
-    """Sorted rows, with instants as epoch microseconds so that no time zone gets in the way."""
-    table = _arrow(table)
-    columns = [
-        (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
-        for column in table.columns
-    ]
+    """Sorted rows. Instants and dates are counted from the epoch, free of zones and year limits."""
+    columns = []
+    for column in _arrow(table).columns:
+        is_time = pa.types.is_temporal(column.type)
+        plain = column.cast(f"int{column.type.bit_width}") if is_time else column
+        columns.append(plain.to_pylist())
     return sorted(zip(*columns, strict=True), key=_sort_key)
 
 

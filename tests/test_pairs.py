@@ -1,14 +1,19 @@
-"""Detection on a hand-made scene whose pairs can be checked by eye."""
+"""Detection on scenes that are small enough to check by eye or by brute force."""
+
+import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from bunchwatch.plans import patterns
 from bunchwatch.sources.tables import STOP_GROUPS_SCHEMA
 from bunchwatch.transit import hotspots, maps, pairs, stops
 from bunchwatch.transit.encounters import find_incidents
 from bunchwatch.transit.observations import observe
 from bunchwatch.transit.positions import flatten_city
-from tests.builders import approaching, at, frame, reports, standing
+from tests.builders import approaching, at, frame, report, reports, standing, write_folder
+from tests.compare import assert_matches_sql
 
 SCENE = [
     standing("A", 0, vehicle=1, next_stop_id="B", next_departure=at(120), delay=0),
@@ -92,3 +97,24 @@ def test_an_incident_ends_only_after_more_than_ten_minutes(spark):
         scene += [standing("A", seconds, leader), approaching("A", seconds + 10 * leader, follower)]
     incidents = find_incidents(observe(reports(spark, scene))).orderBy("started_at")
     assert incidents.select("pair_count", "closest_seconds").collect() == [(2, 10), (1, 10)]
+
+
+@pytest.mark.parametrize(
+    ("job", "definition"),
+    [
+        (patterns.bunching_platoons, patterns.BUNCHING_PLATOONS_SQL),
+        (patterns.bunching_incidents, patterns.BUNCHING_INCIDENTS_SQL),
+        (patterns.bunching_corridors, patterns.BUNCHING_CORRIDORS_SQL),
+    ],
+    ids=["platoons", "incidents", "corridors"],
+)
+def test_groups_where_reports_tie_and_every_single_link_matters(spark, tmp_path, job, definition):
+    draw = random.Random(1)
+    rows = []
+    for number in range(900):
+        stop, seconds = draw.randrange(120), draw.choice([0, 90, 181, 270, 810, 900, 990])
+        role = draw.choice([partial(standing, next_stop_id=str(stop + 1)), approaching])
+        body = role(str(stop), seconds, draw.randrange(3), trip_id=str(number), trip_start=at(0))
+        rows.append(report(number, at(seconds), body))
+    data_dir = write_folder(tmp_path, city_reports=rows)
+    assert_matches_sql(job(spark, data_dir), definition, data_dir)
