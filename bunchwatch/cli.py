@@ -25,8 +25,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _list_jobs(_options: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    print("".join(f"{name:30}{purpose}\n" for name, purpose in purposes.items()), end="")
 
 
 def _run_job(options: argparse.Namespace) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import SECOND, micros_between, utc_day
+from bunchwatch.operators.joins import broadcast_if_small
 from bunchwatch.session import materialize
 from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S
 from bunchwatch.transit.visits import VISIT, find_visits, on_arrival, stops_ahead, with_headways
@@ -87,7 +88,7 @@ def train(known: DataFrame) -> DataFrame:
     if 0 < hits < size:
         elsewhen = place_odds(F.expr("size - fold_size"), F.expr("hits - fold_hits"))
         rates = folds.join(places, LINE_STOP).select(*LINE_STOP, "fold", elsewhen.alias(_PLACE))
-        rows = known.join(rates, [*LINE_STOP, "fold"]).select(
+        rows = known.join(broadcast_if_small(materialize(rates)), [*LINE_STOP, "fold"]).select(
             "label", array_to_vector(F.array(*names, _PLACE)).alias("features")
         )
         fitted = LogisticRegression(regParam=_RIDGE, tol=1e-4, family="binomial").fit(

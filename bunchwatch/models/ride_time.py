@@ -19,6 +19,9 @@ LONGEST_S = 3600
 # A level's own median counts as much as the coarser estimate once it has this many examples.
 PRIOR_EXAMPLES = 5
 
+# The rank of a median is off by at most one part in this many.
+_ACCURACY = 1000
+
 # The levels of the model and their keys, from coarse to fine.
 _LEVELS = {"network": [], "stop": ["stop_id"], "line": LINE_STOP}
 
@@ -47,7 +50,7 @@ def train(known: DataFrame) -> DataFrame:
     )
     return known.groupingSets(list(_LEVELS.values()), *LINE_STOP).agg(
         level.alias("level"),
-        F.percentile_approx(F.col("actual_s") - F.col("scheduled_s"), 0.5).alias("excess_s"),
+        F.percentile_approx(F.expr("actual_s - scheduled_s"), 0.5, _ACCURACY).alias("excess_s"),
         F.count("*").alias("examples"),
     )
 

@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunchwatch.operators.joins import broadcast_if_small
+from bunchwatch.operators.joins import TILE_ROWS, broadcast_if_small, join_totals
 from bunchwatch.session import materialize, materialize_as_table
 
 # A checkpoint inherits its plan's size estimate, which self-joins raise to a power in every pass
@@ -13,7 +13,7 @@ from bunchwatch.session import materialize, materialize_as_table
 _PASSES_PER_TABLE = 4
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Label each ``node`` of the undirected ``edges (a, b)`` with its ``component``'s least node.
 
     Nodes may be of any orderable type. Loops are ignored, so a node with no other edge is not
@@ -38,22 +38,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 F.least("node", F.min("neighbour")).alias("component"), F.count("*").alias("degree")
             )
         )
-        if nodes.where("component != node AND degree > 1").isEmpty():
+        unsettled, hubs = nodes.selectExpr(
+            "count_if(component != node AND degree > 1)", f"count_if(degree > {tile_rows**2})"
+        ).first()
+        if not unsettled:
             return nodes.drop("degree")
+        edges = _star_steps(links, nodes, tile_rows if hubs else None)
 
-        # Large star: every node hands its greater neighbours to the least node it knows.
-        handed = (
-            links.where("neighbour > node")
-            .join(nodes, "node")
-            .selectExpr("neighbour AS child", "component AS parent")
-        )
-        # Small star: every node keeps its least parent and hands its other parents to that one.
-        least = handed.groupBy("child").agg(F.min("parent").alias("least"))
-        edges = (
-            handed.join(least, "child")
-            .selectExpr("if(parent = least, child, parent) AS child", "least AS parent")
-            .distinct()
-        )
+
+def _star_steps(links: DataFrame, nodes: DataFrame, tile_rows: int | None) -> DataFrame:
+    """The edges after one pass. With ``tile_rows``, the edges of hubs are split over tasks."""
+
+    def join(rows: DataFrame, per_node: DataFrame, key: str) -> DataFrame:
+        if tile_rows is None:
+            return rows.join(per_node, key)
+        return join_totals(rows, materialize(per_node), key, "degree", tile_rows)
+
+    # Large star: every node hands its greater neighbours to the least node it knows.
+    handed = join(links.where("neighbour > node"), nodes, "node").selectExpr(
+        "neighbour AS child", "component AS parent"
+    )
+    # Small star: every node keeps its least parent and hands its other parents to that one.
+    least = handed.groupBy("child").agg(
+        F.min("parent").alias("least"), F.count("*").alias("degree")
+    )
+    return (
+        join(handed, least, "child")
+        .selectExpr("if(parent = least, child, parent) AS child", "least AS parent")
+        .distinct()
+    )
 
 
 def nearest_source(edges: DataFrame, sources: DataFrame, hops_per_pass: int = 6) -> DataFrame:

@@ -90,6 +90,17 @@ def tiled_join(
     return ordinary.unionByName(tiled.drop("left_stripe", "right_stripe"))
 
 
+def join_totals(
+    rows: DataFrame, totals: DataFrame, key: str, size: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Give each row its group's row of the stored ``totals``, whose ``size`` counts the group.
+
+    Adaptive execution cannot split a large group whose other side is an aggregate; this does.
+    """
+    sizes = totals.selectExpr(key, f"{size} AS left_rows", "1 AS right_rows")
+    return tiled_join(rows, totals, [key], sizes, tile_rows)
+
+
 def _in_tiles(side: DataFrame, tile: list[str], own: str, other: str) -> DataFrame:
     # Dealing by row number separates even identical rows, which a hash would keep together.
     # The checkpoint fixes the deal, so a retried task cannot deal differently.

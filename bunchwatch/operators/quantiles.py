@@ -48,7 +48,7 @@ def histogram(
 def exact_quantiles(
     weights: DataFrame, keys: Sequence[str], bin_width: float, quantiles: Mapping[str, Quantile]
 ) -> DataFrame:
-    """One row per group of a :func:`histogram`, with a double column for each named quantile.
+    """One row per group of a :func:`histogram`: its ``size``, and each named quantile as a double.
 
     Keys must not be null; null values are ignored. ``bin_width`` affects only how the work is
     spread: a task sorts either the bins of one group or the distinct values of one bin.
@@ -79,4 +79,4 @@ def exact_quantiles(
         values = [F.max(F.when(holds(rank), F.col("value"))) for rank in wanted]
         return reduce(add, [value / len(values) for value in values])
 
-    return ranked.groupBy(*keys).agg(*[mean_at(ranks[name]).alias(name) for name in ranks])
+    return ranked.groupBy(*keys, "size").agg(*[mean_at(ranks[name]).alias(name) for name in ranks])

@@ -124,6 +124,15 @@ class Workspace:
             raise FileNotFoundError(f"No table {name} in {self.location}")
         return editions[-1], json.loads(self._files.read_text(f"{editions[-1]}/{_MARKER}"))
 
+    def attach(self, *names: str) -> None:
+        """Name stored tables, by default all of them, in a catalog that does not know them yet."""
+        folders = self._files.glob(self.location, "tables/*")
+        for name in filter(self.has, names or [folder.rpartition("/")[2] for folder in folders]):
+            edition, notes = self.latest_edition(name)
+            if "schema" in notes:
+                days = self._day_folders(name) if notes.get("by_day") else None
+                self._publish(name, StructType.fromJson(notes["schema"]), edition, days)
+
     def drop(self, *names: str) -> None:
         """Take tables out of the catalog, skipping absent ones. Their files are kept."""
         catalog = self.spark.catalog

@@ -57,6 +57,7 @@ def rewrite_table(
         workspace.save(name, new_rows(batch))
         workspace.discard_superseded(name)
 
+    workspace.attach(name)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     return _start(writer, workspace, name, every)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import SECOND, floor_to, gap_reach, whole_seconds
 from bunchwatch.operators.graph import connected_components
-from bunchwatch.operators.joins import tiled_join
+from bunchwatch.operators.joins import join_totals, tiled_join
 from bunchwatch.operators.timeline import earliest_from_now, latest_so_far, sum_within
 from bunchwatch.session import materialize
 from bunchwatch.transit.observations import having
@@ -99,8 +99,8 @@ def find_platoons(observations: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFr
     A platoon is named after its earliest run. Runs that pair with no other run are left out.
     """
     members = connected_components(_run_links(observations, max_gap_s))
-    sizes = members.groupBy("component").agg(F.count("*").alias("platoon_size"))
-    return members.join(sizes, "component").selectExpr(
+    sizes = materialize(members.groupBy("component").agg(F.count("*").alias("platoon_size")))
+    return join_totals(members, sizes, "component", "platoon_size").selectExpr(
         "node.trip_id",
         "node.trip_start",
         "component.trip_id AS platoon_trip_id",

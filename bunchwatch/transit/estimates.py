@@ -1,46 +1,46 @@
-"""Summaries of bounded size and known error, for histories too long to go through exactly."""
+"""Small summaries of a long history, each with a known bound on its error."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import floor_to, gap_reach, monday_of, utc_day
 from bunchwatch.operators.columns import all_known
+from bunchwatch.operators.quantiles import exact_quantiles, histogram, percentile
 from bunchwatch.operators.timeline import sum_within
 from bunchwatch.session import materialize
 from bunchwatch.transit.hotspots import pairs_by_stop
 from bunchwatch.transit.observations import having, is_at_stop
 from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S, count_pairs, pair_timeline
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
-
 # Sketches have 2 ** 14 registers: at most 16 KB each, for a standard error of 0.8 %.
 SKETCH_BITS = 14
 
 HEAVY_PERCENT = 1
 HEAVY_TOLERANCE = 0.2
 
+_DELAY_BIN_S = 65_536
 _TICKS_PER_GAP = 8
 
 
-def delay_quantiles(observations: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """The median, 90th and 99th percentile of the delay per line, and per whole ``feed``."""
-    percents = (50, 90, 99)
-    fractions = [percent / 100 for percent in percents]
-    return (
-        observations.where(all_known("bus_number", "delay"))
-        .groupingSets([["feed", "bus_number"], ["feed"]], "feed", "bus_number")
-        .agg(
-            F.count("*").alias("reports"),
-            F.percentile_approx("delay", fractions, accuracy).alias("quantiles"),
-        )
-        .selectExpr(
-            "if(bus_number IS NULL, 'feed', 'line') AS level",
-            "feed",
-            "coalesce(bus_number, 'all') AS bus_number",
-            "reports",
-            *[f"quantiles[{index}] AS p{percent}" for index, percent in enumerate(percents)],
-        )
+def delay_quantiles(observations: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Percentiles ``p<percent>`` of the delay per line, and per whole ``feed``.
+
+    Delays are whole seconds and cluster tightly, so their histogram is as small as a sketch and
+    has no error. Unlike sketches, the histograms of a whole feed need not be merged in one task.
+    """
+    per_line = histogram(
+        observations.where(all_known("bus_number", "delay")), ["feed", "bus_number"], "delay"
+    )
+    keys = ["level", "feed", "bus_number"]
+    levels = "stack(2, 'line', bus_number, 'feed', 'all') AS (level, bus_number)"
+    delays = histogram(
+        per_line.selectExpr(levels, "feed", "value", "weight"), keys, "value", weight="weight"
+    )
+    wanted = {f"p{percent}": percentile(percent) for percent in percents}
+    return exact_quantiles(delays, keys, _DELAY_BIN_S, wanted).select(
+        *keys, F.col("size").alias("reports"), *[F.col(name).cast("int") for name in wanted]
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bunchwatch.functions.instants import gap_seconds
 from bunchwatch.operators.columns import all_known
 from bunchwatch.operators.graph import connected_components, nearest_source
+from bunchwatch.operators.joins import join_totals
 from bunchwatch.session import materialize
 from bunchwatch.transit.pairs import MAX_GAP_S, count_vehicle_pairs
 from bunchwatch.transit.patterns import report_counts
@@ -39,7 +40,7 @@ def find_corridors(
     totals = members.groupBy("corridor_id").agg(
         F.count("*").alias("corridor_stops"), F.sum("pairs").alias("corridor_pairs")
     )
-    return members.join(totals, "corridor_id").select(
+    return join_totals(members, materialize(totals), "corridor_id", "corridor_stops").select(
         "stop_id", "corridor_id", "corridor_stops", "corridor_pairs"
     )
 

@@ -37,9 +37,10 @@ def next_city_bus(
         .agg(F.min("bus_number").alias("line"))
         .select("group_no", "at", F.struct("at", "line").alias("city"))
     )
+    served = broadcast_if_small(materialize(city.select("group_no").distinct()))
     regional = (
         regional_visits.join(places, "stop_id")
-        .join(city.select("group_no").distinct(), "group_no", "left_semi")
+        .join(served, "group_no", "left_semi")
         .select(*VISIT, "group_no", "arrived_at", at)
     )
     first_city = earliest_from_now("city", ["group_no"])

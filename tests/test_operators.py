@@ -73,7 +73,7 @@ def test_quantiles_are_exact_whatever_the_bins(spark, bin_width):
 
     def expected(values):
         middle = statistics.median_low(values) / 2 + statistics.median_high(values) / 2
-        return middle, sorted(values)[math.ceil(len(values) * 9 / 10) - 1]
+        return len(values), middle, sorted(values)[math.ceil(len(values) * 9 / 10) - 1]
 
     assert sorted(found.collect()) == [(key, *expected(groups[key])) for key in sorted(groups)]
 
@@ -104,31 +104,41 @@ def test_inversions_are_strict_and_counted_once(spark, slot):
     assert sorted(found.collect()) == [(key, sizes[key], inside[key]) for key in sorted(sizes)]
 
 
-def test_components_of_long_chains_stars_and_tangles(spark):
-    draw = random.Random(5)
-    shuffled = draw.sample(range(5000, 6000), 1000)
-    edges = [
-        *[(node, node + 1) for node in range(3000)],
-        *zip(shuffled, shuffled[1:], strict=False),
-        *[(7999, node) for node in range(7000, 7500)],
-        *[(draw.randrange(8000, 8400), draw.randrange(8000, 8400)) for _ in range(250)],
-        (9000, 9000),
-    ]
+def components(edges):
     neighbours = defaultdict(set)
     for a, b in edges:
         if a != b:
             neighbours[a].add(b)
             neighbours[b].add(a)
-    expected = {}
+    labels = {}
     for least in sorted(neighbours):
         front = [least]
         while front:
             node = front.pop()
-            if node not in expected:
-                expected[node] = least
+            if node not in labels:
+                labels[node] = least
                 front += neighbours[node]
+    return labels
+
+
+def test_components_of_long_chains_stars_and_tangles(spark):
+    draw = random.Random(5)
+    shuffled = draw.sample(range(5000, 6000), 1000)
+    edges = [
+        *[(node, node + 1) for node in range(3000)],
+        *zip(shuffled, shuffled[1:], strict=False),
+        *[(7999, node) for node in range(7000, 7500)],
+        *[(draw.randrange(8000, 8400), draw.randrange(8000, 8400)) for _ in range(250)],
+        (9000, 9000),
+    ]
     found = graph.connected_components(frame(spark, edges, "a int, b int"))
-    assert dict(found.collect()) == expected
+    assert dict(found.collect()) == components(edges)
+
+
+def test_components_are_the_same_when_hubs_are_split(spark):
+    edges = [(999, node) for node in range(60)] + [(500, node) for node in range(470, 530)]
+    found = graph.connected_components(frame(spark, edges, "a int, b int"), tile_rows=4)
+    assert dict(found.collect()) == components(edges)
 
 
 def test_nearest_source_follows_many_short_hops_and_breaks_ties(spark):

@@ -138,6 +138,14 @@ def test_live_tables_and_counts_can_be_read_while_streams_run(spark, workspace,
             query.stop()
 
 
+def test_files_of_an_unfinished_batch_are_not_part_of_a_live_table(spark, workspace, inboxes):
+    inboxes[CITY].deliver(record(1, at(0), standing("A", 0)))
+    finish(*landing.land_feeds({CITY: inboxes[CITY].stream}, workspace))
+    landed = Path(workspace.load("city_live").inputFiles()[0].removeprefix("file://"))
+    landed.with_name("part-unfinished.parquet").write_bytes(landed.read_bytes())
+    assert workspace.load("city_live").count() == spark.table("under_test.city_live").count() == 1
+
+
 def test_a_late_report_joins_two_sessions(workspace, inboxes):
     for arrivals in [[(0, 0), (600, 600)], [(300, 900)], [(5000, 5000)]]:
         batch = [record(seen, at(received), standing("A", seen)) for seen, received in arrivals]

@@ -48,6 +48,10 @@ def test_a_workspace_reopens_without_the_catalog(spark, workspace):
     assert Workspace(spark, workspace.location).load("numbers").count() == 3
     assert not Workspace(spark).has("numbers")
 
+    workspace.save_days("daily", frame(spark, [(MONDAY, 1)], "day date, n int"))
+    Workspace(spark, workspace.location, "elsewhere").attach()
+    assert [spark.table(f"elsewhere.{name}").count() for name in ("numbers", "daily")] == [3, 1]
+
 
 def test_days_are_replaced_one_by_one(spark, workspace):
     def save(rows, days=None):
