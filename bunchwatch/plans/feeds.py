@@ -18,6 +18,7 @@ from bunchwatch.streaming.sinks import append_to_table, finish
 from bunchwatch.transit.observations import is_at_stop, observe
 from bunchwatch.transit.positions import flatten_message
 
+# When a replay takes its snapshot unless the caller names another moment.
 DEFAULT_SNAPSHOT_MOMENT = dt.datetime(2024, 4, 11, tzinfo=dt.UTC)
 
 

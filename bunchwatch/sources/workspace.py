@@ -184,8 +184,10 @@ class Workspace:
         table, sql = self.sql_name(name), self.spark.sql
         layout = "USING parquet" if days is None else "USING parquet PARTITIONED BY (day)"
         columns = schema.toNullable().toDDL()
+        # Dropping a database deletes its folder, so that folder holds none of the tables.
+        home = _quote(f"{self.location}/database")
         with _CATALOG_LOCK:
-            sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quote(self.location)}")
+            sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}")
             self.drop(name)
             sql(f"CREATE TABLE {table} ({columns}) {layout} LOCATION {_quote(folder)}")
             if days:

@@ -12,12 +12,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from bunchwatch.sources.files import escape_glob
 from bunchwatch.sources.messages import RECORD_SCHEMA
 from bunchwatch.sources.workspace import Workspace
-from bunchwatch.streaming.sinks import append_to_table, finish
+from bunchwatch.streaming.sinks import append_to_table, dropped_rows, finish
 from bunchwatch.transit.observations import AT_STOP
 
 SLICE_RECORDS_PER_CORE = 500_000
@@ -94,7 +93,8 @@ def replay_into_table(
     for stream in replay_slices(records, workspace, f"{name}_replay", cuts, mark_end=True):
         query = append_to_table(job(stream), workspace, name)
         finish(query)
-        _refuse_dropped_rows(query)
+        if dropped := sum(dropped_rows(query).values()):
+            raise RuntimeError(f"The watermark dropped {dropped} rows of an ordered replay")
     return workspace.load(name)
 
 
@@ -105,10 +105,3 @@ def _end_marker(spark: SparkSession) -> DataFrame:
         F.lit(_END_OF_TIME).cast("timestamp").alias("received_at"),
         F.lit(json.dumps(_END_MARKER)).cast("binary").alias("value"),
     )
-
-
-def _refuse_dropped_rows(query: StreamingQuery) -> None:
-    operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-    dropped = sum(state.numRowsDroppedByWatermark for state in operators)
-    if dropped:
-        raise RuntimeError(f"The watermark dropped {dropped} rows of an ordered replay")

@@ -4,6 +4,7 @@
 ``"30 seconds"``. Without it, a stream works through what has arrived so far and then stops.
 """
 
+import logging
 import threading
 from collections.abc import Callable
 
@@ -13,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from bunchwatch.session import default_settings, is_local
 from bunchwatch.sources.workspace import Workspace
 
+_LOG = logging.getLogger(__name__)
+
 STREAM_SETTINGS = {
     # Merges a vehicle's reports into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -23,6 +26,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_POLL_S = 5
+
 # A stream copies the session's settings when it starts, so starts must not overlap.
 _START_LOCK = threading.Lock()
 
@@ -63,16 +68,35 @@ def rewrite_table(
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    """Wait until all streams have ended. If one fails, stop the others and raise its error.
+
+    Meanwhile, a warning is logged for each batch in which a watermark has dropped rows.
+    """
     running = list(queries)
+    reported = {query.runId: -1 for query in queries}
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            for query in list(running):
+                if query.awaitTermination(_POLL_S):
+                    running.remove(query)
+                for batch, rows in dropped_rows(query).items():
+                    if batch > reported[query.runId]:
+                        reported[query.runId] = batch
+                        _LOG.warning("Batch %d of %s dropped %d late rows", batch, query.id, rows)
     finally:
         for query in running:
             query.stop()
 
 
+def dropped_rows(query: StreamingQuery) -> dict[int, int]:
+    """The rows that came too late for the watermark, for each recent batch that had any."""
+    dropped = {
+        batch.batchId: sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+        for batch in query.recentProgress
+    }
+    return {batch: rows for batch, rows in dropped.items() if rows}
+
+
 def _start(
     writer: DataStreamWriter, workspace: Workspace, name: str, every: str | None
 ) -> StreamingQuery:

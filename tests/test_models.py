@@ -17,7 +17,7 @@ from bunchwatch.plans.inputs import city_observations
 from bunchwatch.session import materialize
 from bunchwatch.transit.observations import observe
 from bunchwatch.transit.visits import VISIT, find_visits
-from tests.builders import frame, message, reports
+from tests.builders import at, frame, message, reports, standing
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
@@ -34,6 +34,16 @@ def test_risk_scores_exactly_the_visits_that_have_an_outcome(spark, awkward_dir)
     assert_matches_sql(scored.drop("risk"), predictions.BUNCHING_OUTCOMES_SQL, awkward_dir)
 
 
+def test_a_history_without_bunching_gives_a_low_even_risk(spark):
+    calls = [
+        standing(str(stop), 60 * stop, trip_id="t", trip_start=at(0), last_sequence=stop)
+        for stop in range(11)
+    ]
+    known = bunching_risk.examples(observe(reports(spark, calls)))
+    scored = bunching_risk.predict(bunching_risk.train(known), known)
+    assert [row.risk for row in scored.collect()] == pytest.approx([0.1] * 8)
+
+
 def test_risk_features_ignore_what_is_observed_later(spark, awkward_dir):
     observations = materialize(city_observations(spark, awkward_dir))
     moment = dt.datetime(2024, 4, 1, tzinfo=dt.UTC)
@@ -77,11 +87,13 @@ def test_ride_times_fall_back_from_line_to_stop_to_network(spark):
     assert predicted == pytest.approx([399.1, 391, 310])
 
 
-def test_clusters_are_tight_and_stable(spark, sample_dir):
-    found = plans.stop_profile_clusters(spark, sample_dir)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_clusters_are_tight_and_stable(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = plans.stop_profile_clusters(spark, data_dir)
     clusters = {row.stop_id: row for row in found.collect()}
     counts = {stop: np.zeros(24) for stop in clusters}
-    for stop, hour, pairs in rows_of(run_sql(predictions.PAIRS_PER_HOUR_OF_DAY_SQL, sample_dir)):
+    for stop, hour, pairs in rows_of(run_sql(predictions.PAIRS_PER_HOUR_OF_DAY_SQL, data_dir)):
         counts[stop][hour] = pairs
     assert all(clusters[stop].pair_count == hours.sum() for stop, hours in counts.items())
 

@@ -1,9 +1,12 @@
 """Detection on scenes that are small enough to check by eye or by brute force."""
 
 import random
+from collections import Counter
 from functools import partial
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bunchwatch.plans import patterns
@@ -66,6 +69,27 @@ def test_counting_agrees_with_listing(spark, max_gap_s, expected):
     assert listed(spark, max_gap_s=max_gap_s).count() == expected
 
 
+_NEAR_THE_LIMIT = st.builds(
+    lambda bands, micros: bands * 181_000_000 + micros, st.integers(-6, 6), st.integers(-1, 1)
+)
+_CALLS = st.lists(st.tuples(st.sampled_from(["A", "A", "B", None]), _NEAR_THE_LIMIT), max_size=25)
+
+
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(seen=_CALLS, due=_CALLS)
+def test_counts_equal_brute_force_at_the_edges_of_the_band(spark, seen, due):
+    scene = [standing(stop, micros / 1e6) for stop, micros in seen]
+    scene += [approaching(stop, micros / 1e6) for stop, micros in due]
+    expected = Counter(
+        stop
+        for stop, first in seen
+        for other, second in due
+        if stop and stop == other and abs(second - first) < 181_000_000
+    )
+    counted = pairs.count_pairs(observe(reports(spark, scene)))
+    assert dict(hotspots.pairs_by_stop(counted).collect()) == expected
+
+
 def test_an_unknown_vehicle_is_neither_the_same_nor_another(spark):
     counted = pairs.count_vehicle_pairs(observe(reports(spark, SCENE)))
     assert counted.groupBy().sum("pairs", "self_pairs", "two_vehicle_pairs").first() == (8, 1, 6)

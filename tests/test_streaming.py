@@ -155,6 +155,14 @@ def test_a_late_report_joins_two_sessions(workspace, inboxes):
     assert [row.reports for row in workspace.load("sessions").collect()] == [3]
 
 
+def test_a_stream_that_is_far_out_of_order_is_reported(workspace, inboxes, caplog):
+    for seconds in (5000, 0):
+        inboxes[CITY].deliver(record(seconds, at(seconds), standing("A", seconds)))
+        rows = live_rows("deduplicated_reports", inboxes[CITY].stream)
+        finish(append_to_table(rows, workspace, "kept"))
+    assert caplog.text.count("dropped 1 late rows") == 1
+
+
 def test_vehicle_state_keeps_the_newest_across_restarts(spark, workspace, inboxes):
     snapshot = observe(reports(spark, [standing("old", -100, 1), standing("parked", -100, 2)]))
 
