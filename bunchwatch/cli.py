@@ -11,7 +11,7 @@ from bunchwatch.plans import all_jobs
 from bunchwatch.session import build_session
 from bunchwatch.sources.broker import Broker, subscribe
 from bunchwatch.sources.messages import FEEDS
-from bunchwatch.sources.workspace import DEFAULT_DATABASE, Workspace
+from bunchwatch.sources.workspace import Workspace
 from bunchwatch.streaming.service import LIVE_TABLES, follow_feeds
 from bunchwatch.streaming.sinks import finish
 
@@ -98,6 +98,6 @@ def _parser() -> argparse.ArgumentParser:
             required=needed,
             help="a JSON file with servers, username and password",
         )
-        command.add_argument("--database", default=DEFAULT_DATABASE, help="where tables are named")
+        command.add_argument("--database", help="the database in which SQL finds the tables")
         command.add_argument("--master", help="the Spark master, unless spark-submit gives it")
     return parser

@@ -94,17 +94,20 @@ def feed_snapshot(
     """Land the recorded feeds, freezing a snapshot of each when the replay reaches ``moment``."""
     workspace = workspace or Workspace(spark)
 
+    # A replay delivers every record anew, so it must not land in the tables of the feed itself.
+    names = {feed: f"replayed_{feed}" for feed in FEEDS}
+
     def land_and_freeze(feed: str) -> None:
         records = read_records(spark, data_dir, feed)
-        until_then, after = replay_slices(records, workspace, f"{feed}_replay", [moment])
-        finish(*landing.land_feeds({feed: until_then}, workspace))
-        landing.freeze(workspace, feed, moment)
-        finish(*landing.land_feeds({feed: after}, workspace))
+        until_then, after = replay_slices(records, workspace, names[feed], [moment])
+        finish(*landing.land_feeds({names[feed]: until_then}, workspace))
+        landing.freeze(workspace, names[feed], moment)
+        finish(*landing.land_feeds({names[feed]: after}, workspace))
 
     def sizes(feed: str) -> DataFrame:
-        live_rows = workspace.load(landing.live_table(feed)).select(F.count("*")).scalar()
+        live_rows = workspace.load(landing.live_table(names[feed])).select(F.count("*")).scalar()
         return (
-            observe(workspace.load(landing.snapshot_table(feed)))
+            observe(workspace.load(landing.snapshot_table(names[feed])))
             .select(
                 F.count("*").alias("snapshot_rows"),
                 F.count_if(is_at_stop()).alias("snapshot_at_stop"),

@@ -9,7 +9,7 @@ from bunchwatch.session import materialize
 from bunchwatch.sources.messages import CITY
 from bunchwatch.sources.tables import read_records
 from bunchwatch.sources.workspace import Workspace
-from bunchwatch.transit.observations import observe_records
+from bunchwatch.transit.observations import observe_records, possibly_at_stop
 from bunchwatch.transit.pairs import PAIRING_FIELDS, count_vehicle_pairs
 from bunchwatch.transit.visits import VISIT, find_visits
 
@@ -24,7 +24,7 @@ def bunching_risk_model(
     workspace = workspace or Workspace(spark)
     trained = bunching_risk.train(bunching_risk.examples(city_observations(spark, data_dir)))
     model = workspace.save(RISK_MODEL_TABLE, trained)
-    scored = bunching_risk.predict(model, bunching_risk.examples(_feed(spark, data_dir)))
+    scored = bunching_risk.predict(model, bunching_risk.examples(_calls(spark, data_dir)))
     return scored.select(*VISIT, "bunched_ahead", "risk")
 
 
@@ -35,7 +35,7 @@ def arrival_time_model(
     workspace = workspace or Workspace(spark)
     trained = ride_time.train(ride_time.examples(city_visits(spark, data_dir)))
     model = workspace.save(RIDE_TIME_MODEL_TABLE, trained)
-    return ride_time.predict(model, ride_time.examples(find_visits(_feed(spark, data_dir))))
+    return ride_time.predict(model, ride_time.examples(find_visits(_calls(spark, data_dir))))
 
 
 def stop_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +57,14 @@ def hotspot_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _hourly_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, range]:
     fields = ["received_at", *PAIRING_FIELDS]
-    arrived = materialize(_feed(spark, data_dir).select(fields))
+    arrived = materialize(observe_records(read_records(spark, data_dir, CITY)).select(fields))
     history = city_observations(spark, data_dir).select(fields).unionByName(arrived)
     return forecast.hourly_pairs(history), forecast.recorded_hours(history)
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return observe_records(read_records(spark, data_dir, CITY))
+def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations of the city feed from which visits can be made."""
+    return observe_records(possibly_at_stop(read_records(spark, data_dir, CITY)))
 
 
 # SQL cannot state a model's scores, but it can state the facts that they are measured against.

@@ -26,6 +26,7 @@ from bunchwatch.session import shared_folder
 from bunchwatch.sources.files import FileSystem
 
 DEFAULT_DATABASE = "bunchwatch"
+SCRATCH_DATABASE = "bunchwatch_scratch"
 
 _MARKER = "_COMMITTED"
 _CATALOG_LOCK = threading.RLock()
@@ -36,12 +37,13 @@ class Workspace:
 
     Opening the same ``location`` again resumes from what is stored there, whether or not the
     session's catalog is persistent. Without a location, the workspace is a new, empty folder
-    below ``spark.checkpoint.dir``.
+    below ``spark.checkpoint.dir``, and its tables are by default named in a scratch database.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str | None = None, database: str = DEFAULT_DATABASE
+        self, spark: SparkSession, location: str | None = None, database: str | None = None
     ):
+        database = database or (DEFAULT_DATABASE if location else SCRATCH_DATABASE)
         location = location or f"{shared_folder(spark)}/bunchwatch-{uuid.uuid4().hex}"
         self.spark = spark
         self.database = _identifier(database)

@@ -63,14 +63,17 @@ def replay_slices(
     as table ``name``, so a replay that is begun again passes over what it has already delivered.
     """
     spark = records.sparkSession
-    if not workspace.has(name):
-        if mark_end:
-            records = records.unionByName(_end_marker(spark))
+    if mark_end:
+        records = records.unionByName(_end_marker(spark))
+    resumed = workspace.has(name)
+    if not resumed:
         passed = F.filter(F.lit(list(cuts)), lambda cut: cut <= F.col("received_at"))
         sliced = records.withColumn("slice", F.size(passed) if cuts else F.lit(0))
         with workspace.new_edition(name, slices=len(cuts) + 1) as folder:
             sliced.write.partitionBy("slice").parquet(folder)
     folder, notes = workspace.latest_edition(name)
+    if resumed and spark.read.schema(RECORD_SCHEMA).parquet(folder).count() != records.count():
+        raise ValueError(f"{name} was begun on another recording; use another workspace")
     for number in range(notes["slices"]):
         yield spark.readStream.schema(RECORD_SCHEMA).parquet(
             f"{escape_glob(folder)}/slice={number}/*.parquet"

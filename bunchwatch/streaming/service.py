@@ -11,6 +11,7 @@ from bunchwatch.streaming import detection, fleet
 from bunchwatch.streaming.landing import land_feeds
 from bunchwatch.streaming.sinks import append_to_table
 from bunchwatch.streaming.timely import timely_observations
+from bunchwatch.transit.observations import possibly_at_stop
 
 # Each table that is derived from timely observations, and the function that derives it.
 LIVE_TABLES: dict[str, Callable[..., DataFrame]] = {
@@ -22,9 +23,13 @@ LIVE_TABLES: dict[str, Callable[..., DataFrame]] = {
     "vehicle_sessions": fleet.on_air_sessions,
 }
 
+_FROM_AT_STOP_REPORTS = {"headway_alerts"}
+
 
 def live_rows(table: str, records: DataFrame, **options: object) -> DataFrame:
     """The stream of rows for one of ``LIVE_TABLES``, given a stream of raw records."""
+    if table in _FROM_AT_STOP_REPORTS:
+        records = possibly_at_stop(records)
     return LIVE_TABLES[table](timely_observations(records), **options)
 
 

@@ -75,6 +75,15 @@ def observe_records(records: DataFrame) -> DataFrame:
     return observe(decode_reports(records, LEAF_OF.values()))
 
 
+def possibly_at_stop(records: DataFrame) -> DataFrame:
+    """Pass over raw records that cannot be at-stop reports, which saves decoding most of a feed.
+
+    JSON can spell the state only in its very letters or with an escape, so none is missed.
+    """
+    text = F.col("value").cast("string")
+    return records.where(text.contains(AT_STOP) | text.contains("\\"))
+
+
 def having(observations: DataFrame, *fields: str) -> DataFrame:
     """The observations in which all of ``fields`` are known, parsing each of them only once."""
     parsed = {name: F.col(name) for name in fields if name not in _COPIED}

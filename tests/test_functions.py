@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bunchwatch.functions import geo, instants
 from bunchwatch.sources.messages import MESSAGE_LEAVES, REPORT_SCHEMA, decode_reports, with_message
-from bunchwatch.transit.observations import observe_records
+from bunchwatch.transit.observations import observe_records, possibly_at_stop
 from bunchwatch.transit.quality import schema_drift
 from tests.builders import frame, records, standing
 
@@ -152,6 +152,14 @@ def test_a_wrong_type_costs_only_its_own_leaf(spark):
     assert (row.x, row.y, row.last_stop_id, row.trip_id) == (14.4, 50.1, "7", "Ž")
 
 
+def test_an_escaped_state_passes_the_filter_on_raw_bytes(spark):
+    states = ["at_stop", r"at\u005fstop", "on_track"]
+    plain = json.dumps(standing("A", 0))
+    values = [plain.replace("at_stop", state).encode() for state in states]
+    kept = observe_records(possibly_at_stop(records(spark, [*values, None])))
+    assert [row.bus_state for row in kept.collect()] == ["at_stop", "at_stop"]
+
+
 def test_drift_is_seen_in_a_message_that_repeats_a_key(spark):
     values = [b'{"note":1,"note":2,"properties":{"trip":{"sequence_id":1e2}}}', b'{"cut":1},{}]']
     drift = schema_drift(records(spark, values).withColumn("feed", F.lit("city")))

@@ -13,7 +13,7 @@ from bunchwatch.sources.messages import CITY, FEEDS, RECORD_SCHEMA
 from bunchwatch.sources.tables import read_records
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.streaming import detection, fleet, landing
-from bunchwatch.streaming.replay import replay_into_table
+from bunchwatch.streaming.replay import replay_into_table, replay_slices
 from bunchwatch.streaming.service import LIVE_TABLES, follow_feeds, live_rows
 from bunchwatch.streaming.sinks import append_to_table, finish
 from bunchwatch.transit.hotspots import pairs_by_stop, top_stops_per
@@ -178,7 +178,15 @@ def test_vehicle_state_keeps_the_newest_across_restarts(spark, workspace, inboxe
     assert deliver(record(2, at(70), late), record(3, at(80), ahead)) == {1: "new", 2: "parked"}
 
 
-def test_a_snapshot_job_can_be_run_again(spark, workspace, awkward_dir):
+def test_a_replay_does_not_resume_on_another_recording(spark, workspace, awkward_dir):
+    records = read_records(spark, awkward_dir, CITY)
+    list(replay_slices(records.limit(5), workspace, "slices", cuts=[]))
+    with pytest.raises(ValueError, match="another recording"):
+        list(replay_slices(records, workspace, "slices", cuts=[]))
+
+
+def test_a_snapshot_job_can_be_run_again_beside_the_landed_feeds(spark, workspace, awkward_dir):
+    feeds.feed_ingest(spark, awkward_dir, workspace)
     feeds.feed_snapshot(spark, awkward_dir, workspace)
     again = feeds.feed_snapshot(spark, awkward_dir, Workspace(spark, workspace.location))
     assert_matches_sql(again, feeds.FEED_SNAPSHOT_SQL, awkward_dir)

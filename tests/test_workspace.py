@@ -53,6 +53,13 @@ def test_a_workspace_reopens_without_the_catalog(spark, workspace):
     assert [spark.table(f"elsewhere.{name}").count() for name in ("numbers", "daily")] == [3, 1]
 
 
+def test_a_scratch_run_leaves_the_names_of_a_real_workspace_alone(spark, tmp_path):
+    Workspace(spark, str(tmp_path)).save("numbers", spark.range(3))
+    Workspace(spark).save("numbers", spark.range(1))
+    assert spark.table("bunchwatch.numbers").count() == 3
+    assert spark.table("bunchwatch_scratch.numbers").count() == 1
+
+
 def test_days_are_replaced_one_by_one(spark, workspace):
     def save(rows, days=None):
         return workspace.save_days("daily", frame(spark, rows, "day date, n int"), days)
