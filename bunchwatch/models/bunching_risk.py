@@ -88,14 +88,8 @@ def train(known: DataFrame) -> DataFrame:
     if 0 < hits < size:
         elsewhen = place_odds(F.expr("size - fold_size"), F.expr("hits - fold_hits"))
         rates = folds.join(places, LINE_STOP).select(*LINE_STOP, "fold", elsewhen.alias(_PLACE))
-        rows = known.join(broadcast_if_small(materialize(rates)), [*LINE_STOP, "fold"]).select(
-            "label", array_to_vector(F.array(*names, _PLACE)).alias("features")
-        )
-        fitted = LogisticRegression(regParam=_RIDGE, tol=1e-4, family="binomial").fit(
-            materialize(rows)
-        )
-        weights = dict(zip([*names, _PLACE], map(float, fitted.coefficients), strict=True))
-        weights[_INTERCEPT] = fitted.intercept
+        rows = known.join(broadcast_if_small(materialize(rates)), [*LINE_STOP, "fold"])
+        weights = _regress(rows, [*names, _PLACE])
 
     by_place = weights.pop(_PLACE) * place_odds(F.col("size"), F.col("hits"))
     terms = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
@@ -105,6 +99,13 @@ def train(known: DataFrame) -> DataFrame:
     )
 
 
+def _regress(rows: DataFrame, terms: list[str]) -> dict[str, float]:
+    vectors = materialize(rows.select("label", array_to_vector(F.array(*terms)).alias("features")))
+    fitted = LogisticRegression(regParam=_RIDGE, tol=1e-4, family="binomial").fit(vectors)
+    weights = dict(zip(terms, map(float, fitted.coefficients), strict=True))
+    return weights | {_INTERCEPT: fitted.intercept}
+
+
 def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``risk``, a probability, to rows that have a line, a stop and the features."""
     is_place = F.col("term") == _PLACE

@@ -13,7 +13,7 @@ from bunchwatch.plans.inputs import city_observations, city_top_stops
 from bunchwatch.sources.messages import CITY
 from bunchwatch.sources.tables import read_records, read_stop_groups, stream_records
 from bunchwatch.sources.workspace import Workspace
-from bunchwatch.streaming import detection, fleet
+from bunchwatch.streaming import alerts, detection, fleet
 from bunchwatch.streaming.replay import replay_into_table
 from bunchwatch.streaming.service import live_rows
 from bunchwatch.streaming.sinks import append_to_table, finish
@@ -88,7 +88,7 @@ def stream_hotspot_watch(
     names = home_groups(read_stop_groups(spark, data_dir))
     watched = city_top_stops(spark, data_dir).join(names, "stop_id", "left")
     live = observe_records(stream_records(spark, data_dir, CITY))
-    flagged = detection.heading_for(live, workspace.save("watched_stops", watched))
+    flagged = alerts.heading_for(live, workspace.save("watched_stops", watched))
     finish(append_to_table(flagged, workspace, "hotspot_watch"))
     return workspace.load("hotspot_watch")
 

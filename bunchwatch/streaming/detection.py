@@ -5,14 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bunchwatch.functions.instants import (
-    SECOND,
-    gap_reach,
-    gap_seconds,
-    micros_between,
-    whole_seconds,
-    within_gap,
-)
+from bunchwatch.functions.instants import SECOND, gap_reach, gap_seconds, micros_between, within_gap
 from bunchwatch.operators.columns import all_known, computed_once
 from bunchwatch.operators.joins import (
     broadcast_if_small,
@@ -32,9 +25,6 @@ HORIZON_S = 3600
 
 RANKING_WINDOW_S = 900
 
-_ALERT_SLOT_S = 300
-_RECORD_BLOCK_BITS = 12
-
 
 def can_follow(horizon_s: int = HORIZON_S) -> Column:
     """Whether an observation is expected at a next stop within the horizon."""
@@ -191,67 +181,3 @@ def _pairs_among(instants: Column, reach: int) -> Column:
             so_far["near"] + now["entering"], so_far["pairs"] + so_far["near"] * now["leaders"]
         ),
     )["pairs"]
-
-
-def headway_alerts(timely: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
-    """At-stop reports that follow another vehicle's on their line and stop within the gap.
-
-    Reports are judged in the order of observation, so a slot of a few minutes is held, with the
-    gap before it, until no timely report can still fall into it. Reports of one instant are put
-    in order first, in blocks of record ids. The slot then needs only each block's first report
-    and last vehicle, however often a message was sent.
-    """
-    lead_in_s = max_gap_s + 1
-    slot = time_window(lead_in_s + _ALERT_SLOT_S, _ALERT_SLOT_S)
-    blocks = (
-        timely.where(is_at_stop())
-        .withColumnsRenamed({"last_stop_id": "stop_id", "bus_registr_num": "vehicle"})
-        .where(all_known(*LINE_STOP, "vehicle"))
-        .groupBy(
-            slot,
-            *LINE_STOP,
-            F.unix_micros("observed_at").alias("at"),
-            F.shiftright("record_id", _RECORD_BLOCK_BITS),
-        )
-        .agg(F.sort_array(F.collect_list(F.struct("record_id", "vehicle"))).alias("block"))
-    )
-    # Inside a block the vehicle ahead is known already, and only a change of vehicle matters.
-    turns = F.expr(
-        """filter(
-          transform(block, (report, i) -> struct(
-            at, report.record_id AS record_id, report.vehicle AS vehicle,
-            get(block, i - 1).vehicle AS ahead, element_at(block, -1).vehicle AS last_vehicle)),
-          turn -> NOT turn.ahead <=> turn.vehicle)"""
-    )
-    steps = F.expr(
-        """transform(turns, (turn, i) -> struct(
-          turn.at AS at, turn.record_id AS record_id, turn.vehicle AS vehicle,
-          coalesce(turn.ahead, get(turns, i - 1).last_vehicle) AS ahead,
-          if(turn.ahead IS NULL, turn.at - get(turns, i - 1).at, 0) AS gap))"""
-    )
-    settled_alone = F.when(F.col("turn.ahead").isNotNull(), F.col("turn.record_id"))
-    return (
-        blocks.select("window", *LINE_STOP, F.explode(turns).alias("turn"))
-        .groupBy("window", *LINE_STOP, settled_alone)
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .select("window", *LINE_STOP, F.inline(steps))
-        .where(F.col("at") >= window_start() + lead_in_s * SECOND)
-        .where((F.col("ahead") != F.col("vehicle")) & (F.col("gap") <= gap_reach(max_gap_s)))
-        .select(
-            "record_id",
-            *LINE_STOP,
-            F.timestamp_micros("at").alias("observed_at"),
-            F.col("vehicle").alias("bus_registr_num"),
-            F.col("ahead").alias("ahead_registr_num"),
-            whole_seconds(F.col("gap")).alias("gap_seconds"),
-        )
-    )
-
-
-def heading_for(observations: DataFrame, watched: DataFrame) -> DataFrame:
-    """The observations whose next stop is in the stored list ``watched (stop_id, stop_name)``."""
-    return (
-        observations.withColumnRenamed("next_stop_id", "stop_id")
-        .join(broadcast_if_small(watched), "stop_id")
-        .select("record_id", "stop_id", "stop_name", "bus_number", "expected_at")
-    )

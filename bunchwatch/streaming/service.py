@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bunchwatch.sources.messages import CITY
 from bunchwatch.sources.workspace import Workspace
-from bunchwatch.streaming import detection, fleet
+from bunchwatch.streaming import alerts, detection, fleet
 from bunchwatch.streaming.landing import land_feeds
 from bunchwatch.streaming.sinks import append_to_table
 from bunchwatch.streaming.timely import timely_observations
@@ -17,7 +17,7 @@ from bunchwatch.transit.observations import possibly_at_stop
 LIVE_TABLES: dict[str, Callable[..., DataFrame]] = {
     "live_pairs": detection.live_pairs,
     "window_pair_counts": detection.window_pair_counts,
-    "headway_alerts": detection.headway_alerts,
+    "headway_alerts": alerts.headway_alerts,
     "deduplicated_reports": fleet.first_copies,
     "line_delay_windows": fleet.line_delays,
     "vehicle_sessions": fleet.on_air_sessions,
