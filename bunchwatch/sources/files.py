@@ -41,14 +41,22 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small text file that appears whole or not at all."""
-        pending = self._path(f"{path}.pending")
-        stream = self._fs.create(pending, False)
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
+        pending = f"{path}.pending"
+        stream = self._fs.create(self._path(pending), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if not self._fs.rename(pending, self._path(path)):
-            raise OSError(f"Could not create {path}")
+        self.rename(pending, path)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file that this run has written its final name."""
+        if not self._fs.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"Could not create {new_path}")
 
     def remove(self, path: str) -> None:
         """Delete a folder that this run has made."""
