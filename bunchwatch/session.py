@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from bunchwatch.sources.files import FileSystem
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -71,10 +73,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but through Parquet files, whose true size Spark then knows."""
+    """Like :func:`materialize`, but through Parquet files, whose true size Spark then knows.
+
+    The files last as long as the application.
+    """
     spark = frame.sparkSession
     folder = f"{shared_folder(spark)}/bunchwatch-{uuid.uuid4().hex}"
     frame.write.parquet(folder)
+    FileSystem(spark, folder).remove_at_exit(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

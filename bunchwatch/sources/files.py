@@ -16,6 +16,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._io = spark._jvm.org.apache.commons.io.IOUtils
+        self._util = spark._jvm.org.apache.hadoop.fs.FileUtil
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -27,6 +28,25 @@ class FileSystem:
         found = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
         return sorted(status.getPath().toString() for status in found or [])
 
+    def version(self, path: str) -> str:
+        """Text that changes when a file, or the content of a folder, is replaced or added to."""
+        status = self._fs.getFileStatus(self._path(path))
+        content = self._fs.getContentSummary(self._path(path))
+        facts = (status.getModificationTime(), content.getFileCount(), content.getLength())
+        return f"{self.qualified(path)}@{facts}"
+
+    def copy(self, path: str, new_path: str) -> None:
+        """Copy a folder without its hidden files, which are those still being written."""
+        self.make_folder(new_path)
+        for status in self._fs.globStatus(self._path(f"{escape_glob(path)}/[^.]*")):
+            source = status.getPath()
+            target = f"{new_path}/{source.getName()}"
+            if status.isDirectory():
+                self.copy(source.toString(), target)
+            else:
+                settings = self._fs.getConf()
+                self._util.copy(self._fs, source, self._fs, self._path(target), False, settings)
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
         self._fs.mkdirs(self._path(path))
@@ -61,3 +81,7 @@ class FileSystem:
     def remove(self, path: str) -> None:
         """Delete a folder that this run has made."""
         self._fs.delete(self._path(path), True)
+
+    def remove_at_exit(self, path: str) -> None:
+        """Delete a folder that this run has made when the application ends."""
+        self._fs.deleteOnExit(self._path(path))

@@ -6,7 +6,8 @@ and it refuses to overwrite a table that the query reads. Here each write goes t
     <location>/tables/<name>/edition=00000007/
 
 A marker file then commits the edition, and the catalog name is pointed at it. Readers of the old
-edition are not disturbed, and a half-written one is never seen. A table has one writer at a time.
+edition are not disturbed, and a half-written one is never seen. Dropping a table commits an edition
+that voids all before it. A table has one writer at a time.
 """
 
 import datetime as dt
@@ -29,6 +30,7 @@ DEFAULT_DATABASE = "bunchwatch"
 SCRATCH_DATABASE = "bunchwatch_scratch"
 
 _MARKER = "_COMMITTED"
+_DROP_MARKER = "_DROPPED"
 _CATALOG_LOCK = threading.RLock()
 
 
@@ -38,10 +40,17 @@ class Workspace:
     Opening the same ``location`` again resumes from what is stored there, whether or not the
     session's catalog is persistent. Without a location, the workspace is a new, empty folder
     below ``spark.checkpoint.dir``, and its tables are by default named in a scratch database.
+
+    With ``keep_editions``, every write is followed by :meth:`discard_superseded`, so a process
+    that reruns its jobs takes bounded space.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str | None = None, database: str | None = None
+        self,
+        spark: SparkSession,
+        location: str | None = None,
+        database: str | None = None,
+        keep_editions: int | None = None,
     ):
         database = database or (DEFAULT_DATABASE if location else SCRATCH_DATABASE)
         location = location or f"{shared_folder(spark)}/bunchwatch-{uuid.uuid4().hex}"
@@ -49,6 +58,7 @@ class Workspace:
         self.database = _identifier(database)
         self._files = FileSystem(spark, location)
         self.location = self._files.qualified(location)
+        self._keep_editions = keep_editions
         self._own_editions: dict[str, list[str]] = defaultdict(list)
 
     def sql_name(self, name: str) -> str:
@@ -56,8 +66,10 @@ class Workspace:
         return f"{self.database}.{_identifier(name)}"
 
     def checkpoint_folder(self, name: str) -> str:
-        """Where the stream that writes table ``name`` records its progress."""
-        return f"{self.location}/checkpoints/{_identifier(name)}"
+        """Where the stream that writes table ``name`` records its progress since the last drop."""
+        drops = self._files.glob(self._folder(name), f"edition=*/{_DROP_MARKER}")
+        life = f"-{drops[-1].split('/')[-2].removeprefix('edition=')}" if drops else ""
+        return f"{self.location}/checkpoints/{name}{life}"
 
     def scratch_folder(self) -> str:
         """A path that nothing has used yet."""
@@ -77,30 +89,44 @@ class Workspace:
         folders = self._day_folders(name).values()
         return reader.option("basePath", self._folder(name)).parquet(*folders).select(schema.names)
 
-    def save(self, name: str, frame: DataFrame) -> DataFrame:
-        """Create or replace a table, and return its stored rows."""
-        with self.new_edition(name, schema=frame.schema.jsonValue()) as edition:
+    def notes(self, name: str) -> dict[str, Any]:
+        """The notes with which a table was last written; none if it is absent."""
+        return self.latest_edition(name)[1] if self.has(name) else {}
+
+    def save(self, name: str, frame: DataFrame, **notes: Any) -> DataFrame:
+        """Create or replace a table, together with its ``notes``, and return its stored rows."""
+        with self.new_edition(name, schema=frame.schema.jsonValue(), **notes) as edition:
             frame.write.parquet(edition)
-        self._own_editions[name].append(edition)
         self._publish(name, frame.schema, edition)
+        self._retain(name, edition)
         return self.spark.read.schema(frame.schema).parquet(edition)
 
     def save_days(
-        self, name: str, frame: DataFrame, days: Iterable[dt.date | str] | None = None
+        self, name: str, frame: DataFrame, days: Iterable[dt.date | str] | None = None, **notes: Any
     ) -> DataFrame:
         """Write a table that is partitioned by its ``day`` column, and return all of it.
 
         Without ``days`` the whole table is replaced. Otherwise only those days and the days in
         ``frame`` are; the files of all other days stay exactly as they are.
         """
-        with self.new_edition(name, schema=frame.schema.jsonValue(), by_day=True) as edition:
+        notes |= {"schema": frame.schema.jsonValue(), "by_day": True}
+        with self.new_edition(name, **notes) as edition:
             # Unlike repartition("day"), rebalancing splits a heavy day over many tasks.
             frame.hint("rebalance", "day").write.partitionBy("day").parquet(edition)
             for day in self._day_folders(name) if days is None else days:
                 self._files.make_folder(f"{edition}/day={day}")
         self._publish(name, frame.schema, edition, self._day_folders(name))
+        self._retain(name, edition)
         return self.load(name)
 
+    def save_view(self, name: str, table: str, *columns: str) -> None:
+        """Name some ``columns`` of a table as a view in the database. It follows the table."""
+        view = {"view_of": table, "columns": list(map(_identifier, columns))}
+        if self.notes(name) != view:
+            with self.new_edition(name, **view):
+                pass
+        self.attach(name)
+
     def append_folder(self, name: str, schema: StructType) -> str:
         """Create or reopen a table that a stream appends to, and return its folder."""
         if not self.has(name):
@@ -113,9 +139,7 @@ class Workspace:
     @contextmanager
     def new_edition(self, name: str, **notes: Any) -> Iterator[str]:
         """A new folder to write to. It is committed, with ``notes``, if the block succeeds."""
-        begun = self._files.glob(self._folder(name), "edition=*")
-        number = int(begun[-1].rpartition("=")[2]) + 1 if begun else 1
-        edition = f"{self._folder(name)}/edition={number:08d}"
+        edition = self._next_edition(name)
         yield edition
         self._files.write_text(f"{edition}/{_MARKER}", json.dumps(notes))
 
@@ -128,29 +152,40 @@ class Workspace:
 
     def attach(self, *names: str) -> None:
         """Name stored tables, by default all of them, in a catalog that does not know them yet."""
-        folders = self._files.glob(self.location, "tables/*")
-        for name in filter(self.has, names or [folder.rpartition("/")[2] for folder in folders]):
-            edition, notes = self.latest_edition(name)
+        present = filter(self.has, names or self.names())
+        stored = {name: self.latest_edition(name) for name in present}
+        for name, (edition, notes) in stored.items():
             if "schema" in notes:
                 days = self._day_folders(name) if notes.get("by_day") else None
                 self._publish(name, StructType.fromJson(notes["schema"]), edition, days)
+        for name, (_, notes) in stored.items():
+            if "view_of" in notes:
+                self._publish_view(name, notes["view_of"], notes["columns"])
+
+    def names(self) -> list[str]:
+        """Everything that was ever stored here, dropped tables included."""
+        return [folder.rpartition("/")[2] for folder in self._files.glob(self.location, "tables/*")]
 
     def drop(self, *names: str) -> None:
-        """Take tables out of the catalog, skipping absent ones. Their files are kept."""
-        catalog = self.spark.catalog
-        with _CATALOG_LOCK:
-            for table in filter(catalog.tableExists, map(self.sql_name, names)):
-                if catalog.getTable(table).tableType != "EXTERNAL":
-                    raise ValueError(f"{table} is not a workspace table; use another database")
-                self.spark.sql(f"DROP TABLE {table}")
+        """Drop tables for good, skipping absent ones. Their files become :meth:`superseded`.
+
+        A stream that writes a dropped table starts again from the beginning.
+        """
+        for name in names:
+            with _CATALOG_LOCK:
+                if self._described(name):
+                    self.spark.sql(f"DROP TABLE {self.sql_name(name)}")
+            if self.has(name):
+                self._files.write_text(f"{self._next_edition(name)}/{_DROP_MARKER}", "")
 
     def superseded(self, name: str) -> list[str]:
-        """The folders of a table that later writes have replaced. Nothing is deleted here."""
-        latest, notes = self.latest_edition(name)
+        """The folders of a table that later writes or a drop have voided. Nothing is deleted."""
+        latest = max(self._markers(name), default="").rpartition("/")[0]
+        notes = self.notes(name)
         if notes.get("by_day"):
             pattern, in_use = "edition=*/day=*", set(self._day_folders(name).values())
         else:
-            pattern, in_use = "edition=*", set()
+            pattern, in_use = "edition=*", set(notes.get("builds_on", ()))
         folders = self._files.glob(self._folder(name), pattern)
         return [folder for folder in folders if folder < latest and folder not in in_use]
 
@@ -160,15 +195,35 @@ class Workspace:
         Streams that replace a table in every batch call this. What earlier runs wrote stays.
         """
         editions = self._own_editions[name]
-        while len(editions) > max(keep, 1):
-            self._files.remove(editions.pop(0))
+        in_use = {folder.rpartition("/day=")[0] for folder in self._day_folders(name).values()}
+        for edition in editions[: -max(keep, 1)]:
+            if edition not in in_use:
+                self._files.remove(edition)
+                editions.remove(edition)
+
+    def _retain(self, name: str, edition: str) -> None:
+        self._own_editions[name].append(edition)
+        if self._keep_editions is not None:
+            self.discard_superseded(name, self._keep_editions)
 
     def _folder(self, name: str) -> str:
         return f"{self.location}/tables/{_identifier(name)}"
 
+    def _next_edition(self, name: str) -> str:
+        begun = self._files.glob(self._folder(name), "edition=*")
+        number = int(begun[-1].rpartition("=")[2]) + 1 if begun else 1
+        return f"{self._folder(name)}/edition={number:08d}"
+
+    def _markers(self, name: str) -> list[str]:
+        return self._files.glob(self._folder(name), f"edition=*/{{{_MARKER},{_DROP_MARKER}}}")
+
     def _editions(self, name: str) -> list[str]:
-        markers = self._files.glob(self._folder(name), f"edition=*/{_MARKER}")
-        return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+        """The complete editions since the table was last dropped."""
+        editions: list[str] = []
+        for marker in self._markers(name):
+            edition, _, kind = marker.rpartition("/")
+            editions = [*editions, edition] if kind == _MARKER else []
+        return editions
 
     def _day_folders(self, name: str) -> dict[str, str]:
         """For each day, its folder in the latest complete edition that covers it."""
@@ -180,24 +235,56 @@ class Workspace:
                 folders[day] = folder
         return folders
 
+    def _described(self, name: str) -> dict[str, Any]:
+        """What the catalog knows of a table; nothing if it lacks the name."""
+        table = self.sql_name(name)
+        if not self.spark.catalog.tableExists(table):
+            return {}
+        described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()[0][0])
+        if described["type"] != "EXTERNAL":
+            raise ValueError(f"{table} is not a workspace table; use another database")
+        return described
+
     def _publish(
         self, name: str, schema: StructType, folder: str, days: dict[str, str] | None = None
     ) -> None:
+        """Point the name at an edition. It stays readable meanwhile, unless its columns change."""
         table, sql = self.sql_name(name), self.spark.sql
         layout = "USING parquet" if days is None else "USING parquet PARTITIONED BY (day)"
-        columns = schema.toNullable().toDDL()
+        definition = f"({schema.toNullable().toDDL()}) {layout}"
+        shape = uuid.uuid5(uuid.NAMESPACE_URL, f"{self.location} {definition}").hex
         # Dropping a database deletes its folder, so that folder holds none of the tables.
         home = _quote(f"{self.location}/database")
         with _CATALOG_LOCK:
-            sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}")
-            self.drop(name)
-            sql(f"CREATE TABLE {table} ({columns}) {layout} LOCATION {_quote(folder)}")
+            known = self._described(name)
+            if known.get("table_properties", {}).get("shape") == shape:
+                shown = f"{self._folder(name)}/{known['location'].rpartition('/')[2]}"
+                days = moved = {
+                    day: path
+                    for day, path in (days or {}).items()
+                    if path.rpartition("/")[0] > shown
+                }
+                sql(f"ALTER TABLE {table} SET LOCATION {_quote(folder)}")
+            else:
+                sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {home}")
+                sql(f"DROP TABLE IF EXISTS {table}")
+                where = f"LOCATION {_quote(folder)} TBLPROPERTIES (shape = '{shape}')"
+                sql(f"CREATE TABLE {table} {definition} {where}")
+                moved = {}
             if days:
                 partitions = " ".join(
                     f"PARTITION (day = {_quote(day)}) LOCATION {_quote(path)}"
                     for day, path in days.items()
                 )
-                sql(f"ALTER TABLE {table} ADD {partitions}")
+                sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+            for day, path in moved.items():
+                sql(f"ALTER TABLE {table} PARTITION (day = '{day}') SET LOCATION {_quote(path)}")
+
+    def _publish_view(self, name: str, table: str, columns: list[str]) -> None:
+        query = f"SELECT {', '.join(columns)} FROM {self.sql_name(table)}"
+        with _CATALOG_LOCK:
+            if self.spark.catalog.tableExists(self.sql_name(table)):
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {query}")
 
 
 def register_views(**frames: DataFrame) -> None:

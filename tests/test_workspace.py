@@ -1,6 +1,7 @@
 """Stored tables: replacing, failing midway, reopening and backfilling."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -43,14 +44,49 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
 
 def test_a_workspace_reopens_without_the_catalog(spark, workspace):
     workspace.save("numbers", spark.range(3))
-    workspace.drop("numbers", "never_made")
-    assert not spark.catalog.tableExists("under_test.numbers")
     assert Workspace(spark, workspace.location).load("numbers").count() == 3
     assert not Workspace(spark).has("numbers")
 
     workspace.save_days("daily", frame(spark, [(MONDAY, 1)], "day date, n int"))
+    workspace.save_view("ids", "numbers", "id")
     Workspace(spark, workspace.location, "elsewhere").attach()
-    assert [spark.table(f"elsewhere.{name}").count() for name in ("numbers", "daily")] == [3, 1]
+    sizes = [spark.table(f"elsewhere.{name}").count() for name in ("numbers", "daily", "ids")]
+    assert sizes == [3, 1, 3]
+
+
+def test_a_dropped_table_stays_dropped(spark, workspace):
+    workspace.save("numbers", spark.range(3))
+    workspace.save_days("daily", frame(spark, [(MONDAY, 1)], "day date, n int"))
+    workspace.drop("numbers", "daily", "never_made")
+
+    reopened = Workspace(spark, workspace.location, "under_test")
+    reopened.attach()
+    assert not reopened.has("numbers") and not spark.catalog.tableExists("under_test.numbers")
+    assert len(reopened.superseded("numbers")) == 1
+    reopened.save_days("daily", frame(spark, [(TUESDAY, 2)], "day date, n int"), [TUESDAY])
+    assert stored(reopened, "daily", "day", "n") == [(TUESDAY, 2)]
+
+
+def test_a_name_stays_readable_while_its_table_is_replaced(spark, workspace):
+    def replace(times):
+        for _ in range(times):
+            workspace.save("numbers", spark.range(3))
+
+    replace(1)
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(replace, 15)
+        while not writing.done():
+            assert spark.sql("SELECT count(*) FROM under_test.numbers").first()[0] == 3
+    writing.result()
+
+
+def test_retention_bounds_the_editions_but_spares_days_in_use(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path), "under_test", keep_editions=1)
+    for size, day in enumerate([MONDAY, TUESDAY, TUESDAY, TUESDAY]):
+        workspace.save("numbers", spark.range(size))
+        workspace.save_days("daily", frame(spark, [(day, size)], "day date, n int"), [day])
+    assert [len(list(tmp_path.glob(f"tables/{name}/*"))) for name in ("numbers", "daily")] == [1, 2]
+    assert stored(workspace, "daily", "day", "n") == [(MONDAY, 0), (TUESDAY, 3)]
 
 
 def test_a_scratch_run_leaves_the_names_of_a_real_workspace_alone(spark, tmp_path):
