@@ -1,26 +1,24 @@
-"""Forecast the pairs at each stop in each hour of the coming week.
+"""Forecast the pairs at each stop in each hour of the coming week in which it is served.
 
-The forecast starts from a stop's mean rate and refines it in three steps: by the network's rhythm
-over the local day, by how weekends differ from that, and by what is peculiar to the stop.
-Bunching comes in bursts, so much of each refinement is noise. The history is therefore split into
-odd and even days, and a refinement is believed only as far as the two halves agree on it. Recent
-weeks weigh more than older ones.
+Lines are recorded in stretches, so an hour without pairs is mostly an hour without data. Only a
+stop's *recorded* hours, those with an at-stop report, are therefore learned from and scored.
+
+The forecast is a stop's level times the network's rhythm over the local day. Bunching comes in
+bursts, so neither is taken at face value. A level is drawn towards the network's mean, the more so
+the fewer hours it rests on (Bühlmann credibility). The rhythm is believed as far as that of the odd
+days predicts the even ones, and the other way round.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bunchwatch.functions.instants import HOUR, WEEK, floor_to, local_hour, local_weekday, utc_day
+from bunchwatch.functions.instants import HOUR, WEEK, floor_to, local_hour, utc_day
+from bunchwatch.operators.columns import all_known
 from bunchwatch.session import materialize
-from bunchwatch.transit.hotspots import pairs_by_stop
-from bunchwatch.transit.pairs import count_pairs
+from bunchwatch.transit.pairs import LINE_STOP, count_pairs
 from bunchwatch.transit.patterns import LOCAL_ZONE
 
-HALF_LIFE_WEEKS = 4.0
-
-_KIND = ["weekend", "hour_of_day"]
-_CELL = ["half", *_KIND]
-_REFINEMENTS = ["by_hour", "by_weekend", "by_stop"]
+_DAY_HOURS = range(24)
 
 
 def recorded_hours(observations: DataFrame) -> range:
@@ -34,149 +32,125 @@ def recorded_hours(observations: DataFrame) -> range:
 
 
 def hourly_pairs(observations: DataFrame) -> DataFrame:
-    """The ``collision_count`` of each stop and ``hour_start`` with a pair."""
+    """The ``collision_count``, 0 included, of each stop and ``hour_start`` that was recorded."""
     hour = F.timestamp_micros(floor_to(F.unix_micros("observed_at"), HOUR))
-    return pairs_by_stop(count_pairs(observations), hour.alias("hour_start"))
+    return (
+        count_pairs(observations)
+        .where(all_known(*LINE_STOP, "observed_at"))
+        .groupBy(hour.alias("hour_start"), "stop_id")
+        .agg(F.sum("pairs").alias("collision_count"))
+    )
 
 
 def next_week(hourly: DataFrame, history: range, zone: str = LOCAL_ZONE) -> DataFrame:
-    """``expected_pairs`` in the 168 hours after ``history``, for each stop with a pair in it."""
-    steps = materialize(
-        _refinements(hourly, history, zone)
-        .groupBy("stop_id", *_KIND)
+    """``expected_pairs`` in the 168 hours after ``history``, for each stop recorded in it."""
+    half, pairs = F.pmod(F.unix_date(utc_day("hour_start")), F.lit(2)), F.col("collision_count")
+    cells = materialize(
+        hourly.where(_during(history))
+        .groupBy("stop_id", half.alias("half"), local_hour("hour_start", zone).alias("hour_of_day"))
         .agg(
-            F.avg("mean_rate").alias("mean_rate"),
-            *[F.avg(step).alias(step) for step in _REFINEMENTS],
-            *[F.product(step).alias(f"{step}_shared") for step in _REFINEMENTS],
+            F.count("*").alias("hours"),
+            F.sum(pairs.cast("double")).alias("pairs"),
+            F.sum(pairs**2).alias("squares"),
         )
     )
-    # Noise is independent between the halves, so what they share is the signal.
-    signal = steps.selectExpr(
-        *[f"try_divide(sum({step}_shared), sum({step} * {step}))" for step in _REFINEMENTS]
-    ).first()
-    expected = F.col("mean_rate")
-    for step, share in zip(_REFINEMENTS, signal, strict=True):
-        expected += max(share or 0.0, 0.0) * F.col(step)
-
-    # A week has 168 hours.
-    coming = F.broadcast(_calendar(hourly, history.stop, history.stop + WEEK))
-    return steps.join(coming.select("*", *_kind_of_hour(zone)), _KIND).select(
-        "stop_id", "hour_start", F.greatest(expected, F.lit(0.0)).alias("expected_pairs")
+    levels = _levels(cells)
+    # Two halves of 24 hours: at most 48 rows.
+    tallies = (
+        cells.join(levels, "stop_id")
+        .groupBy("half", "hour_of_day")
+        .agg(
+            F.expr("sum(pairs) AS pairs"),
+            F.expr("sum(level * hours) AS expected"),
+            F.expr("sum(level * (pairs - level * hours)) AS surplus"),
+            F.expr("sum(level * level * hours) AS weight"),
+        )
+        .collect()
+    )
+    trust = _trust(tallies)
+    rhythm = F.lit([1 + trust * excess for excess in _excess(tallies)])
+    coming = F.timestamp_micros(F.lit(history.stop) + F.col("ahead").cast("long") * HOUR)
+    return levels.withColumn("ahead", F.explode(F.lit(list(range(WEEK // HOUR))))).select(
+        "stop_id",
+        coming.alias("hour_start"),
+        (F.col("level") * F.get(rhythm, local_hour(coming, zone))).alias("expected_pairs"),
     )
 
 
 def backtest(hourly: DataFrame, history: range, zone: str = LOCAL_ZONE) -> DataFrame:
     """Hold out the last week of ``history``, and score the forecast and two simple rules on it.
 
-    The rules repeat the week before, or each stop's mean. ``rmse`` and ``bias`` are in pairs per
-    stop and hour.
+    Every recorded hour of every stop is scored, and all methods predict 0 for a stop that is new
+    in that week. One rule is the stop's mean. The other repeats the hour a week before, or the
+    mean if that was not recorded. ``rmse`` and ``bias`` are in pairs per stop and hour.
     """
-    hourly = materialize(hourly)
-    known = history[: -(WEEK // HOUR)]
-    cell = ["stop_id", "hour_start"]
-    at = F.unix_micros("hour_start")
-    week_before = hourly.select(
+    hourly, cell = materialize(hourly), ["stop_id", "hour_start"]
+    known, held_out = history[: -(WEEK // HOUR)], history[-(WEEK // HOUR) :]
+    week_before = hourly.where(_during(known)).select(
         "stop_id",
-        F.timestamp_micros(at + WEEK).alias("hour_start"),
-        F.col("collision_count").alias("week_before"),
+        F.timestamp_micros(F.unix_micros("hour_start") + WEEK).alias("hour_start"),
+        F.col("collision_count").alias("repeated"),
     )
     means = (
-        hourly.where(at.between(known.start, known.stop - 1))
+        hourly.where(_during(known))
         .groupBy("stop_id")
-        .agg((F.sum("collision_count") / max(len(known), 1)).alias("stop_mean"))
+        .agg(F.avg("collision_count").alias("stop_mean"))
     )
-    error = F.col("predicted") - F.col("collision_count")
+    error = F.coalesce("predicted", F.lit(0)) - F.col("collision_count")
     return (
-        next_week(hourly, known, zone)
-        .withColumnRenamed("expected_pairs", "forecast")
+        hourly.where(_during(held_out))
+        .join(next_week(hourly, known, zone), cell, "left")
         .join(week_before, cell, "left")
-        .join(hourly, cell, "left")
-        .join(means, "stop_id")
-        .fillna(0)
+        .join(means, "stop_id", "left")
+        .selectExpr("*", "expected_pairs AS forecast", "nvl(repeated, stop_mean) AS week_before")
         .unpivot("collision_count", ["forecast", "week_before", "stop_mean"], "method", "predicted")
         .groupBy("method")
         .agg(
             F.count("*").alias("stop_hours"),
+            F.sum("collision_count").alias("pairs"),
             F.sqrt(F.avg(error * error)).alias("rmse"),
             F.avg(error).alias("bias"),
         )
     )
 
 
-def _refinements(hourly: DataFrame, history: range, zone: str) -> DataFrame:
-    """Per stop, half of the history and kind of hour: what each step adds to the hourly rate."""
-    at = F.unix_micros("hour_start")
-    recency = F.pow(F.lit(0.5), (history.stop - at) / (HALF_LIFE_WEEKS * WEEK))
-    half = F.pmod(F.unix_date(utc_day("hour_start")), F.lit(2))
-    cell = [half.alias("half"), *_kind_of_hour(zone)]
-    seen = materialize(
-        hourly.where(at.between(history.start, history.stop - 1))
-        .groupBy("stop_id", *cell)
-        .agg(F.sum(recency * F.col("collision_count")).alias("pairs"))
-    )
-    # Two weightless weeks make sure that all 96 cells exist, however short the history is.
-    hours = _calendar(hourly, history.start, history.stop + 2 * WEEK).select(
-        *cell, F.when(at < history.stop, recency).alias("hours")
-    )
-    rhythm = _network_rhythm(hours.unionByName(seen, allowMissingColumns=True).fillna(0.0))
+def _during(hours: range) -> Column:
+    return F.unix_micros("hour_start").between(hours.start, hours.stop - 1)
 
-    def rate(*keys: str) -> Column:
-        window = Window.partitionBy("stop_id", *keys)
-        return F.try_divide(F.sum("pairs").over(window), F.sum("hours").over(window))
 
-    return (
-        seen.select("stop_id", F.explode(F.lit([0, 1])).alias("half"))
-        .distinct()
-        .join(F.broadcast(rhythm), "half")
-        .join(seen, ["stop_id", *_CELL], "left")
-        .fillna({"pairs": 0.0})
-        .withColumn("mean_rate", rate())
-        .withColumn("level", rate("half"))
-        .selectExpr(
-            "stop_id",
-            *_CELL,
-            "mean_rate",
-            "level * (daily - 1) AS by_hour",
-            "level * (weekly - daily) AS by_weekend",
-            "try_divide(pairs, hours) - level * weekly AS by_stop",
-        )
-        .fillna(0.0)
+def _levels(cells: DataFrame) -> DataFrame:
+    """Each stop's ``level`` in pairs per recorded hour."""
+    stops = cells.groupBy("stop_id").agg(
+        *[F.sum(name).alias(name) for name in ("hours", "pairs", "squares")]
     )
+    mean, variance, noise = (
+        value or 0.0
+        for value in stops.selectExpr(
+            "try_divide(sum(pairs), sum(hours)) AS mean",
+            "try_divide(sum(squares), sum(hours)) - mean * mean",
+            "try_divide(sum(squares - pairs * pairs / hours), sum(hours - 1))",
+        ).first()
+    )
+    signal = max(variance - noise, 0.0) * F.col("hours")
+    credibility = F.coalesce(F.try_divide(signal, signal + noise), F.lit(0.0))
+    own = F.col("pairs") / F.col("hours")
+    return stops.select("stop_id", (mean + credibility * (own - mean)).alias("level"))
 
 
-def _network_rhythm(tallies: DataFrame) -> DataFrame:
-    """For each of the 96 cells: its ``hours``, and the network's rate there over its mean rate.
-
-    ``daily`` looks at the hour of day alone and ``weekly`` tells weekends apart. Both are
-    smoothed with the neighbouring hours.
-    """
-
-    def rate(*keys: str) -> Column:
-        window = Window.partitionBy("half", *keys)
-        return F.try_divide(F.sum("near_pairs").over(window), F.sum("near_hours").over(window))
-
-    return (
-        tallies.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("half", "weekend", F.expr("pmod(hour_of_day + shift, 24) AS hour_of_day"))
-        .agg(
-            F.expr("sum(hours) FILTER (WHERE shift = 0) AS hours"),
-            F.expr("sum(hours * (2 - abs(shift))) AS near_hours"),
-            F.expr("sum(pairs * (2 - abs(shift))) AS near_pairs"),
-        )
-        .withColumn("mean", rate())
-        .withColumn("daily", F.coalesce(F.try_divide(rate("hour_of_day"), "mean"), F.lit(1.0)))
-        .withColumn("weekly", F.coalesce(F.try_divide(rate(*_KIND), "mean"), "daily"))
-        .select(*_CELL, "hours", "daily", "weekly")
-    )
+def _excess(tallies: list) -> list[float]:
+    """For each hour of the day, with its neighbours: by what share pairs exceed the levels."""
 
+    def around(hour: int, name: str) -> float:
+        weights = {hour: 2, (hour - 1) % 24: 1, (hour + 1) % 24: 1}
+        return sum(weights.get(row.hour_of_day, 0) * row[name] for row in tallies)
 
-def _calendar(beside: DataFrame, start: int, stop: int) -> DataFrame:
-    hours = beside.sparkSession.range(start, stop, HOUR)
-    return hours.select(F.timestamp_micros("id").alias("hour_start"))
+    totals = [(around(hour, "pairs"), around(hour, "expected")) for hour in _DAY_HOURS]
+    return [pairs / expected - 1 if expected else 0.0 for pairs, expected in totals]
 
 
-def _kind_of_hour(zone: str) -> list[Column]:
-    return [
-        (local_weekday("hour_start", zone) > 5).alias("weekend"),
-        local_hour("hour_start", zone).alias("hour_of_day"),
-    ]
+def _trust(tallies: list) -> float:
+    """The share of one half's rhythm that best predicts the other half, by least squares."""
+    other = [_excess([row for row in tallies if row.half != half]) for half in (0, 1)]
+    agreed = sum(other[row.half][row.hour_of_day] * row.surplus for row in tallies)
+    claimed = sum(other[row.half][row.hour_of_day] ** 2 * row.weight for row in tallies)
+    return min(max(agreed / claimed, 0.0), 1.0) if claimed else 0.0

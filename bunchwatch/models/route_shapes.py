@@ -22,20 +22,27 @@ LONGEST_SEGMENT_M = 500_000.0
 POSITION_ERROR_M = 100.0
 
 SEGMENT = ["feed", "bus_number", "from_stop_id", "to_stop_id"]
+DESCRIPTION = [*SEGMENT, "status", "support", "reported"]
 
 _CALL = ["feed", "bus_number", "from_stop_id", "last_sequence"]
 
 
 def infer_shapes(observations: DataFrame, step_m: float = STEP_M) -> DataFrame:
-    """The numbered vertices of each segment, per ``feed`` and line.
+    """The numbered vertices of every segment that a report names, per ``feed`` and line.
 
-    A vertex lies ``along_m`` from the first stop and rests on a number of ``reports``. The last
-    one is the second stop itself, so consecutive segments meet. Swapped or stray points are left
-    out, and so is a segment that only one point speaks for, such as one with a misspelt stop.
+    A vertex lies ``along_m`` from the first stop and rests on a number of ``reports``. Of the
+    different positions ``reported`` on a segment, ``support`` are usable: on the track, and neither
+    swapped nor stray. Its ``status`` tells how far to trust it:
+
+    * ``traced``: the last vertex is the second stop itself, so consecutive segments meet.
+    * ``open``: the second stop was seen too seldom to be placed, so the path ends before it.
+    * ``weak``: a single point speaks for it, as for one with a misspelt stop.
+    * ``unplaced``: no point is usable. The segment has one row, with a null vertex.
     """
     records = materialize(
-        observations.where(F.col("bus_state").isin(AT_STOP, "on_track"))
-        .withColumnsRenamed({"last_stop_id": "from_stop_id", "next_stop_id": "to_stop_id"})
+        observations.withColumnsRenamed(
+            {"last_stop_id": "from_stop_id", "next_stop_id": "to_stop_id"}
+        )
         .select(*_CALL, "to_stop_id", "trip_id", "bus_state", "distance_km", "x", "y")
         .distinct()
     )
@@ -49,17 +56,23 @@ def infer_shapes(observations: DataFrame, step_m: float = STEP_M) -> DataFrame:
     from_stop = great_circle_m(F.col("stop_x"), F.col("stop_y"), F.col("x"), F.col("y"))
     steps = (
         _with_distance_driven(records)
-        .where(located & all_known(*SEGMENT))
+        .where(located & all_known(*SEGMENT) & F.col("bus_state").isin(AT_STOP, "on_track"))
         .join(broadcast_if_small(stops.drop("reports")), ["feed", "from_stop_id"])
         .where(F.col("along_m").between(0, LONGEST_SEGMENT_M))
         .where(from_stop <= F.col("along_m") + POSITION_ERROR_M)
         .groupBy(*SEGMENT, F.ceil(F.col("along_m") / step_m).alias("step"))
         .agg(*[_middle(name).alias(name) for name in ("along_m", "x", "y")], reports)
-        .withColumn("support", F.sum("reports").over(Window.partitionBy(*SEGMENT)))
-        .where("support > 1")
-        .drop("step", "support")
+        .drop("step")
+    )
+    segments = records.where(all_known(*SEGMENT)).groupBy(*SEGMENT).agg(F.expr("count(*) reported"))
+    status = """CASE WHEN support = 0 THEN 'unplaced' WHEN support = 1 THEN 'weak'
+        WHEN closed THEN 'traced' ELSE 'open' END"""
+    return (
+        segments.join(_closed_at_next_stop(materialize(steps), stops), SEGMENT, "left")
+        .fillna({"support": 0, "reports": 0})
+        .withColumn("status", F.expr(status))
+        .select(*SEGMENT, "vertex", "along_m", "x", "y", "reports", "status", "support", "reported")
     )
-    return _closed_at_next_stop(materialize(steps), stops)
 
 
 def _with_distance_driven(records: DataFrame) -> DataFrame:
@@ -93,10 +106,14 @@ def _closed_at_next_stop(steps: DataFrame, stops: DataFrame) -> DataFrame:
         .withColumn("along_m", F.col("end.along_m") + to_stop)
         .selectExpr(*SEGMENT, "along_m", "stop_x AS x", "stop_y AS y", "reports")
     )
-    vertex = F.row_number().over(Window.partitionBy(*SEGMENT).orderBy("along_m", "reports"))
-    return steps.unionByName(ends).select(
-        *SEGMENT, vertex.alias("vertex"), "along_m", "x", "y", "reports"
-    )
+    segment = Window.partitionBy(*SEGMENT)
+    described = {
+        "vertex": F.row_number().over(segment.orderBy("along_m", "is_end")),
+        "support": F.sum(F.when(~F.col("is_end"), F.col("reports"))).over(segment),
+        "closed": F.max("is_end").over(segment),
+    }
+    vertices = steps.selectExpr("*", "false AS is_end").union(ends.selectExpr("*", "true"))
+    return vertices.withColumns(described)
 
 
 def _middle(column: str) -> Column:

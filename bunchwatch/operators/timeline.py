@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from bunchwatch.functions.instants import floor_to
 
 
-def in_slots(frame: DataFrame, length: int, earlier: int = 0, later: int | Column = 0) -> DataFrame:
+def in_slots(
+    frame: DataFrame, length: int, earlier: int | Column = 0, later: int | Column = 0
+) -> DataFrame:
     """Add ``slot``, with a row for each slot that ``[at - earlier, at + later]`` touches.
 
     A slot is named by its start. Rows without a time are in no slot and drop out.
@@ -66,5 +68,23 @@ def earliest_from_now(value: Column | str, keys: Sequence[str], strictly: bool =
     return F.min(value).over(_up_to_here(slot_window(keys, F.desc("at")), strictly))
 
 
+def gap_sums(events: DataFrame, keys: Sequence[str], slot_length: int) -> DataFrame:
+    """Partial sums, ``span`` and ``squares``, of the gaps between each key's consecutive events.
+
+    Gaps may be of any length: those inside a slot are summed there, and those between slots are
+    found from each slot's first and last event.
+    """
+    inner = (F.col("at") - F.lag("at").over(slot_window(keys))).cast("double")
+    between = F.col("first") - F.lag("last").over(Window.partitionBy(*keys).orderBy("slot"))
+    return (
+        events.withColumn("slot", floor_to(F.col("at"), slot_length))
+        .withColumn("gap", F.coalesce(inner, F.lit(0.0)))
+        .groupBy("slot", *keys)
+        .agg(*map(F.expr, ["min(at) AS first", "max(at) AS last", "sum(gap * gap) AS inside"]))
+        .withColumn("gap", F.coalesce(between.cast("double"), F.lit(0.0)))
+        .selectExpr(*keys, "last - first + gap AS span", "inside + gap * gap AS squares")
+    )
+
+
 def _up_to_here(window: WindowSpec, strictly: bool) -> WindowSpec:
     return window.rangeBetween(Window.unboundedPreceding, -1 if strictly else Window.currentRow)

@@ -67,32 +67,41 @@ def place_markers(named: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def marker_features(markers: DataFrame) -> DataFrame:
-    """Each located marker of :func:`place_markers` as the text of a GeoJSON point ``feature``."""
+    """Each marker of :func:`place_markers` as the text of a GeoJSON ``feature``.
+
+    It is a point, or has a null geometry if the stop could not be placed.
+    """
     described = F.struct("stop_id", "stop_name", "collision_count")
-    located = markers.where(all_known("x", "y"))
-    return located.select(_feature("Point", F.array("x", "y"), described))
+    point = F.when(all_known("x", "y"), F.array("x", "y"))
+    return markers.select(_feature("Point", point, described).alias("feature"))
 
 
 def route_features(vertices: DataFrame, segment: Sequence[str]) -> DataFrame:
-    """Each ``segment`` of numbered ``vertices`` as the text of a GeoJSON line ``feature``.
+    """Each ``segment`` of numbered ``vertices`` as the text of a GeoJSON ``feature``.
 
-    A segment's vertices are bounded by its length, not by its reports.
+    It is a line, a point if it has one vertex, or has a null geometry if it has none. A segment's
+    vertices are bounded by its length, not by its reports.
     """
-    path = F.sort_array(F.collect_list(F.struct("vertex", F.array("x", "y").alias("point"))))
+    vertex = F.when(all_known("vertex"), F.struct("vertex", F.array("x", "y").alias("point")))
+    path, described = F.col("path"), F.struct(*segment)
+    feature = F.when(F.size(path) > 1, _feature("LineString", path, described)).otherwise(
+        _feature("Point", F.get(path, 0), described)
+    )
     return (
         vertices.groupBy(*segment)
-        .agg(path["point"].alias("path"))
-        .where(F.size("path") > 1)
-        .select(_feature("LineString", F.col("path"), F.struct(*segment)))
+        .agg(F.sort_array(F.collect_list(vertex))["point"].alias("path"))
+        .select(feature.alias("feature"))
     )
 
 
 def _feature(kind: str, coordinates: Column, properties: Column) -> Column:
     geometry = F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates"))
     feature = F.struct(
-        F.lit("Feature").alias("type"), geometry.alias("geometry"), properties.alias("properties")
+        F.lit("Feature").alias("type"),
+        F.when(coordinates.isNotNull(), geometry).alias("geometry"),
+        properties.alias("properties"),
     )
-    return F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature")
+    return F.to_json(feature, {"ignoreNullFields": "false"})
 
 
 def heat_cells(

@@ -3,48 +3,87 @@
 ``visits`` is a result of :func:`bunchwatch.transit.visits.find_visits`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bunchwatch.functions.instants import HOUR, SECOND, floor_to, micros_between
 from bunchwatch.operators.columns import all_known
+from bunchwatch.operators.timeline import gap_sums
+from bunchwatch.session import materialize
 from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S
-from bunchwatch.transit.regularity import SEGMENT, mean_wait
-from bunchwatch.transit.visits import VISIT, find_rides, with_headways
+from bunchwatch.transit.regularity import SEGMENT
+from bunchwatch.transit.visits import MAX_HEADWAY_S, MAX_RIDE_S, find_rides, with_headways
 
 LONGEST_HOLD_S = 120
 
+# No bus is half a day off its timetable, but some clocks are, by a day or by decades.
+WRONG_CLOCK_S = 12 * 3600
 
-def excess_waits(visits: DataFrame) -> DataFrame:
+
+def excess_waits(
+    visits: DataFrame, break_s: int = MAX_HEADWAY_S, wrong_clock_s: int = WRONG_CLOCK_S
+) -> DataFrame:
     """Per line and stop, how much longer passengers wait than if the same buses had kept time.
 
-    An uneven timetable and buses that were never recorded affect both waits alike.
+    Service breaks where no bus is due for more than ``break_s``. Between two breaks, both waits are
+    measured over the same visits, and every gap counts, however long. Visits that lack a due time,
+    or lie ``wrong_clock_s`` or more from it, are in neither wait; they are ``untimed_visits``.
+    Where no two visits share a stretch of service, the waits are null.
     """
-    waits = {"actual_wait_s": "arrived_at", "planned_wait_s": "due_at"}
-    calls = (
-        visits.where("due_at IS NOT NULL")
-        .unpivot(VISIT, list(waits.values()), "basis", "time")
-        .withColumnRenamed("time", "arrived_at")
+    offset = F.abs(micros_between("due_at", "arrived_at"))
+    timed = F.coalesce(offset < wrong_clock_s * SECOND, F.lit(False))
+    times = {"actual": F.unix_micros("arrived_at"), "planned": F.unix_micros("due_at")}
+    calls = materialize(
+        visits.withColumns({**times, "timed": timed}).select(*LINE_STOP, *times, "timed")
+    )
+    events = _in_service(calls.where("timed"), break_s * SECOND).unpivot(
+        [*LINE_STOP, "service"], list(times), "basis", "at"
     )
     means = [
-        mean_wait(F.when(F.col("basis") == basis, F.col("headway_s"))).alias(name)
-        for name, basis in waits.items()
+        F.expr(
+            f"try_divide(sum(squares) FILTER (WHERE basis = '{basis}'),"
+            f" {2 * SECOND} * sum(span) FILTER (WHERE basis = '{basis}')) AS {basis}_wait_s"
+        )
+        for basis in times
     ]
+    waits = gap_sums(events, [*LINE_STOP, "service", "basis"], HOUR).groupBy(*LINE_STOP).agg(*means)
     return (
-        with_headways(calls, within=["basis"])
-        .groupBy(*LINE_STOP)
-        .agg(F.count_if(F.col("basis") == "due_at").alias("visits"), *means)
-        .where(all_known(*waits))
+        calls.groupBy(*LINE_STOP)
+        .agg(F.expr("count_if(timed) AS visits"), F.expr("count_if(NOT timed) AS untimed_visits"))
+        .join(waits, LINE_STOP, "left")
         .withColumn("excess_wait_s", F.col("actual_wait_s") - F.col("planned_wait_s"))
     )
 
 
-def count_onsets(visits: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
+def _in_service(calls: DataFrame, longest_pause: int) -> DataFrame:
+    """Number each line and stop's unbroken stretches of ``service`` by the ``planned`` times.
+
+    No break fits inside a pause-long piece of the clock, so the window sees only those pieces.
+    """
+    pieces = calls.withColumn("piece", floor_to(F.col("planned"), longest_pause + 1))
+    in_time = Window.partitionBy(*LINE_STOP).orderBy("piece")
+    services = (
+        pieces.groupBy(*LINE_STOP, "piece")
+        .agg(F.min("planned").alias("first"), F.max("planned").alias("last"))
+        .withColumn("resumes", F.col("first") - F.lag("last").over(in_time) > longest_pause)
+        .select(*LINE_STOP, "piece", F.count_if("resumes").over(in_time).alias("service"))
+    )
+    return pieces.join(services, [*LINE_STOP, "piece"])
+
+
+def count_onsets(
+    visits: DataFrame,
+    max_gap_s: int = MAX_GAP_S,
+    max_headway_s: int = MAX_HEADWAY_S,
+    max_ride_s: int = MAX_RIDE_S,
+) -> DataFrame:
     """Per segment: the rides on which a bus becomes bunched, and those on which it gets free.
 
     Bunched buses are seen at every later stop too, so the worst stops are seldom where the
     trouble begins. Only rides with a headway at both ends count.
     """
-    rides = find_rides(with_headways(visits, max_gap_s=max_gap_s), "headway_s", "bunched")
+    spaced = with_headways(visits, max_gap_s=max_gap_s, max_headway_s=max_headway_s)
+    rides = find_rides(spaced, "headway_s", "bunched", max_ride_s=max_ride_s)
     before, after = F.col("from_bunched"), F.col("to_bunched")
     return (
         rides.where(all_known("from_headway_s", "to_headway_s"))
@@ -59,7 +98,10 @@ def count_onsets(visits: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
 
 
 def holding_gains(
-    visits: DataFrame, longest_hold_s: int = LONGEST_HOLD_S, max_gap_s: int = MAX_GAP_S
+    visits: DataFrame,
+    longest_hold_s: int = LONGEST_HOLD_S,
+    max_gap_s: int = MAX_GAP_S,
+    max_headway_s: int = MAX_HEADWAY_S,
 ) -> DataFrame:
     """Per line and stop, what it would have gained to hold bunched buses there.
 
@@ -67,7 +109,8 @@ def holding_gains(
     ``wait_saved_s`` is the fall in the mean wait at that stop, with each hold judged on its own.
     """
     # A bus is judged on the row of the next one, which knows the gaps on both of its sides.
-    spaced = with_headways(with_headways(visits, max_gap_s=max_gap_s), "headway_s", "bunched")
+    limits = {"max_gap_s": max_gap_s, "max_headway_s": max_headway_s}
+    spaced = with_headways(with_headways(visits, **limits), "headway_s", "bunched", **limits)
     imbalance = F.col("headway_s") - F.col("previous_headway_s")
     hold = F.when(
         F.col("previous_bunched") & (imbalance > 0), F.least(imbalance / 2, F.lit(longest_hold_s))

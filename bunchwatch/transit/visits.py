@@ -4,8 +4,6 @@ A *run* is one departure of a trip on a line. A *visit* is one call of a run at
 all its at-stop reports there. A *ride* leads from one visit to the run's next.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -52,16 +50,15 @@ def find_visits(observations: DataFrame, *more: Column) -> DataFrame:
 
 
 def with_headways(
-    visits: DataFrame, *carry: str, max_gap_s: int = MAX_GAP_S, within: Sequence[str] = ()
+    visits: DataFrame, *carry: str, max_gap_s: int = MAX_GAP_S, max_headway_s: int = MAX_HEADWAY_S
 ) -> DataFrame:
     """Add ``headway_s`` since the line's previous visit of the stop, and whether it is ``bunched``.
 
     Each ``carry`` column of that visit is added as ``previous_<name>``. These and the headway
-    are null if no bus came within ``MAX_HEADWAY_S``. Visits follow each other only if they also
-    agree in the ``within`` columns.
+    are null if no bus came within ``max_headway_s``.
     """
-    longest = MAX_HEADWAY_S * SECOND
-    in_order = slot_window([*within, *LINE_STOP], "at", "trip_id", "trip_start", "stop_sequence")
+    longest = max_headway_s * SECOND
+    in_order = slot_window(LINE_STOP, "at", "trip_id", "trip_start", "stop_sequence")
     headway = F.col("at") - F.col("before.at")
     added = {f"previous_{name}": F.col(f"before.{name}") for name in carry}
     added["headway_s"] = headway / SECOND
@@ -82,8 +79,8 @@ def stops_ahead(stops: int) -> WindowSpec:
     return run.orderBy(F.col("stop_sequence").cast("long")).rangeBetween(stops, stops)
 
 
-def find_rides(visits: DataFrame, *carry: str) -> DataFrame:
-    """Rides between consecutive sequences that take more than 0 and at most ``MAX_RIDE_S``.
+def find_rides(visits: DataFrame, *carry: str, max_ride_s: int = MAX_RIDE_S) -> DataFrame:
+    """Rides between consecutive sequences that take more than 0 and at most ``max_ride_s``.
 
     A ride is timed from arrival to arrival; ``duration`` is in microseconds. The stop, the arrival
     and each ``carry`` column of its two visits come as ``from_<name>`` and ``to_<name>``.
@@ -100,5 +97,5 @@ def find_rides(visits: DataFrame, *carry: str) -> DataFrame:
             *[f"next.{name} AS to_{name}" for name in ends],
         )
         .withColumn("duration", micros_between("from_arrived_at", "to_arrived_at"))
-        .where(F.col("duration").between(1, MAX_RIDE_S * SECOND))
+        .where(F.col("duration").between(1, max_ride_s * SECOND))
     )

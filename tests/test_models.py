@@ -116,39 +116,54 @@ def test_each_distinct_profile_gets_a_cluster_while_there_are_few(spark, kinds):
     assert sorted(row.cluster for row in assigned) == list(range(kinds))
 
 
-def test_the_forecast_beats_simple_rules_on_a_held_out_week(spark, large_dir):
-    observations = city_observations(spark, large_dir)
-    hourly = materialize(forecast.hourly_pairs(observations))
-    history = forecast.recorded_hours(observations)[:-168]
-    actual = {(stop, hour): pairs for hour, stop, pairs in rows_of(hourly)}
-    expected = {row[:2]: row[2] for row in rows_of(forecast.next_week(hourly, history))}
-    assert {hour for _, hour in expected} == set(range(history.stop, history.stop + WEEK, HOUR))
-
-    stops = {stop for stop, _ in expected}
-    means = {stop: np.mean([actual.get((stop, hour), 0) for hour in history]) for stop in stops}
-
-    def squared_error(rule):
-        return sum((rule(*cell) - actual.get(cell, 0)) ** 2 for cell in expected)
-
-    errors = {
-        "forecast": squared_error(lambda *cell: expected[cell]),
-        "week_before": squared_error(lambda stop, hour: actual.get((stop, hour - WEEK), 0)),
-        "stop_mean": squared_error(lambda stop, hour: means[stop]),
-    }
-    assert errors["forecast"] < min(errors["week_before"], errors["stop_mean"])
+@pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
+def test_the_forecast_beats_simple_rules_on_a_held_out_week(request, spark, folder):
+    scores = plans.hotspot_forecast_backtest(spark, request.getfixturevalue(folder))
+    errors = {row.method: row.rmse for row in scores.collect()}
+    assert errors["forecast"] < 0.97 * min(errors["week_before"], errors["stop_mean"])
+
+
+def hours_from_monday(spark, days, rows_for):
+    monday = int(dt.datetime(2024, 3, 11, tzinfo=dt.UTC).timestamp()) * 1_000_000
+    history = range(monday, monday + days * 24 * HOUR, HOUR)
+    hourly = frame(spark, rows_for(history), "stop_id string, hour long, collision_count long")
+    return hourly.withColumn("hour_start", F.timestamp_micros("hour")), history
 
-    scores = forecast.backtest(hourly, forecast.recorded_hours(observations)).collect()
-    assert {row.method: row.stop_hours * row.rmse**2 for row in scores} == pytest.approx(errors)
+
+def test_the_backtest_counts_a_stop_that_first_bunches_in_the_held_out_week(spark):
+    def rows_for(hours):
+        return [("old", hours[n], 4) for n in (0, 30, 168)] + [("new", hours[200], 6)]
+
+    scores = forecast.backtest(*hours_from_monday(spark, 14, rows_for)).collect()
+    assert [row[1:] for row in scores] == [(2, 10, pytest.approx(math.sqrt(18)), -3)] * 3
 
 
 def test_the_forecast_keeps_a_rush_hour_in_local_time(spark):
-    monday = int(dt.datetime(2024, 3, 11, tzinfo=dt.UTC).timestamp()) * 1_000_000
-    history = range(monday, monday + 20 * 24 * HOUR, HOUR)
-    rows = [("A", hour, 500) for hour in history[7::24]] + [("A", 0, 10**6)]
-    hourly = frame(spark, rows, "stop_id string, hour long, collision_count long")
-    hourly = hourly.withColumn("hour_start", F.timestamp_micros("hour"))
-    peaks = [row for row in rows_of(forecast.next_week(hourly, history)) if row[2] > 250]
-    assert [hour // HOUR % 24 for _, hour, _ in peaks] == [6] * 7
+    def rows_for(hours):
+        return [("A", hour, 500 * (hour in hours[7::24])) for hour in hours] + [("A", 0, 10**6)]
+
+    hourly, history = hours_from_monday(spark, 20, rows_for)
+    rows = rows_of(forecast.next_week(hourly, history))
+    assert [hour for _, hour, _ in rows] == list(range(history.stop, history.stop + WEEK, HOUR))
+    assert [hour // HOUR % 24 for _, hour, pairs in rows if pairs > 200] == [6] * 7
+
+
+def test_every_reported_segment_is_returned_with_its_status(spark):
+    def seen(stop, following, east, state="at_stop", trip="t"):
+        fields = {"next_stop_id": following, "distance_km": str(east / 10), "bus_state": state}
+        fields["coordinates"] = [str(15 + east / 1000), "49"]
+        return standing(stop, 0, trip_id=trip, last_sequence=ord(stop), **fields)
+
+    bodies = [seen("A", "B", 0), seen("A", "B", 2, "on_track"), seen("A", "misspelt", 0)]
+    bodies += [seen("B", "C", 4, trip=trip) for trip in "tuv"] + [seen("C", "D", 9, "off_track")]
+    observations = observe(reports(spark, bodies)).withColumn("feed", F.lit("city"))
+    shapes = route_shapes.infer_shapes(observations)
+    assert rows_of(shapes.select("to_stop_id", "status", "support", "vertex")) == [
+        *[("B", "traced", 2, vertex) for vertex in (1, 2, 3)],
+        ("C", "open", 3, 1),
+        ("D", "unplaced", 0, None),
+        ("misspelt", "weak", 1, 1),
+    ]
 
 
 def test_a_curved_route_is_recovered_from_noisy_and_stray_points(spark):
@@ -186,14 +201,15 @@ def test_map_features_read_back_as_the_markers_and_routes(spark, awkward_dir):
     layers = {"hotspots": [], "routes": []}
     for layer, text in plans.hotspot_map_features(spark, awkward_dir).collect():
         feature = json.loads(text)
-        layers[layer].append((*feature["properties"].values(), feature["geometry"]["coordinates"]))
+        coordinates = feature["geometry"] and feature["geometry"]["coordinates"]
+        layers[layer].append((*feature["properties"].values(), coordinates))
 
     placed = plans.hotspot_markers(spark, awkward_dir)
     markers = [(*row[:3], [row.x, row.y]) for row in placed.collect()]
     assert sorted(layers["hotspots"], key=str) == sorted(markers, key=str)
 
     paths = {}
-    for *segment, _, _, x, y, _ in rows_of(plans.route_shape_inference(spark, awkward_dir)):
-        paths.setdefault(tuple(segment), []).append([x, y])
-    lines = [(*segment, path) for segment, path in paths.items() if len(path) > 1]
-    assert sorted(layers["routes"]) == lines
+    for row in rows_of(plans.route_shape_inference(spark, awkward_dir)):
+        paths.setdefault(row[:4] + row[-3:], []).append(row[4] and list(row[6:8]))
+    drawn = [(*segment, path if len(path) > 1 else path[0]) for segment, path in paths.items()]
+    assert sorted(layers["routes"]) == drawn
