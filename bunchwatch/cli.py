@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one of them, or follow the live feeds."""
+"""The command line: run jobs, follow the live feeds, and look after a workspace."""
 
 import argparse
 import datetime as dt
@@ -12,8 +12,10 @@ from bunchwatch.session import build_session
 from bunchwatch.sources.broker import Broker, subscribe
 from bunchwatch.sources.messages import FEEDS
 from bunchwatch.sources.workspace import Workspace
+from bunchwatch.streaming.landing import freeze, with_snapshots
 from bunchwatch.streaming.service import LIVE_TABLES, follow_feeds
 from bunchwatch.streaming.sinks import finish
+from bunchwatch.streaming.timely import DELIVERY_SLACK_S
 
 _JOB_OPTIONS = ("workspace", "broker", "catalog_path", "day", "moment")
 
@@ -40,7 +42,10 @@ def _run_job(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     if "workspace" in accepted:
         given["workspace"] = Workspace(spark, options.workspace, options.database)
-    result = job(spark, options.data, **given)
+    data_dir = options.data
+    if options.snapshots:
+        data_dir = with_snapshots(data_dir, Workspace(spark, options.snapshots))
+    result = job(spark, data_dir, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -48,10 +53,29 @@ def _run_job(options: argparse.Namespace) -> None:
 
 
 def _follow(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
-    workspace = Workspace(spark, options.workspace, options.database)
-    streams = {feed: subscribe(spark, options.broker, feed) for feed in FEEDS}
-    finish(*follow_feeds(streams, workspace, options.tables, options.every))
+    workspace = _workspace(options)
+    streams = {feed: subscribe(workspace.spark, options.broker, feed) for feed in FEEDS}
+    finish(*follow_feeds(streams, workspace, options.tables, options.every, options.slack))
+
+
+def _freeze(options: argparse.Namespace) -> None:
+    workspace = _workspace(options)
+    for feed in FEEDS:
+        freeze(workspace, feed, options.moment)
+
+
+def _drop(options: argparse.Namespace) -> None:
+    _workspace(options).drop(*options.tables)
+
+
+def _list_superseded(options: argparse.Namespace) -> None:
+    workspace = _workspace(options)
+    for name in workspace.names():
+        print("".join(f"{folder}\n" for folder in workspace.superseded(name)), end="")
+
+
+def _workspace(options: argparse.Namespace) -> Workspace:
+    return Workspace(build_session(options.master), options.workspace, options.database)
 
 
 def _broker_file(path: str) -> Broker:
@@ -76,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run_job)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of input tables")
+    run.add_argument("--snapshots", help="a workspace whose frozen snapshots to analyse instead")
     run.add_argument("--output", help="write the result as Parquet to this new folder")
     run.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     run.add_argument("--catalog-path", help="a stop catalog file, or a folder of them")
@@ -86,18 +111,34 @@ def _parser() -> argparse.ArgumentParser:
     follow.set_defaults(command=_follow)
     follow.add_argument("--every", default="30 seconds", help="the interval between micro-batches")
     follow.add_argument("--tables", nargs="*", choices=LIVE_TABLES, default=list(LIVE_TABLES))
+    follow.add_argument(
+        "--slack", type=int, default=DELIVERY_SLACK_S, help="how many seconds of disorder to allow"
+    )
+
+    snapshot = commands.add_parser("freeze", help="take a snapshot of both live tables")
+    snapshot.set_defaults(command=_freeze)
+    snapshot.add_argument("--moment", type=_moment, help="leave out what arrived from then on")
+
+    drop = commands.add_parser("drop", help="drop tables, so that their jobs start afresh")
+    drop.set_defaults(command=_drop)
+    drop.add_argument("tables", nargs="+")
+
+    superseded = commands.add_parser("superseded", help="list the folders that no table uses")
+    superseded.set_defaults(command=_list_superseded)
 
     for command in (run, follow):
-        needed = command is follow
-        command.add_argument(
-            "--workspace", required=needed, help="the folder of stored tables and checkpoints"
-        )
         command.add_argument(
             "--broker",
             type=_broker_file,
-            required=needed,
+            required=command is follow,
             help="a JSON file with servers, username and password",
         )
+    for command in (run, follow, snapshot, drop, superseded):
+        command.add_argument(
+            "--workspace",
+            required=command is not run,
+            help="the folder of stored tables and checkpoints",
+        )
         command.add_argument("--database", help="the database in which SQL finds the tables")
         command.add_argument("--master", help="the Spark master, unless spark-submit gives it")
     return parser

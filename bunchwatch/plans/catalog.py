@@ -6,7 +6,7 @@ from bunchwatch.plans import sql_parts as sql
 from bunchwatch.plans.inputs import all_observations
 from bunchwatch.session import materialize
 from bunchwatch.sources import catalog
-from bunchwatch.sources.tables import read_stop_downloads, read_stop_groups
+from bunchwatch.sources.tables import DataDir, read_stop_downloads, read_stop_groups
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.transit import stages, stops
 
@@ -14,13 +14,13 @@ LOOKUP_TABLE = "stop_name_lookup"
 BROKEN_FILES_TABLE = "broken_catalog_files"
 
 
-def stop_catalog_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_catalog_sizes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check each downloaded catalog file before use: is it readable, and how much does it list?"""
     return catalog.catalog_sizes(catalog.parse_catalog(read_stop_downloads(spark, data_dir)))
 
 
 def stop_names_load(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Unpack the downloaded catalog and store the lookup from stop id to name."""
     workspace = workspace or Workspace(spark)
@@ -30,26 +30,30 @@ def stop_names_load(
     return workspace.save(stages.STOP_NAMES, stops.stop_names(groups))
 
 
-def unnamed_stop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def unnamed_stop_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the stops in use that naming would drop or double, with the reason."""
     return stops.audit_names(all_observations(spark, data_dir), read_stop_groups(spark, data_dir))
 
 
 def stop_names_refresh(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Upsert the downloaded catalog into the stored lookup, keeping the stops it has retired.
 
-    A workspace without a lookup starts from the loaded edition. ``change`` is always relative
-    to what was stored. Files that could not be read are listed in a table of their own.
+    A workspace without a lookup starts from the loaded edition. The result compares the download
+    with that edition, so it is the same on every run. Broken files are listed in their own table.
     """
     workspace = workspace or Workspace(spark)
+    loaded = stops.edition_names(read_stop_groups(spark, data_dir))
     if not workspace.has(LOOKUP_TABLE):
-        workspace.save(LOOKUP_TABLE, stops.edition_names(read_stop_groups(spark, data_dir)))
+        workspace.save(LOOKUP_TABLE, loaded.selectExpr("*", "false AS retired"))
     files = materialize(catalog.parse_catalog(read_stop_downloads(spark, data_dir)))
     workspace.save(BROKEN_FILES_TABLE, catalog.broken_files(files))
     edition = stops.edition_names(catalog.catalog_groups(files))
-    return workspace.save(LOOKUP_TABLE, stops.merge_edition(workspace.load(LOOKUP_TABLE), edition))
+    upserted = stops.merge_edition(workspace.load(LOOKUP_TABLE), edition)
+    lookup = upserted.selectExpr("station_id", "stop_name", "change = 'retired' AS retired")
+    workspace.save(LOOKUP_TABLE, lookup)
+    return stops.merge_edition(loaded, edition)
 
 
 STOP_CATALOG_SIZES_SQL = f"""WITH {sql.DOWNLOADS}

@@ -10,10 +10,10 @@ from bunchwatch.plans import sql_parts as sql
 from bunchwatch.session import side_by_side
 from bunchwatch.sources.broker import DEFAULT_TOPICS, Broker, subscribe
 from bunchwatch.sources.messages import FEEDS, MESSAGE_LEAVES, POSITION, TRIP
-from bunchwatch.sources.tables import read_records, stream_records, union_feeds
+from bunchwatch.sources.tables import DataDir, read_records, stream_records, union_feeds
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.streaming import landing
-from bunchwatch.streaming.replay import replay_slices
+from bunchwatch.streaming.replay import Slices, replayed
 from bunchwatch.streaming.sinks import append_to_table, finish
 from bunchwatch.transit.observations import is_at_stop, observe
 from bunchwatch.transit.positions import flatten_message
@@ -23,7 +23,7 @@ DEFAULT_SNAPSHOT_MOMENT = dt.datetime(2024, 4, 11, tzinfo=dt.UTC)
 
 
 def feed_streams(
-    spark: SparkSession, data_dir: str, broker: Broker | None = None
+    spark: SparkSession, data_dir: DataDir, broker: Broker | None = None
 ) -> dict[str, DataFrame]:
     """The raw stream of each feed: from the ``broker`` if one is given, else from its recording."""
     if broker:
@@ -33,7 +33,7 @@ def feed_streams(
 
 def feed_broker_subscription(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     workspace: Workspace | None = None,
     broker: Broker | None = None,
 ) -> DataFrame:
@@ -62,7 +62,7 @@ def feed_broker_subscription(
 
 def feed_ingest(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     workspace: Workspace | None = None,
     broker: Broker | None = None,
 ) -> DataFrame:
@@ -75,7 +75,7 @@ def feed_ingest(
 
 def feed_row_count(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     workspace: Workspace | None = None,
     broker: Broker | None = None,
 ) -> DataFrame:
@@ -87,7 +87,7 @@ def feed_row_count(
 
 def feed_snapshot(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     workspace: Workspace | None = None,
     moment: dt.datetime = DEFAULT_SNAPSHOT_MOMENT,
 ) -> DataFrame:
@@ -95,12 +95,13 @@ def feed_snapshot(
     workspace = workspace or Workspace(spark)
 
     # A replay delivers every record anew, so it must not land in the tables of the feed itself.
-    names = {feed: f"replayed_{feed}" for feed in FEEDS}
+    names = {feed: replayed(feed) for feed in FEEDS}
 
     def land_and_freeze(feed: str) -> None:
         records = read_records(spark, data_dir, feed)
-        until_then, after = replay_slices(records, workspace, names[feed], [moment])
-        finish(*landing.land_feeds({names[feed]: until_then}, workspace))
+        *until_then, after = Slices(records, workspace, names[feed], lambda _: [moment]).streams()
+        for stream in until_then:
+            finish(*landing.land_feeds({names[feed]: stream}, workspace))
         landing.freeze(workspace, names[feed], moment)
         finish(*landing.land_feeds({names[feed]: after}, workspace))
 

@@ -4,30 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bunchwatch.plans import sql_parts as sql
 from bunchwatch.plans.inputs import all_observations, city_observations
+from bunchwatch.sources.tables import DataDir
 from bunchwatch.transit import punctuality, tracks
 
 
-def line_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_punctuality(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Report how punctual buses are at stops, per line and in total per operator and network."""
     return punctuality.punctuality_by_level(all_observations(spark, data_dir))
 
 
-def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summaries(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sum up each run in a row: when it was seen, the stops it served and how its delay went."""
     return punctuality.summarise_runs(all_observations(spark, data_dir))
 
 
-def expected_departure_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_departure_error(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Test, per line, the detector's rule that a bus keeps its delay until the next stop."""
     return punctuality.departure_errors(city_observations(spark, data_dir))
 
 
-def vehicle_close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_close_approaches(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find buses of any lines that were within 50 metres and 10 seconds of each other."""
     return tracks.close_approaches(city_observations(spark, data_dir))
 
 
-def vehicle_track_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_track_faults(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count each vehicle's impossible jumps and silences, which fake or hide bunching."""
     return tracks.track_faults(city_observations(spark, data_dir))
 

@@ -5,66 +5,66 @@ from pyspark.sql import DataFrame, SparkSession
 from bunchwatch.plans import sql_parts as sql
 from bunchwatch.plans.inputs import city_visits
 from bunchwatch.sources.messages import REGIONAL
-from bunchwatch.sources.tables import read_snapshot, read_stop_groups
+from bunchwatch.sources.tables import DataDir, read_snapshot, read_stop_groups
 from bunchwatch.transit import regularity, remedies
 from bunchwatch.transit.observations import observe
 from bunchwatch.transit.transfers import next_city_bus
 from bunchwatch.transit.visits import VISIT, find_visits, with_headways
 
 
-def stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_visits(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Reduce the at-stop reports to one row for each call of a bus at a stop."""
     return city_visits(spark, data_dir).drop("due_at")
 
 
-def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_headways(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give every arrival the trip that came before it on its line, and the time since then."""
     spaced = with_headways(city_visits(spark, data_dir), "trip_id")
     return spaced.select(*VISIT, "arrived_at", "previous_trip_id", "headway_s", "bunched")
 
 
-def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def headway_regularity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure how evenly each line serves each stop, and what that means for waiting passengers."""
     return regularity.waiting_times(city_visits(spark, data_dir))
 
 
-def bunching_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def bunching_episodes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find where a run catches the bus ahead, and for how many stops it stays with it."""
     return regularity.find_episodes(city_visits(spark, data_dir))
 
 
-def bunching_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def bunching_causes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Put each line's bunching down to the timetable, to late buses or to early ones."""
     return regularity.count_causes(city_visits(spark, data_dir))
 
 
-def overtakings(spark: SparkSession, data_dir: str) -> DataFrame:
+def overtakings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count how often buses of one line pass each other between two stops."""
     return regularity.count_overtakings(city_visits(spark, data_dir))
 
 
-def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_delay_gain(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the stretches between stops on which buses lose time or ride unevenly."""
     return regularity.segment_times(city_visits(spark, data_dir))
 
 
-def regional_transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_transfer_waits(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the next city bus at the same place after each arrival of a regional bus."""
     regional = find_visits(observe(read_snapshot(spark, data_dir, REGIONAL)))
     return next_city_bus(regional, city_visits(spark, data_dir), read_stop_groups(spark, data_dir))
 
 
-def excess_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def excess_wait_time(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tell how much of the passengers' wait comes from running off the timetable."""
     return remedies.excess_waits(city_visits(spark, data_dir))
 
 
-def bunching_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def bunching_onsets(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the stretches on which bunching forms, rather than the stops at which it shows."""
     return remedies.count_onsets(city_visits(spark, data_dir))
 
 
-def holding_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def holding_points(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the stops at which briefly holding a bunched bus would save passengers most waiting."""
     return remedies.holding_gains(city_visits(spark, data_dir))
 
@@ -139,18 +139,29 @@ WHERE r.feed = 'regional' AND r.group_no IN (SELECT group_no FROM placed WHERE f
 GROUP BY 1, 2, 3, 4, 5, 6, 7"""
 
 EXCESS_WAIT_TIME_SQL = f"""WITH {sql.VISITS},
+timed AS (
+  SELECT line, stop_id, arrived, due,
+    due - lag(due) OVER (PARTITION BY line, stop_id ORDER BY due) AS pause
+  FROM visits WHERE abs(arrived - due) < 43200000000),
+services AS (
+  SELECT *,
+    count(*) FILTER (pause > 3600000000) OVER (PARTITION BY line, stop_id ORDER BY due) AS service
+  FROM timed),
 gaps AS (
   SELECT line, stop_id,
-    (arrived - lag(arrived) OVER (PARTITION BY line, stop_id ORDER BY arrived)) / 1e6 AS actual,
-    (due - lag(due) OVER (PARTITION BY line, stop_id ORDER BY due)) / 1e6 AS planned
-  FROM visits WHERE due IS NOT NULL)
-SELECT line AS bus_number, stop_id, count(*) AS visits,
-  sum(actual * actual) FILTER (actual <= 3600)
-    / nullif(2 * sum(actual) FILTER (actual <= 3600), 0) AS actual_wait_s,
-  sum(planned * planned) FILTER (planned <= 3600)
-    / nullif(2 * sum(planned) FILTER (planned <= 3600), 0) AS planned_wait_s,
+    (arrived - lag(arrived) OVER (stretch ORDER BY arrived)) / 1e6 AS actual,
+    (due - lag(due) OVER (stretch ORDER BY due)) / 1e6 AS planned
+  FROM services WINDOW stretch AS (PARTITION BY line, stop_id, service)),
+waits AS (
+  SELECT line, stop_id, count(*) AS timed,
+    sum(actual * actual) / nullif(2 * sum(actual), 0) AS actual_wait_s,
+    sum(planned * planned) / nullif(2 * sum(planned), 0) AS planned_wait_s
+  FROM gaps GROUP BY 1, 2)
+SELECT line AS bus_number, stop_id, coalesce(timed, 0) AS visits,
+  n - coalesce(timed, 0) AS untimed_visits, actual_wait_s, planned_wait_s,
   actual_wait_s - planned_wait_s AS excess_wait_s
-FROM gaps GROUP BY 1, 2 HAVING excess_wait_s IS NOT NULL"""
+FROM (SELECT line, stop_id, count(*) AS n FROM visits GROUP BY 1, 2)
+LEFT JOIN waits USING (line, stop_id)"""
 
 BUNCHING_ONSETS_SQL = f"""WITH {sql.VISITS}
 SELECT a.stop_id AS from_stop_id, b.stop_id AS to_stop_id, count(*) AS rides,

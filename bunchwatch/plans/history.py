@@ -6,7 +6,7 @@ from bunchwatch.plans import sql_parts as sql
 from bunchwatch.plans.inputs import all_observations, city_observations
 from bunchwatch.session import materialize
 from bunchwatch.sources.messages import CITY, decode_reports
-from bunchwatch.sources.tables import read_records, read_snapshot
+from bunchwatch.sources.tables import DataDir, read_records, read_snapshot
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.transit import estimates, history
 from bunchwatch.transit.observations import LEAF_OF, observe_records
@@ -15,7 +15,7 @@ SKETCHES_TABLE = "stop_day_sketches"
 
 
 def report_history_merge(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Merge the city feed into the stored history, keeping each observation's latest version.
 
@@ -36,7 +36,7 @@ def report_history_merge(
 
 
 def hotspot_counts_incremental(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Add the city feed's pairs to the stored counts per stop, without recounting the history.
 
@@ -49,13 +49,13 @@ def hotspot_counts_incremental(
     return history.count_totals(history.add_to_counts(workspace, arrived))
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delay_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate the typical and the extreme delays of each line and each network."""
     return estimates.delay_quantiles(all_observations(spark, data_dir))
 
 
 def approx_distinct_vehicles(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Estimate each stop's different buses and trips per week from stored daily sketches."""
     workspace = workspace or Workspace(spark)
@@ -63,7 +63,7 @@ def approx_distinct_vehicles(
     return estimates.weekly_distinct(workspace.save(SKETCHES_TABLE, sketches))
 
 
-def approx_heavy_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_hotspots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Screen the history for the stops that hold at least a hundredth of all pairs."""
     return estimates.heavy_stops(city_observations(spark, data_dir))
 

@@ -5,46 +5,49 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from bunchwatch.plans import sql_parts as sql
-from bunchwatch.plans.inputs import all_observations, city_observations, city_top_stops
-from bunchwatch.sources.tables import read_stop_groups
+from bunchwatch.plans.chain import FROM_CITY_AND_CATALOG, StageChain
+from bunchwatch.plans.inputs import all_observations, city_observations
+from bunchwatch.sources.tables import DataDir, read_stop_groups
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.transit import hotspots, stages
-from bunchwatch.transit.pairs import count_pairs, count_vehicle_pairs
-from bunchwatch.transit.stops import home_groups, stop_names
+from bunchwatch.transit.history import by_day
+from bunchwatch.transit.pairs import count_pairs, count_vehicle_pairs, pair_timeline
+from bunchwatch.transit.stops import home_groups
 
 DAILY_TOP_TABLE = "daily_top_hotspots"
+DAILY_TIMELINE_TABLE = "daily_timeline"
 
 
-def pairs_per_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def pairs_per_stop(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the pairs at every stop, over all lines and days."""
     return hotspots.pairs_by_stop(count_pairs(city_observations(spark, data_dir)))
 
 
 def top_hotspots(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Store the ten stops with most pairs."""
-    workspace = workspace or Workspace(spark)
-    return workspace.save(stages.TOP_STOPS, city_top_stops(spark, data_dir))
+    chain = StageChain(spark, data_dir, workspace)
+    return chain.save(stages.TOP_STOPS, chain.count_top_stops())
 
 
 def named_hotspots(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Store the ten stops with most pairs under the names that the catalog gives them."""
-    workspace = workspace or Workspace(spark)
-    names = stop_names(read_stop_groups(spark, data_dir))
-    named = stages.store_named_stops(workspace, city_top_stops(spark, data_dir), names)
+    chain = StageChain(spark, data_dir, workspace)
+    top, origin = chain.top_stops(), chain.origin(FROM_CITY_AND_CATALOG)
+    named = stages.store_named_stops(chain.workspace, top, chain.names(), origin=origin)
     return named.orderBy(*hotspots.worst_first())
 
 
-def hotspots_by_stop_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspots_by_stop_group(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Total the pairs of each named place, over all of its platforms."""
     groups = read_stop_groups(spark, data_dir)
     return hotspots.pairs_by_group(pairs_per_stop(spark, data_dir), groups)
 
 
-def hotspots_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspots_per_feed(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the ten worst stops of the city and of the regional network, named or not."""
     counted = count_pairs(all_observations(spark, data_dir), within=["feed"])
     return (
@@ -54,26 +57,34 @@ def hotspots_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hotspots_without_self_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspots_without_self_pairs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rank the stops with and without the pairs that a bus makes with its own approach."""
     counted = count_vehicle_pairs(city_observations(spark, data_dir))
     return hotspots.rank_with_and_without_self_pairs(counted)
 
 
-def hotspot_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_weekly_change(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Follow each stop's pairs from one week to the next."""
     return hotspots.weekly_change(count_pairs(city_observations(spark, data_dir)))
 
 
 def daily_top_hotspots(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     workspace: Workspace | None = None,
     day: dt.date | None = None,
 ) -> DataFrame:
-    """Publish each UTC day's ten worst stops; with ``day``, backfill that day alone."""
-    workspace = workspace or Workspace(spark)
-    ranking = hotspots.daily_top_stops(city_observations(spark, data_dir), day)
+    """Publish each UTC day's ten worst stops; with ``day``, backfill that day alone.
+
+    The snapshot holds its times as text, so no day can be picked out of it. Its timeline is stored
+    by day once, and a backfill then reads one partition.
+    """
+    chain = StageChain(spark, data_dir, workspace)
+    workspace = chain.workspace
+    if not chain.is_current(DAILY_TIMELINE_TABLE):
+        timeline = by_day(pair_timeline(city_observations(spark, data_dir)))
+        workspace.save_days(DAILY_TIMELINE_TABLE, timeline, origin=chain.origin())
+    ranking = hotspots.daily_top_stops(workspace.load(DAILY_TIMELINE_TABLE), day)
     return workspace.save_days(DAILY_TOP_TABLE, ranking, [day] if day else None)
 
 

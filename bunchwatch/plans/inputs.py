@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bunchwatch.sources.messages import CITY
-from bunchwatch.sources.tables import read_snapshot, read_stop_groups, union_feeds
+from bunchwatch.sources.tables import DataDir, read_snapshot, read_stop_groups, union_feeds
 from bunchwatch.transit.hotspots import name_stops, pairs_by_stop, top_stops
 from bunchwatch.transit.observations import observe
 from bunchwatch.transit.pairs import count_pairs
@@ -11,27 +11,27 @@ from bunchwatch.transit.stops import stop_names
 from bunchwatch.transit.visits import find_visits
 
 
-def city_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_observations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The observations of the city snapshot."""
     return observe(read_snapshot(spark, data_dir, CITY))
 
 
-def all_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_observations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The observations of both snapshots, with their ``feed``."""
     return union_feeds(lambda feed: observe(read_snapshot(spark, data_dir, feed)))
 
 
-def city_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_visits(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The visits of the city snapshot."""
     return find_visits(city_observations(spark, data_dir))
 
 
-def city_top_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_top_stops(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The ten stops with most pairs in the city snapshot."""
     return top_stops(pairs_by_stop(count_pairs(city_observations(spark, data_dir))))
 
 
-def city_named_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_named_stops(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Those ten stops, once for each name that the loaded catalog gives them."""
     names = stop_names(read_stop_groups(spark, data_dir))
     return name_stops(city_top_stops(spark, data_dir), names)

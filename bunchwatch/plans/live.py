@@ -1,7 +1,7 @@
 """Streaming jobs, run over the recorded city feed from its first record to its last.
 
-Each appends to a table and resumes if it is given the same workspace again. To follow the broker
-instead, see :mod:`bunchwatch.streaming.service`.
+Each keeps a table and resumes if it is given the same workspace again, also when the recording has
+grown meanwhile. To follow the broker instead, see :mod:`bunchwatch.streaming.service`.
 """
 
 from functools import partial
@@ -11,67 +11,69 @@ from pyspark.sql import DataFrame, SparkSession
 from bunchwatch.plans import sql_parts as sql
 from bunchwatch.plans.inputs import city_observations, city_top_stops
 from bunchwatch.sources.messages import CITY
-from bunchwatch.sources.tables import read_records, read_stop_groups, stream_records
+from bunchwatch.sources.tables import DataDir, read_records, read_stop_groups, stream_records
 from bunchwatch.sources.workspace import Workspace
-from bunchwatch.streaming import alerts, detection, fleet
-from bunchwatch.streaming.replay import replay_into_table
-from bunchwatch.streaming.service import live_rows
+from bunchwatch.streaming import alerts, fleet
+from bunchwatch.streaming.replay import Slices, replay_into_table, replayed, timely_slices
+from bunchwatch.streaming.service import PAIRS_TABLE, live_rows, pair_layout
 from bunchwatch.streaming.sinks import append_to_table, finish
+from bunchwatch.streaming.window_counts import WINDOW_COUNTS_TABLE, count_windows
 from bunchwatch.transit.hotspots import pairs_by_stop, top_stops_per
 from bunchwatch.transit.observations import observe_records
 from bunchwatch.transit.stops import home_groups
 
 
 def stream_bunching_pairs(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Find pairs continuously, as the reports come in."""
-    workspace = workspace or Workspace(spark)
-    if not workspace.has("crowded_stops"):
-        records = read_records(spark, data_dir, CITY)
-        workspace.save("crowded_stops", detection.crowded_stops(records))
-    crowded = workspace.load("crowded_stops")
-    return _replay(spark, data_dir, workspace, "live_pairs", crowded=crowded)
+    slices = _slices(spark, data_dir, workspace)
+    crowded = pair_layout(slices.workspace, replayed(PAIRS_TABLE), slices.first())
+    job = partial(live_rows, PAIRS_TABLE, crowded=crowded)
+    return replay_into_table(slices, job, PAIRS_TABLE, holds_back=False)
 
 
 def stream_hotspot_windows(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Count pairs per quarter of an hour on the stream, and rank each one's ten worst stops."""
-    counts = _replay(spark, data_dir, workspace, "window_pair_counts")
+    slices, table = _slices(spark, data_dir, workspace), replayed(WINDOW_COUNTS_TABLE)
+    for stream in slices.streams():
+        finish(count_windows(stream, slices.workspace, table))
+    counts = slices.workspace.load(table)
     return top_stops_per(pairs_by_stop(counts, "window_start"), "window_start")
 
 
 def stream_headway_alerts(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Raise an alert when a bus is seen at a stop within three minutes of another of its line."""
     return _replay(spark, data_dir, workspace, "headway_alerts")
 
 
 def stream_report_dedup(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Drop messages that were sent again, before they multiply the pairs."""
     return _replay(spark, data_dir, workspace, "deduplicated_reports")
 
 
 def stream_line_delay_windows(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Watch the level and the spread of each line's delay over sliding windows."""
     return _replay(spark, data_dir, workspace, "line_delay_windows")
 
 
 def stream_vehicle_sessions(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Record when each bus is on air, so that the gaps in detection are known."""
     return _replay(spark, data_dir, workspace, "vehicle_sessions")
 
 
 def stream_vehicle_state_upsert(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Keep every bus's latest known position for the live map, starting from the snapshot."""
     workspace = workspace or Workspace(spark)
@@ -81,7 +83,7 @@ def stream_vehicle_state_upsert(
 
 
 def stream_hotspot_watch(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Flag live buses that head for one of the ten worst stops of the last snapshot."""
     workspace = workspace or Workspace(spark)
@@ -93,12 +95,14 @@ def stream_hotspot_watch(
     return workspace.load("hotspot_watch")
 
 
+def _slices(spark: SparkSession, data_dir: DataDir, workspace: Workspace | None) -> Slices:
+    return timely_slices(read_records(spark, data_dir, CITY), workspace or Workspace(spark))
+
+
 def _replay(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None, table: str, **options: object
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None, table: str
 ) -> DataFrame:
-    workspace = workspace or Workspace(spark)
-    records = read_records(spark, data_dir, CITY)
-    return replay_into_table(records, partial(live_rows, table, **options), workspace, table)
+    return replay_into_table(_slices(spark, data_dir, workspace), partial(live_rows, table), table)
 
 
 STREAM_BUNCHING_PAIRS_SQL = f"""WITH {sql.TIMELY}, {sql.pairs_of("timely")}

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bunchwatch.models.route_shapes import SEGMENT, infer_shapes
+from bunchwatch.models.route_shapes import DESCRIPTION, infer_shapes
 from bunchwatch.plans import sql_parts as sql
+from bunchwatch.plans.chain import StageChain
 from bunchwatch.plans.inputs import (
     all_observations,
     city_named_stops,
@@ -11,51 +12,52 @@ from bunchwatch.plans.inputs import (
     city_top_stops,
 )
 from bunchwatch.session import side_by_side
+from bunchwatch.sources.tables import DataDir
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.transit import maps, stages
 
 
 def hotspot_positions(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Store the point of every city report whose last stop is one of the named worst ten."""
-    workspace = workspace or Workspace(spark)
-    points = maps.points_at(city_named_stops(spark, data_dir), city_observations(spark, data_dir))
-    return workspace.save(stages.MAP_POINTS, points)
+    chain = StageChain(spark, data_dir, workspace)
+    points = stages.map_points(chain.named_stops(), chain.city())
+    return chain.workspace.save(stages.MAP_POINTS, points)
 
 
-def hotspot_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_markers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Place one marker for each of the named worst stops, where its buses stand."""
     return maps.place_markers(city_named_stops(spark, data_dir), city_observations(spark, data_dir))
 
 
-def map_point_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_point_slice(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Take the 300 earliest hotspot points, after the very first, for the map to draw."""
     named, city = city_named_stops(spark, data_dir), city_observations(spark, data_dir)
     return maps.slice_points(maps.points_at(named, city, keep=["observed_at"]))
 
 
-def map_point_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_point_sample(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Draw 30 points at random from each of the ten worst stops, the same ones every time."""
     return maps.sample_points(city_top_stops(spark, data_dir), city_observations(spark, data_dir))
 
 
-def bunching_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def bunching_heatmap(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sum all pairs into map cells at three zoom levels."""
     return maps.heat_cells(city_observations(spark, data_dir))
 
 
-def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_shape_inference(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Trace every line of both networks from its buses' positions, as the map's backdrop."""
     return infer_shapes(all_observations(spark, data_dir))
 
 
-def hotspot_map_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_map_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Export the whole map as GeoJSON features: the worst stops above the routes of all lines."""
     markers, routes = side_by_side(
         spark,
         lambda: maps.marker_features(hotspot_markers(spark, data_dir)),
-        lambda: maps.route_features(route_shape_inference(spark, data_dir), SEGMENT),
+        lambda: maps.route_features(route_shape_inference(spark, data_dir), DESCRIPTION),
     )
     return markers.selectExpr("'hotspots' AS layer", "feature").union(
         routes.selectExpr("'routes' AS layer", "feature")

@@ -4,50 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bunchwatch.plans import sql_parts as sql
 from bunchwatch.plans.inputs import city_observations, city_top_stops
+from bunchwatch.sources.tables import DataDir
 from bunchwatch.transit import encounters, network, patterns
 
 
-def bunching_by_line_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def bunching_by_line_and_type(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Break each stop's pairs down by line and vehicle type."""
     return patterns.by_line_and_type(city_observations(spark, data_dir))
 
 
-def bunching_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def bunching_hourly_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Set bunching against the buses at stops for each local weekday and hour."""
     return patterns.by_local_hour(city_observations(spark, data_dir))
 
 
-def bunching_rate_per_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def bunching_rate_per_stop(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rate each line and stop by its share of bunched buses, so that traffic alone does not win."""
     return patterns.bunched_shares(city_observations(spark, data_dir))
 
 
-def cross_line_stop_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_line_stop_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure how much buses of different lines crowd each platform."""
     return patterns.meetings_across_lines(city_observations(spark, data_dir))
 
 
-def gap_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_threshold_sweep(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show what detection finds with thresholds from half a minute to ten minutes."""
     return patterns.sweep_thresholds(city_observations(spark, data_dir))
 
 
-def bunching_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def bunching_incidents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Merge pairs of reports into encounters of two buses, so that a meeting counts once."""
     return encounters.find_incidents(city_observations(spark, data_dir))
 
 
-def bunching_platoons(spark: SparkSession, data_dir: str) -> DataFrame:
+def bunching_platoons(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Group the runs that bunch with each other, directly or through other runs."""
     return encounters.find_platoons(city_observations(spark, data_dir))
 
 
-def bunching_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+def bunching_corridors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Chain neighbouring stops with frequent bunching, so that a street is one problem."""
     return network.find_corridors(city_observations(spark, data_dir))
 
 
-def hotspot_downstream_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_downstream_reach(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find how soon trouble at one of the ten worst stops can reach each other stop."""
     top = city_top_stops(spark, data_dir)
     return network.downstream_of(top, city_observations(spark, data_dir))

@@ -7,7 +7,7 @@ from bunchwatch.plans import sql_parts as sql
 from bunchwatch.plans.inputs import city_observations, city_visits
 from bunchwatch.session import materialize
 from bunchwatch.sources.messages import CITY
-from bunchwatch.sources.tables import read_records
+from bunchwatch.sources.tables import DataDir, read_records
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.transit.observations import observe_records, possibly_at_stop
 from bunchwatch.transit.pairs import PAIRING_FIELDS, count_vehicle_pairs
@@ -18,7 +18,7 @@ RIDE_TIME_MODEL_TABLE = "ride_time_excess"
 
 
 def bunching_risk_model(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Learn from the snapshot when a bus is bunched three stops later, and score the feed."""
     workspace = workspace or Workspace(spark)
@@ -29,7 +29,7 @@ def bunching_risk_model(
 
 
 def arrival_time_model(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Learn from the snapshot how long three stops really take, and score the feed."""
     workspace = workspace or Workspace(spark)
@@ -38,31 +38,31 @@ def arrival_time_model(
     return ride_time.predict(model, ride_time.examples(find_visits(_calls(spark, data_dir))))
 
 
-def stop_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_profile_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sort the stops into four kinds by the time of day at which they see bunching."""
     counted = count_vehicle_pairs(city_observations(spark, data_dir))
     profiles = stop_clusters.hourly_profiles(counted)
     return stop_clusters.cluster_profiles(profiles).select("stop_id", "pair_count", "cluster")
 
 
-def hotspot_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_forecast(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Forecast the pairs per stop and hour for the week after the last report that has arrived."""
     return forecast.next_week(*_hourly_history(spark, data_dir))
 
 
-def hotspot_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_forecast_backtest(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show how far the forecast can be trusted, by scoring it on the last week that is known."""
     return forecast.backtest(*_hourly_history(spark, data_dir))
 
 
-def _hourly_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, range]:
+def _hourly_history(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame, range]:
     fields = ["received_at", *PAIRING_FIELDS]
     arrived = materialize(observe_records(read_records(spark, data_dir, CITY)).select(fields))
     history = city_observations(spark, data_dir).select(fields).unionByName(arrived)
     return forecast.hourly_pairs(history), forecast.recorded_hours(history)
 
 
-def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def _calls(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The observations of the city feed from which visits can be made."""
     return observe_records(possibly_at_stop(read_records(spark, data_dir, CITY)))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bunchwatch.plans import sql_parts as sql
 from bunchwatch.session import side_by_side
 from bunchwatch.sources.messages import MESSAGE_LEAVES
-from bunchwatch.sources.tables import read_records, read_snapshot, union_feeds
+from bunchwatch.sources.tables import DataDir, read_records, read_snapshot, union_feeds
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.transit import quality
 from bunchwatch.transit.observations import observe_records
@@ -16,7 +16,7 @@ QUARANTINE_TABLE = "quarantined_records"
 
 
 def feed_validation(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Store the messages that detection can use, and quarantine the others with the reason."""
     workspace = workspace or Workspace(spark)
@@ -30,22 +30,22 @@ def feed_validation(
     return passed.union(held)
 
 
-def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_schema_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Reveal what decoding loses without a word: unknown keys and values of the wrong type."""
     return quality.schema_drift(_records(spark, data_dir))
 
 
-def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_completeness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Profile how often each leaf of the message is missing or empty in each snapshot."""
     return union_feeds(lambda feed: quality.completeness(read_snapshot(spark, data_dir, feed)))
 
 
-def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_lateness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure how late and how disorderly reports arrive, to choose how long to wait for them."""
     return quality.lateness(observe_records(_records(spark, data_dir)))
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+def _records(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return union_feeds(lambda feed: read_records(spark, data_dir, feed))
 
 

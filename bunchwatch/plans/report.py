@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bunchwatch.operators.joins import broadcast_if_small
 from bunchwatch.plans import sql_parts as sql
 from bunchwatch.plans.feeds import feed_streams
 from bunchwatch.session import side_by_side
 from bunchwatch.sources.broker import Broker
 from bunchwatch.sources.catalog import catalog_groups, read_catalog_files, unpack_downloads
 from bunchwatch.sources.messages import CITY, REGIONAL
-from bunchwatch.sources.tables import read_stop_downloads
+from bunchwatch.sources.tables import DataDir, read_stop_downloads
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.streaming.landing import freeze, land_feeds
 from bunchwatch.streaming.sinks import finish
@@ -43,17 +44,20 @@ def run_report(
     side_by_side(
         workspace.spark, lambda: stages.rebuild_stages(workspace, city, names), compare_networks
     )
+    named = workspace.load(stages.TOP_STOPS)
     reports = (
         workspace.load(stages.CITY_POSITIONS)
-        .groupBy(F.col("last_stop_id").alias("stop_id"))
+        .selectExpr("last_stop_id AS stop_id")
+        .join(broadcast_if_small(named.select("stop_id")), "stop_id", "semi")
+        .groupBy("stop_id")
         .agg(F.count("*").alias("map_points"))
     )
-    return workspace.load(stages.TOP_STOPS).join(reports, "stop_id").orderBy(*worst_first())
+    return named.join(reports, "stop_id").orderBy(*worst_first())
 
 
 def bunching_report_end_to_end(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     workspace: Workspace | None = None,
     broker: Broker | None = None,
     catalog_path: str | None = None,

@@ -7,77 +7,84 @@ from pyspark.sql import functions as F
 
 from bunchwatch.operators.ranking import first_rows
 from bunchwatch.plans import sql_parts as sql
+from bunchwatch.plans.chain import FROM_REGIONAL, StageChain
+from bunchwatch.session import materialize, side_by_side
 from bunchwatch.sources.messages import CITY, REGIONAL
-from bunchwatch.sources.tables import read_snapshot, read_stop_groups, union_feeds
+from bunchwatch.sources.tables import DataDir, read_snapshot, union_feeds
 from bunchwatch.sources.workspace import Workspace, register_views
 from bunchwatch.transit import pairs, positions, stages
 from bunchwatch.transit.observations import observe
-from bunchwatch.transit.stops import stop_names
 
 
 def city_positions(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Store the city snapshot as flat positions, the table that detection and the map read."""
-    workspace = workspace or Workspace(spark)
-    return positions.with_points(workspace.save(stages.CITY_POSITIONS, _city(spark, data_dir)))
+    chain = StageChain(spark, data_dir, workspace)
+    return positions.with_points(chain.save(stages.CITY_POSITIONS, _city(spark, data_dir)))
 
 
 def regional_positions(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Store the regional snapshot as flat positions with their last stop."""
-    workspace = workspace or Workspace(spark)
-    stored = workspace.save(stages.REGIONAL_POSITIONS, _regional(spark, data_dir))
+    chain = StageChain(spark, data_dir, workspace)
+    stored = chain.save(stages.REGIONAL_POSITIONS, _regional(spark, data_dir), FROM_REGIONAL)
     return positions.with_points(stored)
 
 
-def scheduled_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+def scheduled_dwell(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the regional reports whose timetable gives the last stop two different times."""
     return positions.with_scheduled_dwell(_regional(spark, data_dir))
 
 
-def shared_stop_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_stop_count(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tell how far the two networks overlap in their stops, without joining their reports."""
     return positions.count_at_shared_stops(_city(spark, data_dir), _regional(spark, data_dir))
 
 
 def shared_stop_join(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Store each city position beside each regional position that has the same last stop."""
-    workspace = workspace or Workspace(spark)
-    joined = positions.join_at_shared_stops(_city(spark, data_dir), _regional(spark, data_dir))
-    return positions.with_points(workspace.save(stages.SHARED_POSITIONS, joined))
+    chain = StageChain(spark, data_dir, workspace)
+    joined = positions.join_at_shared_stops(chain.city(), chain.regional())
+    return positions.with_points(chain.workspace.save(stages.SHARED_POSITIONS, joined))
 
 
 def leading_buses(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Store the reports of buses that stand at a stop: one side of a pair."""
-    workspace = workspace or Workspace(spark)
-    return workspace.save(stages.LEADERS, pairs.leaders(_city(spark, data_dir)))
+    chain = StageChain(spark, data_dir, workspace)
+    return chain.save(stages.LEADERS, pairs.leaders(chain.city()))
 
 
 def following_buses(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Store every report with the time its bus should leave the next stop: the other side."""
-    workspace = workspace or Workspace(spark)
-    return workspace.save(stages.FOLLOWERS, pairs.followers(_city(spark, data_dir)))
+    chain = StageChain(spark, data_dir, workspace)
+    return chain.save(stages.FOLLOWERS, pairs.followers(chain.city()))
 
 
 def bunching_pairs(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Store each standing bus with each bus of its line expected there within three minutes."""
-    workspace = workspace or Workspace(spark)
-    city = _city(spark, data_dir)
-    found = pairs.list_pairs(pairs.leaders(city), pairs.followers(city))
-    return workspace.save(stages.PAIRS, found)
-
-
-def stage_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    chain = StageChain(spark, data_dir, workspace)
+    city, both = chain.city(), ["bus_number", "bus_registr_num"]
+    leading = pairs.leaders(city).select(*both, "last_stop_id", "expected_departure1")
+    following = pairs.followers(city).select(*both, "next_stop_id", "expected_departure2")
+    sides = side_by_side(
+        spark,
+        lambda: chain.stored_or(stages.LEADERS, lambda: materialize(leading)),
+        lambda: chain.stored_or(stages.FOLLOWERS, lambda: materialize(following)),
+    )
+    return chain.save(stages.PAIRS, pairs.list_pairs(*sides))
+
+
+def stage_preview(spark: SparkSession, data_dir: DataDir, rows: int = 5) -> DataFrame:
     """Expose each snapshot to SQL as ``<feed>_snapshot`` and show the rows it received first."""
     shown = ["record_id", "bus_number", "bus_registr_num", "last_stop_id", "bus_state"]
 
@@ -91,12 +98,12 @@ def stage_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFram
 
 
 def stage_rebuild(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
     """Rebuild every stored stage of detection, whatever is there already, and report the sizes."""
-    workspace = workspace or Workspace(spark)
-    names = stop_names(read_stop_groups(spark, data_dir))
-    stages.rebuild_stages(workspace, read_snapshot(spark, data_dir, CITY), names)
+    chain = StageChain(spark, data_dir, workspace)
+    workspace, reports = chain.workspace, read_snapshot(spark, data_dir, CITY)
+    stages.rebuild_stages(workspace, reports, chain.names(), origin=chain.origin())
     sizes = [
         workspace.load(stage).select(F.lit(stage).alias("stage"), F.count("*").alias("n_rows"))
         for stage in stages.DETECTION_STAGES
@@ -104,11 +111,11 @@ def stage_rebuild(
     return reduce(DataFrame.unionByName, sizes)
 
 
-def _city(spark: SparkSession, data_dir: str) -> DataFrame:
+def _city(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return positions.flatten_city(read_snapshot(spark, data_dir, CITY))
 
 
-def _regional(spark: SparkSession, data_dir: str) -> DataFrame:
+def _regional(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return positions.flatten_regional(read_snapshot(spark, data_dir, REGIONAL))
 
 

@@ -28,14 +28,21 @@ def explore_catalog_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_catalog(downloads: DataFrame) -> DataFrame:
-    """Turn ``(file_name, content)`` into ``(file_name, groups)``; a broken file has null groups."""
+    """Turn ``(file_name, content)`` into ``(file_name, groups, broken)``.
+
+    A file is broken unless it is one complete JSON object. Without a list it has null groups.
+    """
     content, group_list = F.col("content"), ArrayType(_GROUP).simpleString()
+    parsed = computed_once(downloads, {"document": parse_object(content, CATALOG_SCHEMA)})
+    kind = F.schema_of_variant(F.try_variant_get(parse_variant(content), VARIANT_ROOT, "variant"))
+    broken = F.col("document").isNull() & ~kind.startswith("OBJECT").eqNullSafe(True)
     groups = F.coalesce(
-        parse_object(content, CATALOG_SCHEMA)["stopGroups"],
+        F.col("document.stopGroups"),
         # That parser gives up on a list with a non-object in it; a variant nulls just the element.
         F.try_variant_get(parse_variant(content), f"{VARIANT_ROOT}.stopGroups", group_list),
     )
-    return computed_once(downloads, {"groups": groups}).select("file_name", "groups")
+    found = {"groups": groups, "broken": broken}
+    return computed_once(parsed, found).select("file_name", *found)
 
 
 def unpack_downloads(downloads: DataFrame, folder: str) -> str:
@@ -53,8 +60,8 @@ def catalog_groups(catalog: DataFrame) -> DataFrame:
 
 
 def broken_files(catalog: DataFrame) -> DataFrame:
-    """The names of the files that hold no readable list of groups."""
-    return catalog.where(F.col("groups").isNull()).select("file_name")
+    """The names of the files that are not one complete JSON object."""
+    return catalog.where("broken").select("file_name")
 
 
 def catalog_sizes(catalog: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 Each table is a Parquet file, or a folder of them, called ``<name>.parquet``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunchwatch.sources.files import escape_glob
+from bunchwatch.sources.files import FileSystem, escape_glob
 from bunchwatch.sources.messages import FEEDS, RECORD_SCHEMA, REPORT_SCHEMA
 
 STOP_GROUPS_SCHEMA = "group_no long, full_name string, stops array<struct<gtfs_ids:array<string>>>"
@@ -19,23 +20,42 @@ STOP_FILES_SCHEMA = "file_name string, content string"
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
-def table_path(data_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class Overlay:
+    """A data folder, some of whose tables are taken from other ``paths``."""
+
+    folder: str
+    paths: Mapping[str, str]
+
+
+DataDir = str | Overlay
+
+
+def table_path(data_dir: DataDir, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
+    if isinstance(data_dir, Overlay):
+        return data_dir.paths.get(name) or table_path(data_dir.folder, name)
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_snapshot(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+def table_versions(spark: SparkSession, data_dir: DataDir, *names: str) -> list[str]:
+    """What tells these tables from others, and from what they were before a change."""
+    paths = [table_path(data_dir, name) for name in names]
+    return [FileSystem(spark, path).version(path) for path in paths]
+
+
+def read_snapshot(spark: SparkSession, data_dir: DataDir, feed: str) -> DataFrame:
     """The decoded, nested reports of a feed's snapshot."""
     return spark.read.schema(REPORT_SCHEMA).parquet(table_path(data_dir, f"{feed}_reports"))
 
 
-def read_records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+def read_records(spark: SparkSession, data_dir: DataDir, feed: str) -> DataFrame:
     """The raw records of a recorded feed."""
     records = spark.read.schema(RECORD_SCHEMA).parquet(table_path(data_dir, f"{feed}_feed"))
     return _for_all_cores(records, records.rdd.getNumPartitions())
 
 
-def stream_records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+def stream_records(spark: SparkSession, data_dir: DataDir, feed: str) -> DataFrame:
     """The raw records of a recorded feed as a stream, in no particular order."""
     path = table_path(data_dir, f"{feed}_feed")
     folder, _, name = path.rpartition("/")
@@ -50,12 +70,12 @@ def stream_records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return _for_all_cores(records, splits)
 
 
-def read_stop_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_stop_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The loaded catalog edition: one row per group of stops that share a name."""
     return spark.read.schema(STOP_GROUPS_SCHEMA).parquet(table_path(data_dir, "stop_groups"))
 
 
-def read_stop_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_stop_downloads(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The downloaded catalog edition: one row per file, with its JSON text."""
     return spark.read.schema(STOP_FILES_SCHEMA).parquet(table_path(data_dir, "stop_files"))
 

@@ -1,6 +1,9 @@
-"""Warnings for dispatchers. ``timely`` is a stream of ``timely_observations``."""
+"""Warnings for dispatchers. ``timely`` is a stream that is ``on_the_clock``."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import SECOND, gap_reach, whole_seconds
@@ -11,7 +14,15 @@ from bunchwatch.transit.observations import is_at_stop
 from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S
 
 _SLOT_S = 300
-_RECORD_BLOCK_BITS = 12
+
+# Reports are put in order in ever wider groups. A group sends only its first report on to the
+# next, so no list outgrows the fan-in between two of these, however busy the stop is.
+_GROUPS = (
+    ("turn.at", "shiftright(turn.record_id, 14)"),
+    ("turn.at", "shiftright(turn.record_id, 28)"),
+    ("shiftright(turn.at, 15)",),
+    (),
+)
 
 
 def heading_for(observations: DataFrame, watched: DataFrame) -> DataFrame:
@@ -35,10 +46,15 @@ def headway_alerts(timely: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
         .withColumnsRenamed({"last_stop_id": "stop_id", "bus_registr_num": "vehicle"})
         .where(all_known(*LINE_STOP, "vehicle"))
     )
+    turn = """named_struct('at', unix_micros(observed_at), 'record_id', record_id,
+        'vehicle', vehicle, 'ahead', int(NULL), 'gap', bigint(NULL),
+        'last_at', unix_micros(observed_at), 'last_vehicle', vehicle) AS turn"""
+    turns = calls.select(time_window(lead_in_s + _SLOT_S, _SLOT_S), *LINE_STOP, F.expr(turn))
     return (
-        _with_report_before(_turns(calls, time_window(lead_in_s + _SLOT_S, _SLOT_S)))
+        reduce(_linked, _GROUPS, turns)
+        .select("window", *LINE_STOP, "turn.*")
         .where(F.col("at") >= window_start() + lead_in_s * SECOND)
-        .where((F.col("ahead") != F.col("vehicle")) & (F.col("gap") <= gap_reach(max_gap_s)))
+        .where(F.col("gap") <= gap_reach(max_gap_s))
         .select(
             "record_id",
             *LINE_STOP,
@@ -50,46 +66,26 @@ def headway_alerts(timely: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
     )
 
 
-def _turns(calls: DataFrame, window: Column) -> DataFrame:
-    """Thin out the reports of each instant to the ``turn``s at which the vehicle may change.
-
-    They are ordered in blocks of record ids, so no list outgrows a block however often a message
-    is sent. A block's first report does not yet know the vehicle ``ahead``; its other turns do.
-    """
-    block_number = F.shiftright("record_id", _RECORD_BLOCK_BITS)
-    turns = F.expr(
-        """filter(
-          transform(block, (report, i) -> struct(
-            at,
-            report.record_id AS record_id,
-            report.vehicle AS vehicle,
-            get(block, i - 1).vehicle AS ahead,
-            element_at(block, -1).vehicle AS last_of_block)),
-          turn -> turn.ahead IS DISTINCT FROM turn.vehicle)"""
-    )
-    return (
-        calls.groupBy(window, *LINE_STOP, F.unix_micros("observed_at").alias("at"), block_number)
-        .agg(F.sort_array(F.collect_list(F.struct("record_id", "vehicle"))).alias("block"))
-        .select("window", *LINE_STOP, F.explode(turns).alias("turn"))
-    )
-
-
-def _with_report_before(turns: DataFrame) -> DataFrame:
-    """Give every turn the vehicle ``ahead`` and the ``gap`` to it.
+def _linked(turns: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Tell each open turn of a ``group`` but the first which vehicle is ``ahead``, and the ``gap``.
 
-    Only the first turns of a window's blocks are gathered; all others pass through on their own.
+    The first stays open, and from now on stands for the group with its last time and vehicle.
+    Turns that were linked before pass through on their own, and those that follow their own
+    vehicle are dropped.
     """
     on_its_own = F.when(F.col("turn.ahead").isNotNull(), F.col("turn.record_id"))
-    linked = F.expr(
-        """transform(turns, (turn, i) -> struct(
-          turn.at AS at,
-          turn.record_id AS record_id,
-          turn.vehicle AS vehicle,
-          coalesce(turn.ahead, get(turns, i - 1).last_of_block) AS ahead,
-          if(turn.ahead IS NULL, turn.at - get(turns, i - 1).at, 0) AS gap))"""
-    )
+    linked = """filter(
+        transform(turns, (turn, i) -> named_struct(
+          'at', turn.at,
+          'record_id', turn.record_id,
+          'vehicle', turn.vehicle,
+          'ahead', coalesce(turn.ahead, get(turns, i - 1).last_vehicle),
+          'gap', coalesce(turn.gap, turn.at - get(turns, i - 1).last_at),
+          'last_at', element_at(turns, -1).last_at,
+          'last_vehicle', element_at(turns, -1).last_vehicle)),
+        turn -> turn.ahead IS DISTINCT FROM turn.vehicle)"""
     return (
-        turns.groupBy("window", *LINE_STOP, on_its_own)
+        turns.groupBy("window", *LINE_STOP, on_its_own, *map(F.expr, group))
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .select("window", *LINE_STOP, F.inline(linked))
+        .select("window", *LINE_STOP, F.explode(F.expr(linked)).alias("turn"))
     )

@@ -1,12 +1,9 @@
-"""Continuous bunching detection. ``timely`` is a stream of ``timely_observations``."""
-
-import math
+"""Continuous bunching detection. ``timely`` is a stream that is ``on_the_clock``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import SECOND, gap_reach, gap_seconds, micros_between, within_gap
-from bunchwatch.operators.columns import all_known, computed_once
 from bunchwatch.operators.joins import (
     broadcast_if_small,
     every_stripe,
@@ -15,16 +12,14 @@ from bunchwatch.operators.joins import (
     own_stripe,
 )
 from bunchwatch.operators.timeline import in_slots
-from bunchwatch.streaming.timely import CLOCK, time_window, timely_observations, window_start
+from bunchwatch.streaming.timely import CLOCK, on_the_clock
 from bunchwatch.transit.observations import is_at_stop
-from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S, PAIRING_FIELDS
+from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S
 
 # A follower counts only if its expected time is this near its own. That bounds how long a
 # stream must remember a report, which an absurd delay could otherwise stretch to days.
 HORIZON_S = 3600
 
-RANKING_WINDOW_S = 900
-
 
 def can_follow(horizon_s: int = HORIZON_S) -> Column:
     """Whether an observation is expected at a next stop within the horizon."""
@@ -73,28 +68,28 @@ def live_pairs(
     )
 
 
-def crowded_stops(records: DataFrame, probed: float = 0.01, tile_rows: int = 2_000) -> DataFrame:
-    """The lines and stops at which recorded ``records`` burst, with the stripes that each needs.
+def crowded_stops(arrived: DataFrame, tile_rows: int = 2_000) -> DataFrame:
+    """The lines and stops at which timely observations have burst, with the stripes each needs.
 
-    This only lays out the work of :func:`live_pairs` and has no effect on its rows, so it is
-    enough to decode the share ``probed`` of the records.
+    This only lays out the work of :func:`live_pairs` and has no effect on its rows. Slots weigh by
+    their size, so that a single burst does not decide the layout of a stop that is mostly calm.
     """
-    sides = _pair_sides(timely_observations(records.sample(probed, seed=0)), MAX_GAP_S, HORIZON_S)
+    sides = _pair_sides(on_the_clock(arrived), MAX_GAP_S, HORIZON_S)
     sizes = key_sizes(*sides, [*LINE_STOP, "slot"], matched_only=False)
-    peaks = [(F.max(rows) / probed).alias(rows) for rows in ("left_rows", "right_rows")]
-    bursts = sizes.groupBy(*LINE_STOP).agg(*peaks)
+    usual = [
+        F.expr(f"sum(pow({rows}, 2)) / greatest(sum({rows}), 1) AS {rows}")
+        for rows in ("left_rows", "right_rows")
+    ]
+    bursts = sizes.groupBy(*LINE_STOP).agg(*usual)
     return in_stripes(bursts.where(F.greatest("left_rows", "right_rows") > tile_rows), tile_rows)
 
 
 def _pair_sides(timely: DataFrame, max_gap_s: int, horizon_s: int) -> tuple[DataFrame, DataFrame]:
     reach = gap_reach(max_gap_s)
-    # Both sides read one and the same shuffle, so that each message is decoded only once.
-    fields = {name: F.col(name) for name in ["record_id", *PAIRING_FIELDS]}
-    decoded = computed_once(timely.select(CLOCK, *fields).repartition("record_id"), fields)
 
     def side(role: Column, stop: str, time: str, spread: int) -> DataFrame:
         kept = ["record_id", "bus_number", f"{stop} AS stop_id", CLOCK, time]
-        rows = decoded.where(role).selectExpr(*kept, f"unix_micros({time}) AS at")
+        rows = timely.where(role).selectExpr(*kept, f"unix_micros({time}) AS at")
         return in_slots(rows, 2 * (reach + 1), spread, spread).drop("at")
 
     return (
@@ -112,72 +107,3 @@ def _in_tiles(side: DataFrame, crowded: DataFrame, own: str, other: str) -> Data
         .withColumn(f"{other}_stripe", every_stripe(other))
         .drop(*stripes)
     )
-
-
-def window_pair_counts(
-    timely: DataFrame,
-    window_s: int = RANKING_WINDOW_S,
-    max_gap_s: int = MAX_GAP_S,
-    horizon_s: int = HORIZON_S,
-) -> DataFrame:
-    """The final number of ``pairs`` per line, stop and window of the leader's time.
-
-    No pair is ever listed. State holds a weight per instant, and when no further follower can
-    reach a window, one pass over its instants gives the count.
-    """
-    reach, length = gap_reach(max_gap_s), window_s * SECOND
-    # State is kept per span: a window with all observed times around it that can matter to it.
-    margin = math.ceil((horizon_s * SECOND + reach) / length)
-    span = time_window((2 * margin + 1) * window_s, window_s)
-    start = window_start() + margin * length
-
-    def event(stop: str, at: str, leads: bool) -> Column:
-        return F.struct(
-            F.col(stop).alias("stop_id"), F.unix_micros(at).alias("at"), F.lit(leads).alias("leads")
-        )
-
-    roles = F.array(
-        F.when(is_at_stop(), event("last_stop_id", "observed_at", True)),
-        F.when(can_follow(horizon_s), event("next_stop_id", "expected_at", False)),
-    )
-    slack = F.when(F.col("leads"), 0).otherwise(reach)
-    closed = (
-        timely.select("bus_number", CLOCK, F.inline(roles))
-        .where(all_known(*LINE_STOP))
-        .withColumn("window", span)
-        .where(F.col("at").between(start - slack, start + length - 1 + slack))
-        .groupBy("window", *LINE_STOP, "at", "leads")
-        .count()
-        .groupBy("window", *LINE_STOP)
-        .agg(F.collect_list(F.struct("at", "leads", "count")).alias("instants"))
-    )
-    return (
-        computed_once(closed, {"pairs": _pairs_among(F.col("instants"), reach)})
-        .where("pairs > 0")
-        .select(F.timestamp_micros(start).alias("window_start"), *LINE_STOP, "pairs")
-    )
-
-
-def _pairs_among(instants: Column, reach: int) -> Column:
-    """Count pairs by sweeping over the moments at which followers come into and go out of reach."""
-
-    def moment(at: Column, leaders: Column, entering: Column) -> Column:
-        return F.struct(at.alias("at"), leaders.alias("leaders"), entering.alias("entering"))
-
-    def moments(instant: Column) -> Column:
-        at, count = instant["at"], instant["count"]
-        return F.when(instant["leads"], F.array(moment(at, count, zero))).otherwise(
-            F.array(moment(at - reach, zero, count), moment(at + reach + 1, zero, -count))
-        )
-
-    def tally(near: Column, pairs: Column) -> Column:
-        return F.struct(near.alias("near"), pairs.alias("pairs"))
-
-    zero = F.lit(0).cast("long")
-    return F.aggregate(
-        F.sort_array(F.flatten(F.transform(instants, moments))),
-        tally(zero, zero),
-        lambda so_far, now: tally(
-            so_far["near"] + now["entering"], so_far["pairs"] + so_far["near"] * now["leaders"]
-        ),
-    )["pairs"]

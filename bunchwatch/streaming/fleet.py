@@ -1,4 +1,4 @@
-"""Streams that follow vehicles and lines. ``timely`` is a stream of ``timely_observations``."""
+"""Streams that follow vehicles and lines. ``timely`` is a stream that is ``on_the_clock``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

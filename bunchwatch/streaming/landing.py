@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bunchwatch.sources.messages import FEEDS, decode_reports
-from bunchwatch.sources.tables import union_feeds
+from bunchwatch.sources.tables import Overlay, union_feeds
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.streaming.sinks import append_to_table, rewrite_table
 from bunchwatch.transit.observations import LEAF_OF
@@ -47,6 +47,17 @@ def freeze(workspace: Workspace, feed: str, before: dt.datetime | None = None) -
     return workspace.save(snapshot_table(feed), landed)
 
 
+def with_snapshots(data_dir: str, workspace: Workspace) -> Overlay:
+    """The data folder with the workspace's frozen snapshots in place of its own.
+
+    Every job takes this for a data folder.
+    """
+    paths = {
+        f"{feed}_reports": workspace.latest_edition(snapshot_table(feed))[0] for feed in FEEDS
+    }
+    return Overlay(data_dir, paths)
+
+
 def count_feeds(
     streams: Mapping[str, DataFrame], workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:

@@ -3,27 +3,31 @@
 A file stream reads a table's files in no useful order, so a watermark would take much of a
 recording for late data. A replay first cuts the recording into slices of consecutive arrival
 times. Streaming one slice after the other keeps state as small as it would be on the live feed.
+
+Replays keep their tables under names of their own, so they never disturb a live stream.
 """
 
 import datetime as dt
 import json
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bunchwatch.sources.files import escape_glob
-from bunchwatch.sources.messages import RECORD_SCHEMA
 from bunchwatch.sources.workspace import Workspace
-from bunchwatch.streaming.sinks import append_to_table, dropped_rows, finish
+from bunchwatch.streaming.sinks import append_to_table, finish, try_out
+from bunchwatch.streaming.timely import timely_records
 from bunchwatch.transit.observations import AT_STOP
 
 SLICE_RECORDS_PER_CORE = 500_000
 
 # A watermark moves only when data arrives, so the last windows of a recording would stay open
 # for ever. This report from the far future closes them. It shows in no result, because its own
-# windows never close and it has no next stop to pair at.
+# windows never close.
 _END_OF_TIME = "9999-12-31T00:00:00Z"
 _END_MARKER = {
     "properties": {
@@ -38,6 +42,80 @@ _END_MARKER = {
 }
 
 
+def replayed(name: str) -> str:
+    """The name under which a replay keeps its version of a table."""
+    return f"replayed_{name}"
+
+
+class Slices:
+    """A recording, stored as the table ``name`` in slices of what ``prepare`` makes of it.
+
+    The recording is identified by a digest of its records. If it was stored before and has since
+    grown at its end, only the new records are cut and added. Any other recording is refused.
+    """
+
+    def __init__(
+        self,
+        records: DataFrame,
+        workspace: Workspace,
+        name: str,
+        cuts_of: Callable[[DataFrame], Sequence[dt.datetime]],
+        prepare: Callable[[DataFrame], DataFrame] = lambda records: records,
+    ):
+        self.workspace = workspace
+        before = workspace.notes(name)
+        place = F.array(F.unix_micros("received_at"), "record_id")
+        is_old = place <= F.lit(before["last"]) if before.get("last") else F.lit(False)
+        digest = F.xxhash64("record_id", "received_at", "value").cast("decimal(38)")
+        old, whole, last = records.agg(
+            F.sum(F.when(is_old, digest)).cast("string"), F.sum(digest).cast("string"), F.max(place)
+        ).first()
+        if old != before.get("digest"):
+            raise ValueError(f"{name} was begun on another recording; use another workspace")
+
+        if not before or old != whole:
+            new = records.where(~is_old)
+            cuts, rows = list(cuts_of(new)), prepare(new)
+            passed = F.filter(F.lit(cuts), lambda cut: cut <= F.col("received_at"))
+            sliced = rows.withColumn("slice", F.size(passed) if cuts else F.lit(0))
+            notes = {"digest": whole, "last": last, "slices": len(cuts) + 1}
+            notes |= {"builds_on": self._stored(name), "rows": rows.schema.jsonValue()}
+            with workspace.new_edition(name, **notes) as folder:
+                sliced.write.partitionBy("slice").parquet(folder)
+
+        self.schema = StructType.fromJson(workspace.notes(name)["rows"])
+        self._slices = [
+            (folder, number)
+            for folder, count in self._stored(name).items()
+            for number in range(count)
+        ]
+
+    def streams(self) -> list[DataFrame]:
+        """A stream for each slice. Run one query, with one checkpoint, to its end on each in turn.
+
+        A replay that is begun again thus passes over what it has already delivered.
+        """
+        return [self.stream_of(f"{folder}/slice={number}") for folder, number in self._slices]
+
+    def first(self) -> DataFrame:
+        """The first slice: all that a stream can know of the feed when it starts."""
+        folder, number = self._slices[0]
+        schema = StructType(list(self.schema)).add("slice", "integer")
+        return self.workspace.spark.read.schema(schema).parquet(folder).where(f"slice = {number}")
+
+    def stream_of(self, folder: str) -> DataFrame:
+        """The stream of a folder whose rows are like those of the slices."""
+        reader = self.workspace.spark.readStream.schema(self.schema)
+        return reader.parquet(f"{escape_glob(folder)}/*.parquet")
+
+    def _stored(self, name: str) -> dict[str, int]:
+        """The number of slices in each edition so far."""
+        if not self.workspace.has(name):
+            return {}
+        folder, notes = self.workspace.latest_edition(name)
+        return notes["builds_on"] | {folder: notes["slices"]}
+
+
 def even_cuts(records: DataFrame, slice_records: int | None = None) -> list[dt.datetime]:
     """Arrival times that cut a recording into slices of about ``slice_records`` records."""
     cores = records.sparkSession.sparkContext.defaultParallelism
@@ -50,61 +128,34 @@ def even_cuts(records: DataFrame, slice_records: int | None = None) -> list[dt.d
     return [dt.datetime.fromtimestamp(second, dt.UTC) for second in sorted(set(seconds))]
 
 
-def replay_slices(
-    records: DataFrame,
-    workspace: Workspace,
-    name: str,
-    cuts: Sequence[dt.datetime],
-    mark_end: bool = False,
-) -> Iterator[DataFrame]:
-    """Yield a stream for each slice: the records received before the first cut, and so on.
-
-    Run the same query, with the same checkpoint, to its end on each of them. The slices are kept
-    as table ``name``, so a replay that is begun again passes over what it has already delivered.
-    """
-    spark = records.sparkSession
-    if mark_end:
-        records = records.unionByName(_end_marker(spark))
-    resumed = workspace.has(name)
-    if not resumed:
-        passed = F.filter(F.lit(list(cuts)), lambda cut: cut <= F.col("received_at"))
-        sliced = records.withColumn("slice", F.size(passed) if cuts else F.lit(0))
-        with workspace.new_edition(name, slices=len(cuts) + 1) as folder:
-            sliced.write.partitionBy("slice").parquet(folder)
-    folder, notes = workspace.latest_edition(name)
-    if resumed and spark.read.schema(RECORD_SCHEMA).parquet(folder).count() != records.count():
-        raise ValueError(f"{name} was begun on another recording; use another workspace")
-    for number in range(notes["slices"]):
-        yield spark.readStream.schema(RECORD_SCHEMA).parquet(
-            f"{escape_glob(folder)}/slice={number}/*.parquet"
-        )
+def timely_slices(
+    records: DataFrame, workspace: Workspace, slice_records: int | None = None
+) -> Slices:
+    """The timely observations of a recording. All replays in a workspace share one decoding."""
+    cuts_of = partial(even_cuts, slice_records=slice_records)
+    return Slices(records, workspace, replayed("timely_observations"), cuts_of, timely_records)
 
 
 def replay_into_table(
-    records: DataFrame,
-    job: Callable[[DataFrame], DataFrame],
-    workspace: Workspace,
-    name: str,
-    slice_records: int | None = None,
+    slices: Slices, job: Callable[[DataFrame], DataFrame], name: str, holds_back: bool = True
 ) -> DataFrame:
-    """Run a streaming ``job`` over a whole recording, and return the table that it appends to.
+    """Run a streaming ``job`` over :func:`timely_slices`, and return all of its rows.
 
-    Called again on the same workspace, it resumes. The end of the recording closes all windows
-    for good, so another recording needs another workspace.
+    Rows are appended to the replay's table ``name`` as they become final, and a second call
+    resumes. If the job ``holds_back`` rows until time has passed, the last ones come from a copy
+    of its checkpoint, so the real one can go on when the recording grows.
     """
-    cuts = even_cuts(records, slice_records)
-    for stream in replay_slices(records, workspace, f"{name}_replay", cuts, mark_end=True):
-        query = append_to_table(job(stream), workspace, name)
-        finish(query)
-        if dropped := sum(dropped_rows(query).values()):
-            raise RuntimeError(f"The watermark dropped {dropped} rows of an ordered replay")
-    return workspace.load(name)
-
+    workspace, table = slices.workspace, replayed(name)
+    for stream in slices.streams():
+        finish(append_to_table(job(stream), workspace, table))
+    if not holds_back:
+        return workspace.load(table)
 
-def _end_marker(spark: SparkSession) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(
+    marker = workspace.spark.range(1, numPartitions=1).select(
         F.lit(-1).cast("long").alias("record_id"),
-        F.lit(None).cast("string").alias("route_key"),
         F.lit(_END_OF_TIME).cast("timestamp").alias("received_at"),
         F.lit(json.dumps(_END_MARKER)).cast("binary").alias("value"),
     )
+    folder = workspace.scratch_folder()
+    timely_records(marker).write.parquet(folder)
+    return workspace.load(table).union(try_out(job(slices.stream_of(folder)), workspace, table))

@@ -1,46 +1,80 @@
-"""The streams that never stop: landing both feeds, and the tables derived from the city feed."""
+"""The streams that never stop: landing both feeds, and the tables derived from the city feed.
+
+Each topic is read and decoded once. The derived tables follow the landed one, so any of them can
+be dropped and made again from the whole history.
+"""
 
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from bunchwatch.sources.messages import CITY
+from bunchwatch.sources.messages import CITY, REPORT_SCHEMA
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.streaming import alerts, detection, fleet
-from bunchwatch.streaming.landing import land_feeds
-from bunchwatch.streaming.sinks import append_to_table
-from bunchwatch.streaming.timely import timely_observations
-from bunchwatch.transit.observations import possibly_at_stop
-
-# Each table that is derived from timely observations, and the function that derives it.
-LIVE_TABLES: dict[str, Callable[..., DataFrame]] = {
-    "live_pairs": detection.live_pairs,
-    "window_pair_counts": detection.window_pair_counts,
+from bunchwatch.streaming.landing import land_feeds, live_table
+from bunchwatch.streaming.sinks import append_to_table, finish
+from bunchwatch.streaming.timely import DELIVERY_SLACK_S, on_the_clock, only_timely
+from bunchwatch.streaming.window_counts import WINDOW_COUNTS_TABLE, count_windows
+from bunchwatch.transit.observations import observe
+
+PAIRS_TABLE = "live_pairs"
+
+# Each table to which rows derived from timely observations are appended, and what derives them.
+APPENDED_TABLES: dict[str, Callable[..., DataFrame]] = {
+    PAIRS_TABLE: detection.live_pairs,
     "headway_alerts": alerts.headway_alerts,
     "deduplicated_reports": fleet.first_copies,
     "line_delay_windows": fleet.line_delays,
     "vehicle_sessions": fleet.on_air_sessions,
 }
+LIVE_TABLES = (*APPENDED_TABLES, WINDOW_COUNTS_TABLE)
+
 
-_FROM_AT_STOP_REPORTS = {"headway_alerts"}
+def live_rows(
+    table: str, timely: DataFrame, slack_s: int = DELIVERY_SLACK_S, **options: object
+) -> DataFrame:
+    """The stream of rows for one of ``APPENDED_TABLES``, given a stream of timely observations."""
+    return APPENDED_TABLES[table](on_the_clock(timely, slack_s), **options)
 
 
-def live_rows(table: str, records: DataFrame, **options: object) -> DataFrame:
-    """The stream of rows for one of ``LIVE_TABLES``, given a stream of raw records."""
-    if table in _FROM_AT_STOP_REPORTS:
-        records = possibly_at_stop(records)
-    return LIVE_TABLES[table](timely_observations(records), **options)
+def pair_layout(workspace: Workspace, table: str, arrived: DataFrame) -> DataFrame:
+    """The crowded stops by which the stream that writes the pairs ``table`` is tiled.
+
+    They are counted in the timely observations that have ``arrived`` when the table is first made,
+    and then stay as they are, like the state that they lay out. Drop the table to lay it out anew.
+    """
+    name = f"{table}_layout"
+    if not (workspace.has(table) and workspace.has(name)):
+        return workspace.save(name, detection.crowded_stops(arrived))
+    return workspace.load(name)
 
 
 def follow_feeds(
     streams: Mapping[str, DataFrame],
     workspace: Workspace,
-    tables: Iterable[str] = tuple(LIVE_TABLES),
+    tables: Iterable[str] = LIVE_TABLES,
     every: str | None = None,
+    slack_s: int = DELIVERY_SLACK_S,
 ) -> list[StreamingQuery]:
-    """Start the streams. Each has its own checkpoint, so tables can be added or paused freely."""
-    derived = {table: live_rows(table, streams[CITY]) for table in tables}
-    return land_feeds(streams, workspace, every) + [
-        append_to_table(rows, workspace, table, every) for table, rows in derived.items()
-    ]
+    """Start the streams. Each has its own checkpoint, so tables can be added or paused freely.
+
+    The backlog is landed first. ``slack_s`` is how far out of the order of arrival later records
+    may be delivered; beyond it :func:`~bunchwatch.streaming.sinks.finish` raises an error.
+    """
+    finish(*land_feeds(streams, workspace))
+    queries = land_feeds(streams, workspace, every) if every else []
+    landed, _ = workspace.latest_edition(live_table(CITY))
+    timely = only_timely(observe(workspace.spark.readStream.schema(REPORT_SCHEMA).parquet(landed)))
+
+    def start(table: str) -> StreamingQuery:
+        if table == WINDOW_COUNTS_TABLE:
+            return count_windows(timely, workspace, table, every, slack_s)
+        options = {}
+        if table == PAIRS_TABLE:
+            arrived = only_timely(observe(workspace.load(live_table(CITY))))
+            options["crowded"] = pair_layout(workspace, table, arrived)
+        rows = live_rows(table, timely, slack_s, **options)
+        return append_to_table(rows, workspace, table, every)
+
+    return queries + list(map(start, tables))

@@ -4,7 +4,6 @@
 ``"30 seconds"``. Without it, a stream works through what has arrived so far and then stops.
 """
 
-import logging
 import threading
 from collections.abc import Callable
 
@@ -12,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bunchwatch.session import default_settings, is_local
+from bunchwatch.sources.files import FileSystem
 from bunchwatch.sources.workspace import Workspace
 
-_LOG = logging.getLogger(__name__)
-
 STREAM_SETTINGS = {
     # Merges a vehicle's reports into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -32,6 +30,16 @@ _POLL_S = 5
 _START_LOCK = threading.Lock()
 
 
+class LateRowsError(RuntimeError):
+    """Rows came so far out of order that a table with state can no longer answer for them."""
+
+    def __init__(self, batch_id: int):
+        super().__init__(
+            f"Batch {batch_id} brought rows from beyond the slack. They are in the landed table:"
+            " drop the derived tables and follow the feed again, with a greater slack"
+        )
+
+
 def append_to_table(
     stream: DataFrame, workspace: Workspace, name: str, every: str | None = None
 ) -> StreamingQuery:
@@ -42,7 +50,35 @@ def append_to_table(
     """
     folder = workspace.append_folder(name, stream.schema)
     writer = stream.writeStream.format("parquet").option("path", folder)
-    return _start(writer, workspace, name, every)
+    return _start(writer, workspace, workspace.checkpoint_folder(name), every)
+
+
+def try_out(stream: DataFrame, workspace: Workspace, name: str) -> DataFrame:
+    """The rows that the stream would append to a table next. Table and checkpoint stay as they are.
+
+    It runs on a copy of the checkpoint, which holds only the recent state.
+    """
+    checkpoint, folder = workspace.scratch_folder(), workspace.scratch_folder()
+    files = FileSystem(workspace.spark, workspace.location)
+    files.copy(workspace.checkpoint_folder(name), checkpoint)
+    files.make_folder(folder)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: batch.write.parquet(folder, "append"))
+    finish(_start(writer, workspace, checkpoint, None))
+    files.remove(checkpoint)
+    return workspace.spark.read.schema(stream.schema).parquet(folder)
+
+
+def for_each_batch(
+    stream: DataFrame,
+    workspace: Workspace,
+    name: str,
+    write_batch: Callable[[DataFrame, int], None],
+    output_mode: str = "append",
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep a table with ``write_batch(batch, number)``. After a stop, a batch can come again."""
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+    return _start(writer, workspace, workspace.checkpoint_folder(name), every)
 
 
 def rewrite_table(
@@ -63,42 +99,37 @@ def rewrite_table(
         workspace.discard_superseded(name)
 
     workspace.attach(name)
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
-    return _start(writer, workspace, name, every)
+    return for_each_batch(stream, workspace, name, write_batch, output_mode, every)
 
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error.
 
-    Meanwhile, a warning is logged for each batch in which a watermark has dropped rows.
+    A stream that is sent rows from behind its watermark fails with :class:`LateRowsError`.
     """
     running = list(queries)
-    reported = {query.runId: -1 for query in queries}
     try:
         while running:
             for query in list(running):
                 if query.awaitTermination(_POLL_S):
                     running.remove(query)
-                for batch, rows in dropped_rows(query).items():
-                    if batch > reported[query.runId]:
-                        reported[query.runId] = batch
-                        _LOG.warning("Batch %d of %s dropped %d late rows", batch, query.id, rows)
+                _refuse_late_rows(query)
     finally:
         for query in running:
             query.stop()
 
 
-def dropped_rows(query: StreamingQuery) -> dict[int, int]:
-    """The rows that came too late for the watermark, for each recent batch that had any."""
-    dropped = {
-        batch.batchId: sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-        for batch in query.recentProgress
-    }
-    return {batch: rows for batch, rows in dropped.items() if rows}
+def _refuse_late_rows(query: StreamingQuery) -> None:
+    for batch in query.recentProgress:
+        # Spark counts no row that is late for a closed session but opens a new one.
+        earliest, watermark = (batch.eventTime.get(key, "") for key in ("min", "watermark"))
+        behind = earliest and (len(earliest), earliest) < (len(watermark), watermark)
+        if behind or any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+            raise LateRowsError(batch.batchId)
 
 
 def _start(
-    writer: DataStreamWriter, workspace: Workspace, name: str, every: str | None
+    writer: DataStreamWriter, workspace: Workspace, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     spark = workspace.spark
     settings = dict(STREAM_SETTINGS)
@@ -107,4 +138,4 @@ def _start(
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _START_LOCK, default_settings(spark, settings):
-        return writer.option("checkpointLocation", workspace.checkpoint_folder(name)).start()
+        return writer.option("checkpointLocation", checkpoint).start()

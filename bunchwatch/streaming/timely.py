@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import SECOND, WEEK, micros_between
 from bunchwatch.transit.observations import having, observe_records
+from bunchwatch.transit.pairs import PAIRING_FIELDS
 
 MAX_LAG_S = 600
 
 # How far the stream itself may stray from the order of arrival, as between topic partitions.
-DELIVERY_SLACK_S = 60
+DELIVERY_SLACK_S = 180
 
 # Spark starts every watermark at 1970 and drops what is not later. So the watermarked column is
 # the observed time moved forward, by whole weeks, until even the year 0 comes after that.
@@ -17,22 +18,30 @@ CLOCK = "clock"
 _CLOCK_LEAD = 103_000 * WEEK
 
 
-def timely_observations(
-    records: DataFrame, max_lag_s: int = MAX_LAG_S, slack_s: int = DELIVERY_SLACK_S
-) -> DataFrame:
-    """Observations received 0 to ``max_lag_s`` seconds after being made, watermarked on ``CLOCK``.
+def only_timely(observations: DataFrame) -> DataFrame:
+    """The fields that streams use, of observations received 0 to ``MAX_LAG_S`` after being made.
 
-    Whether a report counts is decided by its own two times, not by the batch it happens to be
-    in. The watermark trails by more than that lag, so it drops nothing further, and a vehicle
-    whose clock runs ahead cannot move it.
+    Whether a report counts is decided by its own two times, not by the batch it happens to be in.
     """
     lag = micros_between("observed_at", "received_at")
-    return (
-        having(observe_records(records), "observed_at")
-        .where(lag.between(0, max_lag_s * SECOND))
-        .withColumn(CLOCK, F.timestamp_micros(F.unix_micros("observed_at") + _CLOCK_LEAD))
-        .withWatermark(CLOCK, f"{max_lag_s + slack_s + 1} seconds")
-    )
+    timely = having(observations, "observed_at").where(lag.between(0, MAX_LAG_S * SECOND))
+    return timely.select("record_id", "received_at", "bus_registr_num", "delay", *PAIRING_FIELDS)
+
+
+def timely_records(records: DataFrame) -> DataFrame:
+    """:func:`only_timely` for raw records."""
+    return only_timely(observe_records(records))
+
+
+def on_the_clock(timely: DataFrame, slack_s: int = DELIVERY_SLACK_S) -> DataFrame:
+    """Timely observations, watermarked on ``CLOCK``.
+
+    The watermark trails by the lag and the slack, so it drops nothing that is delivered within the
+    slack, and a vehicle whose clock runs ahead cannot move it.
+    """
+    clock = F.timestamp_micros(F.unix_micros("observed_at") + _CLOCK_LEAD)
+    delay = f"{MAX_LAG_S + slack_s + 1} seconds"
+    return timely.withColumn(CLOCK, clock).withWatermark(CLOCK, delay)
 
 
 def time_window(length_s: int, slide_s: int) -> Column:

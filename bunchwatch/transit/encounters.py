@@ -13,6 +13,9 @@ from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S, pair_timeline
 
 INCIDENT_BREAK_S = 600
 
+# Leaders meet the vehicles around them in steps of this share of the gap.
+_STEPS_PER_GAP = 2
+
 _COUPLE = [*LINE_STOP, "vehicle_low", "vehicle_high"]
 
 
@@ -52,6 +55,24 @@ def find_incidents(
     )
 
 
+def vehicles_around(timeline: DataFrame, reach: int) -> DataFrame:
+    """Each ``leader`` instant of a stored timeline with each ``follower`` that may be in reach.
+
+    A short step of the clock is part of the join key, so few rows are made in vain.
+    """
+    step, at, cell = (reach + 1) // _STEPS_PER_GAP, F.col("at"), [*LINE_STOP, "slot"]
+    standing = timeline.where("leaders > 0").select(
+        *cell, floor_to(at, step).alias("step"), at, F.expr("bus_registr_num AS leader"), "leaders"
+    )
+    steps = F.sequence(floor_to(at - reach, step), at + reach, F.lit(step).cast("long"))
+    around = (
+        timeline.where("followers > 0")
+        .select(*cell, F.explode(steps).alias("step"), F.expr("bus_registr_num AS follower"))
+        .distinct()
+    )
+    return tiled_join(standing, materialize(around), [*cell, "step"]).drop("step")
+
+
 def _pairs_by_couple(observations: DataFrame, max_gap_s: int) -> DataFrame:
     """For each leader instant and each other vehicle: their ``pairs`` and the ``closest`` gap.
 
@@ -61,21 +82,10 @@ def _pairs_by_couple(observations: DataFrame, max_gap_s: int) -> DataFrame:
     reach = gap_reach(max_gap_s)
     known = observations.where("bus_registr_num IS NOT NULL")
     timeline = materialize(pair_timeline(known, max_gap_s, both=["bus_registr_num"]))
-    cell = [*LINE_STOP, "slot"]
-    standing = timeline.where("leaders > 0").selectExpr(
-        *cell, "at", "bus_registr_num AS leader", "leaders"
-    )
     approaching = timeline.where("followers > 0").selectExpr(
-        *cell, "at", "bus_registr_num AS follower", "followers", "at AS expected"
-    )
-    around = approaching.groupBy(*cell, "follower").agg(
-        (F.min("at") - reach).alias("since"), (F.max("at") + reach).alias("until")
-    )
-    candidates = (
-        tiled_join(standing, around, cell)
-        .where("leader != follower AND at BETWEEN since AND until")
-        .drop("since", "until")
+        *LINE_STOP, "slot", "at", "bus_registr_num AS follower", "followers", "at AS expected"
     )
+    candidates = vehicles_around(timeline, reach).where("leader != follower")
     keys, at = [*LINE_STOP, "follower"], F.col("at")
     earlier, later = latest_so_far("expected", keys), earliest_from_now("expected", keys)
     closest = F.least(at - earlier, later - at)

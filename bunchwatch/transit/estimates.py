@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunchwatch.functions.instants import floor_to, gap_reach, monday_of, utc_day
+from bunchwatch.functions.instants import gap_reach, monday_of, utc_day
 from bunchwatch.operators.columns import all_known
+from bunchwatch.operators.joins import broadcast_if_small
 from bunchwatch.operators.quantiles import exact_quantiles, histogram, percentile
-from bunchwatch.operators.timeline import sum_within
+from bunchwatch.operators.timeline import in_slots
 from bunchwatch.session import materialize
 from bunchwatch.transit.hotspots import pairs_by_stop
-from bunchwatch.transit.observations import having, is_at_stop
-from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S, count_pairs, pair_timeline
+from bunchwatch.transit.observations import AT_STOP, having, is_at_stop
+from bunchwatch.transit.pairs import LINE_STOP, MAX_GAP_S, pair_timeline, pairs_led
 
 # Sketches have 2 ** 14 registers: at most 16 KB each, for a standard error of 0.8 %.
 SKETCH_BITS = 14
@@ -21,7 +22,8 @@ HEAVY_PERCENT = 1
 HEAVY_TOLERANCE = 0.2
 
 _DELAY_BIN_S = 65_536
-_TICKS_PER_GAP = 8
+_TICKS_PER_GAP = 5
+_SLOT_TICKS = 25
 
 
 def delay_quantiles(observations: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -70,24 +72,37 @@ def weekly_distinct(sketches: DataFrame) -> DataFrame:
 def pair_bounds(observations: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
     """Certain bounds, ``low`` and ``high``, on each stop's pairs, from times rounded to ticks.
 
-    Rounding merges a busy stop's reports before the shuffle, however many there are. Reports
-    whose ticks lie less than the gap apart surely pair, and those exactly that far apart may.
+    Reports whose ticks lie less than the gap apart surely pair, and those exactly that far apart
+    may. One scan tallies the ticks of each line, stop and slot in a single row, however busy the
+    stop is. That row is all that is shuffled, and nothing is sorted.
     """
-    gap = gap_reach(max_gap_s) + 1
-    tick = gap // _TICKS_PER_GAP
-    rounded = observations.withColumns(
-        {
-            name: F.timestamp_micros(floor_to(F.unix_micros(name), tick))
-            for name in ("observed_at", "expected_at")
-        }
-    )
-    reaches = {"low": gap - 1, "high": gap}
+    tick, gap = (gap_reach(max_gap_s) + 1) // _TICKS_PER_GAP, _TICKS_PER_GAP
+    roles = f"""inline(array(
+        if(bus_state = '{AT_STOP}', named_struct(
+            'stop_id', last_stop_id, 'at', unix_micros(observed_at), 'reach', 0L), NULL),
+        named_struct(
+            'stop_id', next_stop_id, 'at', unix_micros(expected_at), 'reach', {gap * tick}L)))"""
+    events = observations.selectExpr("bus_number", roles).where(all_known(*LINE_STOP))
+    # Leaders have the first counters, and followers, who come from beyond the slot too, the rest.
+    counter = f"(at - slot + reach) div {tick} + if(reach = 0, 0, {_SLOT_TICKS}) AS counter"
+    tallies = [F.expr(f"count_if(counter = {n}) AS n{n}") for n in range(2 * (_SLOT_TICKS + gap))]
+
+    def pairs_within(ticks: int) -> str:
+        def near(leader: int) -> str:
+            own = _SLOT_TICKS + gap + leader
+            return " + ".join(f"n{follower}" for follower in range(own - ticks, own + ticks + 1))
+
+        return " + ".join(f"n{leader} * ({near(leader)})" for leader in range(_SLOT_TICKS))
+
     return (
-        pair_timeline(rounded, max_gap_s + 1)
-        .withColumns({name: sum_within("followers", LINE_STOP, reaches[name]) for name in reaches})
-        .where("leaders * high > 0")
+        in_slots(events, _SLOT_TICKS * tick, F.col("reach"), F.col("reach"))
+        .selectExpr(*LINE_STOP, "slot", counter)
+        .groupBy(*LINE_STOP, "slot")
+        .agg(*tallies)
+        .selectExpr("stop_id", f"{pairs_within(gap - 1)} AS low", f"{pairs_within(gap)} AS high")
         .groupBy("stop_id")
-        .agg(*[F.expr(f"sum(leaders * {name}) AS {name}") for name in reaches])
+        .agg(F.sum("low").alias("low"), F.sum("high").alias("high"))
+        .where("high > 0")
     )
 
 
@@ -100,25 +115,30 @@ def heavy_stops(
     """All stops with ``percent`` % of the pairs or more, and none with less than half of that.
 
     ``estimated_pairs`` is within ``tolerance`` of the truth. This is a guarantee, not a
-    likelihood: if :func:`pair_bounds` is too loose to prove it, the pairs are counted exactly.
+    likelihood: the stops for which :func:`pair_bounds` is too loose, and no others, are counted.
     """
-
-    def screen(bounds: DataFrame) -> DataFrame:
-        bounds = materialize(bounds)
-        total = bounds.agg(F.sum("low").alias("low"), F.sum("high").alias("high")).first()
-        low, high = F.col("low").cast("double"), F.col("high").cast("double")
-        estimate = F.shiftright(F.col("low") + F.col("high"), 1)
-        proven = (
-            (200 * low >= percent * float(total.high or 0))
-            & (estimate <= (1 + tolerance) * low)
-            & (estimate >= (1 - tolerance) * high)
-        )
-        return bounds.where(100 * high >= percent * float(total.low or 0)).select(
-            "stop_id", estimate.alias("estimated_pairs"), proven.alias("proven")
-        )
-
-    found = screen(pair_bounds(observations, max_gap_s))
-    if not found.where("NOT proven").isEmpty():
-        exact = pairs_by_stop(count_pairs(observations, max_gap_s))
-        found = screen(exact.selectExpr("*", "collision_count AS low", "collision_count AS high"))
-    return found.drop("proven")
+    low, high = F.col("low").cast("double"), F.col("high").cast("double")
+    estimate = F.shiftright(F.col("low") + F.col("high"), 1)
+
+    def totals() -> list[float]:
+        return [total or 0.0 for total in bounds.agg(F.sum(low), F.sum(high)).first()]
+
+    bounds = materialize(pair_bounds(observations, max_gap_s))
+    least, most = totals()
+    proven = (
+        (200 * low >= percent * most)
+        & (estimate <= (1 + tolerance) * low)
+        & (estimate >= (1 - tolerance) * high)
+    )
+    # An exact count decides a stop once the total is known within a factor of two.
+    blurs_total = F.lit(most > 2 * least) & (high > 2 * low)
+    doubtful = bounds.where((100 * high >= percent * least) & ~proven | blurs_total)
+    if not doubtful.isEmpty():
+        stops = broadcast_if_small(doubtful.select("stop_id"))
+        timeline = pair_timeline(observations, max_gap_s, stops=stops)
+        exact = pairs_by_stop(timeline.withColumn("pairs", pairs_led(LINE_STOP, max_gap_s)))
+        recounted = exact.selectExpr("stop_id", "collision_count AS low", "collision_count AS high")
+        bounds = materialize(bounds.join(stops, "stop_id", "anti").union(recounted))
+        least, _ = totals()
+    heavy = bounds.where(100 * high >= percent * least)
+    return heavy.select("stop_id", estimate.alias("estimated_pairs"))

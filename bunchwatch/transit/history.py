@@ -43,7 +43,7 @@ def upsert_by_day(
     """Keep the first row by ``order`` for each day and ``keys``, rewriting only ``rows``' days."""
     if not workspace.has(name):
         return workspace.save_days(name, best_per_group(rows, ["day", *keys], order))
-    days, touched = _days_of(rows)
+    days, touched = days_of(rows)
     versions = workspace.load(name).where(touched).unionByName(rows)
     return workspace.save_days(name, best_per_group(versions, ["day", *keys], order), days)
 
@@ -70,7 +70,7 @@ def start_counts(workspace: Workspace, snapshot: DataFrame) -> DataFrame:
 
     Its timeline is stored too: that is all that later messages need to know of it.
     """
-    timeline = workspace.save_days(_OLD_TIMELINE, _by_day(pair_timeline(snapshot)))
+    timeline = workspace.save_days(_OLD_TIMELINE, by_day(pair_timeline(snapshot)))
     led = timeline.select("day", "stop_id", pairs_led(LINE_STOP).alias("previous_count"))
     counts = led.selectExpr("*", "0L AS spanning_count", "0L AS new_count")
     return workspace.save_days(COUNTS_TABLE, _summed(counts, "day", "stop_id"))
@@ -84,8 +84,8 @@ def add_to_counts(workspace: Workspace, arrived: DataFrame) -> DataFrame:
     """
     # A timeline reads its input once for each role, and decoding is the costly part.
     arrived = materialize(arrived.select("record_id", *PAIRING_FIELDS))
-    arrivals = materialize(_by_day(pair_timeline(arrived, both=["record_id"])))
-    days, touched = _days_of(arrivals)
+    arrivals = materialize(by_day(pair_timeline(arrived, both=["record_id"])))
+    days, touched = days_of(arrivals)
     new = (
         upsert_by_day(workspace, _NEW_TIMELINE, arrivals, [*_INSTANT[1:], "record_id"], ["leaders"])
         .where(touched)
@@ -127,13 +127,13 @@ def _summed(counts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _by_day(timeline: DataFrame) -> DataFrame:
+def by_day(timeline: DataFrame) -> DataFrame:
     """A slot lies in one day and holds all that its leaders pair with, so each day stands alone."""
     placed = timeline.where(all_known(*LINE_STOP, "slot"))
     return placed.withColumn("day", utc_day(F.timestamp_micros("slot")))
 
 
-def _days_of(rows: DataFrame) -> tuple[list[str], Column]:
+def days_of(rows: DataFrame) -> tuple[list[str], Column]:
     """The distinct days of ``rows``, a list that the calendar bounds, and the filter for them.
 
     Days are fetched as text because a broken clock can lie outside the range of Python's dates.

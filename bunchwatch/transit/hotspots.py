@@ -9,10 +9,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bunchwatch.functions.instants import DAY, gap_reach, monday_of, utc_day
+from bunchwatch.functions.instants import monday_of, utc_day
 from bunchwatch.operators.ranking import rank_rows, top_per_group
 from bunchwatch.session import materialize
-from bunchwatch.transit.pairs import MAX_GAP_S, count_pairs
+from bunchwatch.transit.pairs import LINE_STOP, pairs_led
 from bunchwatch.transit.stops import home_groups
 
 TOP_STOPS = 10
@@ -43,20 +43,11 @@ def top_stops_per(per_stop: DataFrame, key: str, k: int = TOP_STOPS) -> DataFram
     return ranked.select(key, "place", "stop_id", "collision_count")
 
 
-def daily_top_stops(observations: DataFrame, day: dt.date | None = None) -> DataFrame:
-    """The worst stops of each UTC day of the leaders, or of one ``day`` alone.
-
-    For one day, only its leaders and the followers within their reach are shuffled.
-    """
-    leader_day = utc_day("observed_at")
-    if day is None:
-        counted = count_pairs(observations)
-    else:
-        midnight, reach = F.unix_date(F.lit(day)).cast("long") * DAY, gap_reach(MAX_GAP_S)
-        in_reach = F.unix_micros("expected_at").between(midnight - reach, midnight + DAY + reach)
-        counted = count_pairs(observations.where((leader_day == day) | in_reach))
-        counted = counted.where(leader_day == day)
-    return top_stops_per(pairs_by_stop(counted, leader_day.alias("day")), "day")
+def daily_top_stops(timeline: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """The worst stops of each ``day`` of a pair timeline that is divided by day, or of one day."""
+    wanted = timeline if day is None else timeline.where(F.col("day") == day)
+    counted = wanted.withColumn("pairs", pairs_led(LINE_STOP))
+    return top_stops_per(pairs_by_stop(counted, "day"), "day")
 
 
 def name_stops(top: DataFrame, names: DataFrame, keep_unnamed: bool = False) -> DataFrame:

@@ -74,7 +74,8 @@ def list_pairs(
 
     A time slot as wide as the band joins the line and the stop as a key. Reports far apart are
     therefore never compared, and the work stays proportional to the pairs returned.
-    ``exclude_same_vehicle`` drops the pairs whose vehicles are known and equal.
+    ``exclude_same_vehicle`` drops the pairs whose vehicles are known and equal. Both sides are
+    read several times, so they should be stored.
     """
     reach = gap_reach(max_gap_s)
     slot = 2 * (reach + 1)
@@ -102,20 +103,26 @@ def list_pairs(
     )
 
 
+def timeline_slot(max_gap_s: int = MAX_GAP_S) -> int:
+    """The length of a :func:`pair_timeline`'s slots: quarters of an hour, to hold twice the gap."""
+    return _SHORTEST_SLOT * math.ceil(2 * gap_reach(max_gap_s) / _SHORTEST_SLOT)
+
+
 def pair_timeline(
     observations: DataFrame,
     max_gap_s: int = MAX_GAP_S,
     both: Sequence[str] = (),
     leader_only: Sequence[str] = (),
+    stops: DataFrame | None = None,
 ) -> DataFrame:
     """How many ``leaders`` stand, and ``followers`` are expected, at each line, stop and instant.
 
     The result is a slotted timeline. Copies collapse into weights before the shuffle. The
     columns in ``both`` are kept for either role and those in ``leader_only`` for leaders.
-    Leaders without a line, stop or time stay, so that they can be counted as unpaired.
+    Leaders without a line, stop or time stay, so that they can be counted as unpaired. With
+    ``stops``, all other stops are left out before the shuffle.
     """
-    reach = gap_reach(max_gap_s)
-    slot = _SHORTEST_SLOT * math.ceil(2 * reach / _SHORTEST_SLOT)
+    reach, slot = gap_reach(max_gap_s), timeline_slot(max_gap_s)
     standing = observations.where(is_at_stop()).selectExpr(
         "bus_number",
         "last_stop_id AS stop_id",
@@ -131,9 +138,11 @@ def pair_timeline(
         "false AS leads",
         *both,
     )
+    events = standing.withColumn("slot", floor_to(F.col("at"), slot)).unionByName(
+        in_slots(approaching, slot, reach, reach), allowMissingColumns=True
+    )
     return (
-        standing.withColumn("slot", floor_to(F.col("at"), slot))
-        .unionByName(in_slots(approaching, slot, reach, reach), allowMissingColumns=True)
+        (events if stops is None else events.join(stops, "stop_id", "semi"))
         .groupBy(*LINE_STOP, "slot", "at", *both, *leader_only)
         .agg(F.expr("count_if(leads) AS leaders"), F.expr("count_if(NOT leads) AS followers"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.session import side_by_side
-from bunchwatch.sources.workspace import Workspace, register_views
+from bunchwatch.sources.workspace import Workspace
 from bunchwatch.transit.hotspots import name_stops, pairs_by_stop, top_stops
 from bunchwatch.transit.maps import points_at
 from bunchwatch.transit.pairs import followers, leaders, list_pairs
@@ -20,33 +20,49 @@ PAIRS = "collisions"
 STOP_NAMES = "stops_names_table"
 TOP_STOPS = "top_collision_places"
 MAP_POINTS = "df_geo_table"
+HOTSPOT_IDS = "hotspot_ids"
 
 DETECTION_STAGES = (CITY_POSITIONS, LEADERS, FOLLOWERS, PAIRS, STOP_NAMES, TOP_STOPS, MAP_POINTS)
 
 
-def store_named_stops(workspace: Workspace, top: DataFrame, names: DataFrame) -> DataFrame:
+def store_named_stops(
+    workspace: Workspace, top: DataFrame, names: DataFrame, **notes: object
+) -> DataFrame:
     """Store the top stops, then replace that table by its named version.
 
     The view ``hotspot_ids`` lists the ids that remain.
     """
     unnamed = workspace.save(TOP_STOPS, top)
-    named = workspace.save(TOP_STOPS, name_stops(unnamed, names))
-    register_views(hotspot_ids=named.select("stop_id"))
+    named = workspace.save(TOP_STOPS, name_stops(unnamed, names), **notes)
+    workspace.save_view(HOTSPOT_IDS, TOP_STOPS, "stop_id")
     return named
 
 
-def rebuild_stages(workspace: Workspace, reports: DataFrame, names: DataFrame) -> None:
-    """Drop whichever detection stages exist and build all of them from nested city reports."""
+def top_of_pairs(pairs: DataFrame) -> DataFrame:
+    """The top stops of a table of listed pairs."""
+    return top_stops(pairs_by_stop(pairs.withColumn("pairs", F.lit(1))))
+
+
+def map_points(named: DataFrame, positions: DataFrame) -> DataFrame:
+    """The point of every city position whose last stop is one of ``named``."""
+    return points_at(named, with_points(positions).withColumnsRenamed({"bus_x": "x", "bus_y": "y"}))
+
+
+def rebuild_stages(
+    workspace: Workspace, reports: DataFrame, names: DataFrame, **notes: object
+) -> None:
+    """Drop whichever detection stages exist and build all of them from nested city reports.
+
+    The stages that depend on the reports alone are stored with ``notes``.
+    """
     workspace.drop(*DETECTION_STAGES)
-    positions = workspace.save(CITY_POSITIONS, flatten_city(reports))
+    positions = workspace.save(CITY_POSITIONS, flatten_city(reports), **notes)
     leading, following, lookup = side_by_side(
         workspace.spark,
-        lambda: workspace.save(LEADERS, leaders(positions)),
-        lambda: workspace.save(FOLLOWERS, followers(positions)),
+        lambda: workspace.save(LEADERS, leaders(positions), **notes),
+        lambda: workspace.save(FOLLOWERS, followers(positions), **notes),
         lambda: workspace.save(STOP_NAMES, names),
     )
-    pairs = workspace.save(PAIRS, list_pairs(leading, following))
-    top = top_stops(pairs_by_stop(pairs.withColumn("pairs", F.lit(1))))
-    named = store_named_stops(workspace, top, lookup)
-    located = with_points(positions).withColumnsRenamed({"bus_x": "x", "bus_y": "y"})
-    workspace.save(MAP_POINTS, points_at(named, located))
+    pairs = workspace.save(PAIRS, list_pairs(leading, following), **notes)
+    named = store_named_stops(workspace, top_of_pairs(pairs), lookup)
+    workspace.save(MAP_POINTS, map_points(named, positions))

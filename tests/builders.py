@@ -96,6 +96,24 @@ def records(spark: SparkSession, bodies: Iterable[dict | bytes | None]) -> DataF
     return frame(spark, rows, RECORD_SCHEMA)
 
 
+def crowd(spark: SparkSession, size: int, micros_apart: int) -> DataFrame:
+    """At-stop reports of two buses at one stop, each also expected there at its own time."""
+    return spark.range(size).selectExpr(
+        "id AS record_id",
+        "'100' AS bus_number",
+        "'at_stop' AS bus_state",
+        "'A' AS last_stop_id",
+        "'A' AS next_stop_id",
+        "int(id % 2) AS bus_registr_num",
+        "string(id % 2) AS trip_id",
+        "timestamp_seconds(0) AS trip_start",
+        f"timestamp_micros(id * {micros_apart}) AS observed_at",
+        f"timestamp_micros(id * {micros_apart}) AS expected_at",
+        "15D AS x",
+        "49D AS y",
+    )
+
+
 def write_folder(folder: Path, **tables: list[dict]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     folder.mkdir(exist_ok=True)

@@ -1,10 +1,15 @@
 """The command line."""
 
+import shutil
+
 import pytest
 
 from bunchwatch import cli
 from bunchwatch.plans import all_jobs
+from bunchwatch.plans.headways import STOP_HEADWAYS_SQL
 from bunchwatch.plans.hotspots import TOP_HOTSPOTS_SQL
+from bunchwatch.sources.messages import FEEDS, decode_reports
+from bunchwatch.sources.tables import read_records
 from bunchwatch.sources.workspace import Workspace
 from tests.compare import assert_matches_sql
 
@@ -27,3 +32,29 @@ def test_run_fills_the_workspace_and_writes_the_result(spark, sample_dir, tmp_pa
 def test_an_option_that_the_job_would_ignore_is_refused():
     with pytest.raises(SystemExit, match="no use for --day"):
         cli.main(["run", "top_hotspots", "--data", "anywhere", "--day", "2024-04-01"])
+
+
+def test_analyses_run_on_a_snapshot_of_the_landed_feeds(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    data, folder = tmp_path / "data", str(tmp_path / "workspace")
+    shutil.copytree(awkward_dir, data, ignore=shutil.ignore_patterns("*_reports.parquet"))
+    cli.main(["run", "feed_ingest", "--data", str(data), "--workspace", folder])
+    cli.main(["freeze", "--workspace", folder])
+    jobs = {"top_hotspots": TOP_HOTSPOTS_SQL, "stop_headways": STOP_HEADWAYS_SQL}
+    for job in jobs:
+        places = ["--data", str(data), "--snapshots", folder, "--output", str(tmp_path / job)]
+        cli.main(["run", job, *places])
+
+    for feed in FEEDS:
+        decoded = decode_reports(read_records(spark, awkward_dir, feed))
+        decoded.write.parquet(str(data / f"{feed}_reports.parquet"))
+    for job, definition in jobs.items():
+        assert_matches_sql(spark.read.parquet(str(tmp_path / job)), definition, data)
+
+
+def test_dropped_tables_are_listed_for_retention(spark, workspace, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    workspace.save("numbers", spark.range(1))
+    cli.main(["drop", "numbers", "--workspace", workspace.location, "--database", "under_test"])
+    cli.main(["superseded", "--workspace", workspace.location])
+    assert capsys.readouterr().out == f"{workspace.location}/tables/numbers/edition=00000001\n"

@@ -90,6 +90,14 @@ def test_heavy_stops_are_counted_exactly_when_all_gaps_lie_at_the_limit(spark):
     assert estimates.heavy_stops(observe(reports(spark, scene))).collect() == [("in", 50)]
 
 
+def test_only_the_stops_in_doubt_are_counted_exactly(spark):
+    scene = [standing("doubtful", 0), standing("clear", 0)] + [approaching("doubtful", 181)] * 9
+    scene += [approaching("doubtful", 0)] * 5 + [approaching("clear", 0)] * 50
+    scene += [approaching("clear", 181)] * 4
+    found = estimates.heavy_stops(observe(reports(spark, scene)))
+    assert rows_of(found) == [("clear", 52), ("doubtful", 5)]
+
+
 def test_the_point_sample_is_fair_and_repeatable(spark, data_dir):
     located = f"""WITH {sql.TOP}
     SELECT DISTINCT stop_id, record_id, x, y FROM top_stops JOIN city ON last_stop = stop_id

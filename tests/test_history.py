@@ -1,6 +1,7 @@
 """Stored history under repeated, partial and interrupted updates."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from bunchwatch.sources.messages import CITY
 from bunchwatch.sources.tables import read_records
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.transit import history
+from bunchwatch.transit.hotspots import daily_top_stops
 from bunchwatch.transit.observations import observe_records
 from tests.builders import reports, standing
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -69,18 +71,23 @@ def test_overlapping_and_interrupted_additions_equal_a_recount(spark, workspace,
     assert_matches_sql(history.count_totals(counts), HOTSPOT_COUNTS_INCREMENTAL_SQL, awkward_dir)
 
 
-def test_backfilling_a_day_gives_the_same_rows_and_spares_the_others(spark, workspace, awkward_dir):
+def test_backfilling_a_day_reads_and_writes_that_day_alone(spark, workspace, awkward_dir, capsys):
     whole = plans.daily_top_hotspots(spark, awkward_dir, workspace)
     again = plans.daily_top_hotspots(spark, awkward_dir, workspace, dt.date(2024, 4, 1))
     assert_matches_sql(again, DAILY_TOP_HOTSPOTS_SQL, awkward_dir)
     changed = set(whole.inputFiles()) ^ set(again.inputFiles())
     assert changed and all("day=2024-04-01" in file for file in changed)
 
+    assert workspace.superseded("daily_timeline") == []
+    daily_top_stops(workspace.load("daily_timeline"), dt.date(2024, 4, 1)).explain("formatted")
+    assert re.search(r"PartitionFilters: .*day#\d+ = 2024-04-01", capsys.readouterr().out)
+
 
 def test_applying_a_catalog_edition_again_keeps_ids_and_names(spark, workspace, awkward_dir):
     first, second = (plans.stop_names_refresh(spark, awkward_dir, workspace) for _ in range(2))
-    lookup = ["station_id", "stop_name"]
-    assert_same_rows(second.select(lookup), first.select(lookup))
-    assert {row.change for row in second.collect()} == {"unchanged", "retired"}
+    assert_same_rows(second, first)
+    assert {row.change for row in second.collect()} == {"added", "renamed", "retired", "unchanged"}
+    lookup = second.selectExpr("station_id", "stop_name", "change = 'retired'")
+    assert_same_rows(spark.table("under_test.stop_name_lookup"), lookup)
     broken = {row.file_name for row in spark.table("under_test.broken_catalog_files").collect()}
-    assert broken == {"cut.json", "trailing.json", "listed.json", "other.json", "empty.json"}
+    assert broken == {"cut.json", "trailing.json", "listed.json", "empty.json"}

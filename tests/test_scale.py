@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bunchwatch import plans
 from bunchwatch.operators.inversions import count_inversions
 from bunchwatch.transit import encounters, pairs, tracks
+from tests.builders import crowd
 
 LAZY_JOBS = [
     plans.bunching_causes,
@@ -31,24 +32,6 @@ def plan_of(capsys):
     return explain
 
 
-def crowd(spark, size: int, micros_apart: int):
-    """At-stop reports of two buses at one stop, each also expected there at its own time."""
-    return spark.range(size).selectExpr(
-        "id AS record_id",
-        "'100' AS bus_number",
-        "'at_stop' AS bus_state",
-        "'A' AS last_stop_id",
-        "'A' AS next_stop_id",
-        "int(id % 2) AS bus_registr_num",
-        "string(id % 2) AS trip_id",
-        "timestamp_seconds(0) AS trip_start",
-        f"timestamp_micros(id * {micros_apart}) AS observed_at",
-        f"timestamp_micros(id * {micros_apart}) AS expected_at",
-        "15D AS x",
-        "49D AS y",
-    )
-
-
 @pytest.mark.parametrize("job", LAZY_JOBS)
 def test_no_python_no_product_and_no_single_task(spark, sample_dir, plan_of, job):
     unwanted = "Python|Pandas|Cartesian|NestedLoop|SinglePartition"

@@ -4,22 +4,26 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from bunchwatch.plans import feeds, live, report
+from bunchwatch.session import side_by_side
 from bunchwatch.sources.messages import CITY, FEEDS, RECORD_SCHEMA
 from bunchwatch.sources.tables import read_records
 from bunchwatch.sources.workspace import Workspace
 from bunchwatch.streaming import detection, fleet, landing
-from bunchwatch.streaming.replay import replay_into_table, replay_slices
+from bunchwatch.streaming.replay import replay_into_table, timely_slices
 from bunchwatch.streaming.service import LIVE_TABLES, follow_feeds, live_rows
-from bunchwatch.streaming.sinks import append_to_table, finish
+from bunchwatch.streaming.sinks import LateRowsError, append_to_table, finish
+from bunchwatch.streaming.timely import timely_records
+from bunchwatch.streaming.window_counts import count_windows
 from bunchwatch.transit.hotspots import pairs_by_stop, top_stops_per
 from bunchwatch.transit.observations import observe, observe_records
-from tests.builders import approaching, at, frame, record, reports, standing
-from tests.compare import assert_matches_sql
+from tests.builders import approaching, at, crowd, frame, record, reports, standing, write_folder
+from tests.compare import assert_matches_sql, rows_of
 
 DEFINITIONS = {
     "live_pairs": live.STREAM_BUNCHING_PAIRS_SQL,
@@ -58,17 +62,23 @@ def resumed_tables(spark, awkward_dir, tmp_path_factory):
     """Each live table, from a replay in five slices that fails in mid-batch and is begun again."""
     location = str(tmp_path_factory.mktemp("resumed"))
     records = read_records(spark, awkward_dir, CITY)
-    fatal = records.orderBy("received_at").offset(900).first().record_id
+    arrivals = records.select(F.unix_micros("received_at").alias("at"))
+    fatal = arrivals.sort("at").offset(900).first().at
+    assert len(timely_slices(records, Workspace(spark, location), 350).streams()) == 5
 
     def run(table):
-        def failing(stream):
-            value = F.expr(f"if(record_id = {fatal}, raise_error('executor lost'), value)")
-            return live_rows(table, stream.withColumn("value", value))
+        def replay(condition):
+            slices = timely_slices(records, Workspace(spark, location), 350)
+            if table != "window_pair_counts":
+                job = partial(live_rows, table)
+                return replay_into_table(slices, lambda rows: job(rows.where(condition)), table)
+            for stream in slices.streams():
+                finish(count_windows(stream.where(condition), slices.workspace))
+            return slices.workspace.load(table)
 
         with pytest.raises(StreamingQueryException, match="executor lost"):
-            replay_into_table(records, failing, Workspace(spark, location), table, 350)
-        job = partial(live_rows, table)
-        return replay_into_table(records, job, Workspace(spark, location), table, 350)
+            replay(f"if(unix_micros(received_at) >= {fatal}, raise_error('executor lost'), true)")
+        return replay("true")
 
     with ThreadPoolExecutor(len(LIVE_TABLES)) as pool:
         return {table: pool.submit(run, table) for table in LIVE_TABLES}
@@ -84,10 +94,10 @@ def test_slices_and_a_failure_change_nothing(resumed_tables, awkward_dir, table)
 
 def test_tiling_crowded_stops_changes_no_pair(spark, workspace, awkward_dir):
     records = read_records(spark, awkward_dir, CITY)
-    crowded = workspace.save("crowded", detection.crowded_stops(records, probed=1.0, tile_rows=4))
+    crowded = workspace.save("crowded", detection.crowded_stops(timely_records(records), 2))
     assert not crowded.where("left_stripes > 1 AND right_stripes > 1").isEmpty()
     job = partial(live_rows, "live_pairs", crowded=crowded)
-    pairs = replay_into_table(records, job, workspace, "pairs", slice_records=1000)
+    pairs = replay_into_table(timely_slices(records, workspace, 1000), job, "pairs", False)
     assert_matches_sql(pairs, live.STREAM_BUNCHING_PAIRS_SQL, awkward_dir)
 
 
@@ -150,17 +160,96 @@ def test_a_late_report_joins_two_sessions(workspace, inboxes):
     for arrivals in [[(0, 0), (600, 600)], [(300, 900)], [(5000, 5000)]]:
         batch = [record(seen, at(received), standing("A", seen)) for seen, received in arrivals]
         inboxes[CITY].deliver(*batch)
-        rows = live_rows("vehicle_sessions", inboxes[CITY].stream)
+        rows = live_rows("vehicle_sessions", timely_records(inboxes[CITY].stream))
         finish(append_to_table(rows, workspace, "sessions"))
     assert [row.reports for row in workspace.load("sessions").collect()] == [3]
 
 
-def test_a_stream_that_is_far_out_of_order_is_reported(workspace, inboxes, caplog):
-    for seconds in (5000, 0):
-        inboxes[CITY].deliver(record(seconds, at(seconds), standing("A", seconds)))
-        rows = live_rows("deduplicated_reports", inboxes[CITY].stream)
-        finish(append_to_table(rows, workspace, "kept"))
-    assert caplog.text.count("dropped 1 late rows") == 1
+def test_disorder_is_absorbed_or_refused_and_can_be_repaired(workspace, inboxes, streams):
+    def follow(*arrivals):
+        rows = [record(seen, at(received), standing("A", seen)) for seen, received in arrivals]
+        inboxes[CITY].deliver(*rows)
+        finish(*follow_feeds(streams, workspace, ["deduplicated_reports"]))
+        return [row[0] for row in rows_of(workspace.load("deduplicated_reports"))]
+
+    follow((700, 700))
+    assert follow((0, 580), (5000, 5000)) == [0, 700]
+    with pytest.raises(LateRowsError):
+        follow((1000, 1000))
+    workspace.drop("deduplicated_reports")
+    assert follow() == [0, 700, 1000]
+
+
+def test_window_counts_show_at_once_and_become_final(spark, workspace, inboxes, monkeypatch):
+    def deliver(number, received, body):
+        inboxes[CITY].deliver(record(number, at(received), body))
+        finish(count_windows(timely_records(inboxes[CITY].stream), workspace))
+        return rows_of(spark.table("under_test.window_pair_counts").select("pairs", "final"))
+
+    assert deliver(1, 0, standing("A", 0)) == []
+    assert deliver(2, 10, approaching("A", 60)) == [(1, False)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(workspace, "save_days", None)
+        deliver(3, 20, approaching("A", 70))
+    assert deliver(4, 10_000, standing("B", 10_000)) == [(2, True)]
+    assert deliver(5, 10_001, standing("B", 10_001)) == [(2, True)]
+    assert workspace.load("window_pair_counts_timeline").where("stop_id = 'A'").isEmpty()
+    with pytest.raises(StreamingQueryException, match="beyond the slack"):
+        deliver(6, 30, standing("A", 30))
+
+
+def test_a_million_instants_in_one_window_are_counted(spark, workspace, tmp_path):
+    size = 1_000_000
+    crowd(spark, size, 100).write.parquet(str(tmp_path / "crowd"))
+    stream = spark.readStream.schema(crowd(spark, 0, 0).schema).parquet(str(tmp_path / "crowd"))
+    finish(count_windows(stream, workspace))
+    assert workspace.load("window_pair_counts").select("pairs").collect() == [(size**2,)]
+
+
+def test_alerts_at_a_busy_stop_are_linked_across_all_groups(spark):
+    calls = crowd(spark, 300_000, 0).withColumns(
+        {
+            "observed_at": F.expr("timestamp_micros(greatest(record_id - 100000, 0) * 1000)"),
+            "bus_registr_num": F.expr("int(record_id div 7)"),
+            "record_id": F.expr("record_id * 5000"),
+        }
+    )
+    found = live_rows("headway_alerts", calls).selectExpr(
+        "count(*)", "every(record_id % 35000 = 0 AND ahead_registr_num = bus_registr_num - 1)"
+    )
+    assert found.first() == (300_000 // 7, True)
+
+
+def test_following_tiles_the_stops_that_the_backlog_shows_crowded(workspace, inboxes, streams):
+    scene = [standing("A", 0)] * 4100 + [approaching("A", 60)]
+    inboxes[CITY].deliver(*[record(number, at(5), body) for number, body in enumerate(scene)])
+    finish(*follow_feeds(streams, workspace, ["live_pairs"]))
+    assert workspace.load("live_pairs_layout").collect() == [("100", "A", 3, 1)]
+    assert workspace.load("live_pairs").count() == 4100
+
+
+def test_a_live_stream_after_a_replay_loses_nothing(spark, workspace, inboxes, streams, tmp_path):
+    rows = [record(seen, at(seen), standing("A", seen)) for seen in (0, 10, 5000)]
+    live.stream_report_dedup(spark, write_folder(tmp_path / "data", city_feed=rows), workspace)
+    inboxes[CITY].deliver(*rows)
+    finish(*follow_feeds(streams, workspace, ["deduplicated_reports"]))
+    assert workspace.load("deduplicated_reports").count() == 2
+
+
+def test_a_grown_recording_resumes_like_a_fresh_run(spark, workspace, awkward_dir, tmp_path):
+    whole = pq.read_table(f"{awkward_dir}/city_feed.parquet").to_pylist()
+    whole.sort(key=lambda row: (row["received_at"], row["record_id"]))
+    begun = write_folder(tmp_path / "begun", city_feed=whole[:800])
+    jobs = {
+        live.stream_bunching_pairs: live.STREAM_BUNCHING_PAIRS_SQL,
+        live.stream_hotspot_windows: live.STREAM_HOTSPOT_WINDOWS_SQL,
+        live.stream_vehicle_sessions: live.STREAM_VEHICLE_SESSIONS_SQL,
+    }
+    for data_dir in (begun, awkward_dir):
+        timely_slices(read_records(spark, data_dir, CITY), workspace)
+        results = side_by_side(spark, *[partial(job, spark, data_dir, workspace) for job in jobs])
+    for result, definition in zip(results, jobs.values(), strict=True):
+        assert_matches_sql(result, definition, awkward_dir)
 
 
 def test_vehicle_state_keeps_the_newest_across_restarts(spark, workspace, inboxes):
@@ -180,9 +269,10 @@ def test_vehicle_state_keeps_the_newest_across_restarts(spark, workspace, inboxe
 
 def test_a_replay_does_not_resume_on_another_recording(spark, workspace, awkward_dir):
     records = read_records(spark, awkward_dir, CITY)
-    list(replay_slices(records.limit(5), workspace, "slices", cuts=[]))
+    timely_slices(records, workspace)
+    altered = F.expr("binary(replace(string(value), 'at_stop', 'on_stop'))")
     with pytest.raises(ValueError, match="another recording"):
-        list(replay_slices(records, workspace, "slices", cuts=[]))
+        timely_slices(records.withColumn("value", altered), workspace)
 
 
 def test_a_snapshot_job_can_be_run_again_beside_the_landed_feeds(spark, workspace, awkward_dir):
@@ -204,4 +294,4 @@ def test_the_whole_report_can_be_run_again_on_a_half_built_catalog(spark, worksp
         assert landed == read_records(spark, awkward_dir, feed).count()
     points = sum(row.map_points for row in again.collect())
     assert spark.table("under_test.df_geo_table").count() == points
-    assert sorted(spark.table("hotspot_ids").collect()) == sorted(again.select("stop_id").collect())
+    assert rows_of(spark.table("under_test.hotspot_ids")) == rows_of(again.select("stop_id"))
