@@ -21,7 +21,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from bunchwatch.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel, parse_model
+from bunchwatch.llm.piece_model import (
+    BYTE,
+    CONTROL,
+    NORMAL,
+    SPACE_MARK,
+    UNKNOWN,
+    PieceModel,
+    parse_model,
+)
 from bunchwatch.llm.ragged import Ragged, mix
 from bunchwatch.llm.tokens import ID_TYPE, SegmentEncoder
 
@@ -64,14 +72,26 @@ class PieceTransducer:
         known = (ids.values >= 0) & (ids.values < len(self._normal))
         unknown = self._model.kinds.index(UNKNOWN)
         ids = Ragged(np.where(known, ids.values, unknown).astype(np.int64), ids.offsets)
-        ids = ids.where(self._surfaces.sizes[ids.values] > 0)
+        sizes = self._surfaces.sizes[ids.values]
         spelled = Ragged.of_bytes(self._surfaces.to_binary().take(ids.values))
-        texts = Ragged(spelled.values, spelled.offsets[ids.offsets]).to_binary().to_pylist()
-        if self._model.dummy_prefix or self._model.squeeze_spaces:
-            starts_word = np.append(self._normal[ids.values], False)[ids.offsets[:-1]]
-            for row in np.flatnonzero(starts_word):
-                texts[row] = texts[row].removeprefix(b" ")
-        return list(map(_text, texts))
+        rows = spelled.offsets[ids.offsets]
+        starts = rows[:-1] + np.fromiter(map(self._prefix_bytes, ids.rows()), np.int64)
+        # A control piece writes nothing, but no character reaches across it.
+        bounds = np.unique(np.concatenate([rows, starts, spelled.offsets[:-1][sizes == 0]]))
+        runs = list(map(_text, Ragged(spelled.values, bounds).to_binary().to_pylist()))
+        first, end = np.searchsorted(bounds, [starts, rows[1:]])
+        return ["".join(runs[slice(*span)]) for span in zip(first, end, strict=True)]
+
+    def _prefix_bytes(self, ids: np.ndarray) -> int:
+        """How many spaces at the start of a row are the normaliser's and not the text's."""
+        spaces = 0
+        for piece in ids if self._model.dummy_prefix or self._model.squeeze_spaces else ():
+            spelling = self._model.pieces[piece]
+            spaces += self._normal[piece] and spelling.startswith(SPACE_MARK)
+            squeezed = self._model.squeeze_spaces and spelling == SPACE_MARK
+            if self._model.kinds[piece] != CONTROL and not squeezed:
+                break
+        return spaces
 
     def _shortest_paths(self, segments: pa.Array) -> Ragged:
         """Viterbi's algorithm over the composition of each segment with lexicon and grammar.
