@@ -63,7 +63,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each reads the Parquet table of the one before."""
+    """Apply all stages to the folder's documents. Each rereads the table of the one before."""
     docs = jobs.read_table(spark, sf_dir, "documents")
     *cleaning, (_, pack) = STAGES
     for _, stage in cleaning:
