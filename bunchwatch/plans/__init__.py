@@ -25,8 +25,11 @@ from bunchwatch.plans.fleet import (
     expected_departure_error,
     line_punctuality,
     run_summaries,
+    run_trajectories,
+    unreported_stop_passages,
     vehicle_close_approaches,
     vehicle_track_faults,
+    vehicle_turnarounds,
 )
 from bunchwatch.plans.headways import (
     bunching_causes,
@@ -173,6 +176,7 @@ __all__ = [
     "report_history_merge",
     "route_shape_inference",
     "run_summaries",
+    "run_trajectories",
     "scheduled_dwell",
     "segment_delay_gain",
     "shared_stop_count",
@@ -195,8 +199,10 @@ __all__ = [
     "stream_vehicle_state_upsert",
     "top_hotspots",
     "unnamed_stop_audit",
+    "unreported_stop_passages",
     "vehicle_close_approaches",
     "vehicle_track_faults",
+    "vehicle_turnarounds",
 ]
 
 

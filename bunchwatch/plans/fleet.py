@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bunchwatch.plans import sql_parts as sql
 from bunchwatch.plans.inputs import all_observations, city_observations
 from bunchwatch.sources.tables import DataDir
-from bunchwatch.transit import punctuality, tracks
+from bunchwatch.transit import punctuality, runs, tracks
 
 
 def line_punctuality(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -33,6 +33,21 @@ def vehicle_track_faults(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return tracks.track_faults(city_observations(spark, data_dir))
 
 
+def unreported_stop_passages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Estimate when buses passed stops without reporting there, and whether they were bunched."""
+    return runs.infer_passages(city_observations(spark, data_dir))
+
+
+def run_trajectories(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Put every run on one 30-second clock, for time-distance diagrams and a replay on the map."""
+    return runs.resample_runs(all_observations(spark, data_dir))
+
+
+def vehicle_turnarounds(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Chain each bus's runs, to show where the layover fails to absorb its delay."""
+    return runs.find_turnarounds(all_observations(spark, data_dir))
+
+
 LINE_PUNCTUALITY_SQL = f"""WITH {sql.SNAPSHOTS},
 records AS (
   SELECT DISTINCT feed, record_id, coalesce(agency, 'unknown') AS agency,
@@ -95,3 +110,64 @@ SELECT vehicle AS bus_registr_num, count(*) AS reports,
   count(*) FILTER (observed - earlier.observed > 300000000
     AND trip_id = earlier.trip_id AND started = earlier.started) AS silences
 FROM steps GROUP BY 1"""
+
+UNREPORTED_STOP_PASSAGES_SQL = f"""WITH {sql.CITY},
+named AS (
+  SELECT line, trip_id, started, last_stop AS stop_id, last_sequence AS stop_sequence, observed,
+    if(state = 'at_stop', 'at', 'after') AS role FROM city
+  UNION ALL SELECT line, trip_id, started, next_stop, next_sequence, observed, 'before' FROM city),
+calls AS (
+  SELECT line, trip_id, started, stop_id, stop_sequence,
+    min(observed) FILTER (role = 'at') AS reported,
+    max(observed) FILTER (role = 'before') AS earlier,
+    min(observed) FILTER (role <> 'before') AS later,
+    coalesce(reported, CASE WHEN later - earlier BETWEEN 0 AND 600000000
+      THEN (earlier + later - ((earlier + later) % 2000 + 2000) % 2000) // 2 END) AS passed
+  FROM named WHERE COLUMNS(*) IS NOT NULL GROUP BY 1, 2, 3, 4, 5)
+SELECT a.line AS bus_number, a.trip_id, make_timestamp(a.started) AS trip_start, a.stop_id,
+  a.stop_sequence, make_timestamp(a.passed) AS passed_at,
+  min(abs(a.passed - b.passed)) / 1e6 AS nearest_gap_s,
+  coalesce(nearest_gap_s < 181, false) AS bunched
+FROM calls AS a LEFT JOIN calls AS b ON a.line = b.line AND a.stop_id = b.stop_id
+  AND (a.trip_id <> b.trip_id OR a.started <> b.started)
+WHERE a.reported IS NULL AND a.passed IS NOT NULL GROUP BY 1, 2, 3, 4, 5, 6"""
+
+RUN_TRAJECTORIES_SQL = f"""WITH {sql.SNAPSHOTS},
+points AS (
+  FROM snapshots
+  WHERE trip_id IS NOT NULL AND started IS NOT NULL AND observed IS NOT NULL
+    AND abs(x) <= 180 AND abs(y) <= 90 AND NOT (x = 0 AND y = 0)
+  QUALIFY row_number() OVER (
+    PARTITION BY feed, trip_id, started, observed ORDER BY record_id DESC) = 1),
+steps AS (
+  SELECT *, lead(points) OVER (PARTITION BY feed, trip_id, started ORDER BY observed) AS later
+  FROM points),
+ticks AS (
+  SELECT *, (observed // 30000000 + n) * 30000000 AS tick,
+    (tick - observed) / (later.observed - observed) AS share
+  FROM (SELECT *, unnest(range(11)) AS n FROM steps))
+SELECT feed, trip_id, make_timestamp(started) AS trip_start, make_timestamp(tick) AS tick_at,
+  line AS bus_number,
+  if(tick = observed, x, x + share * (later.x - x)) AS x,
+  if(tick = observed, y, y + share * (later.y - y)) AS y,
+  if(tick = observed, km, km + share * (later.km - km)) AS distance_km, delay
+FROM ticks WHERE tick = observed
+  OR (tick > observed AND tick < later.observed AND later.observed - observed <= 300000000)"""
+
+VEHICLE_TURNAROUNDS_SQL = f"""WITH {sql.SNAPSHOTS},
+runs AS (
+  SELECT feed, vehicle, trip_id, started,
+    first(snapshots ORDER BY last_sequence, observed DESC, record_id DESC) AS opening,
+    first(snapshots ORDER BY last_sequence DESC, observed, record_id DESC) AS closing
+  FROM snapshots
+  WHERE state = 'at_stop' AND vehicle IS NOT NULL AND trip_id IS NOT NULL AND started IS NOT NULL
+    AND last_stop IS NOT NULL AND last_sequence IS NOT NULL AND observed IS NOT NULL
+  GROUP BY 1, 2, 3, 4),
+chained AS (
+  SELECT *, lag(closing) OVER (PARTITION BY feed, vehicle ORDER BY started, trip_id) AS earlier
+  FROM runs)
+SELECT feed, vehicle AS bus_registr_num, trip_id, make_timestamp(started) AS trip_start,
+  earlier.trip_id AS previous_trip_id, opening.line AS bus_number, opening.last_stop AS stop_id,
+  (opening.observed - earlier.observed) / 1e6 AS layover_s, earlier.delay AS delay_in,
+  opening.delay AS delay_out, coalesce(delay_in > 180 AND delay_out > 180, false) AS carried_over
+FROM chained WHERE opening.observed - earlier.observed BETWEEN 0 AND 3600000000"""

@@ -98,6 +98,7 @@ def _reports(feed: str, source: str, leaf: Callable[[str], str]) -> str:
       {position("next_stop.sequence")} AS next_sequence,
       {position("next_stop.arrival_time")} AS next_arrival_text,
       {position("next_stop.departure_time")} AS next_departure_text,
+      {number(position("shape_dist_traveled"))} AS km,
       {number(leaf("geometry.coordinates[0]"))} AS x,
       {number(leaf("geometry.coordinates[1]"))} AS y
     FROM {source}))"""

@@ -181,6 +181,43 @@ def test_punctuality_adds_up_from_level_to_level(run):
     ]
 
 
+def test_a_passage_is_inferred_and_the_nearest_other_run_may_be_days_away(run):
+    def passing(trip, sequence, seconds, silence):
+        before = {"next_stop_id": "B", "next_sequence": sequence, "bus_state": "on_track"}
+        after = {"last_sequence": sequence, "bus_state": "on_track"}
+        return [visit(trip, "A", seconds, **before), visit(trip, "B", seconds + silence, **after)]
+
+    scene = [*passing("loop", 2, 0, 60), *passing("loop", 9, 100, 0.0031)]
+    scene += [*passing("silent", 2, 0, 601), *passing("close", 2, 3 * DAY + 100, 0)]
+    scene += [visit("reported", "B", 3 * DAY)]
+    assert run(plans.unreported_stop_passages, "passed_at nearest_gap_s bunched", scene) == [
+        (micros(30), 3 * DAY - 30, False),
+        (micros(100.001), 3 * DAY - 100.001, False),
+        (micros(3 * DAY + 100), 100, True),
+    ]
+
+
+def test_a_trajectory_is_linear_between_reports_and_has_gaps_where_they_pause(run):
+    track = [(-15, "1", 5), (45, "4", 7), (360, "9", None)]
+    scene = [visit("t", "A", seen, coordinates=[x, "49"], delay=delay) for seen, x, delay in track]
+    assert run(plans.run_trajectories, "tick_at x delay", scene) == [
+        (micros(0), 1.75, 5),
+        (micros(30), 3.25, 5),
+        (micros(360), 9, None),
+    ]
+
+
+def test_turnarounds_chain_runs_across_midnight(run):
+    scene = []
+    for number, delay in enumerate([0, 200, 300, 100, 0]):
+        start = 36_000 + 3000 * number
+        more = {"trip_start": at(start), "delay": delay}
+        calls = [("A", start - 50), ("A", start), ("B", start + 2000), ("B", start + 2050)]
+        scene += [visit(str(number), stop, seen, **more) for stop, seen in calls]
+    found = run(plans.vehicle_turnarounds, "previous_trip_id trip_id layover_s carried_over", scene)
+    assert found == [(str(n), str(n + 1), 1000, n == 1) for n in range(4)]
+
+
 def test_a_number_in_a_text_leaf_keeps_its_value_but_not_always_its_spelling(spark):
     sent = [b"12", b"12.5", b"12.50", b"0.0005"]
     raw = records(spark, [b'{"properties":{"last_position":{"speed":%b}}}' % n for n in sent])
