@@ -34,13 +34,13 @@ class SpanRule:
     """Which runs of sentences are spans.
 
     A span has ``sentences`` sentences. It takes in more until it has ``min_words`` words, since
-    "Yes. No. Why?" recurs by chance, and fewer will do once they have ``enough_words``. Every
-    sentence begins one such run and ends one, as far as the text allows.
+    stock phrases and one-line footers are no passages, and fewer will do once they have
+    ``enough_words``. Every sentence begins one such run and ends one, as far as the text allows.
     """
 
     sentences: int = 3
-    min_words: int = 12
-    enough_words: int = 16
+    min_words: int = 20
+    enough_words: int = 25
 
     def __post_init__(self):
         if min(self.sentences, self.min_words, self.enough_words) < 1:

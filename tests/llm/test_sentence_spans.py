@@ -50,7 +50,7 @@ def test_sentences_end_at_stops_and_lines_and_lose_nothing():
 @pytest.mark.parametrize("rule", [SpanRule(), SpanRule(3, 1, 10**6)])
 def test_texts_equal_brute_force(spark, rule):
     draw = random.Random(4)
-    stock = [" ".join(words(n, draw.choice([1, 2, 4, 6, 9, 17]))) + "." for n in range(12)]
+    stock = [" ".join(words(n, draw.choice([1, 2, 4, 7, 11, 26]))) + "." for n in range(12)]
     texts = [
         "".join(part + draw.choice([" ", "\n", "  "]) for part in draw.choices(stock, k=size))
         for size in draw.choices(range(12), k=150)
@@ -73,14 +73,14 @@ def test_a_hot_passage_and_a_very_long_text(spark):
 
 
 def test_repeated_rows_missing_ids_and_clashing_columns(spark):
-    text = prose("any", 3)
+    text = prose("any", 4)
     docs = frame(spark, [(1, text), (1, text), (2, text), (None, f"{text} {text}")], DOCS)
     docs = docs.withColumns({"spans": F.lit("mine"), "n_sentences": F.lit("old")})
     assert rows_of(remove_repeated_spans(docs)) == [
-        (1, text, "mine", 3, 0, 0),
-        (1, text, "mine", 3, 0, 0),
-        (2, "", "mine", 3, 3, len(text)),
-        (None, text, "mine", 6, 3, len(text) + 1),
+        (1, text, "mine", 4, 0, 0),
+        (1, text, "mine", 4, 0, 0),
+        (2, "", "mine", 4, 4, len(text)),
+        (None, text, "mine", 8, 4, len(text) + 1),
     ]
 
 
