@@ -14,7 +14,7 @@ composition is built on the fly, for all distinct words of a batch in step.
 """
 
 from collections import deque
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +35,9 @@ from bunchwatch.llm.tokens import ID_TYPE, SegmentEncoder
 
 _VERDICT_BITS = 22
 
+# With this few segments left, a step for all of them costs more than walking each alone.
+_LAST_SEGMENTS = 32
+
 # Sequences that are not UTF-8 decode to one replacement character a byte.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -46,6 +49,7 @@ class PieceTransducer:
         self._model = model
         surfaces = list(map(_surface, model.pieces, model.kinds))
         self._surfaces = Ragged.of_bytes(pa.array(surfaces))
+        self._piece_bytes = self._surfaces.sizes
         kinds = np.array(model.kinds)
         self._normal = kinds == NORMAL
         pieces = {surfaces[piece]: piece for piece in np.flatnonzero(self._normal).tolist()}
@@ -72,7 +76,7 @@ class PieceTransducer:
         known = (ids.values >= 0) & (ids.values < len(self._normal))
         unknown = self._model.kinds.index(UNKNOWN)
         ids = Ragged(np.where(known, ids.values, unknown).astype(np.int64), ids.offsets)
-        sizes = self._surfaces.sizes[ids.values]
+        sizes = self._piece_bytes[ids.values]
         spelled = Ragged.of_bytes(self._surfaces.to_binary().take(ids.values))
         rows = spelled.offsets[ids.offsets]
         starts = rows[:-1] + np.fromiter(map(self._prefix_bytes, ids.rows()), np.int64)
@@ -100,13 +104,14 @@ class PieceTransducer:
         every prefix has a single tokenisation of least weight.
         """
         data, offsets = Ragged.of_bytes(segments)
-        sizes, piece_bytes = np.diff(offsets), self._surfaces.sizes
+        sizes, piece_bytes = np.diff(offsets), self._piece_bytes
         longest_first = np.argsort(-sizes)
         starts, descending = offsets[longest_first], -sizes[longest_first]
         # Distance and last piece of the best path that ends with each byte.
         distance, last = np.zeros(len(data)), np.zeros(len(data), np.int64)
         state = np.zeros(len(sizes), np.int64)
-        for step in range(sizes.max(initial=0)):
+        in_step = sizes[longest_first[_LAST_SEGMENTS:]].max(initial=0)
+        for step in range(in_step):
             place = starts[: np.searchsorted(descending, -step)] + step
             state = self._lexicon.next_state[state[: len(place)], data[place]]
             distance[place] = self._fallback_weight + (distance[place - 1] if step else 0)
@@ -124,6 +129,9 @@ class PieceTransducer:
             best = np.flatnonzero(weight == distance[end])
             # Arcs are listed shortest first, so the longest of equally good ones is written last.
             last[end[best]] = piece[best]
+        for segment, reached in zip(longest_first[:_LAST_SEGMENTS], state, strict=False):
+            own = slice(offsets[segment], offsets[segment + 1])
+            self._walk_on(data[own], distance[own], last[own], in_step, reached)
 
         on_path = np.zeros(len(data), bool)
         place, start = offsets[1:] - 1, offsets[:-1]
@@ -133,6 +141,34 @@ class PieceTransducer:
             place = place - piece_bytes[last[place]]
         return Ragged(last.astype(ID_TYPE), offsets).where(on_path)
 
+    def _walk_on(
+        self, data: np.ndarray, distance: np.ndarray, last: np.ndarray, start: int, state: int
+    ) -> None:
+        """The same search for the rest of one segment, from the byte ``start`` on."""
+
+        @cache
+        def arcs_from(state: int, byte: int) -> tuple[int, list[tuple[int, int, float]]]:
+            state = int(self._lexicon.next_state[state, byte])
+            pieces = self._lexicon.arcs.take(np.array([state])).values
+            columns = (pieces, self._piece_bytes[pieces], self._weights[pieces])
+            return state, list(zip(*(column.tolist() for column in columns), strict=True))
+
+        @cache
+        def allowed(*pair: int) -> bool:
+            return not self._grammar or self._grammar.allows(*np.array(pair)[:, None])[0]
+
+        for place, byte in enumerate(data[start:].tolist(), start):
+            state, arcs = arcs_from(state, byte)
+            best = self._fallback_weight + (distance[place - 1] if place else 0)
+            last[place] = self._fallback[byte]
+            for piece, size, weight in arcs:
+                if size <= place:
+                    fits = allowed(last[place - size], piece)
+                    weight += distance[place - size] if fits else np.inf
+                if weight <= best:
+                    best, last[place] = weight, piece
+            distance[place] = best
+
 
 @lru_cache(maxsize=1)
 def compiled(content: bytes) -> PieceTransducer:

@@ -6,6 +6,7 @@ a task that is run again leaves no partial archive. Of what is read, only segmen
 
 import gzip
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 
@@ -22,6 +23,8 @@ from bunchwatch.operators.joins import broadcast_if_small
 from bunchwatch.session import materialize_as_table
 from bunchwatch.sources.files import FileSystem
 
+_RENAMES_AT_ONCE = 32
+
 _DESCRIPTION = {
     "record_id": "string",
     "record_type": "string",
@@ -85,8 +88,9 @@ def write_warc(
         "maxRecordsPerFile", max(archive_bytes // segment_bytes, 1)
     ).text(folder, compression="none", lineSep="\0")
     files = FileSystem(pages.sparkSession, folder)
-    for path in files.glob(folder, "part-*.txt"):
-        files.rename(path, f"{path.removesuffix('.txt')}.warc.gz")
+    written = files.glob(folder, "part-*.txt")
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(files.rename, written, [f"{path[:-4]}.warc.gz" for path in written]))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

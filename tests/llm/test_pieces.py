@@ -61,7 +61,7 @@ def assert_same_as_library(content, texts):
 
 
 def test_a_public_bpe_model(model_path):
-    runs = [character * size for character in " =a-" for size in range(70)]
+    runs = [character * size for character in " =a-" for size in [*range(70), 100_001]]
     texts = [*ODD_TEXTS[1:], *jumbles(3000), *runs, prose(0, 3000), prose(1, 50, "east")]
     assert_same_as_library(model_path.read_bytes(), texts)
 
