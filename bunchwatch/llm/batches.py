@@ -1,7 +1,7 @@
 """Run a vectorised function over a column, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from bunchwatch.llm.shipping import ship_library
 
 # Working memory is a small multiple of this, or of the longest value if that is longer.
-SLICE_SIZE = 4 * 1024 * 1024
+SLICE_SIZE = 2 * 1024 * 1024
 
 Compute = Callable[[pa.Array], Sequence]
 
@@ -25,13 +25,13 @@ def computed(compute: Compute, schema: str, source: Column | str) -> Column:
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
-    def apply(values: pa.Array) -> pa.Array:
-        parts = []
-        for part in _slices(values):
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in chain.from_iterable(map(_slices, batches)):
             columns = zip(compute(part), fields, strict=True)
             arrays = [pa.array(column, field.type) for column, field in columns]
-            parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(parts)
+            yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # Spark keeps idle workers for later tasks.
+        pa.default_memory_pool().release_unused()
 
     # The function is pure. The mark only keeps Catalyst from copying it into every filter.
     return F.arrow_udf(apply, struct).asNondeterministic()(source)

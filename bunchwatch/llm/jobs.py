@@ -11,7 +11,7 @@ from bunchwatch.llm.language import LanguageModel, fit_language_model, identify_
 from bunchwatch.llm.minhash import CirculantMinHash
 from bunchwatch.llm.near_duplicates import find_near_duplicates
 from bunchwatch.llm.packing import pack_documents
-from bunchwatch.llm.pieces import decode_pieces, encode_pieces
+from bunchwatch.llm.pieces import encode_pieces
 from bunchwatch.llm.quality_model import fit_quality_model, score_quality
 from bunchwatch.llm.sentence_spans import remove_repeated_spans
 from bunchwatch.llm.tokens import tokenizer_file
@@ -98,8 +98,8 @@ def piece_round_trip(
     """Encode every document with SentencePiece, and tell whether decoding gives its text back."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs, model), model).selectExpr(
-        "doc_id", "ids", "bigint(array_size(ids)) AS n_tokens", "decoded <=> text AS lossless"
+    return encode_pieces(docs, model, verify=True).selectExpr(
+        "doc_id", "ids", "bigint(array_size(ids)) AS n_tokens", "lossless"
     )
 
 

@@ -14,22 +14,22 @@ from pyspark.sql import DataFrame
 from bunchwatch.llm.batches import with_computed
 from bunchwatch.llm.piece_model import parse_model
 from bunchwatch.llm.ragged import Ragged
-from bunchwatch.llm.transducer import compiled
+from bunchwatch.llm.transducer import decoder_of, encoder_of
 
 
-def encode_pieces(docs: DataFrame, model_path: str | Path) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str | Path, verify: bool = False) -> DataFrame:
     """Add ``ids``, the pieces of each whole ``text``, in place of any column with that name.
 
-    A null text gives null and an empty one no ids. Every row is encoded on its own.
+    A null text gives null and an empty one no ids. Every row is encoded on its own. With
+    ``verify``, the same task decodes the ids, and ``lossless`` tells if that gave the text back.
     """
     content = _read(model_path)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        ids = compiled(content).encode(texts)
-        lists = Ragged(ids.values.view(np.int32), ids.offsets).to_lists()
-        return [pc.if_else(texts.is_valid(), lists, None) if texts.null_count else lists]
+        ids = _encoded(content, texts)
+        return [ids, pc.equal(_decoded(content, ids), texts).fill_null(True)] if verify else [ids]
 
-    return with_computed(docs, encode, "ids array<int>")
+    return with_computed(docs, encode, "ids array<int>" + (", lossless boolean" if verify else ""))
 
 
 def decode_pieces(rows: DataFrame, model_path: str | Path) -> DataFrame:
@@ -39,12 +39,18 @@ def decode_pieces(rows: DataFrame, model_path: str | Path) -> DataFrame:
     unknown piece, and a byte that is no part of a character gives U+FFFD.
     """
     content = _read(model_path)
+    return with_computed(rows, lambda ids: [_decoded(content, ids)], "decoded string", "ids")
 
-    def decode(ids: pa.Array) -> list[pa.Array]:
-        texts = pa.array(compiled(content).decode(Ragged.of_lists(ids)), pa.string())
-        return [pc.if_else(ids.is_valid(), texts, None)]
 
-    return with_computed(rows, decode, "decoded string", "ids")
+def _encoded(content: bytes, texts: pa.Array) -> pa.Array:
+    ids = encoder_of(content).encode(texts)
+    lists = Ragged(ids.values.view(np.int32), ids.offsets).to_lists()
+    return pc.if_else(texts.is_valid(), lists, None) if texts.null_count else lists
+
+
+def _decoded(content: bytes, ids: pa.Array) -> pa.Array:
+    texts = pa.array(decoder_of(content).decode(Ragged.of_lists(ids)), pa.string())
+    return pc.if_else(ids.is_valid(), texts, None)
 
 
 def _read(model_path: str | Path) -> bytes:

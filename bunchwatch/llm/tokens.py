@@ -15,7 +15,7 @@ from bunchwatch.llm.ragged import Ragged, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_SEGMENTS, _REMEMBERED_BYTES = 800_000, 32
+_REMEMBERED_SEGMENTS, _REMEMBERED_BYTES = 400_000, 32
 _ENCODED_AT_ONCE = 512
 
 # Bytes with which a white-space character can end in UTF-8.

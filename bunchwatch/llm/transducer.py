@@ -42,23 +42,21 @@ _LAST_SEGMENTS = 32
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
-class PieceTransducer:
-    """Encodes and decodes batches of text with one model."""
+class PieceEncoder:
+    """The compiled cascade, from batches of text to ids."""
 
     def __init__(self, model: PieceModel):
-        self._model = model
         surfaces = list(map(_surface, model.pieces, model.kinds))
-        self._surfaces = Ragged.of_bytes(pa.array(surfaces))
-        self._piece_bytes = self._surfaces.sizes
+        self._piece_bytes = np.array(list(map(len, surfaces)))
         kinds = np.array(model.kinds)
-        self._normal = kinds == NORMAL
-        pieces = {surfaces[piece]: piece for piece in np.flatnonzero(self._normal).tolist()}
+        normal = kinds == NORMAL
+        pieces = {surfaces[piece]: piece for piece in np.flatnonzero(normal).tolist()}
         self._fallback = np.array(sorted(np.flatnonzero(kinds == BYTE), key=surfaces.__getitem__))
 
         self._rewrites = _compile_normaliser(model)
         self._lexicon = _Lexicon(pieces)
         self._grammar = _MergeGrammar(model) if model.is_bpe else None
-        self._weights = np.where(self._normal & (not model.is_bpe), -np.array(model.scores), 0)
+        self._weights = np.where(normal & (not model.is_bpe), -np.array(model.scores), 0)
         self._fallback_weight = self._weights.max() + 10
         if self._grammar:
             self._weights[self._grammar.never_formed] = np.inf
@@ -71,32 +69,6 @@ class PieceTransducer:
         data = Ragged.of_bytes(texts)
         return self._segments.encode(data, self._lexicon.sure_cuts(data.values))
 
-    def decode(self, ids: Ragged) -> list[str]:
-        """Run the cascade backwards. An id that the model does not have is the unknown piece."""
-        known = (ids.values >= 0) & (ids.values < len(self._normal))
-        unknown = self._model.kinds.index(UNKNOWN)
-        ids = Ragged(np.where(known, ids.values, unknown).astype(np.int64), ids.offsets)
-        sizes = self._piece_bytes[ids.values]
-        spelled = Ragged.of_bytes(self._surfaces.to_binary().take(ids.values))
-        rows = spelled.offsets[ids.offsets]
-        starts = rows[:-1] + np.fromiter(map(self._prefix_bytes, ids.rows()), np.int64)
-        # A control piece writes nothing, but no character reaches across it.
-        bounds = np.unique(np.concatenate([rows, starts, spelled.offsets[:-1][sizes == 0]]))
-        runs = list(map(_text, Ragged(spelled.values, bounds).to_binary().to_pylist()))
-        first, end = np.searchsorted(bounds, [starts, rows[1:]])
-        return ["".join(runs[slice(*span)]) for span in zip(first, end, strict=True)]
-
-    def _prefix_bytes(self, ids: np.ndarray) -> int:
-        """How many spaces at the start of a row are the normaliser's and not the text's."""
-        spaces = 0
-        for piece in ids if self._model.dummy_prefix or self._model.squeeze_spaces else ():
-            spelling = self._model.pieces[piece]
-            spaces += self._normal[piece] and spelling.startswith(SPACE_MARK)
-            squeezed = self._model.squeeze_spaces and spelling == SPACE_MARK
-            if self._model.kinds[piece] != CONTROL and not squeezed:
-                break
-        return spaces
-
     def _shortest_paths(self, segments: pa.Array) -> Ragged:
         """Viterbi's algorithm over the composition of each segment with lexicon and grammar.
 
@@ -170,10 +142,49 @@ class PieceTransducer:
             distance[place] = best
 
 
+class PieceDecoder:
+    """The inverse of the cascade. Every piece has one spelling, so it needs no search."""
+
+    def __init__(self, model: PieceModel):
+        self._model = model
+        self._surfaces = pa.array(map(_surface, model.pieces, model.kinds), pa.large_binary())
+
+    def decode(self, ids: Ragged) -> list[str]:
+        """The text of each row. An id that the model does not have is the unknown piece."""
+        known = (ids.values >= 0) & (ids.values < len(self._surfaces))
+        unknown = self._model.kinds.index(UNKNOWN)
+        ids = Ragged(np.where(known, ids.values, unknown).astype(np.int64), ids.offsets)
+        spelled = Ragged.of_bytes(self._surfaces.take(ids.values))
+        rows = spelled.offsets[ids.offsets]
+        starts = rows[:-1] + np.fromiter(map(self._prefix_bytes, ids.rows()), np.int64)
+        # A control piece writes nothing, but no character reaches across it.
+        controls = spelled.offsets[:-1][spelled.sizes == 0]
+        bounds = np.unique(np.concatenate([rows, starts, controls]))
+        runs = list(map(_text, Ragged(spelled.values, bounds).to_binary().to_pylist()))
+        first, end = np.searchsorted(bounds, [starts, rows[1:]])
+        return ["".join(runs[slice(*span)]) for span in zip(first, end, strict=True)]
+
+    def _prefix_bytes(self, ids: np.ndarray) -> int:
+        """How many spaces at the start of a row are the normaliser's and not the text's."""
+        spaces = 0
+        for piece in ids if self._model.dummy_prefix or self._model.squeeze_spaces else ():
+            spelling, kind = self._model.pieces[piece], self._model.kinds[piece]
+            spaces += kind == NORMAL and spelling.startswith(SPACE_MARK)
+            squeezed = self._model.squeeze_spaces and spelling == SPACE_MARK
+            if kind != CONTROL and not squeezed:
+                break
+        return spaces
+
+@lru_cache(maxsize=1)
+def encoder_of(content: bytes) -> PieceEncoder:
+    """This process's encoder for the content of a model file."""
+    return PieceEncoder(parse_model(content))
+
+
 @lru_cache(maxsize=1)
-def compiled(content: bytes) -> PieceTransducer:
-    """This process's transducer for the content of a model file."""
-    return PieceTransducer(parse_model(content))
+def decoder_of(content: bytes) -> PieceDecoder:
+    """This process's decoder for the content of a model file."""
+    return PieceDecoder(parse_model(content))
 
 
 def _surface(piece: str, kind: int) -> bytes:
@@ -214,7 +225,7 @@ class _Lexicon:
             for pair in pairwise(surface):
                 self._joined[pair] = True
 
-        self.next_state = np.zeros((len(children), 256), np.int32)
+        self.next_state = np.zeros((len(children), 256), np.min_scalar_type(len(children)))
         ending: list[list[int]] = [[] for _ in children]
         queue = deque([(0, 0)])
         while queue:

@@ -12,7 +12,7 @@ from bunchwatch.llm import jobs, piece_model
 from bunchwatch.llm.pieces import decode_pieces, encode_pieces
 from bunchwatch.llm.ragged import Ragged
 from bunchwatch.llm.tokens import tokenizer_file
-from bunchwatch.llm.transducer import compiled
+from bunchwatch.llm.transducer import decoder_of, encoder_of
 from tests.builders import frame
 from tests.llm.corpora import DOCS, ODD_TEXTS, docs_of, jumbles, prose
 
@@ -53,11 +53,11 @@ def made_up_model(kind, dummy_prefix=True, squeeze=False, fallback=True):
 
 
 def assert_same_as_library(content, texts):
-    transducer, library = compiled(content), SentencePieceProcessor(model_proto=content)
+    library = SentencePieceProcessor(model_proto=content)
     expected = library.encode(texts, num_threads=1)
-    ids = transducer.encode(pa.array(texts))
+    ids = encoder_of(content).encode(pa.array(texts))
     assert ids.to_lists().to_pylist() == expected
-    assert transducer.decode(ids) == library.decode(expected, num_threads=1)
+    assert decoder_of(content).decode(ids) == library.decode(expected, num_threads=1)
 
 
 def test_a_public_bpe_model(model_path):
@@ -77,7 +77,7 @@ def test_made_up_models(kind, dummy_prefix, squeeze):
 def test_any_ids_decode_as_in_the_library(model_path):
     draw = random.Random(0)
     rows = [draw.choices(range(400), k=draw.randrange(1, 8)) for _ in range(3000)]
-    decoded = compiled(model_path.read_bytes()).decode(Ragged.of_lists(pa.array(rows)))
+    decoded = decoder_of(model_path.read_bytes()).decode(Ragged.of_lists(pa.array(rows)))
     assert decoded == SentencePieceProcessor(model_file=str(model_path)).decode(rows)
 
 
@@ -93,6 +93,8 @@ def test_odd_rows_and_clashing_columns(spark, model_path):
     assert [row.decoded for row in rows] == ODD_TEXTS * 2
     assert [row.ids for row in rows[:2]] == [None, []]
 
+    verified = encode_pieces(docs_of(spark, [None, "a b", "a▁b"]), model_path, verify=True)
+    assert [row.lossless for row in verified.sort("doc_id").collect()] == [True, True, False]
     strange = frame(spark, [([None, -1, 10**6],)], "ids array<int>")
     assert decode_pieces(strange, model_path).first().decoded == " ⁇ " * 3
     assert encode_pieces(docs_of(spark, []), model_path).collect() == []
