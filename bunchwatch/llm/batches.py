@@ -48,9 +48,10 @@ def with_computed(
 
 
 def _slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Cut texts by their bytes, lists by their elements, and structs by their first field."""
+    """Rows are weighed by their length, or for structs by that of the first field."""
     sized = values.field(0) if pa.types.is_struct(values.type) else values
     measure = pc.list_value_length if pa.types.is_list(sized.type) else pc.binary_length
-    slots = np.cumsum(measure(sized).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_SIZE
+    lengths = measure(sized).fill_null(0).to_numpy().astype(np.int64) + 1
+    slots = np.cumsum(lengths) * values.nbytes // max(lengths.sum(), 1) // SLICE_SIZE
     cuts = [0, *(np.flatnonzero(np.diff(slots)) + 1), len(values)]
     return (values[start:end] for start, end in pairwise(cuts))

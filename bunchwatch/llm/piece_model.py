@@ -21,12 +21,13 @@ class PieceModel:
     is_bpe: bool
     dummy_prefix: bool
     squeeze_spaces: bool
+    character_rules: bytes
 
 
 def parse_model(content: bytes) -> PieceModel:
-    """Read a unigram or BPE model with byte fallback and no character rewriting.
+    """Read a unigram or BPE model.
 
-    Any other model raises ``ValueError`` rather than giving other ids than it was trained with.
+    One with a feature that the transducers lack raises ``ValueError`` instead of giving wrong ids.
     """
     model = _fields(content)
     entries = [_fields(entry) for entry in model[1]]
@@ -36,9 +37,8 @@ def parse_model(content: bytes) -> PieceModel:
     normal = {piece for piece, kind in zip(pieces, kinds, strict=True) if kind == NORMAL}
     faults = {
         "is neither unigram nor BPE": _last(trainer[3], UNIGRAM) not in (UNIGRAM, BPE),
-        "has no byte fallback": not _last(trainer[35], 0) or kinds.count(BYTE) != 256,
+        "lacks some of the byte pieces": kinds.count(BYTE) != 256 * _last(trainer[35], 0),
         "marks spaces at the ends of words": _last(trainer[24], 0),
-        "rewrites characters": _last(normaliser[2], b""),
         "leaves spaces unmarked": not _last(normaliser[5], 1) or " " in normal,
         "has user-defined or unused pieces": set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE},
         "has pieces with characters that are no pieces": set("".join(normal)) - normal,
@@ -52,6 +52,7 @@ def parse_model(content: bytes) -> PieceModel:
         is_bpe=_last(trainer[3], UNIGRAM) == BPE,
         dummy_prefix=bool(_last(normaliser[3], 1)),
         squeeze_spaces=bool(_last(normaliser[4], 1)),
+        character_rules=_last(normaliser[2], b""),
     )
 
 

@@ -1,6 +1,6 @@
 """A SentencePiece model as a cascade of weighted finite-state transducers.
 
-* The *normaliser* is a sequence of regular rewrites. It is deterministic, so composing it with a
+* The *normaliser* rewrites characters and spaces. It is deterministic, so composing it with a
   text gives a single string of bytes.
 * The *lexicon* reads bytes and writes pieces. Its state after a byte lists the arcs that end
   there: each piece that matches, and the byte's fallback piece at a high weight.
@@ -19,8 +19,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
+from bunchwatch.llm.normaliser import Normaliser
 from bunchwatch.llm.piece_model import (
     BYTE,
     CONTROL,
@@ -47,13 +47,15 @@ class PieceEncoder:
 
     def __init__(self, model: PieceModel):
         surfaces = list(map(_surface, model.pieces, model.kinds))
-        self._piece_bytes = np.array(list(map(len, surfaces)))
         kinds = np.array(model.kinds)
         normal = kinds == NORMAL
+        self._piece_bytes = np.where(normal, list(map(len, surfaces)), 1)
         pieces = {surfaces[piece]: piece for piece in np.flatnonzero(normal).tolist()}
-        self._fallback = np.array(sorted(np.flatnonzero(kinds == BYTE), key=surfaces.__getitem__))
+        self._unknown = model.kinds.index(UNKNOWN)
+        byte_pieces = sorted(np.flatnonzero(kinds == BYTE), key=surfaces.__getitem__)
+        self._fallback = np.array(byte_pieces or [self._unknown] * 256)
 
-        self._rewrites = _compile_normaliser(model)
+        self._normaliser = Normaliser(model)
         self._lexicon = _Lexicon(pieces)
         self._grammar = _MergeGrammar(model) if model.is_bpe else None
         self._weights = np.where(normal & (not model.is_bpe), -np.array(model.scores), 0)
@@ -64,10 +66,13 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. Null is empty."""
-        for pattern, replacement in self._rewrites:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        data = Ragged.of_bytes(texts)
-        return self._segments.encode(data, self._lexicon.sure_cuts(data.values))
+        data = self._normaliser.apply(texts)
+        ids = self._segments.encode(data, self._lexicon.sure_cuts(data.values))
+        # A model without byte pieces gives a whole run of unknown characters one id.
+        again = np.zeros(len(ids.values) + 1, bool)
+        again[1:-1] = (ids.values[1:] == self._unknown) & (ids.values[:-1] == self._unknown)
+        again[ids.offsets] = False
+        return ids.where(~again[:-1])
 
     def _shortest_paths(self, segments: pa.Array) -> Ragged:
         """Viterbi's algorithm over the composition of each segment with lexicon and grammar.
@@ -200,13 +205,6 @@ def _text(data: bytes) -> str:
         return data.decode(errors="surrogateescape").translate(_STRAY_BYTES)
 
 
-def _compile_normaliser(model: PieceModel) -> list[tuple[str, str]]:
-    """The lexicon spells the model's space mark as a plain space, so a mark in a text is one."""
-    squeeze = [(f"^ +|[ {SPACE_MARK}]+$", ""), ("  +", " ")] if model.squeeze_spaces else []
-    prefix = [("(?s)^.", r" \0")] if model.dummy_prefix else []
-    return [*squeeze, *prefix, (SPACE_MARK, " ")]
-
-
 class _Lexicon:
     """The pieces as a deterministic automaton, by the construction of Aho and Corasick."""
 

@@ -6,7 +6,7 @@ import struct
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from bunchwatch.llm import jobs, piece_model
 from bunchwatch.llm.pieces import decode_pieces, encode_pieces
@@ -74,6 +74,17 @@ def test_made_up_models(kind, dummy_prefix, squeeze):
     assert_same_as_library(made_up_model(kind, dummy_prefix, squeeze), texts)
 
 
+@pytest.mark.parametrize("kind", [piece_model.UNIGRAM, piece_model.BPE])
+@pytest.mark.parametrize(("squeeze", "fallback"), [(True, False), (False, True)])
+def test_models_that_rewrite_characters(kind, squeeze, fallback):
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    draw = random.Random(0)
+    letters = [*"aAbe  Ａﬁ㍿¨\n\x01\u0301\u1100\u1161\u11a8\u200b▁", "e\u0301"]
+    texts = ["".join(draw.choices(letters, k=draw.randrange(12))) for _ in range(2000)]
+    model = rules + made_up_model(kind, True, squeeze, fallback)
+    assert_same_as_library(model, texts + jumbles(500))
+
+
 def test_any_ids_decode_as_in_the_library(model_path):
     draw = random.Random(0)
     rows = [draw.choices(range(400), k=draw.randrange(1, 8)) for _ in range(3000)]
@@ -82,8 +93,9 @@ def test_any_ids_decode_as_in_the_library(model_path):
 
 
 def test_an_unsupported_model_is_refused():
-    with pytest.raises(ValueError, match="no byte fallback"):
-        piece_model.parse_model(made_up_model(piece_model.BPE, fallback=False))
+    user_defined = field(1, field(1, b"<mask>") + field(3, 4))
+    with pytest.raises(ValueError, match="user-defined"):
+        piece_model.parse_model(made_up_model(piece_model.BPE) + user_defined)
 
 
 def test_odd_rows_and_clashing_columns(spark, model_path):
