@@ -8,7 +8,8 @@ neighbourhood, and a tile returns at most one link per document:
 2. Each neighbourhood is dealt into stripes, and each stripe is verified together with the pivot.
    That settles small neighbourhoods, and joins up a large group of near copies in linear time.
 3. Where a neighbourhood of several stripes still holds several components, the documents outside
-   its largest component meet all others, stripe by stripe.
+   its largest component meet all others, stripe by stripe. In a crowded one, a count of shingles
+   first rules out the meetings that cannot succeed.
 """
 
 from functools import partial
@@ -59,7 +60,7 @@ def find_near_duplicates(
     components = connected_components(links.union(verified(_with_pivot(members, stripes))))
     unsettled = _unsettled(members, stripes.where("stripes > 1"), components)
     if not unsettled.isEmpty():
-        tiles = _crosswise(_without_loners(unsettled, sets, minhash.percent), stripe_docs)
+        tiles = _crosswise(_screened(unsettled, sets, minhash.percent), stripe_docs)
         components = connected_components(components.toDF("a", "b").union(verified(tiles)))
 
     component = F.coalesce("component", "doc_id")
@@ -160,40 +161,42 @@ def _unsettled(members: DataFrame, striped: DataFrame, components: DataFrame) ->
         .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
         .where("components > 1")
     )
-    return store(
-        labelled.join(largest, "pivot").selectExpr(
-            "pivot", "doc_id", "n_shingles", "stripes", "component = largest AS settled"
-        )
-    )
+    settled = F.expr("component = largest AS settled")
+    return store(labelled.join(largest, "pivot").select(*labelled.columns, settled))
 
 
-def _without_loners(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Drop those members of crowded neighbourhoods that cannot be similar to any other.
+def _screened(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Rule out comparisons in crowded neighbourhoods, by an exact bound that takes none.
 
-    Documents that share a passage crowd a bucket without being alike. One with too many shingles
-    that no other member has is below the threshold with all of them, which takes no comparison.
+    Documents that share a passage or a template crowd a bucket without being similar. What one has
+    in common with another component is at most its shingles that any other component has. Below
+    the share t of its set, it is similar to none and is dropped. Below 2t / (1 + t) it is *apart*,
+    and two such are never similar. They count as settled if they outnumber the largest component.
     """
-    crowded = members.where(F.col("stripes") >= _CROWDED_STRIPES)
+    crowded, member = members.where(F.col("stripes") >= _CROWDED_STRIPES), ["pivot", "doc_id"]
     if crowded.isEmpty():
         return members
-    texts = sets.selectExpr("doc_id", "xxhash64(doc_id, shingles) AS owner", "shingles")
-    texts = crowded.select("pivot", "doc_id").distinct().join(texts, "doc_id")
-    private = (
-        texts.select("pivot", "owner", F.explode("shingles").alias("shingle"))
-        .groupBy("pivot", "shingle")
-        .agg(F.min("owner").alias("owner"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("pivot", "owner")
-        .agg(F.count("*").alias("private"))
+    held = crowded.join(sets, "doc_id").selectExpr(
+        *member, "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
     )
-    loners = (
-        texts.selectExpr("pivot", "owner", "doc_id", "bigint(size(shingles)) AS size")
-        .join(private, ["pivot", "owner"], "left")
-        .groupBy("pivot", "doc_id")
-        .agg(F.expr(f"every(100 * (size - nvl(private, 0)) < {percent} * size) AS alone"))
-        .where("alone")
+    common = store(
+        held.groupBy("pivot", "shingle")
+        .agg((F.min("component") < F.max("component")).alias("in_several"))
+        .where("in_several")
+    )
+    possible = (
+        held.join(common, ["pivot", "shingle"], "semi")
+        .groupBy(*member, "size")
+        .count()
+        .where(f"100 * count >= {percent} * size")
+        .groupBy(*member)
+        .agg(F.expr(f"every({100 + percent} * count < {2 * percent} * size) AS apart"))
     )
-    return store(members.join(loners, ["pivot", "doc_id"], "anti"))
+    left = store(crowded.join(possible, member))
+    choice = store(left.groupBy("pivot").agg(F.expr("count_if(apart) > count_if(settled) AS most")))
+    resettled = left.join(choice, "pivot").withColumn("settled", F.expr("if(most, apart, settled)"))
+    others = members.where(F.col("stripes") < _CROWDED_STRIPES)
+    return store(others.union(resettled.select(members.columns)))
 
 
 def _crosswise(members: DataFrame, stripe_docs: int) -> DataFrame:

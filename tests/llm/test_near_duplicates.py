@@ -39,8 +39,9 @@ def edited(base, edits, draw):
     return " ".join(changed)
 
 
-@pytest.mark.parametrize(("size", "stripe_docs"), [(2, 3), (5, 128)])
-def test_groups_equal_brute_force(spark, size, stripe_docs):
+@pytest.mark.parametrize(("size", "stripe_docs", "crowded"), [(2, 3, 99), (2, 2, 3), (5, 128, 16)])
+def test_groups_equal_brute_force(spark, monkeypatch, size, stripe_docs, crowded):
+    monkeypatch.setattr(near_duplicates, "_CROWDED_STRIPES", crowded)
     draw = random.Random(size)
     family, chain, passage = words("family", 100), words("chain", 400), words("passage", 70)
     texts = [edited(family, draw.randrange(9), draw) for _ in range(90)]
@@ -82,9 +83,11 @@ def test_every_coordinate_comes_from_a_shift_of_one_permutation():
 
 
 def test_hot_groups_are_verified_in_linear_work(spark, monkeypatch):
-    draw, base, passage = random.Random(0), words("hot", 100), words("shared", 70)
-    texts = [edited(base, 1, draw) for _ in range(3000)] + ["the very same text"] * 3000
-    texts += [" ".join(passage + [f"{own}.{n}" for n in range(25)]) for own in range(3000)]
+    # Two families of near copies that narrowly miss each other, exact copies, and a template.
+    draw, base, passage = random.Random(0), [f"w{n}" for n in range(115)], words("shared", 70)
+    texts = [edited(family, 1, draw) for family in (base[:100], base[15:]) for _ in range(2000)]
+    texts += ["the very same text"] * 2000
+    texts += [" ".join(passage + [f"{own}.{n}" for n in range(10)]) for own in range(2000)]
     copies = []
     crosswise = near_duplicates._crosswise
 
@@ -94,7 +97,8 @@ def test_hot_groups_are_verified_in_linear_work(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates, "_crosswise", counted)
     found = find_near_duplicates(docs_of(spark, texts), CirculantMinHash(2), stripe_docs=32)
-    assert [row[2] for row in rows_of(found)] == [0] * 3000 + [3000] * 3000 + [*range(6000, 9000)]
+    groups = [number - number % 2000 for number in range(6000)]
+    assert [row[2] for row in rows_of(found)] == [*groups, *range(6000, 8000)]
     assert sum(copies) < 5 * len(texts)
 
 
