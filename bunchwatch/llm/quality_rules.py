@@ -51,8 +51,8 @@ BASE = Policy("1", fatal=("few_words", "repeated_words"))
 STRICT = Policy("2", fatal=tuple(RULES))
 CURRENT = Policy(
     "3",
-    fatal=(*BASE.fatal, "symbols", "capitals", "letterless_words", "repeated_lines"),
-    minor=("short_words", "long_words", "bullet_lines", "ellipsis_lines"),
+    fatal=(*BASE.fatal, "symbols", "capitals", "letterless_words"),
+    minor=("repeated_lines", "short_words", "long_words", "bullet_lines", "ellipsis_lines"),
     tolerated=1,
 )
 
