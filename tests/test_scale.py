@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from bunchwatch import plans
 from bunchwatch.operators.inversions import count_inversions
-from bunchwatch.transit import encounters, pairs, tracks
+from bunchwatch.plans.inputs import city_observations
+from bunchwatch.transit import encounters, estimates, pairs, tracks
 from tests.builders import crowd
 
 LAZY_JOBS = [
@@ -67,6 +68,17 @@ def test_ten_billion_pairs_are_counted_without_being_listed(spark, micros_apart)
     assert [row.platoon_size for row in encounters.find_platoons(observations).collect()] == [2, 2]
 
 
+def test_a_leader_meets_only_the_vehicles_that_are_nearly_in_reach(spark):
+    every_minute = crowd(spark, 900, 60_000_000).withColumn("bus_registr_num", F.col("record_id"))
+    timeline = pairs.pair_timeline(every_minute, both=["bus_registr_num"])
+    assert encounters.vehicles_around(timeline, 180_999_999).count() < 900 * 9
+
+
+def test_the_screen_for_heavy_stops_scans_once_and_sorts_nothing(spark, sample_dir, plan_of):
+    plan = plan_of(estimates.pair_bounds(city_observations(spark, sample_dir)))
+    assert plan.count("ReadSchema") == 1 and "Sort" not in plan
+
+
 def test_a_billion_overtakings_are_counted_without_being_listed(spark):
     size = 50_000
     nested = spark.range(size).selectExpr("0 AS key", "id AS at", f"{3 * size} - id AS until")

@@ -148,6 +148,20 @@ def test_live_tables_and_counts_can_be_read_while_streams_run(spark, workspace,
             query.stop()
 
 
+def test_derived_tables_follow_the_landed_one_continuously(workspace, inboxes, streams):
+    tables = ["live_pairs", "window_pair_counts"]
+    queries = follow_feeds(streams, workspace, tables, every="1 second")
+    try:
+        scene = [standing("A", 0), approaching("A", 60)]
+        inboxes[CITY].deliver(*[record(number, at(5), body) for number, body in enumerate(scene)])
+        for query in queries:
+            query.processAllAvailable()
+        assert [workspace.load(table).count() for table in tables] == [1, 1]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_files_of_an_unfinished_batch_are_not_part_of_a_live_table(spark, workspace, inboxes):
     inboxes[CITY].deliver(record(1, at(0), standing("A", 0)))
     finish(*landing.land_feeds({CITY: inboxes[CITY].stream}, workspace))
