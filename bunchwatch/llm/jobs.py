@@ -81,7 +81,7 @@ def sequence_packing(
 
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every document's measurements and failed rules, and judge it by the current policy."""
+    """Store every document's measurements and failed rules, and apply the current policy to it."""
     docs = read_table(spark, data_dir, "documents")
     ledger = materialize_as_table(quality_rules.build_ledger(docs))
     judged = quality_rules.apply_policy(ledger).withColumn(
@@ -92,6 +92,12 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each quality rule how many documents the current policy would keep without it."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality_rules.ablate(quality_rules.build_ledger(docs))
+
+
 def piece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -117,6 +123,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    near_duplicate_groups,
+    warc_round_trip,
+    language_id,
+    repeated_span_removal,
+    sequence_packing,
+    quality_ledger,
+    rule_ablations,
+    piece_round_trip,
+    nearest_vectors,
+    quality_scores,
+)
+
 NEAR_DUPLICATE_GROUPS_SQL = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
