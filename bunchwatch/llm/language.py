@@ -39,9 +39,9 @@ class LanguageModel:
     embeddings: np.ndarray
     output: np.ndarray
     seen: np.ndarray
+    min_score: float
     sharpness: float = 1.0
     evidence: float = 0.0
-    min_score: float = 0.5
     min_familiarity: float = 0.0
 
 
@@ -63,15 +63,15 @@ def fit_language_model(
     sample_rows: int = 6000,
     excerpt_chars: int = 600,
     steps: int = 500,
-    max_error: float = 0.02,
+    min_score: float = 0.6,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``sample_rows`` excerpts of ``docs``.
 
     Stochastic gradient descent sees snippets from four fifths of the sample. Snippets from the
-    rest calibrate the probabilities, and set the lowest threshold from one half up at which at
-    most the share ``max_error`` of the accepted ones is wrong. Rows without a language or a letter
-    teach nothing.
+    rest calibrate the scores into chances of being right, of which ``min_score`` is the least to
+    accept, and show how unfamiliar a text in a known language can be. Rows without a language or a
+    letter teach nothing.
     """
     labels = docs.selectExpr("doc_id", "string(lang) AS label")
     sample = labelled_sample(docs, labels, sample_rows, excerpt_chars)
@@ -89,6 +89,7 @@ def fit_language_model(
         embeddings=np.zeros((1 << _BUCKET_BITS, dimensions), np.float32),
         output=np.linalg.qr(random.normal(size=(len(languages), dimensions)))[0].T,
         seen=np.zeros(1 << _BUCKET_BITS, bool),
+        min_score=min_score,
     )
     for step in range(steps if len(usable) else 0):
         rows = random.choice(by_language[~aside], _BATCH)
@@ -97,7 +98,7 @@ def fit_language_model(
     if not aside.any():
         return model
     rows = random.choice(by_language[aside], _CALIBRATION_SNIPPETS)
-    return _calibrate(model, _snippets(texts, rows, random), targets[rows], max_error)
+    return _calibrate(model, _snippets(texts, rows, random), targets[rows])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -118,7 +119,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = np.where(lettered, np.array(model.languages)[chances.argmax(axis=1)], UNDETERMINED)
         scores = np.where(lettered, chances.max(axis=1), 0.0)
         accepted = (scores >= model.min_score) & (found.familiarity >= model.min_familiarity)
-        return names, scores, accepted
+        return names, scores, lettered & accepted
 
     return with_computed(docs, identify, "lang_pred string, score double, accepted boolean")
 
@@ -199,9 +200,7 @@ def _descend(model: LanguageModel, batch: _Texts, targets: np.ndarray, rate: flo
     model.seen[used] = True
 
 
-def _calibrate(
-    model: LanguageModel, snippets: _Texts, targets: np.ndarray, max_error: float
-) -> LanguageModel:
+def _calibrate(model: LanguageModel, snippets: _Texts, targets: np.ndarray) -> LanguageModel:
     found = _weigh(model, snippets)
 
     def loss(scaling: tuple[float, float]) -> float:
@@ -209,15 +208,6 @@ def _calibrate(
         return -np.log(right + 1e-4).mean()
 
     sharpness, evidence = min(product(np.geomspace(0.02, 4, 24), (0, 0.25, 0.5, 0.75)), key=loss)
-    chances = _probabilities(found, sharpness, evidence)
-    scores, wrong = chances.max(axis=1), chances.argmax(axis=1) != targets
-    # Labels may be too noisy to reach the target, which is no reason to reject sure predictions.
-    thresholds = np.linspace(0.5, 0.9, 41)
-    good = [t for t in thresholds if wrong[scores >= t].sum() <= max_error * (scores >= t).sum()]
-    return replace(
-        model,
-        sharpness=float(sharpness),
-        evidence=float(evidence),
-        min_score=float(min(good, default=thresholds[0])),
-        min_familiarity=float(np.quantile(found.familiarity, max_error) / 2),
-    )
+    # Half of what all but the strangest snippets reach. Another script reaches next to nothing.
+    familiar = float(np.quantile(found.familiarity, 0.02)) / 2
+    return replace(model, sharpness=float(sharpness), evidence=evidence, min_familiarity=familiar)
