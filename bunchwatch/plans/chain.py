@@ -40,7 +40,8 @@ class StageChain:
 
     def is_current(self, stage: str, tables: tuple[str, ...] = FROM_CITY) -> bool:
         """Whether the stage is stored and was made of the tables as they are now."""
-        return self.workspace.notes(stage).get("origin") == self.origin(tables)
+        noted = self.workspace.notes(stage).get("origin")
+        return noted is not None and noted == self.origin(tables)
 
     def stored_or(
         self, stage: str, derive: Callable[[], DataFrame], tables: tuple[str, ...] = FROM_CITY

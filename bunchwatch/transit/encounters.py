@@ -64,13 +64,14 @@ def vehicles_around(timeline: DataFrame, reach: int) -> DataFrame:
     standing = timeline.where("leaders > 0").select(
         *cell, floor_to(at, step).alias("step"), at, F.expr("bus_registr_num AS leader"), "leaders"
     )
-    steps = F.sequence(floor_to(at - reach, step), at + reach, F.lit(step).cast("long"))
+    steps = F.sequence(floor_to(F.col("since"), step), "until", F.lit(step).cast("long"))
     around = (
         timeline.where("followers > 0")
-        .select(*cell, F.explode(steps).alias("step"), F.expr("bus_registr_num AS follower"))
-        .distinct()
+        .groupBy(*cell, F.col("bus_registr_num").alias("follower"))
+        .agg((F.min(at) - reach).alias("since"), (F.max(at) + reach).alias("until"))
+        .withColumn("step", F.explode(steps))
     )
-    return tiled_join(standing, materialize(around), [*cell, "step"]).drop("step")
+    return tiled_join(standing, around, [*cell, "step"]).drop("step")
 
 
 def _pairs_by_couple(observations: DataFrame, max_gap_s: int) -> DataFrame:
@@ -85,7 +86,11 @@ def _pairs_by_couple(observations: DataFrame, max_gap_s: int) -> DataFrame:
     approaching = timeline.where("followers > 0").selectExpr(
         *LINE_STOP, "slot", "at", "bus_registr_num AS follower", "followers", "at AS expected"
     )
-    candidates = vehicles_around(timeline, reach).where("leader != follower")
+    candidates = (
+        vehicles_around(timeline, reach)
+        .where("leader != follower AND at BETWEEN since AND until")
+        .drop("since", "until")
+    )
     keys, at = [*LINE_STOP, "follower"], F.col("at")
     earlier, later = latest_so_far("expected", keys), earliest_from_now("expected", keys)
     closest = F.least(at - earlier, later - at)
