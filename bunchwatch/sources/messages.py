@@ -93,7 +93,6 @@ _ENVELOPE_FIELDS = [
     StructField("route_key", StringType()),
     StructField("received_at", TimestampType()),
 ]
-ENVELOPE = [field.name for field in _ENVELOPE_FIELDS]
 RECORD_SCHEMA = StructType([*_ENVELOPE_FIELDS, StructField("value", BinaryType())])
 REPORT_SCHEMA = StructType([*_ENVELOPE_FIELDS, *message_schema()])
 
