@@ -54,7 +54,8 @@ def find_near_duplicates(
 
     def verified(tiles: DataFrame) -> DataFrame:
         groups = tiles.join(sets, "doc_id").groupBy("pivot", "tile")
-        return groups.applyInArrow(lambda tile: _links(tile, minhash.percent), "a long, b long")
+        found = groups.applyInArrow(lambda tile: _links(tile, minhash.percent), "a long, b long")
+        return store(found)
 
     stripes = store(members.groupBy("pivot").agg(_stripes(stripe_docs).alias("stripes")))
     components = connected_components(links.union(verified(_with_pivot(members, stripes))))
