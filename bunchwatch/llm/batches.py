@@ -30,8 +30,7 @@ def computed(compute: Compute, schema: str, source: Column | str) -> Column:
             columns = zip(compute(part), fields, strict=True)
             arrays = [pa.array(column, field.type) for column, field in columns]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
-        # Spark keeps idle workers for later tasks.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     # The function is pure. The mark only keeps Catalyst from copying it into every filter.
     return F.arrow_udf(apply, struct).asNondeterministic()(source)
@@ -47,6 +46,12 @@ def with_computed(
     return packed.withColumns({name: F.col(names[0])[name] for name in names})
 
 
+def release_memory() -> None:
+    """Hand freed memory back at the end of a task, since Spark keeps the idle worker alive."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _slices(values: pa.Array) -> Iterator[pa.Array]:
     """Rows are weighed by their length, or for structs by that of the first field."""
     sized = values.field(0) if pa.types.is_struct(values.type) else values

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunchwatch.llm.batches import with_computed
+from bunchwatch.llm.batches import SLICE_SIZE, release_memory, with_computed
 from bunchwatch.llm.bin_completion import complete_bins
 from bunchwatch.llm.ragged import Ragged, offsets_of, ranges
 from bunchwatch.llm.tokens import text_encoder
@@ -96,10 +96,16 @@ def _cut(definition: str, max_tokens: int, end_id: int, texts: pa.Array) -> list
 def _pack_shard(
     max_tokens: int, steps_per_piece: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    batches = [batch for batch in batches if len(batch)]
-    if not batches:
-        return
-    shard = pa.Table.from_batches(batches)
+    if held := [batch for batch in batches if len(batch)]:
+        # Small batches keep the copies on the way back small.
+        rows = max(SLICE_SIZE // (4 * max_tokens), 1)
+        held = _placed(pa.Table.from_batches(held), max_tokens, steps_per_piece).to_batches(rows)
+    yield from held
+    held.clear()
+    release_memory()
+
+
+def _placed(shard: pa.Table, max_tokens: int, steps_per_piece: int) -> pa.Table:
     lengths = shard["length"].to_numpy()
     counts = np.bincount(lengths, minlength=max_tokens + 1)
     bins = complete_bins(counts, steps_per_piece * max(len(lengths), max_tokens))
@@ -112,9 +118,8 @@ def _pack_shard(
     filled = offsets_of(slots)
     offsets = filled[:-1] - np.repeat(filled[offsets_of(sizes)[:-1]], sizes)
     sequences = (shard["shard"][0].as_py() << 32) + np.repeat(np.arange(len(bins)), sizes)
-    yield from (
+    return (
         shard.drop_columns("shard")
         .append_column("sequence_id", pa.array(sequences[slot_of]))
         .append_column("offset", pa.array(offsets[slot_of]))
-        .to_batches()
     )
