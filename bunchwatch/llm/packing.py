@@ -110,9 +110,11 @@ def _placed(shard: pa.Table, max_tokens: int, steps_per_piece: int) -> pa.Table:
     counts = np.bincount(lengths, minlength=max_tokens + 1)
     bins = complete_bins(counts, steps_per_piece * max(len(lengths), max_tokens))
 
-    # The n-th slot of a length goes to the n-th piece of that length.
+    # The n-th slot of a length goes to the n-th piece of that length. The order is total, so a
+    # task that is run again places every piece as before.
     slots, sizes = np.fromiter(chain.from_iterable(bins), np.int64), list(map(len, bins))
-    order = pc.sort_indices(shard, [(name, "ascending") for name in ("length", "doc_id")])
+    keys = ("length", "doc_id", "piece", "ids")
+    order = pc.sort_indices(shard, [(name, "ascending") for name in keys])
     slot_of = np.empty(len(lengths), np.int64)
     slot_of[order.to_numpy()] = np.argsort(slots, kind="stable")
     filled = offsets_of(slots)
