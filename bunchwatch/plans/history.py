@@ -23,6 +23,7 @@ def report_history_merge(
     """
     workspace = workspace or Workspace(spark)
     if not workspace.has(history.HISTORY_TABLE):
+        workspace.drop(history.SET_ASIDE_TABLE)
         history.merge_reports(workspace, read_snapshot(spark, data_dir, CITY), history.SNAPSHOT)
     arrived = materialize(decode_reports(read_records(spark, data_dir, CITY)))
     shown = ["bus_number", "last_stop_id", "bus_state", "delay"]

@@ -68,8 +68,10 @@ def merge_reports(workspace: Workspace, reports: DataFrame, source: str) -> Data
 def start_counts(workspace: Workspace, snapshot: DataFrame) -> DataFrame:
     """Store the pairs among the observations of a snapshot, per day and stop.
 
-    Its timeline is stored too: that is all that later messages need to know of it.
+    Its timeline is stored too: that is all that later messages need to know of it. Arrivals that
+    were added to earlier counts are forgotten.
     """
+    workspace.drop(_NEW_TIMELINE)
     timeline = workspace.save_days(_OLD_TIMELINE, by_day(pair_timeline(snapshot)))
     led = timeline.select("day", "stop_id", pairs_led(LINE_STOP).alias("previous_count"))
     counts = led.selectExpr("*", "0L AS spanning_count", "0L AS new_count")

@@ -16,7 +16,7 @@ from bunchwatch.sources.workspace import Workspace
 from bunchwatch.transit import history
 from bunchwatch.transit.hotspots import daily_top_stops
 from bunchwatch.transit.observations import observe_records
-from tests.builders import reports, standing
+from tests.builders import approaching, at, record, reports, standing, write_folder
 from tests.compare import assert_matches_sql, assert_same_rows
 
 
@@ -71,6 +71,17 @@ def test_overlapping_and_interrupted_additions_equal_a_recount(spark, workspace,
     assert_matches_sql(history.count_totals(counts), HOTSPOT_COUNTS_INCREMENTAL_SQL, awkward_dir)
 
 
+def test_dropped_counts_start_again_without_the_earlier_arrivals(spark, workspace, tmp_path):
+    def count(follower_id):
+        feed = [record(0, at(0), standing("A", 0)), record(follower_id, at(0), approaching("A", 0))]
+        data_dir = write_folder(tmp_path / str(follower_id), city_feed=feed)
+        return plans.hotspot_counts_incremental(spark, data_dir, workspace).first().collision_count
+
+    assert count(1) == 1
+    workspace.drop(history.COUNTS_TABLE)
+    assert count(2) == 1
+
+
 def test_backfilling_a_day_reads_and_writes_that_day_alone(spark, workspace, awkward_dir, capsys):
     whole = plans.daily_top_hotspots(spark, awkward_dir, workspace)
     again = plans.daily_top_hotspots(spark, awkward_dir, workspace, dt.date(2024, 4, 1))
