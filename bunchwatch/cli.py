@@ -12,7 +12,7 @@ from bunchwatch.session import build_session
 from bunchwatch.sources.broker import Broker, subscribe
 from bunchwatch.sources.messages import FEEDS
 from bunchwatch.sources.workspace import Workspace
-from bunchwatch.streaming.landing import freeze, with_snapshots
+from bunchwatch.streaming.landing import freeze_feeds, with_snapshots
 from bunchwatch.streaming.service import LIVE_TABLES, follow_feeds
 from bunchwatch.streaming.sinks import finish
 from bunchwatch.streaming.timely import DELIVERY_SLACK_S
@@ -59,9 +59,7 @@ def _follow(options: argparse.Namespace) -> None:
 
 
 def _freeze(options: argparse.Namespace) -> None:
-    workspace = _workspace(options)
-    for feed in FEEDS:
-        freeze(workspace, feed, options.moment)
+    freeze_feeds(_workspace(options), options.moment)
 
 
 def _drop(options: argparse.Namespace) -> None:

@@ -31,6 +31,7 @@ from bunchwatch.plans.fleet import (
     vehicle_track_faults,
     vehicle_turnarounds,
 )
+from bunchwatch.plans.frozen import live_snapshot_analysis
 from bunchwatch.plans.headways import (
     bunching_causes,
     bunching_episodes,
@@ -166,6 +167,7 @@ __all__ = [
     "hotspots_without_self_pairs",
     "leading_buses",
     "line_punctuality",
+    "live_snapshot_analysis",
     "map_point_sample",
     "map_point_slice",
     "named_hotspots",

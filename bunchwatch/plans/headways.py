@@ -3,24 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bunchwatch.plans import sql_parts as sql
+from bunchwatch.plans.chain import StageChain
 from bunchwatch.plans.inputs import city_visits
 from bunchwatch.sources.messages import REGIONAL
 from bunchwatch.sources.tables import DataDir, read_snapshot, read_stop_groups
-from bunchwatch.transit import regularity, remedies
+from bunchwatch.sources.workspace import Workspace
+from bunchwatch.transit import regularity, remedies, stages
 from bunchwatch.transit.observations import observe
 from bunchwatch.transit.transfers import next_city_bus
 from bunchwatch.transit.visits import VISIT, find_visits, with_headways
 
 
-def stop_visits(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Reduce the at-stop reports to one row for each call of a bus at a stop."""
-    return city_visits(spark, data_dir).drop("due_at")
+def stop_visits(
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
+) -> DataFrame:
+    """Reduce the at-stop reports to one row for each call of a bus at a stop.
 
+    In a ``workspace``, the visits are stored as a stage.
+    """
+    visits = city_visits(spark, data_dir).drop("due_at")
+    if workspace is None:
+        return visits
+    return StageChain(spark, data_dir, workspace).save(stages.VISITS, visits)
 
-def stop_headways(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Give every arrival the trip that came before it on its line, and the time since then."""
-    spaced = with_headways(city_visits(spark, data_dir), "trip_id")
-    return spaced.select(*VISIT, "arrived_at", "previous_trip_id", "headway_s", "bunched")
+
+def stop_headways(
+    spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
+) -> DataFrame:
+    """Give every arrival the trip that came before it on its line, and the time since then.
+
+    In a ``workspace``, the headways are the stage that follows the stored visits.
+    """
+
+    def spaced(visits: DataFrame) -> DataFrame:
+        added = ["previous_trip_id", "headway_s", "bunched"]
+        return with_headways(visits, "trip_id").select(*VISIT, "arrived_at", *added)
+
+    if workspace is None:
+        return spaced(city_visits(spark, data_dir))
+    chain = StageChain(spark, data_dir, workspace)
+    visits = chain.stored_or(stages.VISITS, lambda: city_visits(spark, data_dir))
+    return chain.save(stages.HEADWAYS, spaced(visits))
 
 
 def headway_regularity(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -26,9 +26,11 @@ def pairs_per_stop(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def top_hotspots(
     spark: SparkSession, data_dir: DataDir, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Store the ten stops with most pairs."""
+    """Store the ten stops with most pairs, and list their ids in the view ``hotspot_ids``."""
     chain = StageChain(spark, data_dir, workspace)
-    return chain.save(stages.TOP_STOPS, chain.count_top_stops())
+    top = chain.save(stages.TOP_STOPS, chain.count_top_stops())
+    chain.workspace.save_view(stages.HOTSPOT_IDS, stages.TOP_STOPS, "stop_id")
+    return top
 
 
 def named_hotspots(

@@ -2,11 +2,13 @@
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bunchwatch.session import side_by_side
 from bunchwatch.sources.messages import FEEDS, decode_reports
 from bunchwatch.sources.tables import Overlay, union_feeds
 from bunchwatch.sources.workspace import Workspace
@@ -47,6 +49,11 @@ def freeze(workspace: Workspace, feed: str, before: dt.datetime | None = None) -
     return workspace.save(snapshot_table(feed), landed)
 
 
+def freeze_feeds(workspace: Workspace, before: dt.datetime | None = None) -> None:
+    """:func:`freeze` the live tables of both feeds, without landing anything."""
+    side_by_side(workspace.spark, *[partial(freeze, workspace, feed, before) for feed in FEEDS])
+
+
 def with_snapshots(data_dir: str, workspace: Workspace) -> Overlay:
     """The data folder with the workspace's frozen snapshots in place of its own.
 

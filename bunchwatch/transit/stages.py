@@ -21,6 +21,8 @@ STOP_NAMES = "stops_names_table"
 TOP_STOPS = "top_collision_places"
 MAP_POINTS = "df_geo_table"
 HOTSPOT_IDS = "hotspot_ids"
+VISITS = "stop_visits"
+HEADWAYS = "stop_headways"
 
 DETECTION_STAGES = (CITY_POSITIONS, LEADERS, FOLLOWERS, PAIRS, STOP_NAMES, TOP_STOPS, MAP_POINTS)
 
