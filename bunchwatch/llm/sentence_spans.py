@@ -14,11 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunchwatch.llm.batches import computed, with_computed
-from bunchwatch.llm.ragged import Ragged, mix, offsets_of, ranges, run_hashes
+from bunchwatch.llm.ragged import Ragged, mix, offsets_of, run_hashes
 from bunchwatch.session import materialize_as_table
 
 # A sentence with the white space after it. It ends at a line break, at a full-width stop, or at
@@ -27,6 +28,10 @@ _SENTENCE = re.compile(
     r"""(?=\S)(?:[^.!?…。！？\n]++|[.!?…]++(?!["'”’»)\]]*+(?:\s|$)))*+"""
     r"""(?:[.!?…。！？]++["'”’»」)\]]*+)?\s*+"""
 )
+_WORD = re.compile(r"\S+\s*")
+
+# A sentence with more words than the first number is read as clauses of at most the second.
+_LONGEST_SENTENCE, _LONGEST_CLAUSE = 50, 12
 
 
 @dataclass(frozen=True)
@@ -98,8 +103,18 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def split_sentences(text: str) -> list[str]:
-    """The sentences of a text. Together they are the text without its leading white space."""
-    return _SENTENCE.findall(text)
+    """The sentences of a text. Together they are the text without its leading white space.
+
+    Text that runs on for over 50 words without a stop, as transcripts and lists do, is divided into
+    clauses, each of which counts as a sentence.
+    """
+    sentences = []
+    for sentence in _SENTENCE.findall(text):
+        if len(sentence) > 2 * _LONGEST_SENTENCE and len(sentence.split()) > _LONGEST_SENTENCE:
+            sentences += _clauses(sentence)
+        else:
+            sentences.append(sentence)
+    return sentences
 
 
 def count_words(sentence: str) -> int:
@@ -107,10 +122,26 @@ def count_words(sentence: str) -> int:
     return max(sentence.count(" ") + 1, len(sentence.encode()) // 12)
 
 
+def _clauses(sentence: str) -> list[str]:
+    """Cut before the word with the least hash in every window of ``_LONGEST_CLAUSE`` words.
+
+    This is the winnowing of Schleimer et al. (2003). Only nearby words decide a cut, so a passage
+    is divided alike wherever it stands, except in its first and last window.
+    """
+    words = _WORD.findall(sentence)
+    least = sliding_window_view(_hashes(sentence.split()), _LONGEST_CLAUSE).argmin(axis=1)
+    cuts = sorted({0, len(words), *(least + np.arange(len(least))).tolist()})
+    return ["".join(words[start:end]) for start, end in pairwise(cuts)]
+
+
+def _hashes(strings: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, strings)), np.uint64)
+
+
 def _find_spans(rule: SpanRule, texts: list[str | None]) -> _Spans:
     sentences = [split_sentences(text or "") for text in texts]
     plain = [" ".join(sentence.split()) for sentence in chain.from_iterable(sentences)]
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, plain)), np.uint64)
+    hashes = _hashes(plain)
     words = offsets_of(np.fromiter(map(count_words, plain), np.int64))
     text_of = np.repeat(np.arange(len(texts)), list(map(len, sentences)))
 
@@ -154,8 +185,11 @@ def _rewrite(rule: SpanRule, rows: pa.StructArray) -> tuple:
     repeat = ~spans.new_in_text | np.isin(_in_text(spans.hash, spans.text), elsewhere)
 
     offsets = offsets_of(np.array(list(map(len, spans.sentences))))
-    kept = Ragged(np.ones(offsets[-1], bool), offsets)
-    kept.values[ranges(spans.first[repeat], spans.length[repeat])] = False
+    begun, ended = (
+        np.bincount(bound[repeat], minlength=offsets[-1] + 1).cumsum()[:-1]
+        for bound in (spans.first, spans.first + spans.length)
+    )
+    kept = Ragged(begun == ended, offsets)
     cleaned = [
         text if kept.values[start:end].all() else _joined(sentences, kept.values[start:end])
         for text, sentences, (start, end) in zip(

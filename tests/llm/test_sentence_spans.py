@@ -56,6 +56,8 @@ def test_texts_equal_brute_force(spark, rule):
         for size in draw.choices(range(12), k=150)
     ]
     texts += ODD_TEXTS + jumbles(40)
+    texts += [" ".join(words("run-on", 200)[n : n + 45 + n]) for n in range(0, 60, 3)]
+    texts += ["la " * 99]
     assert cleaned(spark, texts, rule) == by_brute_force(texts, rule)
 
 
@@ -66,6 +68,24 @@ def test_a_shared_passage_stays_only_in_the_first_document(spark):
     assert cleaned(spark, texts) == [texts[0], f"{own[1]}\n{own[2]}", "", *texts[3:]]
 
 
+def test_only_run_on_text_is_divided_into_clauses():
+    assert len(split_sentences(" ".join(words("long", 50)))) == 1
+    text = " \t".join(words("longer", 51)) + ". The end."
+    clauses = split_sentences(text)
+    assert "".join(clauses) == text and max(len(clause.split()) for clause in clauses) <= 12
+
+
+def test_a_passage_without_stops_is_found_wherever_it_stands(spark):
+    passage = [f"shared{number}" for number in range(51)]
+    around = [(words(("before", n), n), words(("after", n), n % 17)) for n in range(80)]
+    texts = [" ".join([*before, *passage, *after]) for before, after in around]
+    first, *later = cleaned(spark, texts)
+    assert first == texts[0]
+    for text, (before, after) in zip(later, around[1:], strict=True):
+        assert [word for word in text.split() if word not in passage] == before + after
+        assert not set(text.split()) & set(passage[11:-12])
+
+
 def test_a_hot_passage_and_a_very_long_text(spark):
     passage, long = prose("passage", 5), " ".join(f"Long text, part {n}." for n in range(50_000))
     texts = [passage, f"{long} {passage}", *(f"Own {n}. {passage}" for n in range(5000))]
