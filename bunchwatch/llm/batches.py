@@ -6,7 +6,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,12 +16,15 @@ from bunchwatch.llm.shipping import ship_library
 # Working memory is a small multiple of this, or of the longest value if that is longer.
 SLICE_SIZE = 2 * 1024 * 1024
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Compute = Callable[[pa.Array], Sequence]
 
 
 def computed(compute: Compute, schema: str, source: Column | str) -> Column:
     """A struct with the fields of ``schema``, for each of which ``compute`` returns an array."""
     ship_library()
+    _bound_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -52,6 +55,17 @@ def release_memory() -> None:
         pool.release_unused()
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send a slice at a time, unless the user has chosen another size.
+
+    A batch is buffered several times outside the heap, where Spark can neither count nor spill it.
+    The setting stays in the session, because it is read only when a frame is computed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        # A batch ends with the row that crosses the limit, and should still fit one slice.
+        spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_SIZE * 7 // 8))
+
+
 def _slices(values: pa.Array) -> Iterator[pa.Array]:
     """Rows are weighed by their length, or for structs by that of the first field."""
     sized = values.field(0) if pa.types.is_struct(values.type) else values

@@ -2,9 +2,9 @@
 
 import json
 import os
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -89,15 +89,18 @@ class TextEncoder:
             return self._encode_each(texts.fill_null(""))
         data = Ragged.of_bytes(texts)
         cuts = data.values == ord(" ")
-        cuts[1:] &= ~_ENDS_WHITE_SPACE.take(data.values[:-1])
+        before = np.flatnonzero(cuts[1:])
+        cuts[before[_ENDS_WHITE_SPACE.take(data.values.take(before))] + 1] = False
         return self._segments.encode(data, cuts)
 
     def _encode_each(self, texts: pa.Array) -> Ragged:
-        strings = texts.cast(pa.large_string()).to_pylist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        sizes = np.fromiter(map(len, ids), np.int64)
-        return Ragged(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(sizes))
+        """One at a time: an encoding is far larger than its ids, and its memory is not returned."""
+        ids, offsets = array("I"), [0]
+        for text in texts.cast(pa.large_string()).to_pylist():
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, ID_TYPE), np.array(offsets, np.int64))
 
     def _encode_words(self, segments: pa.Array) -> Ragged:
         """A call costs more than a word, so segments are strung together wherever that is safe."""

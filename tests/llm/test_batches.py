@@ -28,3 +28,20 @@ def test_any_split_gives_the_same_rows(spark, operator):
     whole = rows_of(operator(docs.coalesce(1)))
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         assert rows_of(operator(docs.repartition(3))) == whole
+
+
+def test_long_texts_reach_a_worker_a_slice_at_a_time(spark):
+    def received(texts):
+        return [[texts.get_total_buffer_size()] * len(texts)]
+
+    spark.conf.unset(batches.BATCH_BYTES_SETTING)
+    docs = spark.range(2000, numPartitions=1).selectExpr("rpad(id, 10000, 'x') AS text")
+    sizes = batches.with_computed(docs, received, "size long").select("size").collect()
+    assert len(sizes) == 2000 and max(row.size for row in sizes) <= batches.SLICE_SIZE
+
+
+def test_a_chosen_batch_size_is_left_alone(spark):
+    spark.conf.unset(batches.BATCH_BYTES_SETTING)
+    with default_settings(spark, {batches.BATCH_BYTES_SETTING: "12345"}):
+        batches.computed(lambda texts: [texts], "copy string", "text")
+        assert spark.conf.get(batches.BATCH_BYTES_SETTING) == "12345"

@@ -1,6 +1,7 @@
 """Packing loses no token, and bin completion finds the optimum."""
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from bunchwatch.llm import jobs
 from bunchwatch.llm.bin_completion import best_fit, complete_bins
 from bunchwatch.llm.packing import assemble_sequences, pack_documents
-from bunchwatch.llm.tokens import text_encoder, tokenizer_file
+from bunchwatch.llm.tokens import TextEncoder, text_encoder, tokenizer_file
 from tests.builders import frame
 from tests.llm.corpora import DOCS, ODD_TEXTS, docs_of, jumbles, prose
 
@@ -77,6 +78,22 @@ def test_remembered_words_change_no_id(name):
         assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == ids_of(path, texts)
 
 
+def test_new_words_are_encoded_in_a_small_multiple_of_their_ids(vocabulary):
+    # Made-up words of random letters, too long to be remembered.
+    draw = random.Random(0)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=60)) for _ in range(10_000)]
+    texts = pa.array([" ".join(words)])
+    encoder = TextEncoder(vocabulary.read_text(encoding="utf-8"), literal=False)
+    tracemalloc.start()
+    try:
+        ids = encoder.encode(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids.to_lists().to_pylist() == ids_of(vocabulary, texts.to_pylist())
+    assert peak < 10 * ids.values.nbytes
+
+
 def test_pieces_give_back_every_document_and_fill_sequences_without_gaps(spark, vocabulary):
     texts = ODD_TEXTS + [prose(n, n % 9) for n in range(200)]
     texts += [" a" * n for n in (62, 63, 64, 127)]
