@@ -155,14 +155,21 @@ def pairs_led(
     return F.col("leaders") * sum_within(weight, matching, gap_reach(max_gap_s))
 
 
-def vehicle_pairs_led(max_gap_s: int = MAX_GAP_S) -> dict[str, Column]:
+def self_pairs_led(max_gap_s: int = MAX_GAP_S) -> Column:
+    """On a timeline that keeps vehicles: a row's pairs with its own vehicle, if that is known."""
+    known = F.col("bus_registr_num").isNotNull().cast("int")
+    return pairs_led([*LINE_STOP, "bus_registr_num"], max_gap_s, known * F.col("followers"))
+
+
+def vehicle_pairs_led(max_gap_s: int = MAX_GAP_S, own: Column | None = None) -> dict[str, Column]:
     """On a timeline that keeps vehicles: a row's pairs in all, with itself and with other buses.
 
     A pair with an unknown vehicle is in neither ``self_pairs`` nor ``two_vehicle_pairs``.
+    ``own`` is :func:`self_pairs_led`, where the timeline has it already.
     """
     known = F.col("bus_registr_num").isNotNull().cast("int")
     known_followers = known * F.col("followers")
-    own = pairs_led([*LINE_STOP, "bus_registr_num"], max_gap_s, known_followers)
+    own = self_pairs_led(max_gap_s) if own is None else own
     return {
         "pairs": pairs_led(LINE_STOP, max_gap_s),
         "self_pairs": own,

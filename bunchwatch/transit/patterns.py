@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import local_hour, local_weekday
 from bunchwatch.operators.columns import all_known
+from bunchwatch.session import tasks_for
 from bunchwatch.transit.pairs import (
     LINE_STOP,
     MAX_GAP_S,
@@ -14,12 +15,15 @@ from bunchwatch.transit.pairs import (
     count_vehicle_pairs,
     pair_timeline,
     pairs_led,
+    self_pairs_led,
     vehicle_pairs_led,
 )
 
 LOCAL_ZONE = "Europe/Prague"
 SWEPT_GAPS_S = (30, 60, 120, 180, 300, 600)
 
+_SWEPT_REPORTS_PER_TASK = 200_000
+
 
 def report_counts() -> list[Column]:
     """Aggregates over counted vehicle pairs: all at-stop reports, and those another bus follows."""
@@ -88,12 +92,22 @@ def meetings_across_lines(observations: DataFrame, max_gap_s: int = MAX_GAP_S) -
 
 
 def sweep_thresholds(observations: DataFrame, gaps_s: Sequence[int] = SWEPT_GAPS_S) -> DataFrame:
-    """The pairs, the stops that have any and the worst stop for each threshold, in one pass."""
-    gaps_s = sorted(set(gaps_s))
-    timeline = pair_timeline(observations, gaps_s[-1], both=["bus_registr_num"])
+    """The pairs, the stops that have any and the worst stop for each threshold, in one pass.
+
+    The observations are counted first, so that each task sorts a bounded share of them.
+    """
+    spark, gaps_s = observations.sparkSession, sorted(set(gaps_s))
+    tasks = tasks_for(spark, observations.count(), _SWEPT_REPORTS_PER_TASK)
+    timeline = (
+        pair_timeline(observations, gaps_s[-1], both=["bus_registr_num"])
+        .repartition(tasks, "slot", *LINE_STOP)
+        # These come first, so that the second sort carries one number a threshold instead of four.
+        .withColumns({f"own_{gap}": self_pairs_led(gap) for gap in gaps_s})
+    )
     counts = []
     for gap in gaps_s:
-        led = [count.alias(name) for name, count in vehicle_pairs_led(gap).items()]
+        kinds = vehicle_pairs_led(gap, F.col(f"own_{gap}"))
+        led = [count.alias(name) for name, count in kinds.items()]
         counts.append(F.struct(F.lit(gap).alias("max_gap_s"), *led))
     totals = (
         timeline.select("stop_id", "leaders", F.array(*counts).alias("counts"))
@@ -110,5 +124,5 @@ def sweep_thresholds(observations: DataFrame, gaps_s: Sequence[int] = SWEPT_GAPS
             F.expr("min_by(stop_id, struct(-pairs, stop_id))").alias("top_stop_id"),
         )
     )
-    thresholds = observations.sparkSession.tvf.explode(F.lit(gaps_s)).toDF("max_gap_s")
+    thresholds = spark.tvf.explode(F.lit(gaps_s)).toDF("max_gap_s")
     return thresholds.join(totals, "max_gap_s", "left").fillna(0)

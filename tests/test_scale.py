@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bunchwatch import plans
 from bunchwatch.operators.inversions import count_inversions
 from bunchwatch.plans.inputs import city_observations
-from bunchwatch.transit import encounters, estimates, pairs, tracks
+from bunchwatch.transit import encounters, estimates, pairs, patterns, tracks
 from tests.builders import crowd
 
 LAZY_JOBS = [
@@ -53,6 +53,23 @@ def test_finer_windows_reuse_the_shuffle_of_the_coarsest(spark, sample_dir, plan
         assert plan_of(job(spark, sample_dir)).count("hashpartitioning") == 3
 
 
+def test_the_sweep_sorts_one_more_column_for_each_threshold(spark, plan_of):
+    def widest_sort(gaps_s):
+        plan = plan_of(patterns.sweep_thresholds(crowd(spark, 10, 1), gaps_s))
+        return max(map(int, re.findall(r"\) Sort\nInput \[(\d+)\]", plan)))
+
+    assert widest_sort([10, 20, 30, 40, 50, 60]) - widest_sort([60]) == 5
+
+
+def test_the_sweep_sorts_more_reports_in_more_tasks(spark, plan_of):
+    def tasks(size):
+        plan = plan_of(patterns.sweep_thresholds(crowd(spark, size, 1_000_000)))
+        return int(re.search(r"hashpartitioning\(slot#.*?, (\d+)\)", plan)[1])
+
+    size = 1_000_000 * spark.sparkContext.defaultParallelism
+    assert tasks(3 * size) == 3 * tasks(size)
+
+
 def test_a_time_is_parsed_once_although_it_is_filtered_on(spark, sample_dir, plan_of):
     plan = plan_of(plans.stop_headways(spark, sample_dir))
     assert len(re.findall(r"try_cast\(CASE WHEN RLIKE\(\S*origin_timestamp", plan)) == 1
