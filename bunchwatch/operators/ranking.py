@@ -1,14 +1,18 @@
 """Top-k lists, previews and full rankings that never sort a whole table in one task."""
 
 from collections.abc import Sequence
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bunchwatch.session import materialize
+from bunchwatch.session import materialize, tasks_for
 
 Order = Sequence[Column | str]
 
+# Groups are counted in hash buckets. One is crowded with this many rows over twice the usual.
+_BUCKETS, _CROWD = 4096, 1000
+
 
 def first_rows(frame: DataFrame, order: Order, n: int, number_as: str, skip: int = 0) -> DataFrame:
     """The ``n`` rows that follow the first ``skip`` in ``order``, numbered from 1.
@@ -36,6 +40,24 @@ def best_per_group(frame: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return top_per_group(frame, keys, order, 1, "_place").drop("_place")
 
 
+def best_in_ranges(
+    frame: DataFrame, keys: Sequence[str], order: Order, rows_per_task: int = 150_000
+) -> DataFrame:
+    """Like :func:`best_per_group`, for wide rows. The result lies in sorted ranges of ``keys``.
+
+    Rows are shuffled and sorted once, in ranges small enough not to spill. Only crowded groups are
+    thinned beforehand, so that none floods a task. ``frame`` is read several times.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    sizes = dict(frame.groupBy(bucket).count().collect())
+    usual = median(sizes.get(number, 0) for number in range(_BUCKETS))
+    if crowded := [number for number, size in sizes.items() if size > 2 * usual + _CROWD]:
+        thinned = best_per_group(frame.where(bucket.isin(crowded)), keys, order)
+        frame = frame.where(~bucket.isin(crowded)).unionByName(thinned)
+    tasks = tasks_for(frame.sparkSession, sum(sizes.values()), rows_per_task)
+    return best_per_group(frame.repartitionByRange(tasks, *keys), keys, order)
+
+
 def rank_rows(frame: DataFrame, keys: Sequence[str], order: Order, number_as: str) -> DataFrame:
     """Number all rows of every group from 1, for groups of any size.
 

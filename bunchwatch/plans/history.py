@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bunchwatch.plans import sql_parts as sql
 from bunchwatch.plans.inputs import all_observations, city_observations
-from bunchwatch.session import materialize
+from bunchwatch.session import materialize_as_table
 from bunchwatch.sources.messages import CITY, decode_reports
 from bunchwatch.sources.tables import DataDir, read_records, read_snapshot
 from bunchwatch.sources.workspace import Workspace
@@ -25,7 +25,7 @@ def report_history_merge(
     if not workspace.has(history.HISTORY_TABLE):
         workspace.drop(history.SET_ASIDE_TABLE)
         history.merge_reports(workspace, read_snapshot(spark, data_dir, CITY), history.SNAPSHOT)
-    arrived = materialize(decode_reports(read_records(spark, data_dir, CITY)))
+    arrived = materialize_as_table(decode_reports(read_records(spark, data_dir, CITY)))
     shown = ["bus_number", "last_stop_id", "bus_state", "delay"]
     return history.merge_reports(workspace, arrived, history.FEED).selectExpr(
         "bus_registr_num",

@@ -102,17 +102,25 @@ class Workspace:
         return self.spark.read.schema(frame.schema).parquet(edition)
 
     def save_days(
-        self, name: str, frame: DataFrame, days: Iterable[dt.date | str] | None = None, **notes: Any
+        self,
+        name: str,
+        frame: DataFrame,
+        days: Iterable[dt.date | str] | None = None,
+        *,
+        rebalance: bool = True,
+        **notes: Any,
     ) -> DataFrame:
         """Write a table that is partitioned by its ``day`` column, and return all of it.
 
         Without ``days`` the whole table is replaced. Otherwise only those days and the days in
-        ``frame`` are; the files of all other days stay exactly as they are.
+        ``frame`` are; the files of all other days stay exactly as they are. A frame that already
+        lies in even ranges of days saves a shuffle by turning ``rebalance`` off.
         """
         notes |= {"schema": frame.schema.jsonValue(), "by_day": True}
         with self.new_edition(name, **notes) as edition:
             # Unlike repartition("day"), rebalancing splits a heavy day over many tasks.
-            frame.hint("rebalance", "day").write.partitionBy("day").parquet(edition)
+            arranged = frame.hint("rebalance", "day") if rebalance else frame
+            arranged.write.partitionBy("day").parquet(edition)
             for day in self._day_folders(name) if days is None else days:
                 self._files.make_folder(f"{edition}/day={day}")
         self._publish(name, frame.schema, edition, self._day_folders(name))

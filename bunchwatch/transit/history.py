@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bunchwatch.functions.instants import gap_reach, utc_day
 from bunchwatch.operators.columns import all_known
-from bunchwatch.operators.ranking import Order, best_per_group
+from bunchwatch.operators.ranking import Order, best_in_ranges
 from bunchwatch.operators.timeline import sum_within
 from bunchwatch.session import materialize
 from bunchwatch.sources.workspace import Workspace
@@ -41,11 +41,12 @@ def upsert_by_day(
     workspace: Workspace, name: str, rows: DataFrame, keys: Sequence[str], order: Order
 ) -> DataFrame:
     """Keep the first row by ``order`` for each day and ``keys``, rewriting only ``rows``' days."""
-    if not workspace.has(name):
-        return workspace.save_days(name, best_per_group(rows, ["day", *keys], order))
-    days, touched = days_of(rows)
-    versions = workspace.load(name).where(touched).unionByName(rows)
-    return workspace.save_days(name, best_per_group(versions, ["day", *keys], order), days)
+    days = None
+    if workspace.has(name):
+        days, touched = days_of(rows)
+        rows = workspace.load(name).where(touched).unionByName(rows)
+    kept = best_in_ranges(rows, ["day", *keys], order)
+    return workspace.save_days(name, kept, days, rebalance=False)
 
 
 def merge_reports(workspace: Workspace, reports: DataFrame, source: str) -> DataFrame:

@@ -4,9 +4,11 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from bunchwatch import plans
+from bunchwatch.operators.ranking import best_in_ranges
 from bunchwatch.plans.history import HOTSPOT_COUNTS_INCREMENTAL_SQL, REPORT_HISTORY_MERGE_SQL
 from bunchwatch.plans.hotspots import DAILY_TOP_HOTSPOTS_SQL
 from bunchwatch.plans.inputs import city_observations
@@ -51,6 +53,29 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, workspace):
     assert sorted(aside.collect()) == [("feed", 11), ("snapshot", 3)]
 
 
+def test_a_merge_shuffles_and_sorts_its_reports_once(spark, workspace, monkeypatch, capsys):
+    write, steps = DataFrameWriter.parquet, []
+
+    def explained(writer, path):
+        writer._df.explain("formatted")
+        steps.append(re.findall(r"\) (Exchange|Sort)\n", capsys.readouterr().out))
+        write(writer, path)
+
+    arrived = reports(spark, [standing("A", 0), standing("A", 0, vehicle=None)])
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    for source in ("snapshot", "feed"):
+        history.merge_reports(workspace, arrived, source)
+    assert steps == [["Exchange", "Sort"]] * 4
+
+
+def test_a_flood_of_versions_is_thinned_before_it_meets_in_one_range(spark, capsys):
+    versions = spark.range(20_000).selectExpr("if(id < 100, id, NULL) AS key", "id")
+    kept = best_in_ranges(versions, ["key"], [F.desc("id")])
+    kept.explain()
+    assert "WindowGroupLimit" in capsys.readouterr().out.partition("rangepartitioning")[2]
+    assert sorted(row.id for row in kept.collect()) == [*range(100), 19_999]
+
+
 def test_a_merge_recovers_from_stops_midway(spark, workspace, awkward_dir):
     for writes in (1, 3):
         with pytest.raises(InterruptedError):
